@@ -1,0 +1,54 @@
+"""Typed reading and lossless writing of CSV and JSON files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from harvestlake.operators.conform import checked, column, empty_table
+from harvestlake.storage.folders import matching_paths
+
+# Spark's defaults would trim text, escape quotes with backslashes and cut times at milliseconds.
+_FULL_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+WRITE_OPTIONS = {
+    "parquet": {},
+    "json": {"timestampNTZFormat": _FULL_TIME},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "timestampNTZFormat": _FULL_TIME,
+    },
+}
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, *, missing_ok: bool = False
+) -> DataFrame:
+    """Read the declared columns of CSV files by their header names, in any case and order.
+
+    Other columns are ignored. An empty field is null, while ``""`` is an empty text. A value that
+    does not fit its type fails the job. With ``missing_ok``, no file reads as no rows.
+    """
+    if missing_ok and not matching_paths(spark, path):
+        return empty_table(spark, schema)
+    text = spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue="\0")
+    header = {name.lower(): name for name in text.columns}
+    absent = [name for name in schema.names if name.lower() not in header]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {absent}")
+
+    def typed(field: T.StructField):
+        source = column(header[field.name.lower()])
+        if field.dataType == T.StringType():
+            return source.alias(field.name)
+        return checked(source.try_cast(field.dataType), F.nullif(source, F.lit("")), field.name)
+
+    return text.select(*(typed(field) for field in schema))
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read files that each hold one JSON array of records. A malformed file fails the job."""
+    return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")

@@ -1,0 +1,65 @@
+"""Folders on the cluster's shared file system, and scratch space within it."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob, on any file system that Hadoop supports."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate data that every executor can reach: ``spark.checkpoint.dir``.
+
+    Only a local session may do without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="harvestlake-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path under the shared root that nothing has used before."""
+    return f"{shared_root(spark)}/harvestlake/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed again when the block ends."""
+    folder = scratch_folder(spark, "staging")
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Write rows to shared storage and continue from the files.
+
+    The rows are computed once however often they are used, survive the loss of an executor, and
+    have a known size when Spark plans the next join. ``within`` names a staging area to use.
+    """
+    spark = rows.sparkSession
+    path = f"{within}/{uuid.uuid4().hex}" if within else scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
