@@ -1,0 +1,132 @@
+"""Commodities and countries as a network of who buys what."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from harvestlake.analytics.tonnage import total_tons, weighed_shipments
+from harvestlake.operators.components import connected_components
+from harvestlake.operators.lane_matrix import LaneMatrix, per_commodity
+from harvestlake.operators.rows import having, union_all
+from harvestlake.operators.shipments import shipments, shipped_per
+from harvestlake.schemas import LANE, SERIES, SLICE, WEEK
+from harvestlake.storage.folders import materialize
+
+
+def balance_trade_matrix(
+    fact: DataFrame, base_year: int, target_year: int, passes: int = 20
+) -> DataFrame:
+    """Scale one year's tons per lane to another year's totals, by iterative proportional fitting.
+
+    Each pass scales every commodity to its total, then every country to its own. Where
+    ``actualTons`` differs from ``fittedTons``, trade shifted beyond what general growth explains.
+    """
+    year, tons = F.col("reportingYear"), F.col("tons")
+    lanes = materialize(
+        shipments(weighed_shipments(fact), "countryCode")
+        .where(year.isin(base_year, target_year))
+        .groupBy(*LANE, year)
+        .agg(total_tons())
+        .groupBy(*LANE)
+        .agg(
+            F.max(F.when(year == base_year, tons)).alias("baseTons"),
+            F.max(F.when(year == target_year, tons).otherwise(0.0)).alias("actualTons"),
+        )
+    )
+    countries = (
+        lanes.groupBy("countryCode")
+        .agg(F.sum("actualTons").alias("countryTarget"), F.lit(1.0).alias("factor"))
+        .where("countryTarget > 0")
+    )
+    targeted = lanes.withColumn("commodityTarget", per_commodity(F.sum("actualTons")))
+
+    def fit_commodities(cells: DataFrame) -> DataFrame:
+        scaled = F.col("baseTons") * F.col("factor")
+        share = scaled / per_commodity(F.sum(scaled))
+        return cells.withColumn("fitted", share * F.col("commodityTarget"))
+
+    def country_correction() -> Column:
+        return F.col("countryTarget") / F.sum("fitted")
+
+    def next_factors(cells: DataFrame) -> DataFrame:
+        factor = F.max("factor") * country_correction()
+        return by_country(fit_commodities(cells)).agg(factor.alias("factor"))
+
+    def by_country(cells: DataFrame):
+        return cells.groupBy("countryCode", "countryTarget")
+
+    with LaneMatrix(having(targeted, "baseTons").where("commodityTarget > 0")) as matrix:
+        factors = matrix.iterate(countries, next_factors, passes - 1)
+        last = fit_commodities(matrix.with_values(factors))
+        corrections = by_country(last).agg(country_correction().alias("correction"))
+        fitted = (F.col("fitted") * F.col("correction")).alias("fittedTons")
+        result = last.join(matrix.hinted(corrections), "countryCode")
+        return materialize(result.select(*LANE, "baseTons", "actualTons", fitted))
+
+
+def trade_network_rank(exports: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
+    """PageRank of commodities and countries, linked by their number of weeks with shipments.
+
+    Scores only ever cross from countries to commodities and back. So the country scores of two
+    successive passes are carried together, and each sweep of the matrix advances both by two.
+    """
+    if passes < 2 or passes % 2:
+        raise ValueError(f"The number of passes must be even and positive, not {passes}")
+    lanes = shipments(exports, *LANE, WEEK).groupBy(*LANE)
+    weight = F.col("weight")
+
+    with LaneMatrix(lanes.agg(F.count_distinct(WEEK).alias("weight"))) as matrix:
+        start = 1 / max(matrix.commodity_count + matrix.country_count, 1)
+
+        def damped(received: Column) -> Column:
+            return received * damping + (1 - damping) * start
+
+        def from_countries(score: str) -> Column:
+            return F.sum(F.col(score) * weight / F.col("countryWeight"))
+
+        def country_scores(cells: DataFrame, **commodity_scores: Column) -> DataFrame:
+            share = weight / per_commodity(F.sum(weight))
+            handed = cells.withColumns({n: score * share for n, score in commodity_scores.items()})
+            scores = (damped(F.sum(name)).alias(name) for name in commodity_scores)
+            return handed.groupBy("countryCode").agg(F.sum(weight).alias("countryWeight"), *scores)
+
+        def two_passes(cells: DataFrame) -> DataFrame:
+            even, odd = (damped(per_commodity(from_countries(name))) for name in ("even", "odd"))
+            return country_scores(cells, even=even, odd=odd)
+
+        first = country_scores(matrix.cells, odd=F.lit(start)).withColumn("even", F.lit(start))
+        last = matrix.with_values(matrix.iterate(first, two_passes, passes // 2 - 1))
+        commodities = last.groupBy("commodityCode").agg(damped(from_countries("odd")))
+        countries = two_passes(last).select("countryCode", "even")
+        nodes = (
+            scores.toDF("code", "score").select(F.lit(kind).alias("nodeType"), "code", "score")
+            for kind, scores in (("commodity", commodities), ("country", countries))
+        )
+        return materialize(union_all(*nodes))
+
+
+def commodity_market_groups(exports: DataFrame) -> DataFrame:
+    """Group each year's commodities that share major buyers, directly or through a chain.
+
+    A major buyer takes at least two fifths, so a commodity has at most two and is just an edge
+    between them. Components are found among countries, and commodities are never paired.
+    """
+    major = F.when(F.col("shipped") * 5 >= F.col("total") * 2, F.col("countryCode"))
+    commodities = materialize(
+        shipped_per(shipments(exports), *SERIES)
+        .withColumn("total", F.sum("shipped").over(Window.partitionBy(*SLICE)))
+        .groupBy(*SLICE)
+        .agg(F.min(major).alias("node"), F.max(major).alias("neighbour"))
+    )
+    roots = connected_components(commodities, ["marketYear"])
+    dependent = having(commodities, "node").join(roots, ["marketYear", "node"], "left")
+    members = dependent.withColumn("root", F.coalesce("root", "node"))
+    groups = members.groupBy("marketYear", "root").agg(
+        F.min("commodityCode").alias("groupId"), F.count("*").alias("groupSize")
+    )
+    alone = commodities.where(F.isnull("node")).withColumns(
+        {"groupId": F.col("commodityCode"), "groupSize": F.lit(1)}
+    )
+    grouped = union_all(members.join(groups, ["marketYear", "root"]), alone)
+    return grouped.select("marketYear", "commodityCode", "groupId", "groupSize")
