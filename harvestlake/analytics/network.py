@@ -7,24 +7,33 @@ from pyspark.sql import functions as F
 
 from harvestlake.analytics.tonnage import total_tons, weighed_shipments
 from harvestlake.operators.components import connected_components
+from harvestlake.operators.labels import Lookups
 from harvestlake.operators.lane_matrix import LaneMatrix, per_commodity
 from harvestlake.operators.rows import having, union_all
 from harvestlake.operators.shipments import shipments, shipped_per
+from harvestlake.plans.models import yearly_fact
 from harvestlake.schemas import LANE, SERIES, SLICE, WEEK
 from harvestlake.storage.folders import materialize
 
 
 def balance_trade_matrix(
-    fact: DataFrame, base_year: int, target_year: int, passes: int = 20
+    exports: DataFrame,
+    lookups: Lookups,
+    categories: DataFrame,
+    base_year: int,
+    target_year: int,
+    passes: int = 20,
 ) -> DataFrame:
     """Scale one year's tons per lane to another year's totals, by iterative proportional fitting.
 
     Each pass scales every commodity to its total, then every country to its own. Where
     ``actualTons`` differs from ``fittedTons``, trade shifted beyond what general growth explains.
     """
+    # Returned goods are left out record by record, before a year's records are added up.
+    fact = yearly_fact(shipments(exports, "countryCode"), lookups, categories)
     year, tons = F.col("reportingYear"), F.col("tons")
     lanes = materialize(
-        shipments(weighed_shipments(fact), "countryCode")
+        weighed_shipments(fact)
         .where(year.isin(base_year, target_year))
         .groupBy(*LANE, year)
         .agg(total_tons())

@@ -138,8 +138,10 @@ def balance_trade_matrix(
     spark: SparkSession, data_dir: str, base_year: int = 2022, target_year: int = 2023
 ) -> DataFrame:
     """One year's tons per lane projected onto the next year's totals, beside the actual ones."""
-    fact = yearly_fact_of(Tables(spark, data_dir))
-    return network.balance_trade_matrix(fact, base_year, target_year)
+    tables = Tables(spark, data_dir)
+    return network.balance_trade_matrix(
+        tables["exports"], tables.lookups(), tables["categories"], base_year, target_year
+    )
 
 
 def trade_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import pytest
 
 from harvestlake.session import local_session
 from harvestlake.storage.lake import Lake
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +23,15 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", params=["given", "odd", "empty"])
+def data_dir(request, data_root, tmp_path_factory):
+    """A folder of input tables: the given ones, generated odd rows, or no rows at all."""
+    if request.param == "given":
+        return str(data_root / "sf0.01")
+    tables = odd_tables(seed=1) if request.param == "odd" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), **tables)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")

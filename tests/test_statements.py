@@ -7,8 +7,7 @@ import pytest
 
 from harvestlake.plans import queries as plans
 from harvestlake.statements import statement, statement_files
-from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, duckdb_over, write_tables
+from tests.support import assert_matches_sql, duckdb_over
 
 
 def _stated_queries():
@@ -18,14 +17,6 @@ def _stated_queries():
             yield pytest.param(getattr(import_module(module), name), id=name)
 
 
-@pytest.fixture(scope="module", params=["given", "odd", "empty"])
-def data_dir(request, data_root, tmp_path_factory):
-    if request.param == "given":
-        return str(data_root / "sf0.01")
-    tables = odd_tables(seed=1) if request.param == "odd" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), **tables)
-
-
 @pytest.mark.parametrize("query", list(_stated_queries()))
 def test_query_matches_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), duckdb_over(data_dir), statement(query.__name__))
