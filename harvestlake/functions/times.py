@@ -9,12 +9,13 @@ SECOND_MICROS = 1_000_000
 DAY_MICROS = 86_400 * SECOND_MICROS
 WEEK_MICROS = 7 * DAY_MICROS
 
-_ISO_SECONDS = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# The shape of yyyy-MM-ddTHH:mm:ss.
+ISO_SECONDS = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def parse_time(text: Column) -> Column:
     """The time that ``yyyy-MM-ddTHH:mm:ss`` text names; null for other text and unreal times."""
-    return F.when(text.rlike(_ISO_SECONDS), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{ISO_SECONDS}\z"), text.try_cast("timestamp_ntz"))
 
 
 def reporting_year(time: Column | str) -> Column:

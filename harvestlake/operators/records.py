@@ -8,11 +8,15 @@ which is decided within the body's own row and so needs no shuffle.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from harvestlake.functions.json_values import OBJECTS, bind, json_value, parse_json
+from harvestlake.functions.plain_json import plain_records
 from harvestlake.schemas import EXPORT_RECORD, EXPORTS, SLICE
 from harvestlake.session import configure
 
@@ -39,9 +43,9 @@ def with_json(bodies: DataFrame, name: str, as_type: str, path: str = "") -> Dat
     return _with_fields(bodies, F.struct(parse_json(F.col("body"), as_type, path).alias(name)))
 
 
-def typed_record(members: Column, schema: StructType) -> Column:
-    """An object's declared members as a struct; those that are missing or don't fit are null."""
-    return F.struct(*(json_value(members[f.name], f.dataType).alias(f.name) for f in schema))
+def _typed_record(members: Column, schema: StructType) -> Column:
+    typed = (json_value(members[field.name], field.dataType).alias(field.name) for field in schema)
+    return F.when(members.isNotNull(), F.struct(*typed))
 
 
 def undeclared_members(members: Column, schema: StructType) -> Column:
@@ -62,22 +66,36 @@ def _record_fault(members: Column, record: Column, schema: StructType) -> Column
     )
 
 
-def _verdict(body: Column, schema: StructType) -> Column:
+@lru_cache(maxsize=32)
+def _verdict(schema: StructType, _context: SparkContext) -> Column:
+    """The ``records`` and ``fault`` of ``body``: a large expression, so built once per context."""
+
+    def verdict(records: Column, fault: Column) -> Column:
+        return F.struct(records.alias("records"), fault.alias("fault"))
+
     def judge(objects: Column, records: Column) -> Column:
         faults = F.zip_with(objects, records, lambda o, r: _record_fault(o, r, schema))
         fault = F.when(objects.isNull(), NOT_AN_ARRAY).otherwise(F.array_min(faults))
-        return F.struct(records.alias("records"), fault.alias("fault"))
+        return verdict(records, fault)
 
-    def read(objects: Column) -> Column:
-        records = F.transform(objects, lambda members: typed_record(members, schema))
+    def examine(objects: Column) -> Column:
+        records = F.transform(objects, lambda members: _typed_record(members, schema))
         return bind(records, lambda typed: judge(objects, typed))
 
-    return bind(parse_json(body, OBJECTS), read)
+    body = F.col("body")
+    examined = bind(parse_json(body, OBJECTS), examine)
+    return bind(
+        plain_records(body, schema),
+        lambda plain: F.when(plain.isNull(), examined).otherwise(verdict(plain, F.lit(None))),
+    )
 
 
 def validate_bodies(bodies: DataFrame, schema: StructType) -> DataFrame:
-    """Replace ``body`` by its typed ``records`` and a ``fault``, which is null if it is sound."""
-    return _with_fields(bodies, _verdict(F.col("body"), schema)).drop("body")
+    """Replace ``body`` by its typed ``records`` and a ``fault``, which is null if it is sound.
+
+    In the records of an unsound array, the values and elements that don't fit are null.
+    """
+    return _with_fields(bodies, _verdict(schema, bodies.sparkSession.sparkContext)).drop("body")
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
@@ -96,12 +114,13 @@ def good_answers(responses: DataFrame) -> DataFrame:
     return accepted(validate_bodies(succeeded(responses), EXPORT_RECORD))
 
 
-def export_columns(record: Column) -> list[Column]:
+def export_columns(record: str) -> list[str]:
     """The columns of a stored record: the slice as it was requested, the rest as it was sent."""
-    return [F.col(name) if name in SLICE else record[name].alias(name) for name in EXPORTS.names]
+    return [name if name in SLICE else f"{record}.{name}" for name in EXPORTS.names]
 
 
 def export_records(answers: DataFrame, *keep: str) -> DataFrame:
     """One export row per record of the given validated answers, followed by ``keep``."""
-    exploded = answers.select(*SLICE, *keep, F.explode("records").alias("record"))
-    return exploded.select(*export_columns(F.col("record")), *keep)
+    return answers.select(*SLICE, *keep, F.explode("records").alias("record")).select(
+        *export_columns("record"), *keep
+    )

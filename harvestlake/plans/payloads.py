@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.functions.json_values import OBJECTS
+from harvestlake.functions.json_values import OBJECTS, parse_json
 from harvestlake.operators.conform import append_to_template
 from harvestlake.operators.records import (
     export_columns,
     succeeded,
-    typed_record,
     undeclared_members,
+    validate_bodies,
     with_json,
 )
 from harvestlake.operators.rows import having, newest_responses, union_all
@@ -75,13 +75,21 @@ def lenient_records(responses: DataFrame) -> DataFrame:
     Values that don't fit become null. Undeclared members are named in ``extraMembers`` and kept
     as JSON text in the map ``extraValues``.
     """
-    answers = with_json(newest_responses(succeeded(responses), SLICE), "objects", OBJECTS)
-    objects = having(answers.select(*SLICE, F.explode("objects").alias("members")), "members")
-    members, extra = F.col("members"), F.col("extra")
-    names = F.array_join(F.array_sort(F.map_keys(extra)), ",")
-    records = objects.withColumn("extra", undeclared_members(members, EXPORT_RECORD)).select(
-        *export_columns(typed_record(members, EXPORT_RECORD)),
-        F.when(F.size(extra) > 0, names).alias("extraMembers"),
-        F.transform_values(extra, lambda _, value: F.to_json(value)).alias("extraValues"),
+    answers = newest_responses(succeeded(responses), SLICE).withColumn("text", F.col("body"))
+    extras = F.transform(
+        parse_json(F.when(F.isnotnull("fault"), F.col("text")), OBJECTS),
+        lambda members: undeclared_members(members, EXPORT_RECORD),
+    )
+    objects = (
+        validate_bodies(answers, EXPORT_RECORD)
+        .select(*SLICE, F.col("records").alias("record"), extras.alias("extra"))
+        .withColumn("extra", F.coalesce("extra", F.array()))
+        .select(*SLICE, F.inline(F.arrays_zip("record", "extra")))
+    )
+    names = F.array_join(F.array_sort(F.map_keys("extra")), ",")
+    records = having(objects, "record").select(
+        *export_columns("record"),
+        F.when(F.size("extra") > 0, names).alias("extraMembers"),
+        F.transform_values("extra", lambda _, value: F.to_json(value)).alias("extraValues"),
     )
     return append_to_template(records, EXPORTS)

@@ -14,7 +14,6 @@ from harvestlake.functions.units import METRIC_TONS_PER_POUND
 from harvestlake.operators.labels import Lookups
 from harvestlake.operators.rows import union_all
 from harvestlake.plans import models
-from harvestlake.quality.keys import check_not_null
 from harvestlake.session import concurrently
 from harvestlake.storage.lake import Lake
 from harvestlake.storage.tables import SnapshotTable
@@ -74,9 +73,8 @@ def check_readable(*sources: DataFrame) -> None:
 
 def warn_of_missing_codes(staging: DataFrame) -> None:
     """Log how many staged records lack a commodity code. They stay, and the run goes on."""
-    result = check_not_null(staging, "commodityCode").first()
-    if result.failures:
-        log.warning("%d of %d staging rows have no commodityCode", result.failures, result.rowCount)
+    if missing := staging.where(F.isnull("commodityCode")).count():
+        log.warning("%d staging rows have no commodityCode", missing)
 
 
 def rebuild_models(

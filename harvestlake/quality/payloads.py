@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from harvestlake.functions.json_values import OBJECTS, json_kind, json_time, json_value
+from harvestlake.functions.plain_json import plain_records
 from harvestlake.operators.records import (
     BAD_VALUE,
     NOT_AN_ARRAY,
@@ -30,7 +31,10 @@ def _fits(name: Column, value: Column, schema: StructType) -> Column:
 
 def payload_violations(responses: DataFrame) -> DataFrame:
     """One finding per broken body, record or member of the status-200 answers for slices."""
-    parsed = with_json(succeeded(responses), "objects", OBJECTS)
+    # Plain bodies have nothing to find, so they are not taken apart.
+    plain = plain_records(F.col("body"), EXPORT_RECORD).isNotNull()
+    suspects = succeeded(responses).withColumn("body", F.when(plain, "[]").otherwise(F.col("body")))
+    parsed = with_json(suspects, "objects", OBJECTS)
     origin = ["responseId", *SLICE]
     members = (
         parsed.where(F.isnull("objects") | (F.size("objects") > 0))

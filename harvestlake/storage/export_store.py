@@ -36,16 +36,15 @@ class ExportStore:
         )
 
     def replace_all(self, records: DataFrame) -> None:
-        """Start over from records that were loaded elsewhere."""
-        self.table.replace(records.withColumn("responseId", F.lit(None).cast("bigint")))
+        """Start over from records that were loaded elsewhere. They are sorted, not shuffled."""
+        unsourced = records.withColumn("responseId", F.lit(None).cast("bigint"))
+        self.table.replace(unsourced, rebalance=False)
 
     def replace_slices(self, answers: DataFrame) -> None:
         """Publish good answers, at most one per slice, all at once. No records empty a slice."""
         exploded = answers.select(*SLICE, "responseId", F.explode_outer("records").alias("record"))
-        record = F.col("record")
-        self.table.upsert(
-            exploded.select(*export_columns(record), "responseId", record.isNull().alias(REMOVED))
-        )
+        emptied = F.isnull("record").alias(REMOVED)
+        self.table.upsert(exploded.select(*export_columns("record"), "responseId", emptied))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """Every stored record, now or at an earlier version."""

@@ -42,19 +42,15 @@ class Version(NamedTuple):
     folder: str
 
 
-def clustered(rows: DataFrame, keys: Sequence[str], then_by: Sequence[str] = ()) -> DataFrame:
-    """Arrange rows for writing: equal keys together and sorted, so readers can skip the rest.
-
-    Adaptive execution sizes the partitions, splitting a hot key over many files and merging small
-    ones. Range partitioning could not split one key, and would compute its input twice.
-    """
-    balanced = rows.hint("rebalance", *keys)
-    return balanced.sortWithinPartitions(*keys, *then_by) if keys or then_by else balanced
-
-
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table that is replaced whole. One that was never written reads as empty."""
+    """A table that is replaced whole. One that was never written reads as empty.
+
+    Rows that agree in ``partition_by`` and ``cluster_by`` are brought together and sorted, so that
+    readers can skip the rest. Adaptive execution sizes the files, splitting a hot key and merging
+    small ones; range partitioning could not split one key, and would compute its input twice.
+    ``sort_by`` orders rows further within each file.
+    """
 
     spark: SparkSession
     path: str
@@ -64,9 +60,12 @@ class SnapshotTable:
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content, and return them as read from the new files."""
-        self._write(rows.select(*self.schema.names), FULL)
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Make ``rows`` the table's content, and return them as read from the new files.
+
+        Without ``rebalance`` there is no shuffle, and each input partition writes its own files.
+        """
+        self._write(rows.select(*self.schema.names), FULL, rebalance)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -100,11 +99,15 @@ class SnapshotTable:
         found = filter(None, map(_VERSION_FOLDER.match, paths))
         return sorted(Version(int(match[2]), match[1], match[0]) for match in found)
 
-    def _write(self, rows: DataFrame, scope: str) -> None:
+    def _write(self, rows: DataFrame, scope: str, rebalance: bool = True) -> None:
+        together = [*self.partition_by, *self.cluster_by]
+        if rebalance:
+            rows = rows.hint("rebalance", *together)
+        if order := [*together, *self.sort_by]:
+            rows = rows.sortWithinPartitions(order)
         number = max((version.number for version in self._list()), default=0) + 1
         (
-            clustered(rows, [*self.partition_by, *self.cluster_by], self.sort_by)
-            .write.format(self.file_format)
+            rows.write.format(self.file_format)
             .options(**WRITE_OPTIONS[self.file_format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .partitionBy(*self.partition_by)
