@@ -1,0 +1,25 @@
+"""All queries of the library, by name."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_PACKAGES = ("plans", "sources", "quality", "analytics", "learning", "streaming", "operators")
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of a session and a folder in the packages' ``queries`` modules."""
+    return {
+        name: function
+        for package in _PACKAGES
+        for name, function in vars(import_module(f"harvestlake.{package}.queries")).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

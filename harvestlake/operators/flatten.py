@@ -1,13 +1,15 @@
-"""Flattening JSON objects of unknown shape into one row per leaf."""
+"""Flattening nested data: into columns if its shape is known, and into rows if it is not."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from harvestlake.functions.json_values import OBJECT, json_kind
+from harvestlake.operators.conform import column
 from harvestlake.operators.records import with_json
 from harvestlake.operators.rows import having, union_all
 from harvestlake.storage.folders import materialize
@@ -15,6 +17,19 @@ from harvestlake.storage.folders import materialize
 _LEVELS_PER_PASS = 6
 
 
+def flatten_structs(rows: DataFrame) -> DataFrame:
+    """Turn nested columns of a known shape into columns with dotted names. Arrays stay whole."""
+
+    def leaves(value: Column, name: str, data_type: DataType) -> Iterator[Column]:
+        if isinstance(data_type, StructType):
+            for field in data_type:
+                yield from leaves(value[field.name], f"{name}.{field.name}", field.dataType)
+        else:
+            yield value.alias(name)
+
+    return rows.select([c for f in rows.schema for c in leaves(column(f.name), f.name, f.dataType)])
+
+
 def flatten_json(bodies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per member that is not an object, at any depth of each object in ``body``.
 

@@ -1,0 +1,116 @@
+"""Single steps of the models and the load as queries, for seeing where a figure comes from."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from harvestlake.functions.request_paths import series_path, slice_path
+from harvestlake.functions.times import reporting_year
+from harvestlake.functions.units import METRIC_TONS, is_pound_unit
+from harvestlake.operators import labels, records, releases, rollups
+from harvestlake.operators.rows import having
+from harvestlake.plans import category_seed, models
+from harvestlake.plans.queries import fact_of, yearly_fact_of
+from harvestlake.schemas import LANE, SERIES
+from harvestlake.sources.tables import Tables
+
+
+def join_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export records with their commodity's name and default unit."""
+    tables = Tables(spark, data_dir)
+    return labels.with_commodity(tables["exports"], tables["commodities"])
+
+
+def join_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export records with their country's name and the region that it claims."""
+    tables = Tables(spark, data_dir)
+    return labels.with_country(tables["exports"], tables["countries"])
+
+
+def join_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export records with their country's and their region's names."""
+    return labels.with_region(join_country(spark, data_dir), Tables(spark, data_dir)["regions"])
+
+
+def join_unit_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export records with the name of their unit, or of the commodity's if they have none."""
+    return labels.with_unit(join_commodity(spark, data_dir), Tables(spark, data_dir)["units"])
+
+
+def join_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export records of categorised commodities, with category and total marker."""
+    tables = Tables(spark, data_dir)
+    return labels.with_category(tables["exports"], tables["categories"])
+
+
+def join_category_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commodities and sheet rows matched by name, with the sheet's own category names."""
+    tables = Tables(spark, data_dir)
+    return category_seed.match_names(tables["commodities"], tables["category_sheet"])
+
+
+def recode_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet with the category names of the published tables."""
+    return category_seed.recode_categories(Tables(spark, data_dir)["category_sheet"])
+
+
+def join_release_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every slice's release time in the catalog beside the one last loaded."""
+    tables = Tables(spark, data_dir)
+    return releases.align_releases(tables["release_catalog"], tables["release_state"])
+
+
+def distinct_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slices that the catalog lists."""
+    return releases.distinct_slices(Tables(spark, data_dir)["release_catalog"])
+
+
+def build_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stored series, the requests that fetch its whole slice, or it alone."""
+    series = having(Tables(spark, data_dir)["exports"], *SERIES).select(*SERIES).distinct()
+    return series.withColumns({"slicePath": slice_path(), "seriesPath": series_path()})
+
+
+def explode_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of all good answers, old and new, each with its ``responseId``."""
+    answers = records.good_answers(Tables(spark, data_dir).for_parsing("export_responses"))
+    return records.export_records(answers, "responseId")
+
+
+def filter_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the fact that the weekly mart counts."""
+    return labels.without_totals(fact_of(Tables(spark, data_dir)))
+
+
+def filter_weight_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the fact that the yearly marts count."""
+    return rollups.in_weight_units(filter_category_totals(spark, data_dir))
+
+
+def sum_category_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly category mart in whole numbers of the reported units."""
+    return models.category_week_sums(fact_of(Tables(spark, data_dir)))
+
+
+def sum_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly category mart in whole numbers of the reported units."""
+    return models.yearly_sums(yearly_fact_of(Tables(spark, data_dir)), "category")
+
+
+def sum_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly country mart in whole numbers of the reported units."""
+    return models.yearly_sums(yearly_fact_of(Tables(spark, data_dir)), "countryName")
+
+
+def pounds_to_metric_tons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact row's year and mart measures, converted if ``poundUnit`` is true."""
+    rows = fact_of(Tables(spark, data_dir)).select(
+        *LANE,
+        "weekendingDate",
+        reporting_year("weekendingDate"),
+        is_pound_unit(F.col("unitName")).alias("poundUnit"),
+        "unitName",
+        *rollups.MART_MEASURES,
+    )
+    return rollups.pounds_to_metric_tons(rows, METRIC_TONS)

@@ -1,0 +1,2 @@
+-- uses: good_records
+SELECT * FROM good_records

@@ -1,0 +1 @@
+SELECT e.*, category, categoryTotalMarker FROM exports e JOIN categories USING (commodityCode)

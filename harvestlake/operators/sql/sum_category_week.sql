@@ -1,0 +1,5 @@
+-- uses: filter_category_totals
+SELECT category, weekendingDate, unitName, CAST(sum(grossNewSales) AS BIGINT) AS grossNewSales,
+       CAST(sum(outstandingSales) AS BIGINT) AS outstandingSales,
+       CAST(sum(weeklyExports) AS BIGINT) AS weeklyExports
+FROM filter_category_totals GROUP BY ALL

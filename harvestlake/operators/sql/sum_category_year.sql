@@ -1,0 +1,6 @@
+-- uses: filter_weight_units
+SELECT category, year(weekendingDate) AS reportingYear, unitName,
+       CAST(sum(grossNewSales) AS BIGINT) AS grossNewSales,
+       CAST(sum(outstandingSales) AS BIGINT) AS outstandingSales,
+       CAST(sum(weeklyExports) AS BIGINT) AS weeklyExports
+FROM filter_weight_units GROUP BY ALL

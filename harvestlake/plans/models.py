@@ -62,11 +62,17 @@ def country_year(fact: DataFrame, pound_factor: float = METRIC_TONS_PER_POUND) -
     return _yearly_mart(fact, "countryName", pound_factor)
 
 
-def _yearly_mart(fact: DataFrame, key: str, pound_factor: float) -> DataFrame:
-    # outstandingSales is a weekly balance; the published figure is nevertheless its yearly sum.
+def yearly_sums(fact: DataFrame, key: str) -> DataFrame:
+    """A yearly mart before pounds are converted.
+
+    ``outstandingSales`` is a weekly balance; the published figure is nevertheless its yearly sum.
+    """
     weighed = in_weight_units(without_totals(fact))
-    sums = sum_per_unit(weighed, key, reporting_year("weekendingDate"))
-    converted = pounds_to_metric_tons(sums, METRIC_TONS, pound_factor)
+    return sum_per_unit(weighed, key, reporting_year("weekendingDate"))
+
+
+def _yearly_mart(fact: DataFrame, key: str, pound_factor: float) -> DataFrame:
+    converted = pounds_to_metric_tons(yearly_sums(fact, key), METRIC_TONS, pound_factor)
     return converted.withColumnRenamed("weeklyExports", "yearlyExports")
 
 

@@ -26,7 +26,8 @@ from harvestlake.plans import category_seed, lists, models, payloads, refresh, r
 from harvestlake.plans.weekly_mart import WeeklyMart
 from harvestlake.quality.keys import null_profile
 from harvestlake.schemas import SLICE
-from harvestlake.sources.export_service import RecordedService
+from harvestlake.sources.export_service import LiveService, RecordedService, RehearsedService
+from harvestlake.sources.http import ApiClient
 from harvestlake.sources.tables import Tables
 from harvestlake.storage.lake import Lake
 
@@ -119,6 +120,26 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_all(lake, RecordedService(tables), tables["categories"])["country_year"]
 
 
+def live_service_refresh(
+    spark: SparkSession, data_dir: str, service_url: str | None = None, lake_root: str | None = None
+) -> DataFrame:
+    """Run the whole refresh through the web client, and report how each due slice fared.
+
+    The client sends its key, calls in parallel and retries three times. Without a ``service_url``
+    the run is a rehearsal, in which recorded replies answer its calls. ``lake_root`` may be any
+    Hadoop URI; a lake without a state first takes over the folder's exports and state.
+    """
+    tables = Tables(spark, data_dir)
+    lake = Lake(spark, lake_root) if lake_root else Lake.scratch(spark)
+    if not lake.release_state.versions():
+        lake.adopt(tables, "exports")
+        lake.adopt(tables, "release_state")
+    service = LiveService(spark, ApiClient(service_url)) if service_url else RehearsedService(tables)
+    refresh.refresh_all(lake, service, tables["categories"])
+    report = refresh.load_report(lake).read()
+    return report.select(*SLICE, "status", F.isnull("fault").alias("loaded"))
+
+
 def refresh_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the four lookups with their latest sound polls, and list all their entries."""
     tables, lake = _open(spark, data_dir)

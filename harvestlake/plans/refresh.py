@@ -12,12 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.operators.labels import Lookups
 from harvestlake.operators.records import accepted, validate_responses
 from harvestlake.operators.releases import advance_state, changed_slices, commodity_slices
 from harvestlake.operators.rows import having
 from harvestlake.plans.lists import refresh_lists
-from harvestlake.plans.warehouse import CATEGORIES_NAME, expose, expose_sources, rebuild_models
+from harvestlake.plans.warehouse import rebuild_from_lake
 from harvestlake.schemas import SLICE, SLICE_KEYS, WEEK, declare
 from harvestlake.session import concurrently
 from harvestlake.sources.export_service import ExportService
@@ -77,6 +76,12 @@ def backfill_commodity(
     return load_slices(lake, service, commodity_slices(catalog, commodity_code))
 
 
+def refresh_sources(lake: Lake, service: ExportService) -> None:
+    """Refresh the lookups and the catalog, then the slices that this catalog shows to be due."""
+    refresh_lists(lake, service.lists())
+    refresh_slices(lake, service, lake.release_catalog.read())
+
+
 def refresh_all(
     lake: Lake, service: ExportService, categories: DataFrame, **model_options
 ) -> dict[str, DataFrame]:
@@ -84,11 +89,8 @@ def refresh_all(
 
     ``model_options`` go to :func:`~harvestlake.plans.warehouse.rebuild_models`.
     """
-    refresh_lists(lake, service.lists())
-    refresh_slices(lake, service, lake.release_catalog.read())
-    exports, *lookups = expose_sources(lake).values()
-    categories = expose(categories, CATEGORIES_NAME)
-    return rebuild_models(lake, exports, Lookups(*lookups), categories, **model_options)
+    refresh_sources(lake, service)
+    return rebuild_from_lake(lake, categories, **model_options)
 
 
 def with_slice_contents(slices: DataFrame, records: DataFrame, how: str = "left") -> DataFrame:

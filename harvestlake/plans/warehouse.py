@@ -105,6 +105,22 @@ def rebuild_models(
     return {"staging_exports": staging, "fact_exports": fact, **marts}
 
 
+def rebuild_from_lake(lake: Lake, categories: DataFrame, **options) -> dict[str, DataFrame]:
+    """Name the lake's sources and the category map, and run :func:`rebuild_models` on them."""
+    exports, *lookups = expose_sources(lake).values()
+    categories = expose(categories, CATEGORIES_NAME)
+    return rebuild_models(lake, exports, Lookups(*lookups), categories, **options)
+
+
+def register_models(lake: Lake, database: str) -> None:
+    """Point lasting views in a catalog database at the current files of the fact and the marts."""
+    for name in _LAYOUTS:
+        folder = model_table(lake, name).live_versions()[0].folder.replace("`", "``")
+        lake.spark.sql(
+            f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{folder}`"
+        )
+
+
 def control_totals(published: Mapping[str, DataFrame]) -> DataFrame:
     """Each model's row count and sums across all units, to compare one build with another."""
 

@@ -40,9 +40,13 @@ class LiveService:
         return materialize(answers.select(F.col("requestPath").alias("endpoint"), now, "body"))
 
     def slices(self, work_list: DataFrame) -> DataFrame:
-        answers = self.client.fetch(work_list.select(*SLICE, slice_path().alias("requestPath")))
-        now = F.unix_micros(F.current_timestamp())
-        return answers.select(*SLICE, now.alias("responseId"), "status", "body")
+        requests = work_list.select(*SLICE, slice_path().alias("requestPath"))
+        return _as_answers(self.client.fetch(requests))
+
+
+def _as_answers(outcomes: DataFrame) -> DataFrame:
+    now = F.unix_micros(F.current_timestamp())
+    return outcomes.select(*SLICE, now.alias("responseId"), "status", "body")
 
 
 @dataclass(frozen=True)
@@ -64,12 +68,21 @@ class RecordedService:
         return answers.select(*SLICE, "responseId", "status", "body")
 
 
+class RehearsedService(RecordedService):
+    """Goes through the live client, whose calls get what a slice's latest poll recorded."""
+
+    def slices(self, work_list: DataFrame) -> DataFrame:
+        responses = self.tables["export_responses"]
+        polls = responses.groupBy(*SLICE).agg(F.max("polledAt").alias("polledAt"))
+        requests = polls.join(work_list, list(SLICE), "semi")
+        return _as_answers(replay_requests(responses.join(requests, requests.columns, "semi")))
+
+
 def replay_requests(responses: DataFrame, retries: int = 3) -> DataFrame:
     """Put every recorded request through the client again, to see how a retry limit fares.
 
     A request is a slice at a poll, and its successive calls get its recorded responses in order.
-    Only as many as the client could ask for travel with it. The outcomes are stored, with the
-    body of each success.
+    Only as many as the client could ask for travel with it.
     """
     request = [*SLICE, "polledAt"]
     replies = F.array_sort(F.collect_list(F.struct("responseId", "status", "body")))
@@ -80,4 +93,4 @@ def replay_requests(responses: DataFrame, retries: int = 3) -> DataFrame:
         .withColumn("requestPath", slice_path())
     )
     client = ApiClient("recorded://exports", retries=retries, connections=None, transport=replay)
-    return materialize(client.fetch(requests, consumed=["replies"]))
+    return client.fetch(requests, consumed=["replies"])

@@ -1,4 +1,4 @@
-"""Typed reading and lossless writing of CSV and JSON files."""
+"""Typed reading and lossless writing of CSV, JSON and Parquet files."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from harvestlake.operators.conform import checked, column, empty_table
+from harvestlake.operators.conform import checked, column, conform_schema, empty_table
+from harvestlake.schemas import EXPORTS
 from harvestlake.storage.folders import matching_paths
 
 # Spark's defaults would trim text, escape quotes with backslashes and cut times at milliseconds.
@@ -52,3 +53,11 @@ def read_csv(
 def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files that each hold one JSON array of records. A malformed file fails the job."""
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+
+
+def read_slice_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Read export records kept as one Parquet file per slice, named ``*_<market year>.parquet``."""
+    files = spark.read.option("mergeSchema", True).parquet(pattern)
+    year = F.regexp_extract("_metadata.file_name", r"_(\d+)\.parquet$", 1).alias("marketYear")
+    stored = [name for name in files.columns if name in EXPORTS.names and name != "marketYear"]
+    return conform_schema(files.select(*stored, year), EXPORTS)

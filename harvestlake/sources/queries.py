@@ -9,11 +9,15 @@ from harvestlake.operators.flatten import flatten_json
 from harvestlake.sources import energy_service
 from harvestlake.sources.export_service import replay_requests
 from harvestlake.sources.tables import Tables
+from harvestlake.storage.folders import materialize
 
 
 def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every slice request ends when the client retries up to three times."""
-    outcomes = replay_requests(Tables(spark, data_dir)["export_responses"])
+    """How every slice request ends when the client retries up to three times.
+
+    The outcomes are stored with the body of each success, so that using them makes no more calls.
+    """
+    outcomes = materialize(replay_requests(Tables(spark, data_dir)["export_responses"]))
     return outcomes.withColumn("bodyBytes", F.octet_length("body").cast("bigint")).drop("body")
 
 

@@ -30,9 +30,10 @@ TABLE_SCHEMAS = {
 class Tables:
     """Reads input tables with their declared schemas: ``Tables(spark, folder)["exports"]``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> None:
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self.files_per_batch = files_per_batch
 
     def __getitem__(self, name: str) -> DataFrame:
         path, schema = f"{self.folder}/{name}.parquet", TABLE_SCHEMAS[name]
@@ -49,10 +50,10 @@ class Tables:
         """The four lookups that label export records."""
         return Lookups(self["commodities"], self["countries"], self["regions"], self["units"])
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files, present and future."""
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream of its files, present and future, ``files_per_batch`` at a time."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source takes a single file only by way of a glob.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -1,55 +1,75 @@
-"""The streaming jobs as queries: each streams a folder's tables into a new scratch lake."""
+"""The streaming jobs over a folder of input tables. As queries, they fill a new scratch lake."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestlake.sources.tables import Tables
 from harvestlake.storage.lake import Lake
 from harvestlake.streaming import records, releases, responses
+from harvestlake.streaming.jobs import StreamJob
+
+STREAM_JOBS: dict[str, Callable[[Lake, Tables], StreamJob]] = {
+    "category_week": lambda lake, tables: records.category_week(
+        lake, tables.stream("exports"), tables.lookups(), tables["categories"]
+    ),
+    "open_sales": lambda lake, tables: records.open_sales(lake, tables.stream("exports")),
+    "slice_upsert": lambda lake, tables: responses.slice_upsert(
+        lake, tables.stream("export_responses")
+    ),
+    "distinct_records": lambda lake, tables: responses.distinct_records(
+        lake, tables.stream("export_responses")
+    ),
+    "fetch_health": lambda lake, tables: responses.fetch_health(
+        lake, tables.stream("export_responses")
+    ),
+    "release_changes": lambda lake, tables: releases.release_changes(
+        lake, tables.stream("lookup_payloads")
+    ),
+    "release_to_fetch": lambda lake, tables: releases.release_to_fetch(
+        lake, tables.stream("lookup_payloads"), tables.stream("export_responses")
+    ),
+}
+
+
+def _catch_up(job: str, spark: SparkSession, data_dir: str, *adopted: str) -> DataFrame:
+    tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
+    lake.adopt(tables, *adopted)
+    return STREAM_JOBS[job](lake, tables).catch_up()
 
 
 def stream_category_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly category mart, maintained as export records arrive."""
-    tables = Tables(spark, data_dir)
-    exports, categories = tables.stream("exports"), tables["categories"]
-    job = records.category_week(Lake.scratch(spark), exports, tables.lookups(), categories)
-    return job.catch_up()
+    return _catch_up("category_week", spark, data_dir)
 
 
 def stream_open_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest open-sales position of every lane."""
-    exports = Tables(spark, data_dir).stream("exports")
-    return records.open_sales(Lake.scratch(spark), exports).catch_up()
+    return _catch_up("open_sales", spark, data_dir)
 
 
 def stream_slice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export store after each slice has taken its newest good answer."""
-    tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
-    lake.adopt(tables, "exports")
-    return responses.slice_upsert(lake, tables.stream("export_responses")).catch_up()
+    return _catch_up("slice_upsert", spark, data_dir, "exports")
 
 
 def stream_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of a record once, although every re-release repeats its whole slice."""
-    answers = Tables(spark, data_dir).stream("export_responses")
-    return responses.distinct_records(Lake.scratch(spark), answers).catch_up()
+    return _catch_up("distinct_records", spark, data_dir)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls to the source hour by hour: volume, failures and throttling."""
-    answers = Tables(spark, data_dir).stream("export_responses")
-    return responses.fetch_health(Lake.scratch(spark), answers).catch_up()
+    return _catch_up("fetch_health", spark, data_dir)
 
 
 def stream_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slice's new, revised and rolled-back releases, from the catalog polls."""
-    polls = Tables(spark, data_dir).stream("lookup_payloads")
-    return releases.release_changes(Lake.scratch(spark), polls).catch_up()
+    return _catch_up("release_changes", spark, data_dir)
 
 
 def stream_release_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each release was fetched."""
-    tables = Tables(spark, data_dir)
-    polls, answers = tables.stream("lookup_payloads"), tables.stream("export_responses")
-    return releases.release_to_fetch(Lake.scratch(spark), polls, answers).catch_up()
+    return _catch_up("release_to_fetch", spark, data_dir)

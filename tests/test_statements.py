@@ -1,25 +1,16 @@
 """Every query that has an SQL statement returns what the statement says."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
+from harvestlake.catalog import all_queries
 from harvestlake.plans import queries as plans
 from harvestlake.statements import statement, statement_files
 from tests.support import assert_matches_sql, duckdb_over
 
 
-def _stated_queries():
-    for name, path in statement_files().items():
-        module = f"harvestlake.{path.parent.parent.name}.queries"
-        if find_spec(module) and hasattr(import_module(module), name):
-            yield pytest.param(getattr(import_module(module), name), id=name)
-
-
-@pytest.mark.parametrize("query", list(_stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), duckdb_over(data_dir), statement(query.__name__))
+@pytest.mark.parametrize("name", sorted(all_queries().keys() & statement_files().keys()))
+def test_query_matches_its_statement(spark, data_dir, name):
+    assert_matches_sql(all_queries()[name](spark, data_dir), duckdb_over(data_dir), statement(name))
 
 
 def _substitute(connection, table, sql):
