@@ -23,12 +23,11 @@ _SKETCH_BITS = 12
 
 
 def overlapping_commodities(exports: DataFrame, min_overlap: float = 0.2) -> DataFrame:
-    """The pairs of commodities whose sets of (country, week, quantity) overlap, by Jaccard index."""
+    """Pairs of commodities whose sets of (country, week, quantity) overlap, by Jaccard index."""
     commodities = materialize(_summaries(exports))
     sets = commodities.dropDuplicates(["setId"])
     measured = _measure(_propose(sets), sets).where(F.col("overlap") >= min_overlap)
-    set_id = F.col("setId")
-    identical = sets.select(set_id.alias("left"), set_id.alias("right"), F.lit(1.0).alias("overlap"))
+    identical = sets.select("setId", "setId", F.lit(1.0)).toDF("left", "right", "overlap")
     members = commodities.select("setId", "commodityCode")
     return (
         union_all(measured, identical)
@@ -66,14 +65,16 @@ def _propose(sets: DataFrame) -> DataFrame:
         .select(F.xxhash64(signature[first], signature[second]), "setId")
     )
     # Buckets far outnumber what Spark estimates, so they must not be broadcast on that basis.
-    met = buckets.toDF("bucket", "left").join(buckets.toDF("bucket", "right").hint("merge"), "bucket")
+    others = buckets.toDF("bucket", "right").hint("merge")
+    met = buckets.toDF("bucket", "left").join(others, "bucket")
     return met.where(F.col("left") < F.col("right")).select("left", "right").distinct()
 
 
 def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     sketches = sets.select("setId", "sketch")
-    in_both = F.theta_sketch_estimate(F.theta_intersection("leftSketch", "rightSketch"))
-    in_either = F.theta_sketch_estimate(F.theta_union("leftSketch", "rightSketch", _SKETCH_BITS + 2))
+    sides = ("leftSketch", "rightSketch")
+    in_both = F.theta_sketch_estimate(F.theta_intersection(*sides))
+    in_either = F.theta_sketch_estimate(F.theta_union(*sides, _SKETCH_BITS + 2))
     return (
         pairs.join(sketches.toDF("left", "leftSketch"), "left")
         .join(sketches.toDF("right", "rightSketch"), "right")

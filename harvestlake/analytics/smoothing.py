@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame
 
 from harvestlake.operators.shipments import lane_weeks
 from harvestlake.schemas import LANE, WEEK, declare
-from harvestlake.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from harvestlake.session import configure
 
 
 def smooth_weekly_exports(
@@ -44,6 +42,7 @@ def smooth_weekly_exports(
             last_lane, last_state = lanes[-1], states[-1]
             yield batch.append_column("smoothed", pa.array(states[:, 0]))
 
+    configure(exports.sparkSession)
     weeks = lane_weeks(exports).repartition(*LANE).sortWithinPartitions(*LANE, WEEK)
     return weeks.mapInArrow(smooth, declare(weeks.schema, smoothed="float"))
 

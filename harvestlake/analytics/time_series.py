@@ -22,6 +22,7 @@ TREND_ORIGIN = date(2019, 1, 1)
 def weekly_moving_average(exports: DataFrame) -> DataFrame:
     """Each lane's week beside the week before, the four-week average and the trailing 52 weeks."""
     lane = Window.partitionBy(*LANE).orderBy("clock")
+    week_before = lane.rangeBetween(-WEEK_MICROS, -WEEK_MICROS)
 
     def shipped_until(weeks_ago: int) -> Column:
         frame = lane.rangeBetween(Window.unboundedPreceding, -weeks_ago * WEEK_MICROS)
@@ -35,7 +36,7 @@ def weekly_moving_average(exports: DataFrame) -> DataFrame:
             *LANE,
             WEEK,
             "shipped",
-            F.max("shipped").over(lane.rangeBetween(-WEEK_MICROS, -WEEK_MICROS)).alias("previousWeek"),
+            F.max("shipped").over(week_before).alias("previousWeek"),
             ((shipped_until(0) - shipped_until(4)) / 4).alias("fourWeekAverage"),
             (shipped_until(0) - shipped_until(52)).alias("trailingYear"),
         )

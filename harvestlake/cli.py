@@ -117,7 +117,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--recorded", help="folder of recorded answers to use instead")
     service.add_argument("--key-variable", default=ApiClient.key_variable, help="holds the key")
     service.add_argument("--connections", type=int, default=ApiClient.connections)
-    models.add_argument("--categories", required=True, help="CSV file or folder of the category map")
+    models.add_argument("--categories", required=True, help="the category map, as CSV")
     models.add_argument("--test-run", action="store_true", help="cap staging at 100 rows")
     models.add_argument("--pound-factor", type=float, default=METRIC_TONS_PER_POUND)
     models.add_argument("--database", help="also name the fact and marts in this database")

@@ -21,6 +21,17 @@ OBJECTS = f"array<{OBJECT}>"
 _INTEGER = r"\A-?[0-9]+\z"
 _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _END_MARK = "harvestlake: end of document"
+# JSON kinds by how Spark's name for the value's type begins.
+_KINDS = {
+    "STRI": "string",
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
+    "BOOL": "boolean",
+    "VOID": "null",
+    "ARRA": "array",
+    "OBJE": "object",
+}
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -47,15 +58,8 @@ def parse_json(text: Column, as_type: str = "variant", path: str = "") -> Column
 
 def json_kind(value: Column) -> Column:
     """One of 'string', 'number', 'boolean', 'null', 'array' and 'object'."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type.isNotNull(), "number")
-    )
+    kinds = F.map_from_arrays(F.lit([*_KINDS]), F.lit([*_KINDS.values()]))
+    return kinds[F.substring(F.schema_of_variant(value), 1, 4)]
 
 
 def json_text(value: Column) -> Column:

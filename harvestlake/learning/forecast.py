@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,12 +55,11 @@ def _features(observations: DataFrame) -> DataFrame:
     return having(weeks, "previousActual")
 
 
-def _fit(training: DataFrame) -> Sequence[float]:
+def _fit(training: DataFrame) -> np.ndarray:
+    """Least squares from one aggregation. With few examples it stays near the recent mean."""
     size = F.col("usual") + F.col("backlog") / 10 + 1
     label = F.least(F.greatest(F.col("actual") / size, F.lit(0.0)), F.lit(_LARGEST_WEEK))
-    if not training.agg(F.stddev(label)).first()[0]:
-        return _RECENT_MEAN_ONLY
-    features = array_to_vector(F.array(*(F.col(name) / size for name in _FEATURES)))
-    examples = training.select(features.alias("features"), label.alias("label"))
-    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-4)
-    return regression.fit(examples).coefficients.toArray()
+    examples = training.withColumns({"label": label, **{n: F.col(n) / size for n in _FEATURES}})
+    products = [f"zeroifnull(sum({a} * {b}))" for a in (*_FEATURES, "label") for b in _FEATURES]
+    *gram, moments = np.reshape(examples.selectExpr(*products).first(), (-1, len(_FEATURES)))
+    return np.linalg.solve(gram + np.eye(len(_FEATURES)), moments + _RECENT_MEAN_ONLY)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from harvestlake.analytics.destinations import buyer_baskets
 from harvestlake.operators.cooccurrence import cooccurrence
 from harvestlake.operators.rows import top_per_group, union_all
+from harvestlake.operators.skew import spread
 from harvestlake.storage.folders import materialize
 
 # Added to a buyer's number of commodities, so that little is concluded from a rare buyer.
 _CAUTION = 5
 _POPULARITY_WEIGHT = 0.05
+# Scores are added as whole numbers of this many parts, so that equal ones really tie.
+_SCORE_PARTS = 10**9
 
 
 def recommend_destinations(exports: DataFrame, last_market_year: int, count: int = 10) -> DataFrame:
@@ -25,24 +28,23 @@ def recommend_destinations(exports: DataFrame, last_market_year: int, count: int
     baskets = materialize(buyer_baskets(exports.where(F.col("marketYear") <= last_market_year)))
     item, other, shared = F.col("item"), F.col("other"), F.col("shared")
     own_count = F.max(F.when(item == other, shared)).over(Window.partitionBy(item))
-    pairs = materialize(cooccurrence(baskets).withColumn("affinity", shared / (own_count + _CAUTION)))
+    affinity = F.ceil(shared / (own_count + _CAUTION) * _SCORE_PARTS)
+    pairs = materialize(cooccurrence(baskets).withColumn("affinity", affinity))
+    # One row per country.
     standing = F.row_number().over(Window.orderBy(shared.desc(), other))
     standings = pairs.where(item == other).select(other, standing.alias("standing"))
 
-    related = baskets.withColumn("item", F.explode("basket")).join(pairs, "item")
+    baskets = spread(baskets)
+    related = baskets.withColumn("item", F.explode("basket")).join(pairs, "item", "left")
     leading = F.explode(F.sequence(F.lit(1), F.size("basket") + count))
-    popular = baskets.withColumn("standing", leading).join(standings, "standing")
+    popular = baskets.withColumn("standing", leading).join(standings, "standing", "left")
     candidates = (
         union_all(related, popular)
         .groupBy("commodityCode", other)
-        # Decimals add up the same in any order, so that equal scores really tie.
-        .agg(
-            F.sum(F.col("affinity").cast("decimal(8,8)")).alias("affinity"),
-            F.count_if(item == other).alias("purchases"),
-        )
+        .agg(F.sum("affinity").alias("affinity"), F.count_if(item == other).alias("purchases"))
         .where("purchases = 0")
     )
-    score = F.zeroifnull("affinity").cast("double") + _POPULARITY_WEIGHT / F.col("standing")
+    score = F.zeroifnull("affinity") / _SCORE_PARTS + _POPULARITY_WEIGHT / F.col("standing")
     scored = candidates.join(standings, "other").select(
         "commodityCode", other.alias("countryCode"), score.alias("score")
     )

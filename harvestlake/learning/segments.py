@@ -44,7 +44,7 @@ def segment_destinations(
 
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     fits = (
-        partial(KMeans(k=segments, seed=seed, tol=0, maxIter=500).fit, vectors)
+        partial(KMeans(k=segments, seed=seed, tol=1e-9, maxIter=500).fit, vectors)
         for seed in range(attempts)
     )
     model = min(concurrently(exports.sparkSession, *fits), key=lambda m: m.summary.trainingCost)

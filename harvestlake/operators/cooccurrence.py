@@ -10,9 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from harvestlake.session import configure
 
 
 def cooccurrence(baskets: DataFrame, items_per_tile: int = 512) -> DataFrame:
@@ -27,6 +25,7 @@ def cooccurrence(baskets: DataFrame, items_per_tile: int = 512) -> DataFrame:
         for batch in batches:
             yield from _tile_products(batch["basket"], items_per_tile)
 
+    configure(baskets.sparkSession)
     partial = baskets.select("basket").mapInArrow(multiply, "item long, other long, shared long")
     return partial.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.operators.skew import deal_out
+
 MAX_EDITS = 2
 _BLOCKS = 12
 
@@ -33,7 +35,8 @@ def _keys(texts: DataFrame, name: str, shifts: list[int]) -> DataFrame:
     )
     last_block = F.lit(_BLOCKS - 1)
     return (
-        texts.withColumn("firstBlock", F.explode(F.sequence(F.lit(0), last_block)))
+        deal_out(texts.select(name).distinct())
+        .withColumn("firstBlock", F.explode(F.sequence(F.lit(0), last_block)))
         .withColumn("secondBlock", F.explode(F.sequence(first, last_block)))
         .withColumn("firstShift", F.explode(F.lit(shifts)))
         .withColumn("secondShift", F.explode(F.lit(shifts)))
@@ -43,9 +46,9 @@ def _keys(texts: DataFrame, name: str, shifts: list[int]) -> DataFrame:
 
 def close_pairs(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every ``text`` and ``candidate`` within two edits of each other, with their ``distance``."""
-    probes = _keys(texts.select("text").distinct(), "text", [-1, 0, 1])
-    index = _keys(candidates.select("candidate").distinct(), "candidate", [0])
+    probes = _keys(texts, "text", [-1, 0, 1])
+    index = _keys(candidates, "candidate", [0])
     distance = F.levenshtein("text", "candidate", MAX_EDITS)
     # Both sides are far larger than Spark estimates, so neither may be broadcast on that basis.
-    met = probes.join(index.hint("merge"), "key")
-    return met.select("text", "candidate", distance.alias("distance")).where("distance >= 0").distinct()
+    met = probes.join(index.hint("merge"), "key").drop("key")
+    return met.withColumn("distance", distance).where("distance >= 0").distinct()

@@ -1,4 +1,11 @@
-"""Turning successive full versions of a list into periods of validity."""
+"""Turning successive full versions of a list into periods of validity.
+
+``versions`` has one row per ``version``, with the time ``validFrom``. Versions follow each other
+within a ``scope``, and no two scopes share one. ``sightings`` has one row per ``version`` and
+``entry`` listed in it. The result has one row per entry and longest run of consecutive versions
+that list it: the run's first ``version`` and ``validFrom``, and as ``validTo`` the time of the
+version after its last, if there is one.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +15,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def timeline(versions: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Link each ``version`` of a scope, valid from ``validFrom``, to the one that followed it.
+def periods(
+    sightings: DataFrame, entry: Sequence[str], versions: DataFrame, scope: Sequence[str]
+) -> DataFrame:
+    """The periods, for scopes whose versions one task can sort."""
+    return _merge_runs(sightings.join(_linked(versions, scope).drop(*scope), "version"), entry)
+
 
-    Adds ``nextVersion`` and ``validTo``, which are null for the latest.
-    """
+def periods_by_blocks(
+    sightings: DataFrame,
+    entry: Sequence[str],
+    versions: DataFrame,
+    scope: Sequence[str],
+    block_size: int,
+) -> DataFrame:
+    """The periods, for very many numbered versions: within blocks of numbers, then across them."""
+    block = [*scope, "block"]
+    blocked = versions.withColumn("block", F.expr(f"version DIV {block_size}"))
+    openers = blocked.groupBy(*block).agg(
+        F.min("version").alias("version"), F.min_by("validFrom", "version").alias("validFrom")
+    )
+    link = ("nextVersion", "validTo")
+    following = _linked(openers, scope).select(*block, F.struct(*link).alias("nextBlock"))
+    links = (
+        _linked(blocked, block)
+        .join(following, block)
+        .withColumns({name: F.coalesce(name, f"nextBlock.{name}") for name in link})
+        .drop("nextBlock", *scope)
+    )
+    return _merge_runs(_merge_runs(sightings.join(links, "version"), [*entry, "block"]), entry)
+
+
+def _linked(versions: DataFrame, scope: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*scope).orderBy("version")
     return versions.withColumns(
         {
@@ -22,16 +56,11 @@ def timeline(versions: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def merge_periods(sightings: DataFrame, entry: Sequence[str]) -> DataFrame:
-    """One row per ``entry`` and longest run of consecutive versions in which it was seen.
-
-    ``sightings`` has one row per entry and version, with that version's :func:`timeline` columns.
-    A run keeps the start of its first version and the end of its last.
-    """
+def _merge_runs(spans: DataFrame, entry: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*entry).orderBy("version")
     starts_run = ~F.lag("nextVersion").over(in_order).eqNullSafe(F.col("version"))
     return (
-        sightings.withColumn("startsRun", starts_run)
+        spans.withColumn("startsRun", starts_run)
         .withColumn("run", F.count_if("startsRun").over(in_order))
         .groupBy(*entry, "run")
         .agg(

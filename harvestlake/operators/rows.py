@@ -48,15 +48,3 @@ def newest_ids(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
 def newest_responses(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The whole row of each group's newest response, joined on the id, which has no hot value."""
     return responses.join(newest_ids(responses, keys).select("responseId"), "responseId", "semi")
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it has fewer splits than that.
-
-    JSON compresses so well that a single split can hold minutes of parsing. Larger inputs are
-    left as they are. A stream's batches are not known in advance and are always dealt out.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() < cores:
-        return scan.repartition(cores, scan.columns[0])
-    return scan

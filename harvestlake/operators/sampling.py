@@ -8,61 +8,65 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlake.operators.rows import join_null_safe
-from harvestlake.storage.folders import materialize
+from harvestlake.operators.rows import join_null_safe, union_all
+from harvestlake.operators.skew import MAX_GROUP_ROWS, split_hot
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], share: float, seed: int, rows_per_part: int = 100_000
+    rows: DataFrame, strata: Sequence[str], share: float, seed: int, max_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Draw ``share`` of each stratum, rounded up, and give every row drawn its ``sampleWeight``.
 
     A stratum is lined up by a seeded hash of its rows' values, and positions are taken at even
     steps from a random start. So each row is equally likely, and the sample depends neither on the
-    order of the input nor on which tasks were retried. A large stratum is lined up in parts of
-    about ``rows_per_part``, and identical rows travel as one with a count.
+    order of the input nor on which tasks were retried. A stratum of more than ``max_rows`` is lined
+    up in parts of about that size, in which identical rows travel as one with a count.
     """
     if not 0 < share <= 1:
         raise ValueError(f"The share must be above 0 and at most 1, not {share}")
-    lot = F.xxhash64(F.lit(seed), *rows.columns)
-    large = rows.groupBy(*strata).agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
-    large = materialize(large.where("parts > 1"))
-
-    def with_part(frame: DataFrame, how: str) -> DataFrame:
-        parted = join_null_safe(frame, large, strata, how)
-        return parted.withColumn("part", F.pmod(lot, F.col("parts")))
-
-    stratum = Window.partitionBy(*strata)
-    part_sizes = with_part(rows, "inner").groupBy(*strata, "part").count()
-    offsets = part_sizes.select(
-        *strata,
-        "part",
-        (F.sum("count").over(stratum.orderBy("part")) - F.col("count")).alias("offset"),
-        F.sum("count").over(stratum).alias("stratumRows"),
-    )
-
-    part = Window.partitionBy(*strata, "part")
-    distinct = with_part(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "left")
-    lined_up = join_null_safe(distinct, materialize(offsets), [*strata, "part"], "left").select(
-        *rows.columns,
-        "copies",
-        (F.zeroifnull("offset") + F.sum("copies").over(part.orderBy(lot, *rows.columns))).alias("end"),
-        F.coalesce("stratumRows", F.sum("copies").over(part)).alias("total"),
-    )
-
-    total, end = F.col("total"), F.col("end")
+    order = [F.xxhash64(F.lit(seed), *rows.columns), *rows.columns]
+    total, end = F.col("groupRows"), F.col("end")
     wanted = F.ceil(total * F.lit(Decimal(str(share)))).cast("bigint")
     start = F.pmod(F.xxhash64(F.lit(seed), *strata), total)
 
     def drawn_up_to(position: Column) -> Column:
         return F.call_function("div", position.cast("decimal(19,0)") * wanted + start, total)
 
-    drawn = lined_up.select(
-        *rows.columns,
-        (total / wanted).alias("sampleWeight"),
-        (drawn_up_to(end) - drawn_up_to(end - F.col("copies"))).alias("times"),
+    def draw(lined_up: DataFrame) -> DataFrame:
+        times = drawn_up_to(end) - drawn_up_to(end - F.col("copies"))
+        weight = (total / wanted).alias("sampleWeight")
+        return lined_up.select(*rows.columns, weight, times.alias("times")).where("times > 0")
+
+    ordinary, hot = split_hot(rows, strata, max_rows)
+    return union_all(
+        draw(_line_up(ordinary, strata, order)).drop("times"),
+        _repeated(draw(_line_up_in_parts(hot, strata, order, max_rows)), max_rows),
     )
-    return _repeated(drawn.where("times > 0"), rows_per_part)
+
+
+def _line_up(rows: DataFrame, strata: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    in_order = Window.partitionBy(*strata).orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "copies": F.lit(1),
+            "end": F.row_number().over(in_order),
+            "groupRows": F.count("*").over(whole),
+        }
+    )
+
+
+def _line_up_in_parts(
+    rows: DataFrame, strata: Sequence[str], order: Sequence[Column | str], max_rows: int
+) -> DataFrame:
+    part = [*strata, "part"]
+    parted = rows.withColumn("part", F.pmod(order[0], F.ceil(F.col("groupRows") / max_rows)))
+    ahead = F.sum("count").over(Window.partitionBy(*strata).orderBy("part")) - F.col("count")
+    offsets = parted.groupBy(*part).count().select(*part, ahead.alias("offset"))
+    distinct = parted.groupBy(*parted.columns).agg(F.count("*").alias("copies"))
+    within = F.sum("copies").over(Window.partitionBy(*part).orderBy(*order))
+    placed = join_null_safe(distinct, offsets, part, "left")
+    return placed.withColumn("end", F.col("offset") + within)
 
 
 def _repeated(rows: DataFrame, chunk: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlake.functions.request_paths import LIST_ENDPOINTS
-from harvestlake.operators.history import merge_periods, timeline
+from harvestlake.operators.history import periods
 from harvestlake.operators.records import accepted, validate_bodies
 from harvestlake.operators.rows import having, union_all
 from harvestlake.schemas import COMMODITIES, declare
@@ -55,7 +55,7 @@ def refresh_lists(
     A long list comes in many bodies, and part of a list would silently drop entries. So one bad
     body rejects its poll, and a list without a sound poll keeps its old table.
     """
-    verdicts = (validate_list(payloads, e).select("endpoint", "polledAt", "fault") for e in endpoints)
+    verdicts = (validate_list(payloads, endpoint).drop("records") for endpoint in endpoints)
     polls = poll_report(lake).replace(_judge_polls(union_all(*verdicts)))
     sound_time = F.when(F.col("fault").isNull(), F.col("polledAt"))
     per_endpoint = polls.groupBy("endpoint").agg(F.max(sound_time).cast("string"), F.count("fault"))
@@ -85,6 +85,5 @@ def write_commodity_history(lake: Lake, payloads: DataFrame) -> DataFrame:
         )
         entries = bodies.select(polled_at.alias("version"), F.inline("records"))
         sightings = having(entries, "commodityCode").distinct()
-        dated = sightings.join(timeline(polls, ["endpoint"]), "version")
         history = lake.snapshot("commodity_history", COMMODITY_HISTORY, sort_by=["commodityCode"])
-        return history.replace(merge_periods(dated, COMMODITIES.names))
+        return history.replace(periods(sightings, COMMODITIES.names, polls, ["endpoint"]))

@@ -134,7 +134,10 @@ def live_service_refresh(
     if not lake.release_state.versions():
         lake.adopt(tables, "exports")
         lake.adopt(tables, "release_state")
-    service = LiveService(spark, ApiClient(service_url)) if service_url else RehearsedService(tables)
+    if service_url:
+        service = LiveService(spark, ApiClient(service_url))
+    else:
+        service = RehearsedService(tables)
     refresh.refresh_all(lake, service, tables["categories"])
     report = refresh.load_report(lake).read()
     return report.select(*SLICE, "status", F.isnull("fault").alias("loaded"))
@@ -260,10 +263,10 @@ def read_slices(
 def incremental_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the weekly mart, refresh the slices, and rework only the groups that they touch."""
     tables, lake = _open_with_history(spark, data_dir)
-    mart = WeeklyMart(lake, tables.lookups(), tables["categories"])
-    mart.rebuild()
+    mart = WeeklyMart(lake, "category_week_tallies", tables.lookups(), tables["categories"])
+    mart.rebuild(lake.exports)
     refresh.refresh_slices(lake, RecordedService(tables), tables["release_catalog"])
-    mart.update()
+    mart.update(lake.exports)
     return mart.read()
 
 

@@ -7,20 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.operators.history import merge_periods, timeline
+from harvestlake.operators.history import periods, periods_by_blocks
 from harvestlake.operators.records import export_records, good_answers
 from harvestlake.operators.rows import having, newest_responses, union_all
-from harvestlake.schemas import (
-    EXPORTS,
-    LANE,
-    MEASURES,
-    RECORD_KEY,
-    SLICE,
-    SLICE_KEYS,
-    WEEK,
-    declare,
-)
-from harvestlake.storage.export_store import SOURCED_EXPORTS
+from harvestlake.operators.skew import split_hot
+from harvestlake.schemas import EXPORTS, MEASURES, RECORD_KEY, SLICE, SLICE_KEYS, WEEK, declare
+from harvestlake.storage.export_store import BY_YEAR_AND_LANE, SOURCED_EXPORTS
 from harvestlake.storage.folders import materialize, staging_area
 from harvestlake.storage.lake import Lake
 from harvestlake.storage.tables import KeyedTable
@@ -64,24 +56,31 @@ def revision_diff(exports: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def write_record_history(lake: Lake, responses: DataFrame) -> DataFrame:
-    """Store every published shipment figure of a week, with the period in which it held."""
+def write_record_history(lake: Lake, responses: DataFrame, max_versions: int = 2000) -> DataFrame:
+    """Store every published shipment figure of a week, with the period in which it held.
+
+    A slice with more than ``max_versions`` good answers is worked through in blocks of that many.
+    """
+    entry = [*RECORD_KEY, "weeklyExports"]
+
+    def figures(answers: DataFrame) -> DataFrame:
+        records = having(export_records(answers, "version"), "countryCode", WEEK)
+        weeks = records.groupBy(*RECORD_KEY, "version")
+        return weeks.agg(F.sum("weeklyExports").alias("weeklyExports"))
+
+    def versions(answers: DataFrame) -> DataFrame:
+        return answers.select(*SLICE, "version", F.col("fetchedAt").alias("validFrom"))
+
     with staging_area(lake.spark) as staging:
-        answers = materialize(good_answers(responses), staging).withColumnsRenamed(
-            {"responseId": "version", "fetchedAt": "validFrom"}
-        )
-        versions = timeline(answers.select(*SLICE, "version", "validFrom"), SLICE)
-        figures = (
-            having(export_records(answers, "version"), "countryCode", WEEK)
-            .groupBy(*RECORD_KEY, "version")
-            .agg(F.sum("weeklyExports").alias("weeklyExports"))
-        )
-        sightings = figures.join(versions.drop(*SLICE), "version")
-        periods = merge_periods(sightings, [*RECORD_KEY, "weeklyExports"])
-        history = lake.snapshot(
-            "record_history", RECORD_HISTORY, partition_by=["marketYear"], sort_by=[*LANE, WEEK]
+        good = materialize(good_answers(responses), staging)
+        good = good.withColumnRenamed("responseId", "version")
+        ordinary, hot = split_hot(good, SLICE, max_versions)
+        history = union_all(
+            periods(figures(ordinary), entry, versions(ordinary), SLICE),
+            periods_by_blocks(figures(hot), entry, versions(hot), SLICE, max_versions),
         )
-        return history.replace(periods.withColumnRenamed("version", "responseId"))
+        table = lake.snapshot("record_history", RECORD_HISTORY, **BY_YEAR_AND_LANE)
+        return table.replace(history.withColumnRenamed("version", "responseId"))
 
 
 def exports_as_of(exports: DataFrame, responses: DataFrame, moment: datetime) -> DataFrame:
@@ -99,13 +98,7 @@ def exports_as_of(exports: DataFrame, responses: DataFrame, moment: datetime) ->
 
 def latest_records(lake: Lake) -> KeyedTable:
     """The table with one row per commodity, market year, country and week."""
-    return lake.keyed(
-        "latest_records",
-        SOURCED_EXPORTS,
-        RECORD_KEY,
-        partition_by=["marketYear"],
-        sort_by=[*LANE, WEEK],
-    )
+    return lake.keyed("latest_records", SOURCED_EXPORTS, RECORD_KEY, **BY_YEAR_AND_LANE)
 
 
 def _precedence() -> Column:
@@ -121,14 +114,17 @@ def _best_per_key(candidates: DataFrame) -> DataFrame:
 def start_latest_records(lake: Lake, exports: DataFrame) -> None:
     """Fill :func:`latest_records` from stored records, taking the greatest of a repeated key."""
     best = _best_per_key(exports.withColumn("responseId", F.lit(None).cast("bigint")))
-    latest_records(lake).replace(best.select(*RECORD_KEY, "best.*"))
+    latest_records(lake).replace(best.select(*RECORD_KEY, "best.*"), rebalance=False)
 
 
 def merge_latest_records(lake: Lake, responses: DataFrame) -> None:
     """Upsert the records of good responses where they are newer. Nothing is ever deleted."""
     table = latest_records(lake)
-    offered = _best_per_key(export_records(good_answers(responses), "responseId"))
-    held = table.read().select(*RECORD_KEY, _precedence().alias("held"))
-    newer = F.col("held").isNull() | (F.col("best") > F.col("held"))
-    winners = offered.join(held, list(RECORD_KEY), "left").where(newer)
-    table.upsert(winners.select(*RECORD_KEY, "best.*"))
+    with staging_area(lake.spark) as staging:
+        answers = materialize(good_answers(responses), staging)
+        offered = _best_per_key(export_records(answers, "responseId"))
+        stored = table.read().join(answers, list(SLICE), "semi")
+        held = stored.select(*RECORD_KEY, _precedence().alias("held"))
+        newer = F.col("held").isNull() | (F.col("best") > F.col("held"))
+        winners = offered.join(held.hint("merge"), list(RECORD_KEY), "left").where(newer)
+        table.upsert(winners.select(*RECORD_KEY, "best.*"))

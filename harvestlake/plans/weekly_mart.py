@@ -1,9 +1,8 @@
-"""A weekly category mart that follows the export store without being rebuilt.
+"""A weekly category mart that is kept current without being rebuilt.
 
-The table keeps whole-number sums and how many values went into each. Replaced records are
-subtracted and their replacements added, so an update is exact and its work depends only on the
-slices that changed. Each row names the store version it reflects, in the same write as its sums,
-so no change is ever applied twice.
+The table keeps whole-number sums and how many values went into each. Records can so be added and
+subtracted exactly, with work that depends only on what changed. Each row names the ``step`` that
+last touched it, in the same write as its sums, so no step is ever applied twice.
 """
 
 from __future__ import annotations
@@ -16,66 +15,76 @@ from harvestlake.operators.labels import Lookups, with_category, with_labels, wi
 from harvestlake.operators.rollups import MART_MEASURES, pounds_to_metric_tons
 from harvestlake.operators.rows import union_all
 from harvestlake.schemas import SLICE, WEEK, declare
+from harvestlake.storage.export_store import ExportStore
 from harvestlake.storage.lake import Lake
-from harvestlake.storage.tables import FULL, REMOVED, Version
+from harvestlake.storage.tables import FULL, REMOVED
 
-GROUP = declare(category="str", weekendingDate="datetime", unitName="str")
+_GROUP = declare(category="str", weekendingDate="datetime", unitName="str")
 _VALUE_COUNTS = {measure: f"{measure}Count" for measure in MART_MEASURES}
 _TALLIES = ("rowCount", *MART_MEASURES, *_VALUE_COUNTS.values())
+_SCHEMA = declare(_GROUP, **dict.fromkeys(_TALLIES, "int"), step="int")
 
 
 class WeeklyMart:
-    """The incrementally maintained mart of one lake. Call :meth:`rebuild` when a lookup changes."""
+    """The mart in the lake table ``name``. Call :meth:`rebuild` when a lookup changes."""
 
-    def __init__(self, lake: Lake, lookups: Lookups, categories: DataFrame) -> None:
-        schema = declare(GROUP, **dict.fromkeys(_TALLIES, "int"), storeVersion="int")
-        self.table = lake.keyed("category_week_tallies", schema, GROUP.names, cluster_by=["category"])
-        self._store = lake.exports.table
+    def __init__(self, lake: Lake, name: str, lookups: Lookups, categories: DataFrame) -> None:
+        self.table = lake.keyed(name, _SCHEMA, _GROUP.names, cluster_by=["category"])
         self._lookups = lookups
         self._categories = categories
 
     def read(self, pound_factor: float = METRIC_TONS_PER_POUND) -> DataFrame:
         """The rows of the ``category_week`` model."""
         sums = (F.when(F.col(n) > 0, F.col(m)).alias(m) for m, n in _VALUE_COUNTS.items())
-        groups = self.table.read().select(*GROUP.names, *sums)
+        groups = self.table.read().select(*_GROUP.names, *sums)
         return pounds_to_metric_tons(groups, METRIC_TONS_WEEKLY, pound_factor)
 
-    def rebuild(self) -> None:
-        """Compute every group from the whole store."""
-        latest = max((version.number for version in self._store.versions()), default=0)
-        tallies = self._tally(self._store.read(latest).withColumn("sign", F.lit(1)))
-        self.table.replace(tallies.withColumn("storeVersion", F.lit(latest).cast("bigint")))
+    def append(self, records: DataFrame, step: int) -> None:
+        """Add records as the numbered step, from 1 up. A step that was done before is skipped."""
+        if step > self._last_step():
+            self._merge(self._tally(_signed(records, 1), step), step)
 
-    def update(self) -> None:
-        """Catch up with the store. A store that was rewritten whole calls for a rebuild."""
-        applied = self.table.entries().agg(F.max("storeVersion")).first()[0] or 0
-        pending = [version for version in self._store.versions() if version.number > applied]
+    def rebuild(self, store: ExportStore) -> None:
+        """Compute every group from a whole store, whose versions then number the steps."""
+        latest = max((version.number for version in store.table.versions()), default=0)
+        self.table.replace(self._tally(_signed(store.read(latest), 1), latest))
+
+    def update(self, store: ExportStore) -> None:
+        """Catch up with the slices replaced since. A store rewritten whole calls for a rebuild."""
+        applied = self._last_step()
+        pending = [version for version in store.table.versions() if version.number > applied]
         if any(version.scope == FULL for version in pending):
-            self.rebuild()
+            self.rebuild(store)
         elif pending:
-            self._merge(self._tally(self._signed_changes(applied, pending)), pending[-1].number)
+            old = store.read(applied).join(store.table.changed_keys(pending), list(SLICE), "semi")
+            new = store.table.resolve(pending).where(~F.col(REMOVED))
+            step = pending[-1].number
+            self._merge(self._tally(union_all(_signed(old, -1), _signed(new, 1)), step), step)
 
-    def _signed_changes(self, applied: int, pending: list[Version]) -> DataFrame:
-        replaced = self._store.changed_keys(pending)
-        before = self._store.read(applied).join(replaced, list(SLICE), "semi")
-        after = self._store.resolve(pending).where(~F.col(REMOVED))
-        return union_all(before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1)))
+    def _last_step(self) -> int:
+        if not self.table.versions():
+            return 0
+        return self.table.entries().agg(F.max("step")).first()[0] or 0
 
-    def _tally(self, signed: DataFrame) -> DataFrame:
+    def _tally(self, signed: DataFrame, step: int) -> DataFrame:
         rows = without_totals(with_category(with_labels(signed, self._lookups), self._categories))
         sign = F.col("sign")
         return rows.groupBy("category", F.col(WEEK).alias("weekendingDate"), "unitName").agg(
             F.sum(sign).alias("rowCount"),
             *(F.sum(sign * F.col(m)).alias(m) for m in MART_MEASURES),
             *(F.sum(F.when(F.isnotnull(m), sign)).alias(n) for m, n in _VALUE_COUNTS.items()),
+            F.lit(step).cast("bigint").alias("step"),
         )
 
-    def _merge(self, difference: DataFrame, store_version: int) -> None:
-        stamped = difference.withColumn("storeVersion", F.lit(store_version).cast("bigint"))
-        merged = (
-            union_all(self.table.read(), stamped)
-            .groupBy(*GROUP.names)
-            .agg(F.max("storeVersion").alias("storeVersion"), *(F.sum(t).alias(t) for t in _TALLIES))
+    def _merge(self, difference: DataFrame, step: int) -> None:
+        touched = (
+            union_all(self.table.read(), difference)
+            .groupBy(*_GROUP.names)
+            .agg(F.max("step").alias("step"), *(F.sum(tally).alias(tally) for tally in _TALLIES))
+            .where(F.col("step") == step)
         )
-        touched = merged.where(F.col("storeVersion") == store_version)
         self.table.upsert(touched.withColumn(REMOVED, F.col("rowCount") == 0))
+
+
+def _signed(records: DataFrame, sign: int) -> DataFrame:
+    return records.withColumn("sign", F.lit(sign))

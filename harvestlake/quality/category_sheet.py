@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestlake.operators.fuzzy_join import close_pairs
@@ -54,13 +54,13 @@ def recategorization_impact(
         current.withColumn("isNew", F.lit(False)), proposed.withColumn("isNew", F.lit(True))
     )
 
-    def category_set(side):
-        return F.array_sort(F.collect_set(F.when(side, F.col("category"))))
+    def category_set(side: Column, name: str) -> Column:
+        return F.array_sort(F.collect_set(F.when(side, F.col("category")))).alias(name)
 
     moved = (
         having(without_totals(listings), "commodityCode", "category")
         .groupBy("commodityCode")
-        .agg(category_set(~is_new).alias("oldCategories"), category_set(is_new).alias("newCategories"))
+        .agg(category_set(~is_new, "oldCategories"), category_set(is_new, "newCategories"))
         .where(F.col("oldCategories") != F.col("newCategories"))
     )
     volumes = exports.groupBy("commodityCode").agg(

@@ -1,8 +1,4 @@
-"""Audits of whether the reported figures agree with each other.
-
-Records are reduced to one row per series and date before any window, so a window partition is
-bounded by the calendar however many records a series has.
-"""
+"""Audits of whether the reported figures agree with each other."""
 
 from __future__ import annotations
 
@@ -10,26 +6,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.functions.times import WEEK_MICROS, epoch_micros
-from harvestlake.operators.rows import having
+from harvestlake.operators.rows import having, union_all
+from harvestlake.operators.skew import MAX_GROUP_ROWS, split_hot
 from harvestlake.schemas import LANE, MEASURES, SERIES, WEEK
 
 
-def accumulated_exports_audit(exports: DataFrame) -> DataFrame:
+def accumulated_exports_audit(exports: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Per series, how often ``accumulatedExports`` is not the running sum of ``weeklyExports``.
 
-    Identical records count once.
+    Identical records count once. An ordinary series is audited whole, after a single shuffle. One
+    of more than ``max_rows`` stays spread out, and gets its running sums from per-date totals.
     """
+    ordinary, hot = split_hot(having(exports, *LANE, WEEK), SERIES, max_rows)
     dated = [*SERIES, WEEK]
-    records = having(exports, *LANE, WEEK).distinct()
-    weeks = records.groupBy(*dated).agg(
-        F.sum(F.zeroifnull("weeklyExports")).alias("shipped"),
-        F.count("accumulatedExports").alias("checked"),
-    )
-    running = F.sum("shipped").over(Window.partitionBy(*SERIES).orderBy(WEEK))
-    expected = weeks.select(*dated, running.alias("expected"))
+    running = F.sum(F.zeroifnull("weeklyExports")).over(Window.partitionBy(*SERIES).orderBy(WEEK))
+    hot = hot.distinct()
+    hot_dates = hot.groupBy(*dated).agg(F.sum("weeklyExports").alias("weeklyExports"))
     gap = F.abs(F.col("accumulatedExports") - F.col("expected"))
     return (
-        records.join(expected, dated)
+        union_all(
+            ordinary.repartition(*SERIES).distinct().withColumn("expected", running),
+            hot.join(hot_dates.select(*dated, running.alias("expected")), dated, "left"),
+        )
         .groupBy(*SERIES)
         .agg(
             F.count("accumulatedExports").alias("checkedRows"),
@@ -44,7 +42,8 @@ def sales_balance_audit(exports: DataFrame) -> DataFrame:
     """The weeks whose commitment or open sales do not follow from their other figures.
 
     Commitment is shipments so far plus open sales. Open sales are last week's plus net sales less
-    shipments. Weeks whose records disagree with each other are left out.
+    shipments. Weeks whose records disagree with each other are left out. Records are reduced to one
+    per date first, so the calendar bounds the window over a series.
     """
     figures = F.struct(*MEASURES, "unitId")
     weeks = (

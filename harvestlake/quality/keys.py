@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from harvestlake.operators.labels import Lookups
 from harvestlake.operators.rows import having, union_all
 from harvestlake.schemas import EXPORTS, LANE, WEEK
+from harvestlake.storage.folders import materialize
 
 # For each table that holds codes: the lookups that it points to, and by which column.
 LINKS = {
@@ -24,12 +25,16 @@ LINKS = {
 }
 
 
-def check_not_null(rows: DataFrame, column: str) -> DataFrame:
-    """One row that counts the nulls of a column, with the ``outcome`` 'pass' or 'warn'."""
-    failures = F.count_if(F.isnull(column))
+def check_not_null(rows: DataFrame, column: str, copies: str | None = None) -> DataFrame:
+    """One row that counts the nulls of a column, with the ``outcome`` 'pass' or 'warn'.
+
+    ``copies`` names a column that says for how many rows each one stands.
+    """
+    weight = F.col(copies) if copies else F.lit(1)
+    failures = F.zeroifnull(F.sum(F.when(F.isnull(column), weight)))
     return rows.agg(
         F.lit(column).alias("columnName"),
-        F.count("*").alias("rowCount"),
+        F.zeroifnull(F.sum(weight)).alias("rowCount"),
         failures.alias("failures"),
         F.when(failures > 0, "warn").otherwise("pass").alias("outcome"),
     )
@@ -57,13 +62,15 @@ def duplicate_record_keys(exports: DataFrame) -> DataFrame:
     """Each commodity, country and week with several records, and the ``cause``.
 
     'copy': the rows are identical. 'year_overlap': the week is reported in two market years.
-    'conflict': one market year has rows that disagree.
+    'conflict': one market year has rows that disagree. Keys are counted first, so that only the
+    records of repeated ones are compared in full.
     """
     key = [*LANE, WEEK]
-    rows, variants, years = F.col("rowCount"), F.col("distinctRows"), F.col("marketYears")
+    repeated = having(exports, *key).groupBy(*key).count().where("count > 1").drop("count")
+    variants, years = F.col("distinctRows"), F.col("marketYears")
     cause = F.when(variants > years, "conflict").when(years > 1, "year_overlap").otherwise("copy")
     return (
-        having(exports, *key)
+        exports.join(materialize(repeated), key, "semi")
         .groupBy(*EXPORTS.names)
         .count()
         .groupBy(*key)
@@ -72,7 +79,6 @@ def duplicate_record_keys(exports: DataFrame) -> DataFrame:
             F.count("*").alias("distinctRows"),
             F.size(F.collect_set("marketYear")).cast("bigint").alias("marketYears"),
         )
-        .where(rows > 1)
         .withColumn("cause", cause)
     )
 
@@ -86,19 +92,19 @@ def lookup_key_audit(exports: DataFrame, lookups: Lookups, categories: DataFrame
             F.struct(F.lit(lookup).alias("lookupTable"), F.col(column).alias("code"))
             for lookup, column in LINKS[source].items()
         )
-        return tables[source].select(
-            F.lit(source).alias("sourceTable"), F.inline(F.array(*pointers))
-        )
+        counted = tables[source].groupBy(*sorted(set(LINKS[source].values()))).count()
+        origin = F.lit(source).alias("sourceTable")
+        return counted.select(origin, F.inline(F.array(*pointers)), "count")
 
     def listings(lookup: str, column: str) -> DataFrame:
-        return tables[lookup].select(F.lit(lookup).alias("lookupTable"), F.col(column).alias("code"))
+        return tables[lookup].select(F.lit(lookup), column).toDF("lookupTable", "code")
 
     target = ["lookupTable", "code"]
     lookup_keys = {lookup: column for links in LINKS.values() for lookup, column in links.items()}
     used = having(union_all(*map(uses, LINKS)), "code").groupBy("sourceTable", *target)
     listed = union_all(*(listings(*entry) for entry in lookup_keys.items())).groupBy(*target)
     return (
-        used.agg(F.count("*").alias("sourceRows"))
+        used.agg(F.sum("count").alias("sourceRows"))
         .join(listed.agg(F.count("*").alias("lookupRows")), target, "left")
         .fillna({"lookupRows": 0})
         .where(F.col("lookupRows") != 1)

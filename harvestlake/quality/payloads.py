@@ -70,7 +70,10 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         .select(*origin, F.explode("objects").alias("members"))
         .select(*origin, F.explode("members").alias("memberName", "value"))
         .groupBy("polledAt", "memberName", json_kind(F.col("value")).alias("kind"))
-        .agg(F.count("*").alias("recordCount"), F.count_distinct("responseId").alias("responseCount"))
+        .agg(
+            F.count("*").alias("recordCount"),
+            F.count_distinct("responseId").alias("responseCount"),
+        )
         .withColumn("declared", F.col("memberName").isin(EXPORT_RECORD.names))
     )
 

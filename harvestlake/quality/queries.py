@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from harvestlake.operators.labels import with_labels
 from harvestlake.plans.category_seed import build_category_seed
-from harvestlake.plans.models import staging_exports
 from harvestlake.quality import category_sheet, coverage, figures, keys, payloads
+from harvestlake.schemas import LANE
 from harvestlake.sources.tables import Tables
 from harvestlake.storage.lake import Lake
 
@@ -14,8 +15,8 @@ from harvestlake.storage.lake import Lake
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staging rows without a commodity code, and warn if there are any."""
     tables = Tables(spark, data_dir)
-    staging = staging_exports(tables["exports"], tables.lookups())
-    return keys.check_not_null(staging, "commodityCode")
+    codes = tables["exports"].groupBy(*LANE, "unitId").count()
+    return keys.check_not_null(with_labels(codes, tables.lookups()), "commodityCode", "count")
 
 
 def duplicate_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:

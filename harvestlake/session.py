@@ -21,7 +21,12 @@ _REQUIRED_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings that the library needs to a session made elsewhere."""
+    """Prepare a session made elsewhere for the library's jobs.
+
+    Besides applying the settings above, this makes the library's few Python functions travel with
+    their tasks, so that executors need not have the package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     for name, value in _REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
@@ -54,8 +59,3 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])

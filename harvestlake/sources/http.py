@@ -16,9 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from harvestlake.schemas import declare
-from harvestlake.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from harvestlake.session import configure
 
 # A status and a body; the status is None if no reply came.
 Reply = tuple[int | None, str | None]
@@ -80,6 +78,7 @@ class ApiClient:
         request is a row like any other. Columns in ``consumed`` are for the transport only. Every
         action on the result calls the service again, so write it before using it.
         """
+        configure(requests.sparkSession)
         kept = requests.drop(*consumed).schema
         names = kept.names
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from harvestlake import schemas
 from harvestlake.operators.conform import empty_table
 from harvestlake.operators.labels import Lookups
-from harvestlake.operators.rows import spread
+from harvestlake.operators.skew import spread
 from harvestlake.session import configure
 from harvestlake.storage.folders import matching_paths
 
@@ -30,7 +30,9 @@ TABLE_SCHEMAS = {
 class Tables:
     """Reads input tables with their declared schemas: ``Tables(spark, folder)["exports"]``."""
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, files_per_batch: int | None = None
+    ) -> None:
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
         self.files_per_batch = files_per_batch

@@ -15,6 +15,7 @@ from harvestlake.schemas import EXPORTS, LANE, SLICE, WEEK, declare
 from harvestlake.storage.tables import REMOVED, KeyedTable
 
 SOURCED_EXPORTS = declare(EXPORTS, responseId="int")
+BY_YEAR_AND_LANE = {"partition_by": ("marketYear",), "sort_by": (*LANE, WEEK)}
 
 
 class ExportStore:
@@ -26,14 +27,7 @@ class ExportStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(
-            spark,
-            path,
-            SOURCED_EXPORTS,
-            keys=SLICE,
-            partition_by=["marketYear"],
-            sort_by=[*LANE, WEEK],
-        )
+        self.table = KeyedTable(spark, path, SOURCED_EXPORTS, keys=SLICE, **BY_YEAR_AND_LANE)
 
     def replace_all(self, records: DataFrame) -> None:
         """Start over from records that were loaded elsewhere. They are sorted, not shuffled."""

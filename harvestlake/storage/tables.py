@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 from harvestlake.operators.conform import empty_table
 from harvestlake.schemas import declare
 from harvestlake.sources.files import WRITE_OPTIONS, read_csv
-from harvestlake.storage.folders import matching_paths
+from harvestlake.storage.folders import folder_bytes, matching_paths
 
 FULL = "full"
 CHANGES = "changes"
@@ -120,10 +121,13 @@ class KeyedTable(SnapshotTable):
     """A Parquet or JSON table in which the rows of some keys can be replaced alone.
 
     A key may have many rows, and null is a key value like any other. An update writes only its
-    own rows; readers take each key from the newest version that has it.
+    own rows; readers take each key from the newest version that has it. The table compacts itself
+    once ``compact_after`` updates together outweigh its last full version, so the cost of
+    rewriting stays in proportion to what was written.
     """
 
     keys: Sequence[str]
+    compact_after: int = 8
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace all stored rows of the keys in ``rows``. Doing it twice changes nothing.
@@ -132,6 +136,8 @@ class KeyedTable(SnapshotTable):
         """
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         self._write(rows.select(*self.schema.names, removed.alias(REMOVED)), CHANGES)
+        if self._updates_outweigh_base():
+            self.compact()
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those that the table held at version ``as_of``."""
@@ -159,6 +165,13 @@ class KeyedTable(SnapshotTable):
         """Fold all updates into one version of few large files, which reads without a join."""
         self._write(self.entries(), FULL)
 
+    def _updates_outweigh_base(self) -> bool:
+        base, *updates = (version.folder for version in self.live_versions())
+        if len(updates) < self.compact_after:
+            return False
+        size = partial(folder_bytes, self.spark)
+        return sum(map(size, updates)) >= size(base)
+
     def _scan(self, versions: Sequence[Version], scope: str) -> DataFrame:
         schema = declare(self.schema, removed="bool", version="int")
         folders = [version.folder for version in versions if version.scope == scope]

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from harvestlake.operators.conform import empty_table
 from harvestlake.schemas import SLICE, declare
@@ -60,11 +61,11 @@ class StreamJob:
 def upsert_aggregate(lake: Lake, name: str, aggregate: DataFrame, keys: list[str]) -> StreamJob:
     """Keep a streaming aggregate in a table, writing only the groups that each batch changes."""
     table = lake.keyed(name, aggregate.schema, keys, sort_by=keys)
-    writer = aggregate.writeStream.outputMode("update")
-    return StreamJob(lake, name, writer.foreachBatch(lambda rows, _: table.upsert(rows)), table.read)
+    writer = aggregate.writeStream.foreachBatch(lambda rows, _: table.upsert(rows))
+    return StreamJob(lake, name, writer.outputMode("update"), table.read)
 
 
-def read_if_written(lake: Lake, name: str, schema) -> DataFrame:
+def read_if_written(lake: Lake, name: str, schema: StructType) -> DataFrame:
     """A plain Parquet folder of the lake; no rows if nothing was written there yet."""
     if not matching_paths(lake.spark, lake.path(name)):
         return empty_table(lake.spark, schema)

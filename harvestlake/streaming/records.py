@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.functions.units import METRIC_TONS_WEEKLY
 from harvestlake.operators.labels import Lookups
-from harvestlake.operators.rollups import pounds_to_metric_tons
+from harvestlake.operators.rollups import MART_MEASURES
 from harvestlake.operators.rows import having
-from harvestlake.plans import models
+from harvestlake.plans.weekly_mart import WeeklyMart
 from harvestlake.schemas import LANE, WEEK
 from harvestlake.storage.lake import Lake
 from harvestlake.streaming.jobs import StreamJob, upsert_aggregate
@@ -20,11 +17,16 @@ from harvestlake.streaming.jobs import StreamJob, upsert_aggregate
 def category_week(
     lake: Lake, exports: DataFrame, lookups: Lookups, categories: DataFrame
 ) -> StreamJob:
-    """Maintain the weekly category mart, with the very model that the batch build uses."""
-    fact = models.fact_exports(models.staging_exports(exports, lookups), categories)
-    keys = ["category", "weekendingDate", "unitName"]
-    sums = upsert_aggregate(lake, "live_category_week", models.category_week_sums(fact), keys)
-    return replace(sums, result=lambda: pounds_to_metric_tons(sums.result(), METRIC_TONS_WEEKLY))
+    """Maintain the weekly category mart, adding each batch to the groups that it touches.
+
+    The lookups are joined inside the batch, not in the stream. Spark does not adapt the plan of a
+    stream with state, and so would not split a hot commodity there.
+    """
+    name = "live_category_week"
+    mart = WeeklyMart(lake, name, lookups, categories)
+    needed = exports.select(*LANE, WEEK, "unitId", *MART_MEASURES)
+    writer = needed.writeStream.foreachBatch(lambda batch, number: mart.append(batch, number + 1))
+    return StreamJob(lake, name, writer, mart.read)
 
 
 def open_sales(lake: Lake, exports: DataFrame) -> StreamJob:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from harvestlake.functions.times import hour_start
 from harvestlake.operators.records import accepted, export_records, good_answers, validate_responses
-from harvestlake.operators.rows import having, newest_ids, spread
+from harvestlake.operators.rows import having, newest_ids
+from harvestlake.operators.skew import spread
 from harvestlake.plans.refresh import LOAD_REPORT
 from harvestlake.schemas import EXPORTS, SLICE
 from harvestlake.session import concurrently
@@ -25,7 +26,7 @@ def rejected_responses(lake: Lake) -> KeyedTable:
 
 
 def slice_upsert(lake: Lake, responses: DataFrame) -> StreamJob:
-    """Let each good answer replace its slice in the export store, unless a newer one already has."""
+    """Let each good answer replace its slice in the export store, unless a newer one has."""
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with staging_area(lake.spark) as staging:

@@ -13,7 +13,7 @@ from tests.support import to_json
 CODES = [101, 102, 103, 104, 105, 106, 0, -7]
 COUNTRIES = [10, 20, 30, 40, 101, 0]
 YEARS = [2021, 2022, 2023, 2025]
-NAMES = ["Wheat", "wheat", " Wheat", "Crème, \"fine\"\nlot", "Oats\r\nrolled", "", None, "#1\\", "Rye"]
+NAMES = ["Wheat", "wheat", " Wheat", 'Crème, "fine"\nlot', "Oats\r\ncut", "", None, "#1\\", "Rye"]
 CATEGORIES = ["Grain", "grain", "Grain ", "Oil", "Oil ", "Meat", "", None]
 MARKERS = [None, None, None, "x", "", " "]
 # The first lies in the hour that daylight saving skips in the tests' time zone.
@@ -33,7 +33,8 @@ def odd_tables(seed):
         for _ in range(16)
     ]
     tables["category_sheet"] = [
-        (pick.choice(NAMES), pick.choice(CATEGORIES), "n/a", pick.choice(MARKERS)) for _ in range(10)
+        (pick.choice(NAMES), pick.choice(CATEGORIES), "n/a", pick.choice(MARKERS))
+        for _ in range(10)
     ]
     tables["export_responses"] = [_response(pick, n, tables["exports"]) for n in range(160)]
     tables["lookup_payloads"] = [(n, *row) for n, row in enumerate(_payloads(pick))]
@@ -93,9 +94,10 @@ def _body(pick, records, fault_chance):
     def sent(value):
         return str(value) if isinstance(value, int) and pick.random() < 0.1 else value
 
-    return to_json(
-        [{k: sent(v) for k, v in row.items() if v is not None or pick.random() < 0.5} for row in records]
-    )
+    def members(row):
+        return {k: sent(v) for k, v in row.items() if v is not None or pick.random() < 0.5}
+
+    return to_json([members(row) for row in records])
 
 
 def _response(pick, number, exports):
@@ -136,4 +138,5 @@ def _energy(pick, number):
     body = pick.choice([to_json({"response": described})] * 6 + ['{"response": []}', "{", None])
     fields = pick.choice([None, None, [], [None], ["price", None, "a.b", "price"], ["stocks"]])
     status = pick.choice([200, 200, 200, 503, None])
-    return number, POLLS[0], pick.choice(["power", "Power", "gas/sales", "oil"]), fields, status, body
+    route = pick.choice(["power", "Power", "gas/sales", "oil"])
+    return number, POLLS[0], route, fields, status, body

@@ -40,9 +40,8 @@ def to_json(value):
 def response(number, body, commodity=101, year=2023, status=200, **others):
     """A recorded answer; ``body`` is raw text, or a list of shipped quantities, one per week."""
     if isinstance(body, list):
-        body = to_json(
-            [{"countryCode": 10, "weekEndingDate": week(i), "weeklyExports": n} for i, n in enumerate(body)]
-        )
+        weeks = ({"weekEndingDate": week(i), "weeklyExports": n} for i, n in enumerate(body))
+        body = to_json([{"countryCode": 10, **members} for members in weeks])
     return {
         "responseId": number,
         "commodityCode": commodity,

@@ -43,7 +43,8 @@ def totals(cells, side):
 
 def test_smoothing_follows_the_recurrence_across_batches(spark, data_dir):
     expected, state = [], {}
-    for *lane, when, shipped in sorted(duckdb_over(data_dir).sql(statement("lane_weeks")).fetchall()):
+    weeks = duckdb_over(data_dir).sql(statement("lane_weeks")).fetchall()
+    for *lane, when, shipped in sorted(weeks):
         level, trend = float(shipped), 0.0
         if tuple(lane) in state:
             old_level, old_trend = state[tuple(lane)]
@@ -58,7 +59,8 @@ def test_smoothing_follows_the_recurrence_across_batches(spark, data_dir):
 def test_proportional_fitting(spark, data_dir):
     tons = {2022: Counter(), 2023: Counter()}
     weighed = duckdb_over(data_dir).sql(statement("weighed_records"))
-    for row in weighed.filter("weeklyExports > 0 AND countryCode IS NOT NULL").to_arrow_table().to_pylist():
+    counted = weighed.filter("weeklyExports > 0 AND countryCode IS NOT NULL")
+    for row in counted.to_arrow_table().to_pylist():
         lane = row["commodityCode"], row["countryCode"]
         tons.get(row["reportingYear"], Counter())[lane] += row["weeklyExports"] * row["factor"]
     targets = [totals(tons[2023], side) for side in (0, 1)]
@@ -158,7 +160,8 @@ def test_name_suggestions(spark, data_dir):
 
 def test_name_suggestions_break_ties_and_read_whole_names(spark, tmp_path):
     long = "Wheat, including " + "durum, " * 60
-    names = ["Oats", "Oats", "Rye", "Crème", "Taken", "Takes", "", None, long + "spelt", long + "emmer"]
+    names = ["Oats", "Oats", "Rye", "Crème", "Taken", "Takes", "", None]
+    names += [long + "spelt", long + "emmer"]
     entries = [" OATS ", "oats", "Ryes", "Bye", "Creme", "Taken", None, long + "splt"]
     folder = write_tables(
         tmp_path, commodities=list(enumerate(names)), category_sheet=[(e,) for e in entries]

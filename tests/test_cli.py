@@ -39,11 +39,11 @@ def test_from_existing_files_to_published_marts(spark, lake, tmp_path, publish,
         assert_rows(mart, [("Grain/Seed Oil", tons)])
 
     pq.write_table(arrow_table("exports", [record(shipped=2)]), tmp_path / "old_101_2022.parquet")
-    state, sheet, names = (tmp_path / name for name in ("state.csv", "sheet.csv", "service/commodities"))
+    state, sheet = tmp_path / "state.csv", tmp_path / "sheet.csv"
     state.write_text(f"commodityCode,marketYear,releaseTimeStamp\n101,2022,{week(1)}\n")
     sheet.write_text("Name,Category,Total,categoryTotalMarker\nCorn Oil,Oil,12,\n")
     run("adopt", "--slices", tmp_path / "old_*.parquet", "--state", state)
-    seed = run("seed", "--sheet", sheet, "--commodities", names).strip()
+    seed = run("seed", "--sheet", sheet, "--commodities", tmp_path / "service/commodities").strip()
 
     service = ["--service-url", (tmp_path / "service").as_uri(), "--connections", 2]
     models = ["--categories", seed, "--pound-factor", 0.5, "--database", "default"]

@@ -23,12 +23,13 @@ def test_an_empty_table_has_the_declared_types(spark):
 
 def test_columns_are_cast_ordered_and_completed(spark):
     rows = [("2023-01-05T00:00:00", "7", 12), (None, None, None)]
-    typed = conform_schema(spark.createDataFrame(rows, "seen string, code string, name int"), SCHEMA)
+    loose = spark.createDataFrame(rows, "seen string, code string, name int")
+    typed = conform_schema(loose, SCHEMA)
     assert typed.dtypes == TYPES
     assert_rows(typed, [(7, "12", week(0), None), (None,) * 4])
 
 
-@pytest.mark.parametrize(("name", "text"), [("code", "1,204"), ("seen", "2023-01-05"), ("price", "")])
+@pytest.mark.parametrize("name, text", [("code", "1,204"), ("seen", "2023-01-05"), ("price", "")])
 def test_a_bad_value_fails_the_job(spark, name, text):
     with pytest.raises(Exception, match=f"Bad value in column {name}"):
         conform_schema(spark.createDataFrame([(text,)], [name]), SCHEMA).collect()

@@ -55,7 +55,8 @@ def test_the_energy_service_takes_its_key_in_the_query(spark, monkeypatch):
 
 
 def test_errors_become_replies_and_pauses_double(monkeypatch):
-    errors = [urllib.error.HTTPError("", 429, "", {}, None), TimeoutError(), urllib.error.URLError("")]
+    throttled = urllib.error.HTTPError("", 429, "", {}, None)
+    errors = [throttled, TimeoutError(), urllib.error.URLError("")]
     pauses, requests = [], []
 
     def refuse(request, timeout):

@@ -16,7 +16,9 @@ from tests.support import assert_rows, frame, plan_of, read_table, response
 SOUND = {
     "[]": [],
     " \n[ { } ]\t": [(None, None)],
-    '[{"unitId": 7, "weekEndingDate": "2024-02-29T23:59:59"}]': [(7, datetime(2024, 2, 29, 23, 59, 59))],
+    '[{"unitId": 7, "weekEndingDate": "2024-02-29T23:59:59"}]': [
+        (7, datetime(2024, 2, 29, 23, 59, 59))
+    ],
     '[{"weekEndingDate": "2024-03-10T02:30:00"}]': [(None, datetime(2024, 3, 10, 2, 30))],
     '[{"unitId": "-007"}, {"unitId": -0}, {"unitId": null}]': [(-7, None), (0, None), (None, None)],
     '[{"unitId": 9223372036854775807}]': [(2**63 - 1, None)],
@@ -26,12 +28,14 @@ SOUND = {
     '[{"unitId": 1, "unitId": null}]': [(None, None)],
     '[{"unit\\u0049d": "\\u0035"}]': [(5, None)],
 }
-BAD_INTEGERS = ['"1,204"', "12.5", "12.0", "1e2", '"+1"', '" 1"', '"1\\n"', '""', '"١"', "true", "[]", "{}"]
-BAD_INTEGERS += ["9223372036854775808", '"9223372036854775808"']
+BAD_INTEGERS = ['"1,204"', "12.5", "12.0", "1e2", '"+1"', '" 1"', '"1\\n"', '""', '"١"']
+BAD_INTEGERS += ["true", "[]", "{}", "9223372036854775808", '"9223372036854775808"']
 BAD_TIMES = ["2023-02-29T00:00:00", "2023-01-05", "2023-01-05 00:00:00", "2023-01-05T00:00:00.5"]
-BAD_TIMES += ["2023-01-05T00:00:00Z", "2023-01-05T24:00:00", "2023-01-05T23:59:60", "2023-1-5T0:0:0"]
+BAD_TIMES += ["2023-01-05T00:00:00Z", "2023-01-05T24:00:00", "2023-01-05T23:59:60"]
+BAD_TIMES += ["2023-1-5T0:0:0", "0000-01-01T00:00:00"]
 NOT_ARRAYS = [None, "", "null", "{}", "[{}", "[{},]", "[] x", "[]]", "[],[]", "[{'unitId': 1}]"]
-NOT_ARRAYS += ['[{"unitId": NaN}]', '[{"unitId": 01}]', '"[]"']
+NOT_ARRAYS += ['[{"unitId": NaN}]', '[{"unitId": 01}]', '"[]"', "[{} {}]", '[{"unitId": 1,}]']
+NOT_ARRAYS += ['[{"unitId": 1 "countryCode": 2}]']
 UNSOUND = {
     **dict.fromkeys(NOT_ARRAYS, "not_an_array"),
     **dict.fromkeys(["[null]", "[{}, null]", "[{}, 1]", '["{}"]', "[[]]"], "not_an_object"),
@@ -82,7 +86,8 @@ def test_other_declared_types_are_strict_too(spark):
     good = '[{"name": "12", "price": "2.5", "final": true, "small": 3}]'
     bad = ['[{"name": 12}]', '[{"price": "x"}]', '[{"final": 1}]', '[{"small": 4294967296}]']
     validated = validate_bodies(responses_with(spark, [good, *bad]), schema)
-    assert_rows(validated.where("fault IS NULL").select(F.inline("records")), [("12", 2.5, True, 3)])
+    records = validated.where("fault IS NULL").select(F.inline("records"))
+    assert_rows(records, [("12", 2.5, True, 3)])
 
 
 def test_a_body_is_parsed_once_even_when_filtered_on(spark, data_root):

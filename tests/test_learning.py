@@ -41,7 +41,8 @@ def test_a_prediction_ignores_its_own_and_later_weeks(spark, data_root, tmp_path
     exports = read_table(data_root / "sf0.001", "exports")
     for row in exports:
         if row["weekEndingDate"] and row["weekEndingDate"] >= turn:
-            row.update(weeklyExports=10**9, outstandingSales=7, grossNewSales=9, currentMYNetSales=0)
+            row.update(weeklyExports=10**9, outstandingSales=7)
+            row.update(grossNewSales=9, currentMYNetSales=0)
 
     def until_turn(folder):
         result = query(spark, folder)
@@ -89,7 +90,8 @@ def test_a_commodity_never_learns_from_its_own_category(spark, tmp_path):
 
     def suggestions(name, categories):
         folder = write_tables(tmp_path / name, commodities=commodities, categories=categories)
-        return {row.commodityCode: row for row in queries.suggest_categories(spark, folder).collect()}
+        rows = queries.suggest_categories(spark, folder).collect()
+        return {row.commodityCode: row for row in rows}
 
     results = [suggestions(own, [(1, None, own), *others]) for own in ("Grain", "Meat", "Alone")]
     assert {found[1][2:] for found in results} == {("Grain", results[0][1].confidence)}

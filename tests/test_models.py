@@ -31,13 +31,18 @@ def folder(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("by-hand"),
         exports=[
-            record(code, country, when, shipped, unitId=unit, grossNewSales=sold, outstandingSales=due)
-            for code, country, when, unit, sold, due, shipped in EXPORTS
+            record(*key, shipped, unitId=unit, grossNewSales=sold, outstandingSales=due)
+            for *key, unit, sold, due, shipped in EXPORTS
         ],
         units=[(1, "Metric Tons"), (2, "Pounds"), (3, "Pieces"), (4, "Cartons")],
         regions=[(1, "Asia")],
         countries=[(10, "JAPAN", 1), (20, "CHILE", 9)],
-        commodities=[(101, "Red Wheat", 1), (107, "All Wheat", 1), (201, "Beef", 2), (501, "Rice", 1)],
+        commodities=[
+            (101, "Red Wheat", 1),
+            (107, "All Wheat", 1),
+            (201, "Beef", 2),
+            (501, "Rice", 1),
+        ],
         categories=[
             (101, None, "Grain"),
             (107, None, "Grain", "x"),

@@ -31,9 +31,10 @@ def tables(spark, tmp_path_factory):
     answers = [(UNCHANGED, [9]), (REVISED, [9]), (REVISED, [20, None]), (EMPTIED, []), (NEW, [60])]
     # The last body is deliberately cut off, for the test.
     answers += [(BROKEN, [9]), (BROKEN, '[{"unitId"')]
+    weeks = {REVISED: 1, EMPTIED: 2}
     folder = write_tables(
         tmp_path_factory.mktemp("runs"),
-        exports=[record(code, when={REVISED: 1, EMPTIED: 2}.get(code, 0)) for code in [*STORED, None]],
+        exports=[record(code, when=weeks.get(code, 0)) for code in [*STORED, None]],
         release_state=[(code, 2023, EARLY) for code in STORED],
         release_catalog=catalog,
         export_responses=[response(n, body, code) for n, (code, body) in enumerate(answers)],
@@ -71,7 +72,7 @@ def test_which_releases_are_due_and_what_is_saved(spark):
         8: ([EARLY], [None], True, EARLY),
     }
     catalog, state = (
-        frame(spark, "release_state", [(k, 2023, t) for k, case in cases.items() for t in case[side]])
+        frame(spark, "release_state", [(k, 2023, t) for k in cases for t in cases[k][side]])
         for side in (0, 1)
     )
     due = changed_slices(catalog, state).select("commodityCode")
@@ -124,10 +125,10 @@ def test_a_backfill_ignores_and_keeps_the_state(lake, tables):
 
 
 def test_the_weekly_mart_follows_the_store(lake, tables):
-    mart = WeeklyMart(lake, tables.lookups(), tables["categories"])
+    mart = WeeklyMart(lake, "mart", tables.lookups(), tables["categories"])
 
     def assert_weeks(*expected):
-        mart.update()
+        mart.update(lake.exports)
         assert_rows(mart.read().select("weekendingDate", "weeklyExports"), expected)
 
     assert_weeks((week(0), 4.0), (week(1), 1.0), (week(2), 1.0))

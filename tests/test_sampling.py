@@ -26,7 +26,7 @@ def test_hot_strata_and_hot_copies_are_split_and_still_exact(spark):
     table = spark.createDataFrame(rows, "stratum long, value long")
 
     def sample(source, seed):
-        return stratified_sample(source, ["stratum"], 0.07, seed, rows_per_part=20)
+        return stratified_sample(source, ["stratum"], 0.07, seed, max_rows=20)
 
     first = sample(table, 1).collect()
     assert Counter(row.stratum for row in first) == {None: 70, 1: 49, 2: 1}

@@ -34,7 +34,8 @@ def test_full_refresh_equals_its_stages_in_turn(spark, data_dir):
         "units": ("unitsOfMeasure", "code unitId, label unitNames"),
     }
     for table, (endpoint, columns) in lookups.items():
-        _substitute(connection, table, f"SELECT {columns} FROM entries WHERE endpoint = '{endpoint}'")
+        lookup = f"SELECT {columns} FROM entries WHERE endpoint = '{endpoint}'"
+        _substitute(connection, table, lookup)
     _substitute(connection, "release_catalog", statement("ingest_release_catalog"))
     _substitute(connection, "exports", statement("incremental_refresh"))
     assert_matches_sql(plans.full_refresh(spark, data_dir), connection, statement("country_year"))

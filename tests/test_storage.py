@@ -1,4 +1,4 @@
-"""Versioned tables, the export store, and files that must survive a round trip."""
+"""Versioned tables, the export store, and files that must read back as written."""
 
 from datetime import datetime
 from pathlib import Path
@@ -19,7 +19,8 @@ from harvestlake.sources.tables import Tables
 from harvestlake.storage.folders import materialize, matching_paths, shared_root, staging_area
 from tests.support import assert_rows, frame, record, response, settings, week
 
-AWKWARD_TEXTS = [" padded ", " ", "", None, 'a "b", c', "one\ntwo", "one\r\ntwo\r", "back\\", "#é", '""']
+AWKWARD_TEXTS = [" padded ", " ", "", None, 'a "b", c', "one\ntwo", "one\r\ntwo\r"]
+AWKWARD_TEXTS += ["back\\", "#é", '""']
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
@@ -73,6 +74,16 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, lake):
     assert_rows(table.read(), current)
 
 
+def test_a_table_compacts_itself_only_when_updates_outweigh_it(spark, lake):
+    table = lake.keyed("units", UNITS, ["unitId"], compact_after=2)
+    many = spark.range(5000).selectExpr("id AS unitId", "md5(string(id)) AS unitNames")
+    table.replace(many)
+    for rows, live in ((many.limit(1), 2), (many.limit(1), 3), (many, 1)):
+        table.upsert(rows)
+        assert len(table.live_versions()) == live
+    assert_rows(table.read(), many.collect())
+
+
 def test_compaction_keeps_rows_and_what_is_known_of_emptied_slices(spark, lake, data_root):
     store = lake.exports
     store.replace_all(Tables(spark, data_root / "sf0.001")["exports"].repartition(5))
@@ -106,7 +117,7 @@ def test_the_fact_is_clustered(spark, data_root):
 def test_csv_is_read_by_header_name(spark, tmp_path):
     file = tmp_path / "state.csv"
     assert_rows(read_csv(spark, str(file), RELEASE_STATE, missing_ok=True), [])
-    file.write_text("note,MARKETYEAR,releaseTimeStamp,commodityCode\nx,2023,2023-01-05 00:00:00,101\n")
+    file.write_text(f"note,MARKETYEAR,releaseTimeStamp,commodityCode\nx,2023,{week(0)},101\n")
     assert_rows(read_csv(spark, str(file), RELEASE_STATE), [(101, 2023, week(0))])
     file.write_text("marketYear,releaseTimeStamp,commodityCode\nsoon,,101\n")
     with pytest.raises(Exception, match="Bad value in column marketYear: soon"):
@@ -117,7 +128,8 @@ def test_csv_is_read_by_header_name(spark, tmp_path):
 
 def test_a_seed_saved_by_a_spreadsheet_loads(spark, tmp_path):
     file = tmp_path / "seed.csv"
-    lines = ["﻿Category,commodityCode,commodityName,categoryTotalMarker", 'Grain,1,"A, ""B""\nC",""']
+    header = "\ufeffCategory,commodityCode,commodityName,categoryTotalMarker"
+    lines = [header, 'Grain,1,"A, ""B""\nC",""']
     file.write_bytes("\r\n".join([*lines, ",,, ", ""]).encode())
     load_category_seed(spark, str(file))
     expected = [(1, 'A, "B"\nC', "Grain", None), (None, None, None, " ")]

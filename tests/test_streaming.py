@@ -62,4 +62,13 @@ def test_a_late_answer_does_not_refill_a_slice_that_a_newer_one_emptied(spark, t
     for answers in ([response(2, [5]), response(3, [])], [response(1, [7]), response(4, "[")]):
         deliver(tmp_path, "export_responses", answers)
         assert_rows(STREAM_JOBS["slice_upsert"](lake, Tables(spark, tmp_path)).catch_up(), [])
-    assert_rows(rejected_responses(lake).read().select("responseId", "fault"), [(4, "not_an_array")])
+    rejected = rejected_responses(lake).read()
+    assert_rows(rejected.select("responseId", "fault"), [(4, "not_an_array")])
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, data_root, lake):
+    job = STREAM_JOBS["open_sales"](lake, Tables(spark, data_root / "sf0.001"))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
