@@ -16,6 +16,7 @@ from harvestlake.storage.folders import materialize
 
 MAX_BROADCAST_COUNTRIES = 500_000
 _PASSES_PER_CHECKPOINT = 5
+_MIN_CELLS, _MAX_CELLS = 1_000, 5_000_000
 
 
 def per_commodity(aggregate: Column) -> Column:
@@ -26,16 +27,22 @@ def per_commodity(aggregate: Column) -> Column:
 class LaneMatrix:
     """Cells with a ``commodityCode`` and a ``countryCode``, cached for a ``with`` block.
 
-    Cached partitions that are lost with an executor are recomputed from the given rows.
+    They are written first, so a cached partition that is lost with its executor is cheap to redo.
     """
 
     def __init__(self, cells: DataFrame, broadcast_limit: int = MAX_BROADCAST_COUNTRIES) -> None:
-        self.cells = cells.repartition("commodityCode").sortWithinPartitions("commodityCode")
-        self._broadcast_limit = broadcast_limit
+        stored = materialize(cells)
+        codes = [F.count_distinct(code) for code in ("commodityCode", "countryCode")]
+        size, self.commodity_count, self.country_count = stored.agg(F.count("*"), *codes).first()
+        self._few_countries = self.country_count <= broadcast_limit
+        # Cached partitions are not resized adaptively, so their number follows from the size.
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        partitions = max(min(cores, size // _MIN_CELLS + 1), size // _MAX_CELLS)
+        by_commodity = stored.repartition(partitions, "commodityCode")
+        self.cells = by_commodity.sortWithinPartitions("commodityCode")
 
     def __enter__(self) -> LaneMatrix:
-        counts = [F.count_distinct(code) for code in ("commodityCode", "countryCode")]
-        self.commodity_count, self.country_count = self.cells.persist().agg(*counts).first()
+        self.cells.persist()
         return self
 
     def __exit__(self, *error) -> None:
@@ -43,8 +50,7 @@ class LaneMatrix:
 
     def hinted(self, per_country: DataFrame) -> DataFrame:
         """Country values marked for joining: broadcast if countries are few, else shuffled."""
-        few = self.country_count <= self._broadcast_limit
-        return per_country.hint("broadcast" if few else "merge")
+        return per_country.hint("broadcast" if self._few_countries else "merge")
 
     def with_values(self, per_country: DataFrame) -> DataFrame:
         """The cells with their country's values."""

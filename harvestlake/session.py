@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -32,6 +33,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def cluster_session() -> SparkSession:
     """The session of a submitted application; master and sizes come from ``spark-submit``."""
     builder = SparkSession.builder.appName("harvestlake").config("spark.ui.enabled", "false")
@@ -46,6 +52,9 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("harvestlake").master(f"local[{cores}]")
     return configure(builder.config(map=settings).getOrCreate())

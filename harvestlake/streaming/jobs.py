@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from harvestlake.operators.conform import empty_table
 from harvestlake.schemas import SLICE, declare
+from harvestlake.session import is_local
 from harvestlake.storage.folders import matching_paths
 from harvestlake.storage.lake import Lake
 
@@ -39,12 +40,18 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start or resume with a trigger such as ``processingTime="1 minute"``."""
-        settings = self.lake.spark.conf
-        before = {name: settings.get(name, None) for name in _STATE_SETTINGS}
-        ours = [name for name, value in before.items() if value is None]
+        """Start or resume with a trigger such as ``processingTime="1 minute"``.
+
+        State is kept in RocksDB, in one store per core on a single machine, unless the session
+        says otherwise.
+        """
+        spark = self.lake.spark
+        settings, defaults = spark.conf, dict(_STATE_SETTINGS)
+        if is_local(spark):
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        ours = [name for name in defaults if settings.get(name, None) is None]
         for name in ours:
-            settings.set(name, _STATE_SETTINGS[name])
+            settings.set(name, defaults[name])
         try:
             checkpoint = self.lake.path(f"checkpoints/{self.name}")
             return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
