@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.analytics.tonnage import total_tons, weighed_shipments
+from harvestlake.folders import materialize
 from harvestlake.operators.components import connected_components
 from harvestlake.operators.labels import Lookups
 from harvestlake.operators.lane_matrix import LaneMatrix, per_commodity
@@ -13,7 +14,6 @@ from harvestlake.operators.rows import having, union_all
 from harvestlake.operators.shipments import shipments, shipped_per
 from harvestlake.plans.models import yearly_fact
 from harvestlake.schemas import LANE, SERIES, SLICE, WEEK
-from harvestlake.storage.folders import materialize
 
 
 def balance_trade_matrix(

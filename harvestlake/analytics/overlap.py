@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize
 from harvestlake.operators.rows import union_all
 from harvestlake.operators.shipments import shipments
 from harvestlake.schemas import LANE, WEEK
-from harvestlake.storage.folders import materialize
 
 # A pair is proposed if two minima agree within any band. That happens to 99.7 percent of pairs
 # that overlap by a quarter, while one shipment that very many commodities share is not enough.

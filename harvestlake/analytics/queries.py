@@ -16,7 +16,7 @@ from harvestlake.analytics import (
 )
 from harvestlake.operators.sampling import stratified_sample
 from harvestlake.plans import models
-from harvestlake.plans.queries import fact_of, yearly_fact_of
+from harvestlake.plans.models import fact_of, yearly_fact_of
 from harvestlake.schemas import SLICE
 from harvestlake.sources.tables import Tables
 

@@ -20,7 +20,7 @@ def weighed_shipments(fact: DataFrame) -> DataFrame:
 
 def total_tons() -> Column:
     """A group's shipments in metric tons. Whole numbers are summed first, so no error builds up."""
-    in_pounds, shipped = is_pound_unit(F.col("unitName")), F.col("weeklyExports")
+    in_pounds, shipped = is_pound_unit(F.col("unitName")), F.col("weeklyExports").cast("double")
     pounds = F.sum(F.when(in_pounds, shipped).otherwise(0))
     others = F.sum(F.when(in_pounds, 0).otherwise(shipped))
     return (pounds * METRIC_TONS_PER_POUND + others).alias("tons")

@@ -7,9 +7,9 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
-from harvestlake.catalog import all_queries
 from harvestlake.functions.units import METRIC_TONS_PER_POUND
 from harvestlake.plans import category_seed, refresh, warehouse
+from harvestlake.registry import all_queries
 from harvestlake.schemas import CATEGORY_SHEET, COMMODITIES, RELEASE_STATE
 from harvestlake.session import cluster_session
 from harvestlake.sources.export_service import ExportService, LiveService, RecordedService

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize
 from harvestlake.learning.lane_history import (
     before,
     earlier,
@@ -18,7 +19,6 @@ from harvestlake.learning.lane_history import (
 )
 from harvestlake.operators.rows import having
 from harvestlake.schemas import LANE, WEEK
-from harvestlake.storage.folders import materialize
 
 _FEATURES = ("habit", "justCancelled", "backlogShare")
 # A lane without history is taken to have had one week with cancellations and this many without.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize
 from harvestlake.operators.rows import having, top_per_group
-from harvestlake.storage.folders import materialize
 
 # A clue that all commodities share, so that the commonest category is the last resort.
 _ANY_COMMODITY = "*"

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize
 from harvestlake.learning.lane_history import (
     before,
     earlier,
@@ -17,7 +18,6 @@ from harvestlake.learning.lane_history import (
 )
 from harvestlake.operators.rows import having
 from harvestlake.schemas import LANE, WEEK
-from harvestlake.storage.folders import materialize
 
 _FEATURES = ("recent", "usual", "backlog", "backlogAtUsualRate")
 _RECENT_MEAN_ONLY = (1.0, 0.0, 0.0, 0.0)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.analytics.destinations import buyer_baskets
+from harvestlake.folders import materialize
 from harvestlake.operators.cooccurrence import cooccurrence
 from harvestlake.operators.rows import top_per_group, union_all
 from harvestlake.operators.skew import spread
-from harvestlake.storage.folders import materialize
 
 # Added to a buyer's number of commodities, so that little is concluded from a rare buyer.
 _CAUTION = 5
-_POPULARITY_WEIGHT = 0.05
+_BREADTH_WEIGHT = 0.01
 # Scores are added as whole numbers of this many parts, so that equal ones really tie.
 _SCORE_PARTS = 10**9
 
@@ -22,31 +22,46 @@ def recommend_destinations(exports: DataFrame, last_market_year: int, count: int
     """The likeliest countries among those that had not bought a commodity by a market year.
 
     A country scores the share of each present buyer's commodities that it buys too, plus a little
-    for its place among the most widely buying countries. Without the former, only the first
-    ``count`` of those that are not yet buyers could be chosen, so no others are scored.
+    for buying widely. Without the former, only the ``count`` widest buyers that are new to the
+    commodity could be chosen, so no others are scored.
     """
     baskets = materialize(buyer_baskets(exports.where(F.col("marketYear") <= last_market_year)))
-    item, other, shared = F.col("item"), F.col("other"), F.col("shared")
-    own_count = F.max(F.when(item == other, shared)).over(Window.partitionBy(item))
-    affinity = F.ceil(shared / (own_count + _CAUTION) * _SCORE_PARTS)
-    pairs = materialize(cooccurrence(baskets).withColumn("affinity", affinity))
-    # One row per country.
-    standing = F.row_number().over(Window.orderBy(shared.desc(), other))
-    standings = pairs.where(item == other).select(other, standing.alias("standing"))
+    pairs = materialize(_affinities(baskets))
+    largest_basket = baskets.agg(F.max(F.size("basket"))).first()[0] or 0
+    widest = _widest_buyers(pairs, largest_basket + count)
 
     baskets = spread(baskets)
     related = baskets.withColumn("item", F.explode("basket")).join(pairs, "item", "left")
-    leading = F.explode(F.sequence(F.lit(1), F.size("basket") + count))
-    popular = baskets.withColumn("standing", leading).join(standings, "standing", "left")
-    candidates = (
+    leading = F.explode(F.sequence(F.lit(0), F.size("basket") + count - 1))
+    popular = baskets.withColumn("standing", leading).join(widest, "standing")
+    affinity = F.zeroifnull(F.sum("affinity")) / _SCORE_PARTS
+    score = affinity + F.log(F.max("breadth")) * _BREADTH_WEIGHT
+    scored = (
         union_all(related, popular)
-        .groupBy("commodityCode", other)
-        .agg(F.sum("affinity").alias("affinity"), F.count_if(item == other).alias("purchases"))
+        .groupBy("commodityCode", F.col("other").alias("countryCode"))
+        .agg(score.alias("score"), F.count_if(F.col("item") == F.col("other")).alias("purchases"))
         .where("purchases = 0")
     )
-    score = F.zeroifnull("affinity") / _SCORE_PARTS + _POPULARITY_WEIGHT / F.col("standing")
-    scored = candidates.join(standings, "other").select(
-        "commodityCode", other.alias("countryCode"), score.alias("score")
-    )
     best = top_per_group(scored, ["commodityCode"], [F.desc("score"), "countryCode"], count)
     return best.select("commodityCode", "place", "countryCode", "score")
+
+
+def _affinities(baskets: DataFrame) -> DataFrame:
+    """How strongly a buyer ``item`` points to an ``other``, and how widely that one buys."""
+    shared = F.col("shared")
+    own_count = F.max(F.when(F.col("item") == F.col("other"), shared))
+    share = shared / (own_count.over(Window.partitionBy("item")) + _CAUTION)
+    return cooccurrence(baskets).select(
+        "item",
+        "other",
+        F.ceil(share * _SCORE_PARTS).alias("affinity"),
+        own_count.over(Window.partitionBy("other")).alias("breadth"),
+    )
+
+
+def _widest_buyers(pairs: DataFrame, count: int) -> DataFrame:
+    """The ``count`` countries that buy the most commodities, with their ``standing`` from 0."""
+    order = F.struct(-F.col("breadth"), "other", "breadth").alias("country")
+    first = pairs.where("item = other").select(order).orderBy("country").limit(count)
+    lined_up = F.posexplode(F.array_sort(F.collect_list("country"))).alias("standing", "country")
+    return first.select(lined_up).select("standing", "country.other", "country.breadth")

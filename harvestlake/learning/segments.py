@@ -9,12 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize
 from harvestlake.operators.labels import without_totals
 from harvestlake.operators.rows import having
 from harvestlake.operators.shipments import shipments
 from harvestlake.schemas import LANE
 from harvestlake.session import concurrently
-from harvestlake.storage.folders import materialize
 
 MAX_CATEGORIES = 10_000
 

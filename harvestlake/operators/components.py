@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.storage.folders import materialize
+from harvestlake.folders import materialize
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from harvestlake.folders import materialize
 from harvestlake.functions.json_values import OBJECT, json_kind
 from harvestlake.operators.conform import column
 from harvestlake.operators.records import with_json
 from harvestlake.operators.rows import having, union_all
-from harvestlake.storage.folders import materialize
 
 _LEVELS_PER_PASS = 6
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlake.storage.folders import materialize
+from harvestlake.folders import materialize
 
 MAX_BROADCAST_COUNTRIES = 500_000
 _PASSES_PER_CHECKPOINT = 5

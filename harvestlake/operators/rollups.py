@@ -22,8 +22,12 @@ def in_weight_units(labelled: DataFrame) -> DataFrame:
 
 
 def sum_per_unit(labelled: DataFrame, *keys: Column | str) -> DataFrame:
-    """Sum the mart measures per ``keys`` and unit, as reported. Only nulls sum to null."""
-    return labelled.groupBy(*keys, "unitName").agg(*(F.sum(m).alias(m) for m in MART_MEASURES))
+    """Sum the mart measures per ``keys`` and unit, as reported. Only nulls sum to null.
+
+    Sums are doubles, which are exact for whole numbers up to 2**53 and cannot overflow beyond.
+    """
+    sums = (F.sum(F.col(measure).cast("double")).alias(measure) for measure in MART_MEASURES)
+    return labelled.groupBy(*keys, "unitName").agg(*sums)
 
 
 def pounds_to_metric_tons(

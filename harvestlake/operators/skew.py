@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize
 from harvestlake.operators.rows import join_null_safe
-from harvestlake.storage.folders import materialize
 
 MAX_GROUP_ROWS = 100_000
 

@@ -9,14 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize, staging_area
 from harvestlake.functions.request_paths import LIST_ENDPOINTS
 from harvestlake.operators.history import periods
 from harvestlake.operators.records import accepted, validate_bodies
 from harvestlake.operators.rows import having, union_all
-from harvestlake.schemas import COMMODITIES, declare
+from harvestlake.schemas import COMMODITIES, TABLE_SCHEMAS, declare
 from harvestlake.session import concurrently
-from harvestlake.sources.tables import TABLE_SCHEMAS
-from harvestlake.storage.folders import materialize, staging_area
 from harvestlake.storage.lake import Lake
 from harvestlake.storage.tables import SnapshotTable
 

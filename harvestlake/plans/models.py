@@ -21,6 +21,7 @@ from harvestlake.operators.rollups import (
     sum_per_unit,
 )
 from harvestlake.schemas import STAGING_EXPORTS, WEEK
+from harvestlake.sources.tables import Tables
 
 TEST_RUN_ROWS = 100
 
@@ -42,6 +43,16 @@ def yearly_fact(exports: DataFrame, lookups: Lookups, categories: DataFrame) ->
     return fact_exports(staging_exports(condense_to_years(exports), lookups), categories)
 
 
+def fact_of(tables: Tables) -> DataFrame:
+    """The fact over a folder of input tables."""
+    return fact_exports(staging_exports(tables["exports"], tables.lookups()), tables["categories"])
+
+
+def yearly_fact_of(tables: Tables) -> DataFrame:
+    """The :func:`yearly_fact` over a folder of input tables."""
+    return yearly_fact(tables["exports"], tables.lookups(), tables["categories"])
+
+
 def category_week_sums(fact: DataFrame) -> DataFrame:
     """The weekly mart before pounds are converted, unique by category, week and unit."""
     return sum_per_unit(without_totals(fact), "category", "weekendingDate")

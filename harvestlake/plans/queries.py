@@ -23,6 +23,7 @@ from harvestlake.operators.releases import (
 )
 from harvestlake.operators.rows import having, union_all
 from harvestlake.plans import category_seed, lists, models, payloads, refresh, revisions, warehouse
+from harvestlake.plans.models import fact_of, yearly_fact_of
 from harvestlake.plans.weekly_mart import WeeklyMart
 from harvestlake.quality.keys import null_profile
 from harvestlake.schemas import SLICE
@@ -54,17 +55,6 @@ def staging_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_exports(spark, data_dir, test_run=True)
 
 
-def fact_of(tables: Tables) -> DataFrame:
-    """The fact over input tables, not written anywhere."""
-    staging = models.staging_exports(tables["exports"], tables.lookups())
-    return models.fact_exports(staging, tables["categories"])
-
-
-def yearly_fact_of(tables: Tables) -> DataFrame:
-    """The condensed fact over input tables, for yearly sums."""
-    return models.yearly_fact(tables["exports"], tables.lookups(), tables["categories"])
-
-
 def fact_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled and categorised records, as a table clustered by country and category."""
     tables, lake = _open(spark, data_dir)

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize, staging_area
 from harvestlake.operators.records import accepted, validate_responses
 from harvestlake.operators.releases import advance_state, changed_slices, commodity_slices
 from harvestlake.operators.rows import having
@@ -20,7 +21,6 @@ from harvestlake.plans.warehouse import rebuild_from_lake
 from harvestlake.schemas import SLICE, SLICE_KEYS, WEEK, declare
 from harvestlake.session import concurrently
 from harvestlake.sources.export_service import ExportService
-from harvestlake.storage.folders import materialize, staging_area
 from harvestlake.storage.lake import Lake
 from harvestlake.storage.tables import SnapshotTable
 

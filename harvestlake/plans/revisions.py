@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize, staging_area
 from harvestlake.operators.history import periods, periods_by_blocks
 from harvestlake.operators.records import export_records, good_answers
-from harvestlake.operators.rows import having, newest_responses, union_all
+from harvestlake.operators.releases import distinct_slices
+from harvestlake.operators.rows import having, newest_ids, newest_responses, union_all
 from harvestlake.operators.skew import split_hot
 from harvestlake.schemas import EXPORTS, MEASURES, RECORD_KEY, SLICE, SLICE_KEYS, WEEK, declare
 from harvestlake.storage.export_store import BY_YEAR_AND_LANE, SOURCED_EXPORTS
-from harvestlake.storage.folders import materialize, staging_area
 from harvestlake.storage.lake import Lake
 from harvestlake.storage.tables import KeyedTable
 
@@ -35,8 +36,9 @@ def revision_diff(exports: DataFrame, responses: DataFrame) -> DataFrame:
     never multiplies.
     """
     answers = materialize(good_answers(newest_responses(responses, SLICE)))
+    replaced = materialize(distinct_slices(answers))
     sides = union_all(
-        exports.join(answers, list(SLICE), "semi").withColumn("stored", F.lit(True)),
+        exports.join(replaced, list(SLICE), "semi").withColumn("stored", F.lit(True)),
         export_records(answers).withColumn("stored", F.lit(False)),
     )
     old, new, shipped = F.col("oldRows"), F.col("newRows"), F.col("weeklyExports")
@@ -90,9 +92,10 @@ def exports_as_of(exports: DataFrame, responses: DataFrame, moment: datetime) ->
     """
     in_time = F.col("fetchedAt") <= F.lit(moment.isoformat()).cast("timestamp_ntz")
     answers = materialize(good_answers(responses.where(in_time)))
+    chosen = materialize(newest_ids(answers, SLICE))
     return union_all(
-        export_records(newest_responses(answers, SLICE), "responseId"),
-        exports.join(answers, list(SLICE), "anti"),
+        export_records(answers.join(chosen, "responseId", "semi"), "responseId"),
+        exports.join(chosen, list(SLICE), "anti"),
     )
 
 
@@ -123,7 +126,8 @@ def merge_latest_records(lake: Lake, responses: DataFrame) -> None:
     with staging_area(lake.spark) as staging:
         answers = materialize(good_answers(responses), staging)
         offered = _best_per_key(export_records(answers, "responseId"))
-        stored = table.read().join(answers, list(SLICE), "semi")
+        answered = materialize(distinct_slices(answers), staging)
+        stored = table.read().join(answered, list(SLICE), "semi")
         held = stored.select(*RECORD_KEY, _precedence().alias("held"))
         newer = F.col("held").isNull() | (F.col("best") > F.col("held"))
         winners = offered.join(held.hint("merge"), list(RECORD_KEY), "left").where(newer)

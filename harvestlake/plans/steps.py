@@ -11,7 +11,7 @@ from harvestlake.functions.units import METRIC_TONS, is_pound_unit
 from harvestlake.operators import labels, records, releases, rollups
 from harvestlake.operators.rows import having
 from harvestlake.plans import category_seed, models
-from harvestlake.plans.queries import fact_of, yearly_fact_of
+from harvestlake.plans.models import fact_of, yearly_fact_of
 from harvestlake.schemas import LANE, SERIES
 from harvestlake.sources.tables import Tables
 

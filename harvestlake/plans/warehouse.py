@@ -129,9 +129,9 @@ def control_totals(published: Mapping[str, DataFrame]) -> DataFrame:
         return rows.agg(
             F.lit(name).alias("model"),
             F.count("*").alias("rowCount"),
-            F.sum("grossNewSales").cast("double").alias("grossNewSales"),
-            F.sum("outstandingSales").cast("double").alias("outstandingSales"),
-            F.sum(shipped).cast("double").alias("shipped"),
+            F.sum(F.col("grossNewSales").cast("double")).alias("grossNewSales"),
+            F.sum(F.col("outstandingSales").cast("double")).alias("outstandingSales"),
+            F.sum(F.col(shipped).cast("double")).alias("shipped"),
         )
 
     return union_all(*(totals(name, rows) for name, rows in published.items()))

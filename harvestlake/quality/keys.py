@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize
 from harvestlake.operators.labels import Lookups
 from harvestlake.operators.rows import having, union_all
 from harvestlake.schemas import EXPORTS, LANE, WEEK
-from harvestlake.storage.folders import materialize
 
 # For each table that holds codes: the lookups that it points to, and by which column.
 LINKS = {

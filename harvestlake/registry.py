@@ -10,15 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("plans", "sources", "quality", "analytics", "learning", "streaming", "operators")
+_MODULES = (
+    "plans.queries",
+    "sources.queries",
+    "quality.queries",
+    "analytics.queries",
+    "learning.queries",
+    "streaming.queries",
+    "plans.steps",
+)
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of a session and a folder in the packages' ``queries`` modules."""
+    """The public functions of a session and a folder in the query modules."""
     return {
         name: function
-        for package in _PACKAGES
-        for name, function in vars(import_module(f"harvestlake.{package}.queries")).items()
+        for module in _MODULES
+        for name, function in vars(import_module(f"harvestlake.{module}")).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
         and "data_dir" in inspect.signature(function).parameters

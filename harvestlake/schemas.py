@@ -95,6 +95,21 @@ ENERGY_RESPONSES = declare(
     body="str",
 )
 
+TABLE_SCHEMAS = {
+    "exports": EXPORTS,
+    "commodities": COMMODITIES,
+    "countries": COUNTRIES,
+    "regions": REGIONS,
+    "units": UNITS,
+    "categories": CATEGORIES,
+    "category_sheet": CATEGORY_SHEET,
+    "release_catalog": RELEASE_CATALOG,
+    "release_state": RELEASE_STATE,
+    "export_responses": EXPORT_RESPONSES,
+    "lookup_payloads": LOOKUP_PAYLOADS,
+    "energy_responses": ENERGY_RESPONSES,
+}
+
 STAGING_EXPORTS = declare(
     declare(commodityCode="int", commodityName="str", countryCode="int", countryName="str"),
     REGIONS,

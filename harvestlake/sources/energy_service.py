@@ -22,7 +22,10 @@ def _fields() -> Column:
 
 
 def fetch_routes(requests: DataFrame, client: ApiClient) -> DataFrame:
-    """Ask each ``route`` for its ``requestedFields``, or for its description if they are null."""
+    """Ask each ``route`` for its ``requestedFields``, or for its description if they are null.
+
+    If the requests carry a ``responseId``, the result can go to the two readers below.
+    """
     route = F.col("route")
     path = F.when(F.col("requestedFields").isNull(), route_description_path(route)).otherwise(
         route_data_path(route, _fields())

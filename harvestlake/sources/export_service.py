@@ -8,12 +8,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize
 from harvestlake.functions.request_paths import LIST_ENDPOINTS, slice_path
 from harvestlake.operators.rows import newest_ids, top_per_group
 from harvestlake.schemas import SLICE
 from harvestlake.sources.http import ApiClient, replay
 from harvestlake.sources.tables import Tables
-from harvestlake.storage.folders import materialize
 
 
 class ExportService(Protocol):

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from harvestlake.folders import matching_paths
 from harvestlake.operators.conform import checked, column, conform_schema, empty_table
 from harvestlake.schemas import EXPORTS
-from harvestlake.storage.folders import matching_paths
 
 # Spark's defaults would trim text, escape quotes with backslashes and cut times at milliseconds.
 _FULL_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize
 from harvestlake.operators.flatten import flatten_json
 from harvestlake.sources import energy_service
 from harvestlake.sources.export_service import replay_requests
 from harvestlake.sources.tables import Tables
-from harvestlake.storage.folders import materialize
 
 
 def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:

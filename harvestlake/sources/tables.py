@@ -4,27 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestlake import schemas
+from harvestlake.folders import matching_paths
 from harvestlake.operators.conform import empty_table
 from harvestlake.operators.labels import Lookups
 from harvestlake.operators.skew import spread
+from harvestlake.schemas import TABLE_SCHEMAS
 from harvestlake.session import configure
-from harvestlake.storage.folders import matching_paths
-
-TABLE_SCHEMAS = {
-    "exports": schemas.EXPORTS,
-    "commodities": schemas.COMMODITIES,
-    "countries": schemas.COUNTRIES,
-    "regions": schemas.REGIONS,
-    "units": schemas.UNITS,
-    "categories": schemas.CATEGORIES,
-    "category_sheet": schemas.CATEGORY_SHEET,
-    "release_catalog": schemas.RELEASE_CATALOG,
-    "release_state": schemas.RELEASE_STATE,
-    "export_responses": schemas.EXPORT_RESPONSES,
-    "lookup_payloads": schemas.LOOKUP_PAYLOADS,
-    "energy_responses": schemas.ENERGY_RESPONSES,
-}
 
 
 class Tables:

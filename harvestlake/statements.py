@@ -19,20 +19,16 @@ def statement_files() -> dict[str, Path]:
 
 
 def statement(name: str) -> str:
-    """A statement as one query that runs on its own."""
-    return with_dependencies(statement_files()[name].read_text())
-
-
-def with_dependencies(sql: str) -> str:
-    """``sql`` preceded by all that it uses, directly or not, as common table expressions."""
+    """A statement as one query, with all that it uses as common table expressions."""
     files, parts = statement_files(), {}
+    sql = files[name].read_text()
 
     def gather(text: str) -> None:
-        for name in re.findall(r"\w+", " ".join(_USES.findall(text))):
-            if name not in parts:
-                used = files[name].read_text()
-                gather(used)
-                parts[name] = f"{name} AS (\n{used})"
+        for used in re.findall(r"\w+", " ".join(_USES.findall(text))):
+            if used not in parts:
+                body = files[used].read_text()
+                gather(body)
+                parts[used] = f"{used} AS (\n{body})"
 
     gather(sql)
     if not parts:

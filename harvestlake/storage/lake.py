@@ -9,11 +9,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from harvestlake import schemas
+from harvestlake.folders import matching_paths, scratch_folder
 from harvestlake.operators.labels import Lookups
 from harvestlake.session import concurrently, configure
-from harvestlake.sources.tables import TABLE_SCHEMAS, Tables
+from harvestlake.sources.tables import Tables
 from harvestlake.storage.export_store import ExportStore
-from harvestlake.storage.folders import matching_paths, scratch_folder
 from harvestlake.storage.tables import KeyedTable, SnapshotTable
 
 
@@ -35,7 +35,9 @@ class Lake:
             "release_state", schemas.RELEASE_STATE, file_format="csv"
         )
         self.category_seed = self.snapshot("category_seed", schemas.CATEGORIES, file_format="csv")
-        self.lists = {name: self.snapshot(name, TABLE_SCHEMAS[name]) for name in Lookups._fields}
+        self.lists = {
+            name: self.snapshot(name, schemas.TABLE_SCHEMAS[name]) for name in Lookups._fields
+        }
         self.lists["release_catalog"] = self.release_catalog
 
     @classmethod

@@ -14,24 +14,24 @@ a retention policy may drop.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from harvestlake.folders import folder_bytes, matching_paths, materialize
 from harvestlake.operators.conform import empty_table
 from harvestlake.schemas import declare
 from harvestlake.sources.files import WRITE_OPTIONS, read_csv
-from harvestlake.storage.folders import folder_bytes, matching_paths
 
 FULL = "full"
 CHANGES = "changes"
 REMOVED = "removed"
 
+_SMALL_UPDATE_BYTES = 32 * 2**20
 _VERSION_FOLDER = re.compile(rf".*/({FULL}|{CHANGES})/version=(\d+)")
 
 
@@ -102,8 +102,10 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame, scope: str, rebalance: bool = True) -> None:
         together = [*self.partition_by, *self.cluster_by]
-        if rebalance:
+        if rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", *together)
+        elif rebalance and self.cluster_by:
+            rows = rows.repartition(*together)
         if order := [*together, *self.sort_by]:
             rows = rows.sortWithinPartitions(order)
         number = max((version.number for version in self._list()), default=0) + 1
@@ -151,6 +153,9 @@ class KeyedTable(SnapshotTable):
         """The entries of some versions alone, each key taken from the newest that has it."""
         changes = self._scan(versions, CHANGES)
         newest = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
+        if self._bytes(v for v in versions if v.scope == CHANGES) > _SMALL_UPDATE_BYTES:
+            # Judging by their files, Spark would shuffle the whole table even for a few keys.
+            newest = materialize(newest)
         overtaken = [F.col(f"stored.{k}").eqNullSafe(F.col(f"newest.{k}")) for k in self.keys]
         overtaken.append(F.col("stored.version") < F.col("newest.version"))
         stored = self._scan(versions, FULL).unionByName(changes).alias("stored")
@@ -166,11 +171,11 @@ class KeyedTable(SnapshotTable):
         self._write(self.entries(), FULL)
 
     def _updates_outweigh_base(self) -> bool:
-        base, *updates = (version.folder for version in self.live_versions())
-        if len(updates) < self.compact_after:
-            return False
-        size = partial(folder_bytes, self.spark)
-        return sum(map(size, updates)) >= size(base)
+        base, *updates = self.live_versions()
+        return len(updates) >= self.compact_after and self._bytes(updates) >= self._bytes([base])
+
+    def _bytes(self, versions: Iterable[Version]) -> int:
+        return sum(folder_bytes(self.spark, version.folder) for version in versions)
 
     def _scan(self, versions: Sequence[Version], scope: str) -> DataFrame:
         schema = declare(self.schema, removed="bool", version="int")

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from harvestlake.folders import matching_paths
 from harvestlake.operators.conform import empty_table
 from harvestlake.schemas import SLICE, declare
 from harvestlake.session import is_local
-from harvestlake.storage.folders import matching_paths
 from harvestlake.storage.lake import Lake
 
 # Without watermarks, state grows with the data and has to live on disk rather than on the heap.

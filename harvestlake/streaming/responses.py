@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize, staging_area
 from harvestlake.functions.times import hour_start
 from harvestlake.operators.records import accepted, export_records, good_answers, validate_responses
 from harvestlake.operators.rows import having, newest_ids
@@ -14,7 +15,6 @@ from harvestlake.operators.skew import spread
 from harvestlake.plans.refresh import LOAD_REPORT
 from harvestlake.schemas import EXPORTS, SLICE
 from harvestlake.session import concurrently
-from harvestlake.storage.folders import materialize, staging_area
 from harvestlake.storage.lake import Lake
 from harvestlake.storage.tables import KeyedTable
 from harvestlake.streaming.jobs import StreamJob, read_if_written, upsert_aggregate

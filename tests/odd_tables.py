@@ -6,8 +6,7 @@ Everything here, including the deliberately broken JSON, is made up for the test
 import random
 from datetime import datetime, timedelta
 
-from harvestlake.schemas import MEASURES
-from harvestlake.sources.tables import TABLE_SCHEMAS
+from harvestlake.schemas import MEASURES, TABLE_SCHEMAS
 from tests.support import to_json
 
 CODES = [101, 102, 103, 104, 105, 106, 0, -7]

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from harvestlake.sources.tables import TABLE_SCHEMAS
+from harvestlake.schemas import TABLE_SCHEMAS
 
 FIRST_WEEK = datetime(2023, 1, 5)
 POLL = datetime(2024, 11, 21, 9)

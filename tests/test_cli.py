@@ -3,8 +3,8 @@
 import pyarrow.parquet as pq
 import pytest
 
-from harvestlake.catalog import all_queries
 from harvestlake.cli import main
+from harvestlake.registry import all_queries
 from tests.support import arrow_table, assert_rows, record, to_json, week
 
 

@@ -4,7 +4,7 @@ import urllib.error
 import urllib.request
 from itertools import islice
 
-from harvestlake.sources.energy_service import energy_client, fetch_routes
+from harvestlake.sources.energy_service import energy_client, fetch_routes, selected_fields
 from harvestlake.sources.http import ApiClient, UrlTransport, replay
 from tests.support import assert_rows
 
@@ -54,6 +54,14 @@ def test_the_energy_service_takes_its_key_in_the_query(spark, monkeypatch):
     }
 
 
+def test_fetched_energy_answers_can_be_read(spark):
+    body = '{"response": {"data": [{"period": "2023-12", "price": "2.5"}]}}'
+    client = energy_client("https://energy.invalid", transport=lambda *call: [(200, body)])
+    requests = spark.sql("SELECT 1L AS responseId, 'gas' AS route, array('price') requestedFields")
+    amounts = selected_fields(fetch_routes(requests, client))
+    assert_rows(amounts, [(1, 0, "price", "v2/gas/data?data[]=price", "2023-12", None, 2.5)])
+
+
 def test_errors_become_replies_and_pauses_double(monkeypatch):
     throttled = urllib.error.HTTPError("", 429, "", {}, None)
     errors = [throttled, TimeoutError(), urllib.error.URLError("")]

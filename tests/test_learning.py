@@ -9,19 +9,9 @@ import pandas as pd
 import pytest
 
 from harvestlake.learning import queries
-from harvestlake.statements import with_dependencies
+from harvestlake.statements import statement
 from tests.support import assert_rows, duckdb_over, read_table, record, write_tables
 
-HELD_OUT_WEEKS = with_dependencies("""
--- uses: keyed_exports
-SELECT commodityCode, countryCode, weekEndingDate,
-       CAST(sum(ifnull(weeklyExports, 0)) AS BIGINT) AS actual,
-       lag(actual) OVER (PARTITION BY commodityCode, countryCode ORDER BY weekEndingDate)
-           AS previousActual,
-       count(*) FILTER (grossNewSales > currentMYNetSales) > 0 AS cancelled
-FROM keyed_exports GROUP BY commodityCode, countryCode, weekEndingDate
-QUALIFY previousActual IS NOT NULL AND weekEndingDate >= TIMESTAMP '2024-01-01'
-""")
 PREDICTIONS = [queries.forecast_weekly_exports, queries.predict_cancellations]
 
 
@@ -29,7 +19,7 @@ PREDICTIONS = [queries.forecast_weekly_exports, queries.predict_cancellations]
 def test_every_held_out_week_gets_a_usable_prediction(spark, data_dir, query):
     result = query(spark, data_dir)
     *known, predicted = result.columns
-    expected = duckdb_over(data_dir).sql(HELD_OUT_WEEKS).select(*known)
+    expected = duckdb_over(data_dir).sql(statement("held_out_weeks")).select(*known)
     assert_rows(result.select(*known), expected.fetchall())
     ceiling = 1 if predicted == "risk" else math.inf
     assert all(0 <= value < ceiling for (value,) in result.select(predicted).collect())
@@ -100,11 +90,7 @@ def test_a_commodity_never_learns_from_its_own_category(spark, tmp_path):
 
 
 def profiles_in(folder):
-    pairs = duckdb_over(folder).sql("""
-        SELECT countryCode, category FROM exports
-        JOIN (SELECT DISTINCT commodityCode, category FROM categories
-              WHERE categoryTotalMarker IS NULL AND category IS NOT NULL) USING (commodityCode)
-        WHERE weeklyExports > 0 AND countryCode IS NOT NULL""").df()
+    pairs = duckdb_over(folder).sql(statement("categorised_shipments")).df()
     counts = pd.crosstab(pairs.countryCode, pairs.category)
     return counts.div(counts.sum(axis=1), axis=0), counts.sum(axis=1)
 
@@ -128,10 +114,7 @@ def test_segments_are_tighter_than_one_group(spark, data_root):
 
 
 def purchases_in(folder):
-    first_years = duckdb_over(folder).sql("""
-        SELECT commodityCode, countryCode, min(marketYear) FROM exports
-        WHERE weeklyExports > 0 AND commodityCode IS NOT NULL AND countryCode IS NOT NULL
-        GROUP BY ALL""").fetchall()
+    first_years = duckdb_over(folder).sql(statement("first_purchases")).fetchall()
     early = {(commodity, country) for commodity, country, year in first_years if year <= 2022}
     return early, {row[:2] for row in first_years} - early
 

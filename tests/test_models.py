@@ -125,6 +125,12 @@ def test_rebuilding_warns_replaces_and_takes_the_factor(spark, folder, lake, cap
     assert_rows(meat, [(5000.0,)])
 
 
+def test_sums_beyond_64_bits_do_not_fail_the_build(spark, tmp_path):
+    exports = [record(country=country, shipped=2**62, unitId=1) for country in range(4)]
+    folder = write_tables(tmp_path, exports=exports, units=[(1, "Tons")], categories=[(101,)])
+    assert_rows(queries.rebuild_models(spark, folder).select("shipped"), [(2.0**64,)] * 5)
+
+
 def test_an_unreadable_source_stops_the_build_before_any_write(spark, tmp_path, lake):
     tables = Tables(spark, write_tables(tmp_path / "input"))
     # A deliberately corrupted file, made up for the test.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from harvestlake.operators.labels import Lookups
 from harvestlake.plans import models
-from harvestlake.plans.queries import fact_of, yearly_fact_of
+from harvestlake.plans.models import fact_of, yearly_fact_of
 from harvestlake.plans.revisions import write_record_history
 from harvestlake.quality.figures import accumulated_exports_audit
 from harvestlake.sources.tables import Tables

@@ -2,8 +2,8 @@
 
 import pytest
 
-from harvestlake.catalog import all_queries
 from harvestlake.plans import queries as plans
+from harvestlake.registry import all_queries
 from harvestlake.statements import statement, statement_files
 from tests.support import assert_matches_sql, duckdb_over
 

@@ -10,13 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from harvestlake.folders import matching_paths, materialize, shared_root, staging_area
 from harvestlake.operators.records import good_answers
 from harvestlake.plans.category_seed import load_category_seed
 from harvestlake.plans.queries import fact_exports
 from harvestlake.schemas import RELEASE_STATE, UNITS
 from harvestlake.sources.files import read_csv, read_json_arrays, read_slice_files
 from harvestlake.sources.tables import Tables
-from harvestlake.storage.folders import materialize, matching_paths, shared_root, staging_area
 from tests.support import assert_rows, frame, record, response, settings, week
 
 AWKWARD_TEXTS = [" padded ", " ", "", None, 'a "b", c', "one\ntwo", "one\r\ntwo\r"]
