@@ -1,5 +1,7 @@
 """Every query that has an SQL statement returns what the statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from harvestlake.plans import queries as plans
@@ -7,10 +9,29 @@ from harvestlake.registry import all_queries
 from harvestlake.statements import statement, statement_files
 from tests.support import assert_matches_sql, duckdb_over
 
+QUERIES = all_queries()
+TIME_ZONE = "spark.sql.session.timeZone"
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side since small queries leave most cores idle."""
+
+    def compare(name):
+        session = spark.newSession()
+        session.conf.set(TIME_ZONE, spark.conf.get(TIME_ZONE))
+        result = QUERIES[name](session, data_dir)
+        assert_matches_sql(result, duckdb_over(data_dir), statement(name))
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    names = sorted({item.callspec.params["name"] for item in selected})
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+
 
-@pytest.mark.parametrize("name", sorted(all_queries().keys() & statement_files().keys()))
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), duckdb_over(data_dir), statement(name))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & statement_files().keys()))
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 def _substitute(connection, table, sql):
