@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harvestlake.analytics import (
     destinations,
+    market_groups,
     market_years,
-    network,
+    network_rank,
     overlap,
     sketches,
     smoothing,
     time_series,
     tonnage,
+    trade_matrix,
 )
 from harvestlake.operators.sampling import stratified_sample
 from harvestlake.plans import models
@@ -139,16 +141,16 @@ def balance_trade_matrix(
 ) -> DataFrame:
     """One year's tons per lane projected onto the next year's totals, beside the actual ones."""
     tables = Tables(spark, data_dir)
-    return network.balance_trade_matrix(
+    return trade_matrix.balance_trade_matrix(
         tables["exports"], tables.lookups(), tables["categories"], base_year, target_year
     )
 
 
 def trade_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of each commodity and country in the network of regular trade."""
-    return network.trade_network_rank(_exports(spark, data_dir))
+    return network_rank.trade_network_rank(_exports(spark, data_dir))
 
 
 def commodity_market_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of commodities that depend on the same major buyers in a market year."""
-    return network.commodity_market_groups(_exports(spark, data_dir))
+    return market_groups.commodity_market_groups(_exports(spark, data_dir))

@@ -70,3 +70,15 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     path = f"{within}/{uuid.uuid4().hex}" if within else scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def sized(keys: DataFrame, within: str | None = None) -> DataFrame:
+    """The small side of a join, written first if Spark thinks it too large to broadcast.
+
+    Spark estimates an aggregate by its input. Left to that, it would shuffle the large side before
+    noticing that there are few keys. From the files it decides by their real size instead.
+    """
+    settings = keys.sparkSession._jsparkSession.sessionState().conf()
+    estimate = int(str(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    too_large = 0 <= settings.autoBroadcastJoinThreshold() < estimate
+    return materialize(keys, within) if too_large else keys

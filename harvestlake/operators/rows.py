@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestlake.folders import sized
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
@@ -46,5 +48,10 @@ def newest_ids(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def newest_responses(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The whole row of each group's newest response, joined on the id, which has no hot value."""
-    return responses.join(newest_ids(responses, keys).select("responseId"), "responseId", "semi")
+    """The whole row of each group's newest response."""
+    return responses_among(responses, newest_ids(responses, keys))
+
+
+def responses_among(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The responses whose id is in ``chosen``. Ids are unique, so this join has no hot key."""
+    return responses.join(sized(chosen.select("responseId")), "responseId", "semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import sized
 from harvestlake.functions.json_values import OBJECTS, parse_json
 from harvestlake.operators.conform import append_to_template
 from harvestlake.operators.records import (
@@ -40,7 +41,7 @@ def archive_payloads(lake: Lake, list_payloads: DataFrame, responses: DataFrame)
 
     They replace the earlier entries of the same name. Bodies that are not JSON arrays are skipped.
     """
-    latest = list_payloads.groupBy("endpoint").agg(F.max("polledAt").alias("polledAt"))
+    latest = sized(list_payloads.groupBy("endpoint").agg(F.max("polledAt").alias("polledAt")))
     lists = list_payloads.join(latest, ["endpoint", "polledAt"], "semi").select(
         F.lit("lookup").alias("origin"),
         F.col("endpoint").alias("section"),

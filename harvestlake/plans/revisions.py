@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.folders import materialize, staging_area
+from harvestlake.folders import materialize, sized, staging_area
 from harvestlake.operators.history import periods, periods_by_blocks
 from harvestlake.operators.records import export_records, good_answers
 from harvestlake.operators.releases import distinct_slices
@@ -36,7 +36,7 @@ def revision_diff(exports: DataFrame, responses: DataFrame) -> DataFrame:
     never multiplies.
     """
     answers = materialize(good_answers(newest_responses(responses, SLICE)))
-    replaced = materialize(distinct_slices(answers))
+    replaced = sized(distinct_slices(answers))
     sides = union_all(
         exports.join(replaced, list(SLICE), "semi").withColumn("stored", F.lit(True)),
         export_records(answers).withColumn("stored", F.lit(False)),
@@ -92,7 +92,7 @@ def exports_as_of(exports: DataFrame, responses: DataFrame, moment: datetime) ->
     """
     in_time = F.col("fetchedAt") <= F.lit(moment.isoformat()).cast("timestamp_ntz")
     answers = materialize(good_answers(responses.where(in_time)))
-    chosen = materialize(newest_ids(answers, SLICE))
+    chosen = sized(newest_ids(answers, SLICE))
     return union_all(
         export_records(answers.join(chosen, "responseId", "semi"), "responseId"),
         exports.join(chosen, list(SLICE), "anti"),
@@ -126,7 +126,7 @@ def merge_latest_records(lake: Lake, responses: DataFrame) -> None:
     with staging_area(lake.spark) as staging:
         answers = materialize(good_answers(responses), staging)
         offered = _best_per_key(export_records(answers, "responseId"))
-        answered = materialize(distinct_slices(answers), staging)
+        answered = sized(distinct_slices(answers), staging)
         stored = table.read().join(answered, list(SLICE), "semi")
         held = stored.select(*RECORD_KEY, _precedence().alias("held"))
         newer = F.col("held").isNull() | (F.col("best") > F.col("held"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.folders import materialize
+from harvestlake.folders import sized
 from harvestlake.operators.labels import Lookups
 from harvestlake.operators.rows import having, union_all
 from harvestlake.schemas import EXPORTS, LANE, WEEK
@@ -70,7 +70,7 @@ def duplicate_record_keys(exports: DataFrame) -> DataFrame:
     variants, years = F.col("distinctRows"), F.col("marketYears")
     cause = F.when(variants > years, "conflict").when(years > 1, "year_overlap").otherwise("copy")
     return (
-        exports.join(materialize(repeated), key, "semi")
+        exports.join(sized(repeated), key, "semi")
         .groupBy(*EXPORTS.names)
         .count()
         .groupBy(*key)

@@ -16,7 +16,7 @@ from harvestlake.operators.records import (
     succeeded,
     with_json,
 )
-from harvestlake.operators.rows import having, join_null_safe
+from harvestlake.operators.rows import having, join_null_safe, responses_among
 from harvestlake.schemas import EXPORT_RECORD, EXPORT_RESPONSES, SLICE
 from harvestlake.storage.lake import Lake
 
@@ -57,7 +57,7 @@ def quarantine(lake: Lake, responses: DataFrame) -> DataFrame:
     """Store the findings and the answers that they concern, and return the findings."""
     found = payload_violations(responses)
     findings = lake.snapshot("quarantine_findings", found.schema).replace(found)
-    rejected = responses.join(findings.select("responseId").distinct(), "responseId", "semi")
+    rejected = responses_among(responses, findings.select("responseId").distinct())
     lake.snapshot("quarantine_responses", EXPORT_RESPONSES).replace(rejected)
     return findings
 

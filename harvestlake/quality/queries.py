@@ -93,5 +93,6 @@ def unmatched_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def recategorization_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commodities that adopting the sheet would move to another category."""
     tables = Tables(spark, data_dir)
-    proposed = build_category_seed(tables["commodities"], tables["category_sheet"])
+    sheet = tables["category_sheet"].drop("Total").distinct()
+    proposed = build_category_seed(tables["commodities"], sheet)
     return category_sheet.recategorization_impact(tables["categories"], proposed, tables["exports"])

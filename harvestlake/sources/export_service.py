@@ -8,9 +8,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestlake.folders import materialize
+from harvestlake.folders import materialize, sized
 from harvestlake.functions.request_paths import LIST_ENDPOINTS, slice_path
-from harvestlake.operators.rows import newest_ids, top_per_group
+from harvestlake.operators.rows import newest_ids, responses_among, top_per_group
 from harvestlake.schemas import SLICE
 from harvestlake.sources.http import ApiClient, replay
 from harvestlake.sources.tables import Tables
@@ -63,8 +63,8 @@ class RecordedService:
 
     def slices(self, work_list: DataFrame) -> DataFrame:
         newest = newest_ids(self.tables["export_responses"], SLICE)
-        wanted = newest.join(work_list, list(SLICE), "semi").select("responseId")
-        answers = self.tables.for_parsing("export_responses").join(wanted, "responseId", "semi")
+        wanted = newest.join(work_list, list(SLICE), "semi")
+        answers = responses_among(self.tables.for_parsing("export_responses"), wanted)
         return answers.select(*SLICE, "responseId", "status", "body")
 
 
@@ -74,7 +74,7 @@ class RehearsedService(RecordedService):
     def slices(self, work_list: DataFrame) -> DataFrame:
         responses = self.tables["export_responses"]
         polls = responses.groupBy(*SLICE).agg(F.max("polledAt").alias("polledAt"))
-        requests = polls.join(work_list, list(SLICE), "semi")
+        requests = sized(polls.join(work_list, list(SLICE), "semi"))
         return _as_answers(replay_requests(responses.join(requests, requests.columns, "semi")))
 
 

@@ -58,8 +58,8 @@ class ExportStore:
         return self.read().where(reduce(or_, wanted, F.lit(False)))
 
     def loaded_responses(self) -> DataFrame:
-        """The ``loadedId`` of the response that each slice holds, emptied slices included."""
-        sourced = self.table.entries().where(F.col("responseId").isNotNull())
+        """The ``loadedId`` of the newest response that each slice took, even if that emptied it."""
+        sourced = self.table.all_written().where(F.col("responseId").isNotNull())
         return sourced.groupBy(*SLICE).agg(F.max("responseId").alias("loadedId"))
 
     def compact(self) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from harvestlake.folders import folder_bytes, matching_paths, materialize
+from harvestlake.folders import folder_bytes, matching_paths, sized
 from harvestlake.operators.conform import empty_table
 from harvestlake.schemas import declare
 from harvestlake.sources.files import WRITE_OPTIONS, read_csv
@@ -31,7 +31,6 @@ FULL = "full"
 CHANGES = "changes"
 REMOVED = "removed"
 
-_SMALL_UPDATE_BYTES = 32 * 2**20
 _VERSION_FOLDER = re.compile(rf".*/({FULL}|{CHANGES})/version=(\d+)")
 
 
@@ -152,10 +151,7 @@ class KeyedTable(SnapshotTable):
     def resolve(self, versions: Sequence[Version]) -> DataFrame:
         """The entries of some versions alone, each key taken from the newest that has it."""
         changes = self._scan(versions, CHANGES)
-        newest = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
-        if self._bytes(v for v in versions if v.scope == CHANGES) > _SMALL_UPDATE_BYTES:
-            # Judging by their files, Spark would shuffle the whole table even for a few keys.
-            newest = materialize(newest)
+        newest = sized(changes.groupBy(*self.keys).agg(F.max("version").alias("version")))
         overtaken = [F.col(f"stored.{k}").eqNullSafe(F.col(f"newest.{k}")) for k in self.keys]
         overtaken.append(F.col("stored.version") < F.col("newest.version"))
         stored = self._scan(versions, FULL).unionByName(changes).alias("stored")
@@ -164,7 +160,12 @@ class KeyedTable(SnapshotTable):
 
     def changed_keys(self, versions: Sequence[Version]) -> DataFrame:
         """The distinct keys that the given updates replaced or removed."""
-        return self._scan(versions, CHANGES).select(*self.keys).distinct()
+        return sized(self._scan(versions, CHANGES).select(*self.keys).distinct())
+
+    def all_written(self) -> DataFrame:
+        """Every row and marker of the live versions, replaced or not. This takes no join."""
+        live = self.live_versions()
+        return self._scan(live, FULL).unionByName(self._scan(live, CHANGES))
 
     def compact(self) -> None:
         """Fold all updates into one version of few large files, which reads without a join."""

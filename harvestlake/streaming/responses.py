@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from harvestlake.folders import materialize, staging_area
 from harvestlake.functions.times import hour_start
 from harvestlake.operators.records import accepted, export_records, good_answers, validate_responses
-from harvestlake.operators.rows import having, newest_ids
+from harvestlake.operators.rows import having, newest_ids, responses_among
 from harvestlake.operators.skew import spread
 from harvestlake.plans.refresh import LOAD_REPORT
 from harvestlake.schemas import EXPORTS, SLICE
@@ -38,7 +38,7 @@ def slice_upsert(lake: Lake, responses: DataFrame) -> StreamJob:
             )
             concurrently(
                 lake.spark,
-                partial(lake.exports.replace_slices, answers.join(newer, "responseId", "semi")),
+                partial(lake.exports.replace_slices, responses_among(answers, newer)),
                 partial(rejected_responses(lake).upsert, having(answers, "fault")),
             )
 

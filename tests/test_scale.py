@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from harvestlake.operators.labels import Lookups
+from harvestlake.operators.rows import newest_responses
 from harvestlake.plans import models
 from harvestlake.plans.models import fact_of, yearly_fact_of
 from harvestlake.plans.revisions import write_record_history
 from harvestlake.quality.figures import accumulated_exports_audit
+from harvestlake.schemas import SLICE
 from harvestlake.sources.tables import Tables
 from harvestlake.statements import statement
 from tests.support import assert_matches_sql, duckdb_over, plan_of, settings
@@ -49,6 +51,12 @@ def test_a_hot_commodity_is_split_when_the_growing_lookups_are_shuffled(spark, t
         assert plan_of(fact).count("SortMergeJoin(skew=true) [commodityCode") == 2
 
 
+def test_bodies_are_not_shuffled_to_pick_the_newest(spark, tables):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = plan_of(newest_responses(tables["export_responses"], SLICE))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_reading_a_slice_prunes_folders_and_row_groups(tables, lake):
     lake.adopt(tables, "exports")
     plan = plan_of(lake.exports.read_slices([(101, 2022)]))
