@@ -36,6 +36,8 @@ def _refresh(args: Namespace) -> None:
     lake = _lake(args)
     refresh.refresh_sources(lake, _service(lake, args))
     _rebuild(args)
+    if missed := refresh.shortfalls(lake):
+        raise SystemExit("The models were rebuilt, but without " + "; ".join(missed))
 
 
 def _rebuild(args: Namespace) -> None:

@@ -20,7 +20,6 @@ from harvestlake.schemas import EXPORT_RECORD, EXPORTS, SLICE, declare
 from harvestlake.storage.lake import Lake
 from harvestlake.storage.tables import KeyedTable
 
-ARCHIVE_KEY = ("origin", "archiveName")
 ARCHIVE = declare(origin="str", section="str", archiveName="str", body="str")
 
 
@@ -29,7 +28,7 @@ def payload_archive(lake: Lake) -> KeyedTable:
     return lake.keyed(
         "payload_archive",
         ARCHIVE,
-        ARCHIVE_KEY,
+        ["origin", "section", "archiveName"],
         file_format="json",
         partition_by=["origin", "section"],
         sort_by=["archiveName"],
@@ -58,6 +57,22 @@ def archive_payloads(lake: Lake, list_payloads: DataFrame, responses: DataFrame)
     payload_archive(lake).upsert(having(parsed, "elements"))
 
 
+def archived_list(lake: Lake, endpoint: str) -> DataFrame:
+    """The archived bodies of a list. Only its own folder is read."""
+    return _archived(lake, "lookup", endpoint, endpoint)
+
+
+def archived_slice(lake: Lake, commodity_code: int, market_year: int) -> DataFrame:
+    """The archived body of a slice. Only its market year's folder is read."""
+    return _archived(lake, "slice", str(market_year), f"{commodity_code}_{market_year}")
+
+
+def _archived(lake: Lake, origin: str, section: str, name: str) -> DataFrame:
+    in_folder = (F.col("origin") == origin) & (F.col("section") == section)
+    entry = payload_archive(lake).read(where=in_folder & (F.col("archiveName") == name))
+    return entry.select("body")
+
+
 def archive_inventory(archive: DataFrame) -> DataFrame:
     """The number of array elements in each archive entry, and of members in those elements."""
     members = F.aggregate(
@@ -65,7 +80,7 @@ def archive_inventory(archive: DataFrame) -> DataFrame:
     )
     return (
         with_json(archive, "elements", OBJECTS)
-        .groupBy(*ARCHIVE_KEY)
+        .groupBy("origin", "archiveName")
         .agg(F.sum(F.size("elements")).alias("elementCount"), F.sum(members).alias("memberCount"))
     )
 

@@ -16,7 +16,7 @@ from harvestlake.folders import materialize, staging_area
 from harvestlake.operators.records import accepted, validate_responses
 from harvestlake.operators.releases import advance_state, changed_slices, commodity_slices
 from harvestlake.operators.rows import having
-from harvestlake.plans.lists import refresh_lists
+from harvestlake.plans.lists import poll_report, refresh_lists
 from harvestlake.plans.warehouse import rebuild_from_lake
 from harvestlake.schemas import SLICE, SLICE_KEYS, WEEK, declare
 from harvestlake.session import concurrently
@@ -93,6 +93,16 @@ def refresh_all(
     return rebuild_from_lake(lake, categories, **model_options)
 
 
+def shortfalls(lake: Lake) -> list[str]:
+    """What the last refresh of the sources could not bring up to date, in words."""
+    newest = poll_report(lake).read().groupBy("endpoint").agg(F.max_by("fault", "polledAt"))
+    slices = having(load_report(lake).read(), "fault").groupBy("fault").count()
+    return sorted(
+        [f"list {endpoint}: {fault}" for endpoint, fault in newest.collect() if fault]
+        + [f"{count} slices: {fault}" for fault, count in slices.collect()]
+    )
+
+
 def with_slice_contents(slices: DataFrame, records: DataFrame, how: str = "left") -> DataFrame:
     """Add what each slice holds: ``recordCount``, ``weeklyExports``, first and last week."""
     contents = (

@@ -107,6 +107,8 @@ def rebuild_models(
 
 def rebuild_from_lake(lake: Lake, categories: DataFrame, **options) -> dict[str, DataFrame]:
     """Name the lake's sources and the category map, and run :func:`rebuild_models` on them."""
+    if not lake.exports.table.versions():
+        raise FileNotFoundError(f"No exports have been loaded into {lake.root}")
     exports, *lookups = expose_sources(lake).values()
     categories = expose(categories, CATEGORIES_NAME)
     return rebuild_models(lake, exports, Lookups(*lookups), categories, **options)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import sized
 from harvestlake.functions.units import METRIC_TONS_PER_POUND, METRIC_TONS_WEEKLY
 from harvestlake.operators.labels import Lookups, with_category, with_labels, without_totals
+from harvestlake.operators.releases import distinct_slices
 from harvestlake.operators.rollups import MART_MEASURES, pounds_to_metric_tons
 from harvestlake.operators.rows import union_all
 from harvestlake.schemas import SLICE, WEEK, declare
@@ -56,15 +58,17 @@ class WeeklyMart:
         if any(version.scope == FULL for version in pending):
             self.rebuild(store)
         elif pending:
-            old = store.read(applied).join(store.table.changed_keys(pending), list(SLICE), "semi")
-            new = store.table.resolve(pending).where(~F.col(REMOVED))
+            replaced = sized(distinct_slices(store.table.written(pending)))
+            old = store.read(applied).join(replaced, list(SLICE), "semi")
+            new = store.table.entries(pending).where(~F.col(REMOVED))
             step = pending[-1].number
             self._merge(self._tally(union_all(_signed(old, -1), _signed(new, 1)), step), step)
 
     def _last_step(self) -> int:
-        if not self.table.versions():
+        live = self.table.live_versions()
+        if not live:
             return 0
-        return self.table.entries().agg(F.max("step")).first()[0] or 0
+        return self.table.written(live).agg(F.max("step")).first()[0] or 0
 
     def _tally(self, signed: DataFrame, step: int) -> DataFrame:
         rows = without_totals(with_category(with_labels(signed, self._lookups), self._categories))

@@ -55,11 +55,11 @@ class ExportStore:
             (F.col("marketYear") == year) & F.col("commodityCode").isin(codes)
             for year, codes in codes_by_year.items()
         )
-        return self.read().where(reduce(or_, wanted, F.lit(False)))
+        return self.table.read(where=reduce(or_, wanted, F.lit(False))).drop("responseId")
 
     def loaded_responses(self) -> DataFrame:
         """The ``loadedId`` of the newest response that each slice took, even if that emptied it."""
-        sourced = self.table.all_written().where(F.col("responseId").isNotNull())
+        sourced = self.table.written(self.table.live_versions()).where(F.isnotnull("responseId"))
         return sourced.groupBy(*SLICE).agg(F.max("responseId").alias("loadedId"))
 
     def compact(self) -> None:

@@ -18,12 +18,13 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from harvestlake.folders import folder_bytes, matching_paths, sized
 from harvestlake.operators.conform import empty_table
+from harvestlake.operators.rows import union_all
 from harvestlake.schemas import declare
 from harvestlake.sources.files import WRITE_OPTIONS, read_csv
 
@@ -140,36 +141,39 @@ class KeyedTable(SnapshotTable):
         if self._updates_outweigh_base():
             self.compact()
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those that the table held at version ``as_of``."""
-        return self.entries(as_of).where(~F.col(REMOVED)).drop(REMOVED)
-
-    def entries(self, as_of: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but with the markers of removed keys and the ``removed`` column."""
-        return self.resolve(self.live_versions(as_of))
-
-    def resolve(self, versions: Sequence[Version]) -> DataFrame:
-        """The entries of some versions alone, each key taken from the newest that has it."""
-        changes = self._scan(versions, CHANGES)
-        newest = sized(changes.groupBy(*self.keys).agg(F.max("version").alias("version")))
-        overtaken = [F.col(f"stored.{k}").eqNullSafe(F.col(f"newest.{k}")) for k in self.keys]
-        overtaken.append(F.col("stored.version") < F.col("newest.version"))
-        stored = self._scan(versions, FULL).unionByName(changes).alias("stored")
-        current = stored.join(newest.alias("newest"), overtaken, "anti")
-        return current.select(*self.schema.names, F.col(REMOVED).eqNullSafe(True).alias(REMOVED))
-
-    def changed_keys(self, versions: Sequence[Version]) -> DataFrame:
-        """The distinct keys that the given updates replaced or removed."""
-        return sized(self._scan(versions, CHANGES).select(*self.keys).distinct())
-
-    def all_written(self) -> DataFrame:
-        """Every row and marker of the live versions, replaced or not. This takes no join."""
-        live = self.live_versions()
-        return self._scan(live, FULL).unionByName(self._scan(live, CHANGES))
+    def read(self, as_of: int | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that the table held at version ``as_of``.
+
+        ``where`` is a condition on the keys. Given here, it also prunes the search for updates.
+        """
+        entries = self.entries(self.live_versions(as_of), where)
+        return entries.where(~F.col(REMOVED)).drop(REMOVED)
+
+    def entries(self, versions: Sequence[Version], where: Column | None = None) -> DataFrame:
+        """Each key's rows, or its ``removed`` marker, from the newest of some versions."""
+        wanted = F.lit(True) if where is None else where
+        stored = self.written(versions).where(wanted)
+        if len(versions) > 1:
+            later = self.written(versions[1:]).where(wanted)
+            newest = sized(later.groupBy(*self.keys).agg(F.max("version").alias("version")))
+            overtaken = [F.col(f"stored.{k}").eqNullSafe(F.col(f"newest.{k}")) for k in self.keys]
+            overtaken.append(F.col("stored.version") < F.col("newest.version"))
+            stored = stored.alias("stored").join(newest.alias("newest"), overtaken, "anti")
+        return stored.select(*self.schema.names, F.col(REMOVED).eqNullSafe(True).alias(REMOVED))
+
+    def written(self, versions: Sequence[Version]) -> DataFrame:
+        """All rows and markers of some versions, replaced or not, each with its ``version``."""
+        schema = declare(self.schema, removed="bool", version="int")
+        scans = [
+            self.spark.read.load(folders, self.file_format, schema, basePath=f"{self.path}/{scope}")
+            for scope in (FULL, CHANGES)
+            if (folders := [version.folder for version in versions if version.scope == scope])
+        ]
+        return union_all(*scans) if scans else empty_table(self.spark, schema)
 
     def compact(self) -> None:
         """Fold all updates into one version of few large files, which reads without a join."""
-        self._write(self.entries(), FULL)
+        self._write(self.entries(self.live_versions()), FULL)
 
     def _updates_outweigh_base(self) -> bool:
         base, *updates = self.live_versions()
@@ -177,11 +181,3 @@ class KeyedTable(SnapshotTable):
 
     def _bytes(self, versions: Iterable[Version]) -> int:
         return sum(folder_bytes(self.spark, version.folder) for version in versions)
-
-    def _scan(self, versions: Sequence[Version], scope: str) -> DataFrame:
-        schema = declare(self.schema, removed="bool", version="int")
-        folders = [version.folder for version in versions if version.scope == scope]
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.option("basePath", f"{self.path}/{scope}").load(folders)

@@ -59,6 +59,17 @@ def test_from_existing_files_to_published_marts(spark, lake, tmp_path, publish,
     assert "exports/changes/version=2" in run("superseded")
 
 
+def test_a_refresh_with_failed_slices_builds_the_models_and_then_fails(lake, data_root, tmp_path):
+    seed = tmp_path / "categories.csv"
+    seed.write_text("commodityCode,commodityName,Category,categoryTotalMarker\n101,,Grain,\n")
+    options = ["--lake", lake.root, "--categories", str(seed)]
+    with pytest.raises(FileNotFoundError, match="No exports"):
+        main(["rebuild", *options])
+    with pytest.raises(SystemExit, match="slices: bad_status"):
+        main(["refresh", *options, "--recorded", str(data_root / "sf0.01")])
+    assert not lake.spark.table("category_week").isEmpty()
+
+
 def test_queries_are_listed_and_run(spark, data_root, tmp_path, capsys):
     main(["queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

@@ -158,12 +158,13 @@ def test_a_list_without_a_sound_poll_keeps_its_table(spark, lake):
 
 
 def test_archiving_again_replaces_an_entry_and_keeps_the_others(spark, lake):
-    no_lists = frame(spark, "lookup_payloads", [])
+    polls = frame(spark, "lookup_payloads", [(1, EARLY, "ports", "[0]"), (2, LATE, "ports", "[]")])
     odd = '[ {"a": 1.50, "a": null}, "é\\n" ]'
     for answers in ([response(1, "[1]"), response(2, "[2]", 102)], [response(3, odd)]):
-        payloads.archive_payloads(lake, no_lists, frame(spark, "export_responses", answers))
-    archive = payloads.payload_archive(lake).read().select("archiveName", "body")
-    assert_rows(archive, [("101_2023", odd), ("102_2023", "[2]")])
+        payloads.archive_payloads(lake, polls, frame(spark, "export_responses", answers))
+    assert_rows(payloads.archived_slice(lake, 101, 2023), [(odd,)])
+    assert_rows(payloads.archived_slice(lake, 102, 2023), [("[2]",)])
+    assert_rows(payloads.archived_list(lake, "ports"), [("[]",)])
 
 
 def test_merging_in_any_order_and_again_gives_the_same_records(spark, lake):

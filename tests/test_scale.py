@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harvestlake.operators.labels import Lookups
+from harvestlake.operators.records import good_answers
 from harvestlake.operators.rows import newest_responses
 from harvestlake.plans import models
 from harvestlake.plans.models import fact_of, yearly_fact_of
@@ -63,6 +64,10 @@ def test_reading_a_slice_prunes_folders_and_row_groups(tables, lake):
     assert re.search(r"PartitionFilters: \[[^]]*marketYear#\w+ = 2022", plan)
     assert "EqualTo(commodityCode,101)" in plan and "Join" not in plan
 
+    lake.exports.replace_slices(good_answers(newest_responses(tables["export_responses"], SLICE)))
+    plan = plan_of(lake.exports.read_slices([(101, 2022)]))
+    assert plan.count("FileScan") == plan.count("EqualTo(commodityCode,101)")
+
 
 def test_hot_series_are_audited_like_the_others(spark, data_dir):
     audit = accumulated_exports_audit(Tables(spark, data_dir)["exports"], max_rows=20)
