@@ -29,6 +29,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that ``seen`` lacks, with null equal to null.
+
+    One aggregation, in which copies collapse before the shuffle. ``subtract`` would join first.
+    """
+    marked = union_all(rows, seen.select(*rows.columns, F.lit(True).alias("seen")))
+    distinct = marked.groupBy(*rows.columns).agg(F.count("seen").alias("seen"))
+    return distinct.where("seen = 0").drop("seen")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

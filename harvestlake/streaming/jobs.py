@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from harvestlake.folders import matching_paths
 from harvestlake.operators.conform import empty_table
+from harvestlake.operators.rows import unseen_rows
 from harvestlake.schemas import SLICE, declare
 from harvestlake.session import is_local
 from harvestlake.storage.lake import Lake
@@ -84,16 +85,15 @@ def rederive_touched_slices(
 ) -> StreamJob:
     """Keep ``derive(all events)`` in a table, for results that a late event can overturn.
 
-    Each batch adds its unseen events, which must have no nulls, to a log. The slices that they
-    belong to are then derived anew from the log, and replace their earlier rows.
+    Each batch adds its unseen events to a log. The slices that they belong to are then derived
+    anew from the log, and replace their earlier rows.
     """
     log_name, log_schema = f"{name}_events", declare(events.schema, batchId="int")
     result_schema = derive(empty_table(lake.spark, events.schema)).schema
     table = lake.keyed(name, result_schema, SLICE, sort_by=SLICE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        logged = read_if_written(lake, log_name, log_schema)
-        unseen = batch.distinct().join(logged, events.columns, "anti")
+        unseen = unseen_rows(batch, read_if_written(lake, log_name, log_schema))
         stamped = unseen.withColumn("batchId", F.lit(batch_id).cast("bigint"))
         stamped.write.mode("append").parquet(lake.path(log_name))
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.folders import materialize, staging_area
+from harvestlake.folders import materialize, sized, staging_area
 from harvestlake.functions.times import hour_start
 from harvestlake.operators.records import accepted, export_records, good_answers, validate_responses
-from harvestlake.operators.rows import having, newest_ids, responses_among
+from harvestlake.operators.releases import distinct_slices
+from harvestlake.operators.rows import having, newest_ids, responses_among, unseen_rows
 from harvestlake.operators.skew import spread
 from harvestlake.plans.refresh import LOAD_REPORT
 from harvestlake.schemas import EXPORTS, SLICE
@@ -47,35 +49,42 @@ def slice_upsert(lake: Lake, responses: DataFrame) -> StreamJob:
 
 
 def distinct_records(lake: Lake, responses: DataFrame) -> StreamJob:
-    """Append each version of a record to a table once, however many releases repeat it."""
+    """Append each version of a record to a table once, however many releases repeat it.
+
+    The table itself is the memory of what was seen. A streaming deduplication would hold a second
+    copy of it as state, and would send all copies of a record to one task.
+    """
     name = "distinct_records"
-    unseen = export_records(good_answers(spread(responses))).dropDuplicates()
-    writer = unseen.writeStream.format("parquet").option("path", lake.path(name))
-    return StreamJob(lake, name, writer, partial(read_if_written, lake, name, EXPORTS))
+    read = partial(read_if_written, lake, name, EXPORTS)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        with staging_area(lake.spark) as staging:
+            answers = materialize(good_answers(spread(batch)), staging)
+            seen = read().join(sized(distinct_slices(answers), staging), list(SLICE), "semi")
+            unseen = unseen_rows(export_records(answers), seen)
+            unseen.write.mode("append").parquet(lake.path(name))
+
+    return StreamJob(lake, name, responses.writeStream.foreachBatch(apply), read)
 
 
 def fetch_health(lake: Lake, responses: DataFrame) -> StreamJob:
     """Maintain hourly figures of the calls made: volume, failures, throttling and slices.
 
-    A stream cannot count distinct values, so each slice's first call in an hour is let through a
-    deduplication and counted as a row of its own.
+    A stream cannot count distinct values, so the table has a row per hour and slice, which also
+    shows where calls failed. The result adds those rows up.
     """
-    hourly = responses.withColumn("hourStart", hour_start("fetchedAt"))
-    calls = hourly.select(
-        "hourStart", F.lit(True).alias("isCall"), "status", F.octet_length("body").alias("bytes")
-    )
-    slices = hourly.select("hourStart", *SLICE).dropDuplicates()
-    firsts = slices.select("hourStart", F.lit(False).alias("isCall"))
-    is_call, status = F.col("isCall"), F.col("status")
-    figures = (
-        calls.unionByName(firsts, allowMissingColumns=True)
-        .groupBy("hourStart")
-        .agg(
-            F.count_if(is_call).alias("calls"),
-            F.count_if(is_call & (status.isNull() | (status >= 400))).alias("failures"),
-            F.count_if(status == 429).alias("throttled"),
-            F.count_if(~is_call).alias("slices"),
-            F.zeroifnull(F.sum("bytes")).alias("bodyBytes"),
-        )
+    status = F.col("status")
+    per_slice = responses.groupBy(hour_start("fetchedAt").alias("hourStart"), *SLICE).agg(
+        F.count("*").alias("calls"),
+        F.count_if(status.isNull() | (status >= 400)).alias("failures"),
+        F.count_if(status == 429).alias("throttled"),
+        F.zeroifnull(F.sum(F.octet_length("body"))).alias("bodyBytes"),
     )
-    return upsert_aggregate(lake, "fetch_health", figures, ["hourStart"])
+    job = upsert_aggregate(lake, "fetch_health", per_slice, ["hourStart", *SLICE])
+
+    def per_hour() -> DataFrame:
+        figures = ("calls", "failures", "throttled", "slices", "bodyBytes")
+        hours = job.result().withColumn("slices", F.lit(1)).groupBy("hourStart")
+        return hours.agg(*(F.sum(name).alias(name) for name in figures))
+
+    return replace(job, result=per_hour)
