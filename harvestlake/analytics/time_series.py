@@ -120,8 +120,10 @@ def export_trends(exports: DataFrame, min_weeks: int = 12) -> DataFrame:
     """The least-squares line through each lane's shipments, in weeks since ``TREND_ORIGIN``."""
     days = exports.withColumn("day", F.datediff(WEEK, F.lit(TREND_ORIGIN)))
     weeks = F.col("day") / 7
-    covariance, week_variance = F.covar_pop("shipped", weeks), F.var_pop(weeks)
-    slope = F.try_divide(covariance, week_variance)
+    # Merged variances of equal values are not exactly 0, so those lanes are told by their range.
+    varies, covariance = _varies("shipped"), F.covar_pop("shipped", weeks)
+    slope = F.when(varies, F.try_divide(covariance, F.var_pop(weeks))).otherwise(0.0)
+    explained = F.try_divide(slope * covariance, F.var_pop("shipped"))
     return (
         shipped_per(days, *LANE, "day")
         .groupBy(*LANE)
@@ -129,7 +131,7 @@ def export_trends(exports: DataFrame, min_weeks: int = 12) -> DataFrame:
             F.count("*").alias("weekCount"),
             slope.alias("slope"),
             (F.avg("shipped") - slope * F.avg(weeks)).alias("intercept"),
-            F.try_divide(slope * covariance, F.var_pop("shipped")).alias("rSquared"),
+            F.when(varies, explained).alias("rSquared"),
         )
         .where(F.col("weekCount") >= min_weeks)
     )

@@ -13,9 +13,9 @@ from harvestlake.registry import all_queries
 from harvestlake.schemas import CATEGORY_SHEET, COMMODITIES, RELEASE_STATE
 from harvestlake.session import cluster_session
 from harvestlake.sources.export_service import ExportService, LiveService, RecordedService
-from harvestlake.sources.files import read_csv, read_json_arrays, read_slice_files
 from harvestlake.sources.http import ApiClient
 from harvestlake.sources.tables import Tables
+from harvestlake.storage.files import read_csv, read_json_arrays, read_slice_files
 from harvestlake.storage.lake import Lake
 from harvestlake.streaming.queries import STREAM_JOBS
 
@@ -43,7 +43,8 @@ def _refresh(args: Namespace) -> None:
 def _rebuild(args: Namespace) -> None:
     """Rebuild the models from what the lake holds, and show their control totals."""
     lake = _lake(args)
-    categories = category_seed.load_category_seed(lake.spark, args.categories)
+    curated = category_seed.load_category_seed(lake.spark, args.categories)
+    categories = lake.categories.replace(curated)
     options = {"test_run": args.test_run, "pound_factor": args.pound_factor}
     published = warehouse.rebuild_from_lake(lake, categories, **options)
     if args.database:
@@ -61,7 +62,7 @@ def _backfill(args: Namespace) -> None:
 def _adopt(args: Namespace) -> None:
     """Take over existing slice files and their release state."""
     lake = _lake(args)
-    lake.exports.replace_all(read_slice_files(lake.spark, args.slices))
+    lake.exports.replace(read_slice_files(lake.spark, args.slices))
     lake.release_state.replace(read_csv(lake.spark, args.state, RELEASE_STATE, missing_ok=True))
 
 
@@ -96,7 +97,7 @@ def _stream(args: Namespace) -> None:
 
 
 def _query(args: Namespace) -> None:
-    """Run a query over a folder of input tables."""
+    """Run a query over a folder of input tables, or over a lake."""
     result = all_queries()[args.name](cluster_session(), args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -113,7 +114,7 @@ def _queries(args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     lake, data, service, models = (ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, help="root URI of the lake")
-    data.add_argument("--data", required=True, help="folder of input tables")
+    data.add_argument("--data", required=True, help="folder of input tables, or root of a lake")
     source = service.add_mutually_exclusive_group(required=True)
     source.add_argument("--service-url", help="base URL of the export service")
     source.add_argument("--recorded", help="folder of recorded answers to use instead")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from harvestlake.operators.rows import join_null_safe, union_all
 from harvestlake.plans.warehouse import CATEGORIES_NAME, expose
 from harvestlake.schemas import CATEGORIES
-from harvestlake.sources.files import read_csv
+from harvestlake.storage.files import read_csv
 
 # Category names that the sheet writes differently from the published tables.
 CATEGORY_RECODES = {"Oil": "Grain/Seed Oil"}

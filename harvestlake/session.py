@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _REQUIRED_SETTINGS = {
     # A JSON object may repeat a member. The last one counts, instead of failing the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -39,9 +40,15 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def cluster_session() -> SparkSession:
-    """The session of a submitted application; master and sizes come from ``spark-submit``."""
+    """The session of a submitted application; master and sizes come from ``spark-submit``.
+
+    Unless told otherwise it aims at larger partitions than Spark's default, and so at larger files.
+    """
     builder = SparkSession.builder.appName("harvestlake").config("spark.ui.enabled", "false")
-    return configure(builder.getOrCreate())
+    spark = configure(builder.getOrCreate())
+    if _PARTITION_SIZE not in spark.conf.getAll:
+        spark.conf.set(_PARTITION_SIZE, "256m")
+    return spark
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:

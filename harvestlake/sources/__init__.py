@@ -1 +1 @@
-"""Where data comes from: input tables, CSV and JSON files, and the two web services."""
+"""Where data comes from: input tables and the two web services."""

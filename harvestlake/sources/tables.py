@@ -10,10 +10,14 @@ from harvestlake.operators.labels import Lookups
 from harvestlake.operators.skew import spread
 from harvestlake.schemas import TABLE_SCHEMAS
 from harvestlake.session import configure
+from harvestlake.storage.lake import Lake
 
 
 class Tables:
-    """Reads input tables with their declared schemas: ``Tables(spark, folder)["exports"]``."""
+    """Reads input tables with their declared schemas: ``Tables(spark, folder)["exports"]``.
+
+    The folder may also be the root of a lake, whose current source tables are then the input.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
@@ -21,8 +25,12 @@ class Tables:
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
         self.files_per_batch = files_per_batch
+        lake = Lake(spark, self.folder)
+        self._in_lake = lake.sources() if lake.exports.table.versions() else {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._in_lake:
+            return self._in_lake[name].read()
         path, schema = f"{self.folder}/{name}.parquet", TABLE_SCHEMAS[name]
         # Before the first load there is no state, which is the same as an empty one.
         if name == "release_state" and not matching_paths(self.spark, path):

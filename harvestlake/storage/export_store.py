@@ -29,7 +29,7 @@ class ExportStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, SOURCED_EXPORTS, keys=SLICE, **BY_YEAR_AND_LANE)
 
-    def replace_all(self, records: DataFrame) -> None:
+    def replace(self, records: DataFrame) -> None:
         """Start over from records that were loaded elsewhere. They are sorted, not shuffled."""
         unsourced = records.withColumn("responseId", F.lit(None).cast("bigint"))
         self.table.replace(unsourced, rebalance=False)

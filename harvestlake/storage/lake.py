@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from harvestlake import schemas
 from harvestlake.folders import matching_paths, scratch_folder
 from harvestlake.operators.labels import Lookups
 from harvestlake.session import concurrently, configure
-from harvestlake.sources.tables import Tables
 from harvestlake.storage.export_store import ExportStore
 from harvestlake.storage.tables import KeyedTable, SnapshotTable
 
@@ -20,8 +19,8 @@ from harvestlake.storage.tables import KeyedTable, SnapshotTable
 class Lake:
     """Tables under a root URI, which may lie on any file system that Hadoop supports.
 
-    The source tables are attributes. Jobs declare the tables that they derive with
-    :meth:`snapshot` and :meth:`keyed`.
+    The source tables are attributes: ``categories`` is the map in use, and ``category_seed`` a
+    proposal for the next. Jobs declare what they derive with :meth:`snapshot` and :meth:`keyed`.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -35,6 +34,7 @@ class Lake:
             "release_state", schemas.RELEASE_STATE, file_format="csv"
         )
         self.category_seed = self.snapshot("category_seed", schemas.CATEGORIES, file_format="csv")
+        self.categories = self.snapshot("categories", schemas.CATEGORIES)
         self.lists = {
             name: self.snapshot(name, schemas.TABLE_SCHEMAS[name]) for name in Lookups._fields
         }
@@ -57,11 +57,15 @@ class Lake:
         """A table of this lake that is updated key by key."""
         return KeyedTable(self.spark, self.path(name), schema, keys=keys, **layout)
 
-    def adopt(self, tables: Tables, *names: str) -> None:
-        """Take over the exports, release state or lists that earlier loads left elsewhere."""
-        writers = {name: table.replace for name, table in self.lists.items()}
-        writers.update(exports=self.exports.replace_all, release_state=self.release_state.replace)
-        concurrently(self.spark, *(partial(writers[name], tables[name]) for name in names))
+    def sources(self) -> dict[str, SnapshotTable | ExportStore]:
+        """The tables that models and reports start from, by their names as input tables."""
+        others = {"release_state": self.release_state, "categories": self.categories}
+        return {"exports": self.exports, **self.lists, **others}
+
+    def adopt(self, tables: Mapping[str, DataFrame], *names: str) -> None:
+        """Take over some source tables that earlier loads left elsewhere."""
+        writes = (partial(self.sources()[name].replace, tables[name]) for name in names)
+        concurrently(self.spark, *writes)
 
     def lookups(self) -> Lookups:
         """The current commodity, country, region and unit lookups."""

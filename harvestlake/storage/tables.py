@@ -26,7 +26,7 @@ from harvestlake.folders import folder_bytes, matching_paths, sized
 from harvestlake.operators.conform import empty_table
 from harvestlake.operators.rows import union_all
 from harvestlake.schemas import declare
-from harvestlake.sources.files import WRITE_OPTIONS, read_csv
+from harvestlake.storage.files import WRITE_OPTIONS, read_csv
 
 FULL = "full"
 CHANGES = "changes"

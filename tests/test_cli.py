@@ -57,6 +57,9 @@ def test_from_existing_files_to_published_marts(spark, lake, tmp_path, publish,
     run("rebuild", *models)
     assert_tons(520.0)
     assert "exports/changes/version=2" in run("superseded")
+    findings = all_queries()["slice_coverage_audit"](spark, lake.root).select("finding")
+    assert_rows(findings, [("ok",)] * 2)
+    assert all_queries()["top_destinations"](spark, lake.root).first().countryName == "JAPAN"
 
 
 def test_a_refresh_with_failed_slices_builds_the_models_and_then_fails(lake, data_root, tmp_path):

@@ -15,8 +15,8 @@ from harvestlake.operators.records import good_answers
 from harvestlake.plans.category_seed import load_category_seed
 from harvestlake.plans.queries import fact_exports
 from harvestlake.schemas import RELEASE_STATE, UNITS
-from harvestlake.sources.files import read_csv, read_json_arrays, read_slice_files
 from harvestlake.sources.tables import Tables
+from harvestlake.storage.files import read_csv, read_json_arrays, read_slice_files
 from tests.support import assert_rows, frame, record, response, settings, week
 
 AWKWARD_TEXTS = [" padded ", " ", "", None, 'a "b", c', "one\ntwo", "one\r\ntwo\r"]
@@ -86,7 +86,7 @@ def test_a_table_compacts_itself_only_when_updates_outweigh_it(spark, lake):
 
 def test_compaction_keeps_rows_and_what_is_known_of_emptied_slices(spark, lake, data_root):
     store = lake.exports
-    store.replace_all(Tables(spark, data_root / "sf0.001")["exports"].repartition(5))
+    store.replace(Tables(spark, data_root / "sf0.001")["exports"].repartition(5))
     answers = [response(7, []), response(8, [5], commodity=102)]
     store.replace_slices(good_answers(frame(spark, "export_responses", answers)))
     before = store.read()

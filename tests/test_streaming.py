@@ -44,7 +44,7 @@ def test_shuffled_batches_and_a_repeated_one_give_the_stated_result(spark, tmp_p
         random.Random(0).shuffle(rows)
         if name not in STREAMED:
             deliver(folder, name, rows)
-    Lake(spark, root).exports.replace_all(frame(spark, "exports", tables["exports"]))
+    Lake(spark, root).exports.replace(frame(spark, "exports", tables["exports"]))
 
     def run_after_delivering(*parts):
         for part in parts:
