@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -13,13 +13,24 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _REQUIRED_SETTINGS = {
     # A JSON object may repeat a member. The last one counts, instead of failing the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot key's join partition even when the next step needs another shuffle for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_DEFAULT_SETTINGS = {
+    # A body can be a megabyte, and Spark's usual 4096 rows of those would not fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -31,6 +42,7 @@ def configure(spark: SparkSession) -> SparkSession:
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     for name, value in _REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    set_defaults(spark, _DEFAULT_SETTINGS)
     return spark
 
 
@@ -46,8 +58,7 @@ def cluster_session() -> SparkSession:
     """
     builder = SparkSession.builder.appName("harvestlake").config("spark.ui.enabled", "false")
     spark = configure(builder.getOrCreate())
-    if _PARTITION_SIZE not in spark.conf.getAll:
-        spark.conf.set(_PARTITION_SIZE, "256m")
+    set_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m"})
     return spark
 
 

@@ -19,7 +19,7 @@ from harvestlake.folders import matching_paths
 from harvestlake.operators.conform import empty_table
 from harvestlake.operators.rows import unseen_rows
 from harvestlake.schemas import SLICE, declare
-from harvestlake.session import is_local
+from harvestlake.session import is_local, set_defaults
 from harvestlake.storage.lake import Lake
 
 # Without watermarks, state grows with the data and has to live on disk rather than on the heap.
@@ -46,19 +46,16 @@ class StreamJob:
         State is kept in RocksDB, in one store per core on a single machine, unless the session
         says otherwise.
         """
-        spark = self.lake.spark
-        settings, defaults = spark.conf, dict(_STATE_SETTINGS)
+        spark, defaults = self.lake.spark, dict(_STATE_SETTINGS)
         if is_local(spark):
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        ours = [name for name in defaults if settings.get(name, None) is None]
-        for name in ours:
-            settings.set(name, defaults[name])
+        ours = set_defaults(spark, defaults)
         try:
             checkpoint = self.lake.path(f"checkpoints/{self.name}")
             return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         finally:
             for name in ours:
-                settings.unset(name)
+                spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
