@@ -10,7 +10,8 @@ from harvestlake.schemas import LANE, WEEK
 
 # Exact up to 2**14 lanes; beyond that the standard error is 0.8 percent.
 _LANE_SKETCH_BITS = 14
-# Ranks are off by at most a thousandth.
+_SPLITS_PER_MERGER, _MERGERS_PER_MONTH = 16, 100
+# Ranks are off by about a thousandth.
 _QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -18,14 +19,17 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def approx_trade_lanes(exports: DataFrame) -> DataFrame:
     """About how many lanes shipped in each month, each year and 'all' time.
 
-    Records are sketched once per month; years and the total merge the months' sketches.
+    Records are sketched once per month; years and the total merge the months' sketches. Every input
+    split has a sketch for every month, so on large inputs several tasks share the merging of each.
     """
     month_start = F.col("month").cast("string")
     periods = F.array(F.left(month_start, F.lit(7)), F.left(month_start, F.lit(4)), F.lit("all"))
+    merger = F.floor(F.spark_partition_id() / _SPLITS_PER_MERGER) % _MERGERS_PER_MONTH
     merged = F.theta_union_agg("sketch", _LANE_SKETCH_BITS)
     return (
         shipments(exports, *LANE, WEEK)
-        .groupBy(F.trunc(WEEK, "month").alias("month"))
+        .select(*LANE, F.trunc(WEEK, "month").alias("month"), merger.alias("merger"))
+        .groupBy("month", "merger")
         .agg(F.theta_sketch_agg(F.xxhash64(*LANE), _LANE_SKETCH_BITS).alias("sketch"))
         .withColumn("periodName", F.explode(periods))
         .groupBy("periodName")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harvestlake.session import is_local
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -72,13 +74,18 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def sized(keys: DataFrame, within: str | None = None) -> DataFrame:
-    """The small side of a join, written first if Spark thinks it too large to broadcast.
+def sized(
+    keys: DataFrame, within: str | None = None, max_rows: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The small side of a join, written and counted if Spark thinks it too large to broadcast.
 
     Spark estimates an aggregate by its input. Left to that, it would shuffle the large side before
-    noticing that there are few keys. From the files it decides by their real size instead.
+    noticing that there are few keys. Keys compress so well that their files mislead the other way,
+    so more than ``max_rows`` of them are never broadcast.
     """
     settings = keys.sparkSession._jsparkSession.sessionState().conf()
     estimate = int(str(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    too_large = 0 <= settings.autoBroadcastJoinThreshold() < estimate
-    return materialize(keys, within) if too_large else keys
+    if not 0 <= settings.autoBroadcastJoinThreshold() < estimate:
+        return keys
+    stored = materialize(keys, within)
+    return stored if stored.count() <= max_rows else stored.hint("merge")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestlake.folders import matching_paths
@@ -13,7 +15,7 @@ from harvestlake.session import configure
 from harvestlake.storage.lake import Lake
 
 
-class Tables:
+class Tables(Mapping[str, DataFrame]):
     """Reads input tables with their declared schemas: ``Tables(spark, folder)["exports"]``.
 
     The folder may also be the root of a lake, whose current source tables are then the input.
@@ -37,6 +39,12 @@ class Tables:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLE_SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(TABLE_SCHEMAS)
+
     def for_parsing(self, name: str) -> DataFrame:
         """A table of JSON bodies, in enough partitions to parse them on all cores."""
         return spread(self[name])

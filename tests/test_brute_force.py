@@ -188,7 +188,7 @@ def test_lane_estimates_beyond_the_exact_range_ignore_repeats(spark):
     once = dict(approx_trade_lanes(exports).collect())
     true = {"2023-01": 75_000, "2023-02": 75_000, "2023": 150_000, "all": 150_000}
     assert once == pytest.approx(true, rel=0.05)
-    assert dict(approx_trade_lanes(exports.union(exports).repartition(3)).collect()) == once
+    assert dict(approx_trade_lanes(exports.union(exports).repartition(40)).collect()) == once
 
 
 def test_quantiles_are_within_their_rank_error(spark, data_dir):

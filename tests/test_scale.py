@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from harvestlake.folders import sized
 from harvestlake.operators.labels import Lookups
 from harvestlake.operators.records import good_answers
 from harvestlake.operators.rows import newest_responses
@@ -58,6 +59,13 @@ def test_bodies_are_not_shuffled_to_pick_the_newest(spark, tables):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_too_many_keys_are_not_broadcast_however_small_their_files(spark, tables):
+    exports = tables["exports"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        keys = sized(exports.select(*SLICE).distinct(), max_rows=10)
+        assert "Broadcast" not in plan_of(exports.join(keys, list(SLICE), "anti"))
+
+
 def test_reading_a_slice_prunes_folders_and_row_groups(tables, lake):
     lake.adopt(tables, "exports")
     plan = plan_of(lake.exports.read_slices([(101, 2022)]))
