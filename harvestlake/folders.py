@@ -74,6 +74,13 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows to be within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
 def sized(
     keys: DataFrame, within: str | None = None, max_rows: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
@@ -83,9 +90,7 @@ def sized(
     noticing that there are few keys. Keys compress so well that their files mislead the other way,
     so more than ``max_rows`` of them are never broadcast.
     """
-    settings = keys.sparkSession._jsparkSession.sessionState().conf()
-    estimate = int(str(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if not 0 <= settings.autoBroadcastJoinThreshold() < estimate:
+    if fits_broadcast(keys):
         return keys
     stored = materialize(keys, within)
     return stored if stored.count() <= max_rows else stored.hint("merge")

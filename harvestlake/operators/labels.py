@@ -12,12 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import fits_broadcast, materialize
+
 # The labels that published tables show where a lookup has no name.
 NO_COMMODITY = "No Commodity Name"
 NO_COUNTRY = "No Country Name"
 NO_REGION = "No region Name"
 NO_UNIT = "no unit name"
 
+_CATEGORY_COLUMNS = ("commodityCode", "category", "categoryTotalMarker")
+
 
 class Lookups(NamedTuple):
     """The four lists that explain the codes in export records."""
@@ -65,18 +69,31 @@ def with_unit(records: DataFrame, units: DataFrame) -> DataFrame:
 
 def with_labels(records: DataFrame, lookups: Lookups) -> DataFrame:
     """Add the commodity, country, region and unit names. No record is dropped."""
-    return (
-        records.transform(with_commodity, lookups.commodities)
-        .transform(with_country, lookups.countries)
-        .transform(with_region, lookups.regions)
-        .transform(with_unit, lookups.units)
-    )
+    return _with_fixed_lookups(with_commodity(records, lookups.commodities), lookups)
+
+
+def _with_fixed_lookups(records: DataFrame, lookups: Lookups) -> DataFrame:
+    located = with_region(with_country(records, lookups.countries), lookups.regions)
+    return with_unit(located, lookups.units)
 
 
 def with_category(records: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``category`` and ``categoryTotalMarker``, dropping commodities that are not listed."""
-    lookup = categories.select("commodityCode", "category", "categoryTotalMarker")
-    return records.join(lookup, "commodityCode")
+    return records.join(categories.select(*_CATEGORY_COLUMNS), "commodityCode")
+
+
+def with_labels_and_category(
+    records: DataFrame, lookups: Lookups, categories: DataFrame
+) -> DataFrame:
+    """:func:`with_labels` and :func:`with_category`, shuffling the records at most once.
+
+    If neither commodities nor categories can be broadcast, they are joined to each other first.
+    Splitting a hot commodity for one join after the other would take a shuffle for each.
+    """
+    if fits_broadcast(categories) or fits_broadcast(lookups.commodities):
+        return with_category(with_labels(records, lookups), categories)
+    listed = materialize(with_commodity(categories.select(*_CATEGORY_COLUMNS), lookups.commodities))
+    return _with_fixed_lookups(records.join(listed, "commodityCode"), lookups)
 
 
 def without_totals(categorised: DataFrame) -> DataFrame:

@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame
 
 from harvestlake.functions.times import reporting_year
 from harvestlake.functions.units import METRIC_TONS, METRIC_TONS_PER_POUND, METRIC_TONS_WEEKLY
-from harvestlake.operators.labels import Lookups, with_category, with_labels, without_totals
+from harvestlake.operators.labels import (
+    Lookups,
+    with_labels,
+    with_labels_and_category,
+    without_totals,
+)
 from harvestlake.operators.rollups import (
     condense_to_years,
     in_weight_units,
     pounds_to_metric_tons,
     sum_per_unit,
 )
-from harvestlake.schemas import STAGING_EXPORTS, WEEK
+from harvestlake.schemas import FACT_EXPORTS, STAGING_EXPORTS, WEEK
 from harvestlake.sources.tables import Tables
 
 TEST_RUN_ROWS = 100
@@ -33,19 +38,20 @@ def staging_exports(exports: DataFrame, lookups: Lookups, test_run: bool = False
     return staging.limit(TEST_RUN_ROWS) if test_run else staging
 
 
-def fact_exports(staging: DataFrame, categories: DataFrame) -> DataFrame:
-    """The staged records of categorised commodities, category totals included."""
-    return with_category(staging, categories)
+def fact_exports(exports: DataFrame, lookups: Lookups, categories: DataFrame) -> DataFrame:
+    """The staging rows of categorised commodities, category totals included."""
+    categorised = with_labels_and_category(exports, lookups, categories)
+    return categorised.withColumnRenamed(WEEK, "weekendingDate").select(*FACT_EXPORTS.names)
 
 
 def yearly_fact(exports: DataFrame, lookups: Lookups, categories: DataFrame) -> DataFrame:
     """A far smaller stand-in for the fact, which gives the same sums per calendar year."""
-    return fact_exports(staging_exports(condense_to_years(exports), lookups), categories)
+    return fact_exports(condense_to_years(exports), lookups, categories)
 
 
 def fact_of(tables: Tables) -> DataFrame:
     """The fact over a folder of input tables."""
-    return fact_exports(staging_exports(tables["exports"], tables.lookups()), tables["categories"])
+    return fact_exports(tables["exports"], tables.lookups(), tables["categories"])
 
 
 def yearly_fact_of(tables: Tables) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from harvestlake import schemas
 from harvestlake.functions.units import METRIC_TONS_PER_POUND
-from harvestlake.operators.labels import Lookups
+from harvestlake.operators.labels import Lookups, with_category
 from harvestlake.operators.rows import union_all
 from harvestlake.plans import models
 from harvestlake.session import concurrently
@@ -92,9 +92,13 @@ def rebuild_models(
     """
     check_readable(exports, *lookups, categories)
     staging = expose(models.staging_exports(exports, lookups, test_run), "staging_exports")
+    if test_run:
+        rows = with_category(staging, categories)
+    else:
+        rows = models.fact_exports(exports, lookups, categories)
     fact, _ = concurrently(
         lake.spark,
-        partial(publish_model, lake, "fact_exports", models.fact_exports(staging, categories)),
+        partial(publish_model, lake, "fact_exports", rows),
         partial(warn_of_missing_codes, staging),
     )
     builds = (

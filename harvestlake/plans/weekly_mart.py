@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from harvestlake.folders import sized
 from harvestlake.functions.units import METRIC_TONS_PER_POUND, METRIC_TONS_WEEKLY
-from harvestlake.operators.labels import Lookups, with_category, with_labels, without_totals
+from harvestlake.operators.labels import Lookups, with_labels_and_category, without_totals
 from harvestlake.operators.releases import distinct_slices
 from harvestlake.operators.rollups import MART_MEASURES, pounds_to_metric_tons
 from harvestlake.operators.rows import union_all
@@ -71,7 +71,7 @@ class WeeklyMart:
         return self.table.written(live).agg(F.max("step")).first()[0] or 0
 
     def _tally(self, signed: DataFrame, step: int) -> DataFrame:
-        rows = without_totals(with_category(with_labels(signed, self._lookups), self._categories))
+        rows = without_totals(with_labels_and_category(signed, self._lookups, self._categories))
         sign = F.col("sign")
         return rows.groupBy("category", F.col(WEEK).alias("weekendingDate"), "unitName").agg(
             F.sum(sign).alias("rowCount"),

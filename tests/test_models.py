@@ -140,6 +140,12 @@ def test_an_unreadable_source_stops_the_build_before_any_write(spark, tmp_path,
     assert not (tmp_path / "lake").exists()
 
 
+def test_a_test_build_starts_from_the_capped_staging(spark, data_root):
+    totals = queries.rebuild_models(spark, data_root / "sf0.001", test_run=True)
+    counts = dict(totals.select("model", "rowCount").collect())
+    assert counts["staging_exports"] == 100 and 0 < counts["fact_exports"] <= 200
+
+
 def test_a_test_run_is_a_hundred_staging_rows(spark, data_dir):
     whole = Counter(queries.staging_exports(spark, data_dir).collect())
     capped = Counter(queries.staging_test_run(spark, data_dir).collect())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harvestlake.folders import sized
-from harvestlake.operators.labels import Lookups
+from harvestlake.operators.labels import Lookups, with_category
 from harvestlake.operators.records import good_answers
 from harvestlake.operators.rows import newest_responses
 from harvestlake.plans import models
@@ -48,9 +48,18 @@ def test_a_hot_commodity_is_split_when_the_growing_lookups_are_shuffled(spark, t
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
     with settings(spark, NO_BROADCASTS | small_sizes):
-        fact = models.fact_exports(models.staging_exports(exports, lookups), tables["categories"])
-        fact.toArrow()
-        assert plan_of(fact).count("SortMergeJoin(skew=true) [commodityCode") == 2
+        in_turn = with_category(models.staging_exports(exports, lookups), tables["categories"])
+        at_once = models.fact_exports(exports, lookups, tables["categories"])
+        for fact, joins in ((in_turn, 2), (at_once, 1)):
+            fact.toArrow()
+            plan = plan_of(fact).split("Initial Plan")[0]
+            assert re.findall(r"SortMergeJoin\S*", plan) == ["SortMergeJoin(skew=true)"] * joins
+
+
+def test_the_fact_is_the_same_without_broadcasts(spark, data_dir):
+    with settings(spark, NO_BROADCASTS):
+        fact = fact_of(Tables(spark, data_dir))
+        assert_matches_sql(fact, duckdb_over(data_dir), statement("fact_exports"))
 
 
 def test_bodies_are_not_shuffled_to_pick_the_newest(spark, tables):
