@@ -7,11 +7,15 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
+from harvestlake.folders import materialize
 from harvestlake.functions.units import METRIC_TONS_PER_POUND
 from harvestlake.plans import category_seed, refresh, warehouse
 from harvestlake.registry import all_queries
 from harvestlake.schemas import CATEGORY_SHEET, COMMODITIES, RELEASE_STATE
 from harvestlake.session import cluster_session
+from harvestlake.sources import energy_service
 from harvestlake.sources.export_service import ExportService, LiveService, RecordedService
 from harvestlake.sources.http import ApiClient
 from harvestlake.sources.tables import Tables
@@ -96,9 +100,26 @@ def _stream(args: Namespace) -> None:
     job.start(**trigger).awaitTermination()
 
 
+def _energy(args: Namespace) -> None:
+    """Show what routes of the energy service offer, or their figures for chosen fields."""
+    requests = cluster_session().createDataFrame(
+        [(number, route, args.fields) for number, route in enumerate(args.routes)],
+        "responseId long, route string, requestedFields array<string>",
+    )
+    client = energy_service.energy_client(args.service_url)
+    answers = materialize(energy_service.fetch_routes(requests, client))
+    read = energy_service.selected_fields if args.fields else energy_service.route_metadata
+    _deliver(read(answers), args)
+    if failed := [row.route for row in answers.where("NOT succeeded").collect()]:
+        raise SystemExit(f"No answer for {failed}")
+
+
 def _query(args: Namespace) -> None:
     """Run a query over a folder of input tables, or over a lake."""
-    result = all_queries()[args.name](cluster_session(), args.data)
+    _deliver(all_queries()[args.name](cluster_session(), args.data), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -112,9 +133,10 @@ def _queries(args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    lake, data, service, models = (ArgumentParser(add_help=False) for _ in range(4))
+    lake, data, output, service, models = (ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root URI of the lake")
     data.add_argument("--data", required=True, help="folder of input tables, or root of a lake")
+    output.add_argument("--output", help="write all rows to this new Parquet folder")
     source = service.add_mutually_exclusive_group(required=True)
     source.add_argument("--service-url", help="base URL of the export service")
     source.add_argument("--recorded", help="folder of recorded answers to use instead")
@@ -148,9 +170,11 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
-    query = command(_query, data)
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--output", help="write all rows to this new Parquet folder")
+    energy = command(_energy, output)
+    energy.add_argument("routes", nargs="+")
+    energy.add_argument("--service-url", required=True, help="its key is in ENERGY_API_KEY")
+    energy.add_argument("--fields", nargs="+")
+    command(_query, data, output).add_argument("name", choices=all_queries(), metavar="name")
     command(_queries)
     return parser
 

@@ -81,3 +81,15 @@ def test_queries_are_listed_and_run(spark, data_root, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/result").first().columnName == "commodityCode"
     main(["stream", "fetch_health", *data, "--lake", f"{tmp_path}/lake"])
     assert list(tmp_path.glob("lake/fetch_health/changes/version=1/*.parquet"))
+
+
+def test_energy_routes_are_described_and_read(spark, tmp_path, capsys):
+    route = tmp_path / "v2" / "gas"
+    route.mkdir(parents=True)
+    (route / "?api_key=").write_text('{"response": {"name": "Natural gas"}}')
+    (route / "data?data[]=price&api_key=").write_text('{"response": {"data": [{"price": 2.5}]}}')
+    command = ["energy", "gas", "--service-url", tmp_path.as_uri()]
+    main(command)
+    assert "Natural gas" in capsys.readouterr().out
+    main([*command, "--fields", "price"])
+    assert "2.5" in capsys.readouterr().out
