@@ -34,15 +34,24 @@ def _tile_products(baskets: pa.ListArray, width: int) -> Iterator[pa.RecordBatch
     items, columns = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
     rows = np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
 
-    def tile(start: int) -> np.ndarray:
+    tiles = {}
+    for start in range(0, len(items), width):
         inside = (columns >= start) & (columns < start + width)
-        matrix = np.zeros((len(baskets), min(width, len(items) - start)))
-        matrix[rows[inside], columns[inside] - start] = 1
-        return matrix
-
-    for left, right in product(range(0, len(items), width), repeat=2):
-        shared = (tile(left).T @ tile(right)).astype(np.int64)
-        i, j = np.nonzero(shared)
-        yield pa.record_batch(
-            {"item": items[left + i], "other": items[right + j], "shared": shared[i, j]}
-        )
+        tiles[start] = rows[inside], columns[inside] - start
+
+    def matrix(start: int, wanted: np.ndarray) -> np.ndarray:
+        tile_rows, tile_columns = tiles[start]
+        kept = np.isin(tile_rows, wanted)
+        ones = np.zeros((len(wanted), min(width, len(items) - start)))
+        ones[np.searchsorted(wanted, tile_rows[kept]), tile_columns[kept]] = 1
+        return ones
+
+    for left, right in product(tiles, repeat=2):
+        # Only baskets with items in both tiles contribute, and with many items those are few.
+        in_both = np.intersect1d(tiles[left][0], tiles[right][0])
+        if len(in_both):
+            shared = (matrix(left, in_both).T @ matrix(right, in_both)).astype(np.int64)
+            i, j = np.nonzero(shared)
+            yield pa.record_batch(
+                {"item": items[left + i], "other": items[right + j], "shared": shared[i, j]}
+            )
