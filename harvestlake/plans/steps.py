@@ -89,17 +89,17 @@ def filter_weight_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sum_category_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly category mart in whole numbers of the reported units."""
+    """The weekly category mart in the reported units."""
     return models.category_week_sums(fact_of(Tables(spark, data_dir)))
 
 
 def sum_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly category mart in whole numbers of the reported units."""
+    """The yearly category mart in the reported units."""
     return models.yearly_sums(yearly_fact_of(Tables(spark, data_dir)), "category")
 
 
 def sum_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly country mart in whole numbers of the reported units."""
+    """The yearly country mart in the reported units."""
     return models.yearly_sums(yearly_fact_of(Tables(spark, data_dir)), "countryName")
 
 
