@@ -11,21 +11,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.folders import materialize
+from harvestlake.folders import materialize, staging_area
 
 
-def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def connected_components(
+    edges: DataFrame, scope: Sequence[str] = (), within: str | None = None
+) -> DataFrame:
     """Each ``node`` with the lowest node of its component as ``root``. Roots have no row.
 
     ``edges`` links ``node`` and ``neighbour`` in either direction. Each value of the non-null
-    columns ``scope`` has a graph of its own.
+    columns ``scope`` has a graph of its own. Only the result stays on shared storage, in the
+    staging area ``within`` if one is given.
     """
-    keys = [*scope, "node"]
-    links = materialize(edges.where("node != neighbour").select(*keys, "neighbour").distinct())
-    while True:
-        links = materialize(_small_star(_large_star(links, scope), scope))
-        if _only_stars(links, scope):
-            return links.withColumnRenamed("neighbour", "root")
+    distinct = edges.where("node != neighbour").select(*scope, "node", "neighbour").distinct()
+    with staging_area(edges.sparkSession) as passes:
+        links = materialize(distinct, passes)
+        while True:
+            links = materialize(_small_star(_large_star(links, scope), scope), passes)
+            if _only_stars(links, scope):
+                return materialize(links.withColumnRenamed("neighbour", "root"), within)
 
 
 def _links(rows: DataFrame, scope: Sequence[str], *pairs: tuple[str, str]) -> DataFrame:
