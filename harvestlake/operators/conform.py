@@ -35,7 +35,12 @@ def _converted(found: T.StructField, wanted: T.DataType) -> Column:
         return source
     if (found.dataType, wanted) == (T.StringType(), T.TimestampNTZType()):
         return checked(parse_time(source), source, found.name)
-    return checked(source.try_cast(wanted), source, found.name)
+    converted, types = source.try_cast(wanted), {found.dataType, wanted}
+    if not types & {T.StringType(), T.NullType()}:
+        # Spark would cut 12.5 to 12 and count true as 1.
+        lossless = (converted.try_cast(found.dataType) == source) & (T.BooleanType() not in types)
+        converted = F.when(lossless, converted)
+    return checked(converted, source, found.name)
 
 
 def conform_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:

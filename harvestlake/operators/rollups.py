@@ -47,8 +47,9 @@ def condense_to_years(exports: DataFrame) -> DataFrame:
     """Add up each lane's records of one unit and calendar year into one, dated within that year.
 
     Labelling treats all those records alike, so yearly sums come out the same, while the lookup
-    joins have up to fifty times fewer rows to shuffle and no hot commodity among them.
+    joins have up to fifty times fewer rows to shuffle and no hot commodity among them. Sums are
+    doubles, as in :func:`sum_per_unit`.
     """
-    sums = [F.sum(measure).alias(measure) for measure in MEASURES]
+    sums = [F.sum(F.col(measure).cast("double")).alias(measure) for measure in MEASURES]
     years = exports.groupBy(*LANE, "unitId", F.year(WEEK).alias("year"))
     return years.agg(F.min(WEEK).alias(WEEK), *sums).drop("year")

@@ -29,10 +29,19 @@ def test_columns_are_cast_ordered_and_completed(spark):
     assert_rows(typed, [(7, "12", week(0), None), (None,) * 4])
 
 
-@pytest.mark.parametrize("name, text", [("code", "1,204"), ("seen", "2023-01-05"), ("price", "")])
-def test_a_bad_value_fails_the_job(spark, name, text):
+BAD_TEXTS = [("code", "1,204"), ("seen", "2023-01-05"), ("price", "")]
+ALTERED_BY_A_CAST = [("code", 12.5), ("code", True), ("price", 2**53 + 1)]
+
+
+def test_a_whole_double_is_an_integer(spark):
+    typed = conform_schema(spark.sql("SELECT 12D AS code, NULL AS price"), SCHEMA)
+    assert_rows(typed, [(12, None, None, None)])
+
+
+@pytest.mark.parametrize("name, value", BAD_TEXTS + ALTERED_BY_A_CAST)
+def test_a_bad_value_fails_the_job(spark, name, value):
     with pytest.raises(Exception, match=f"Bad value in column {name}"):
-        conform_schema(spark.createDataFrame([(text,)], [name]), SCHEMA).collect()
+        conform_schema(spark.createDataFrame([(value,)], [name]), SCHEMA).collect()
 
 
 def test_an_undeclared_column_is_refused_or_else_appended(spark):

@@ -131,6 +131,12 @@ def test_sums_beyond_64_bits_do_not_fail_the_build(spark, tmp_path):
     assert_rows(queries.rebuild_models(spark, folder).select("shipped"), [(2.0**64,)] * 5)
 
 
+def test_one_lanes_year_may_exceed_64_bits(spark, tmp_path):
+    exports = [record(when=n, shipped=2**62, unitId=1) for n in range(2)]
+    folder = write_tables(tmp_path, exports=exports, units=[(1, "Tons")], categories=[(101,)])
+    assert queries.country_year(spark, folder).first().yearlyExports == 2.0**63
+
+
 def test_an_unreadable_source_stops_the_build_before_any_write(spark, tmp_path, lake):
     tables = Tables(spark, write_tables(tmp_path / "input"))
     # A deliberately corrupted file, made up for the test.
