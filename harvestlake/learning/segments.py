@@ -5,18 +5,21 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from harvestlake.folders import materialize
+from harvestlake.folders import materialize, staging_area
+from harvestlake.operators.conform import empty_table
 from harvestlake.operators.labels import without_totals
 from harvestlake.operators.rows import having
 from harvestlake.operators.shipments import shipments
-from harvestlake.schemas import LANE
+from harvestlake.schemas import LANE, declare
 from harvestlake.session import concurrently
 
-MAX_CATEGORIES = 10_000
+_SEGMENTS = declare(countryCode="int", shipments="int", segment="int32", distance="float")
+_NUMBERING_PARTS = 1024
 
 
 def segment_destinations(
@@ -24,55 +27,70 @@ def segment_destinations(
 ) -> DataFrame:
     """Each country's ``segment``, and the squared ``distance`` from that segment's mean profile.
 
-    A profile is the share of a country's shipments in each category. K-means runs until no country
-    moves, from several seeds, and the tightest result wins.
+    A profile is the share of a country's shipments in each category, as a sparse vector. K-means
+    runs until no country moves, from several seeds, and the tightest result wins.
     """
+    spark = exports.sparkSession
     listed = having(without_totals(categories), "category").select("commodityCode", "category")
-    counts = materialize(
+    bought = (
         shipments(exports, *LANE)
         .groupBy(*LANE)
         .count()
         .join(listed.distinct(), "commodityCode")
         .groupBy("countryCode", "category")
         .agg(F.sum("count").alias("count"))
+        .withColumn("shipments", F.sum("count").over(Window.partitionBy("countryCode")))
+        .withColumn("share", F.col("count") / F.col("shipments"))
     )
-    names = _category_names(counts)
-    profiles = materialize(_profiles(counts, names))
-    if not names:
-        nothing = {"segment": F.lit(0), "distance": F.lit(0.0)}
-        return profiles.drop("profile").withColumns(nothing)
+    with staging_area(spark) as staging:
+        shares = materialize(bought, staging)
+        numbered = materialize(_numbered_categories(shares), staging)
+        if not (size := numbered.count()):
+            return empty_table(spark, _SEGMENTS)
+        vectors = materialize(_vectors(shares.join(numbered, "category"), size), staging)
+        # The block solver fails when there are fewer distinct profiles than segments.
+        fits = (
+            partial(KMeans(k=segments, seed=seed, tol=1e-9, maxIter=500, solver="row").fit, vectors)
+            for seed in range(attempts)
+        )
+        model = min(concurrently(spark, *fits), key=lambda fit: fit.summary.trainingCost)
+        assigned = model.setPredictionCol("segment").transform(vectors).drop("features")
+        return materialize(_with_distances(shares, assigned))
 
-    vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    fits = (
-        partial(KMeans(k=segments, seed=seed, tol=1e-9, maxIter=500).fit, vectors)
-        for seed in range(attempts)
-    )
-    model = min(concurrently(exports.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
-    means = F.array(*(F.lit(mean) for mean in model.clusterCenters()))
-    squares = F.zip_with("profile", means[F.col("prediction")], lambda a, b: (a - b) * (a - b))
-    return model.transform(vectors).select(
-        "countryCode",
-        "shipments",
-        F.col("prediction").alias("segment"),
-        F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("distance"),
-    )
+
+def _numbered_categories(shares: DataFrame) -> DataFrame:
+    """Each category's ``index``, from 0 without gaps. One task sees only the sizes of the parts."""
+    part = F.pmod(F.xxhash64("category"), F.lit(_NUMBERING_PARTS))
+    names = shares.select("category").distinct().withColumn("part", part)
+    end = F.sum("count").over(Window.partitionBy(F.isnull("part")).orderBy("part"))
+    parts = names.groupBy("part").count().select("part", end.alias("end"))
+    index = F.col("end") - F.row_number().over(Window.partitionBy("part").orderBy("category"))
+    return names.join(parts, "part").select("category", index.alias("index"))
 
 
-def _category_names(counts: DataFrame) -> list[str]:
-    found = counts.select("category").distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"Profiles over more than {MAX_CATEGORIES} categories are not meaningful")
-    return sorted(row.category for row in found)
+def _vectors(shares: DataFrame, size: int) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct("index", "share"))).alias("entries")
+    # SQL has no function that makes a sparse vector, but it reads one from the JSON of its fields.
+    fields = F.expr(f"struct(0 type, {size} size, entries.index indices, entries.share values)")
+    holder = F.to_json(F.struct(fields.alias("features")))
+    vector = F.from_json(holder, StructType().add("features", VectorUDT()))["features"]
+    vectors = shares.groupBy("countryCode").agg(entries).withColumn("features", vector)
+    return vectors.drop("entries").sortWithinPartitions("countryCode")
 
 
-def _profiles(counts: DataFrame, names: list[str]) -> DataFrame:
-    countries = counts.groupBy("countryCode").agg(
-        F.sum("count").alias("shipments"),
-        F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
+def _with_distances(shares: DataFrame, assigned: DataFrame) -> DataFrame:
+    """The mean's squared length, corrected in the categories that a country buys."""
+    share, mean = F.col("share"), F.col("mean")
+    members = assigned.groupBy("segment").agg(F.count("*").alias("members"))
+    placed = shares.join(assigned, "countryCode").join(members, "segment")
+    means = placed.groupBy("segment", "category").agg(
+        (F.sum(share) / F.max("members")).alias("mean")
     )
-    profile = F.transform(
-        F.lit(names).cast("array<string>"),
-        lambda name: F.zeroifnull(F.col("counts")[name]) / F.col("shipments"),
+    lengths = means.groupBy("segment").agg(F.sum(mean * mean).alias("length"))
+    distance = F.max("length") + F.sum(share * (share - 2 * mean))
+    return (
+        placed.join(means, ["segment", "category"])
+        .join(lengths, "segment")
+        .groupBy("countryCode", "shipments", "segment")
+        .agg(F.greatest(distance, F.lit(0.0)).alias("distance"))
     )
-    profiles = countries.select("countryCode", "shipments", profile.alias("profile"))
-    return profiles.sortWithinPartitions("countryCode")

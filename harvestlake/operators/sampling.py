@@ -20,7 +20,8 @@ def stratified_sample(
     A stratum is lined up by a seeded hash of its rows' values, and positions are taken at even
     steps from a random start. So each row is equally likely, and the sample depends neither on the
     order of the input nor on which tasks were retried. A stratum of more than ``max_rows`` is lined
-    up in parts of about that size, in which identical rows travel as one with a count.
+    up in parts of about that size, in which identical rows travel as one with a count; that
+    changes the plan but not the sample.
     """
     if not 0 < share <= 1:
         raise ValueError(f"The share must be above 0 and at most 1, not {share}")
@@ -60,7 +61,9 @@ def _line_up_in_parts(
     rows: DataFrame, strata: Sequence[str], order: Sequence[Column | str], max_rows: int
 ) -> DataFrame:
     part = [*strata, "part"]
-    parted = rows.withColumn("part", F.pmod(order[0], F.ceil(F.col("groupRows") / max_rows)))
+    # Parts are ranges of the hash, so that they line up in the order of the whole stratum.
+    parts = F.ceil(F.col("groupRows") / max_rows)
+    parted = rows.withColumn("part", F.floor((order[0] / 2.0**64 + 0.5) * parts))
     ahead = F.sum("count").over(Window.partitionBy(*strata).orderBy("part")) - F.col("count")
     offsets = parted.groupBy(*part).count().select(*part, ahead.alias("offset"))
     distinct = parted.groupBy(*parted.columns).agg(F.count("*").alias("copies"))

@@ -55,3 +55,11 @@ def test_equal_profiles_make_one_segment(spark, countries):
     exports = frame(spark, "exports", [record(country=code) for code in range(countries)])
     result = segment_destinations(exports, frame(spark, "categories", [(101, None, "Grain")]))
     assert_rows(result, [(code, 1, 0, 0.0) for code in range(countries)])
+
+
+def test_segments_take_any_number_of_categories(spark):
+    codes = range(10_001)
+    exports = frame(spark, "exports", [record(code, country=code % 2) for code in codes])
+    categories = frame(spark, "categories", [(code, None, f"kind {code}") for code in codes])
+    result = segment_destinations(exports, categories)
+    assert_rows(result.drop("segment"), [(0, 5001, 0.0), (1, 5000, 0.0)])

@@ -34,6 +34,12 @@ def test_hot_strata_and_hot_copies_are_split_and_still_exact(spark):
     assert set(sample(table, 2).collect()) != set(first)
 
 
+def test_the_sample_does_not_depend_on_where_strata_are_split(spark):
+    table = spark.range(600).selectExpr("id % 2 AS stratum", "id % 250 AS value")
+    whole, split = (stratified_sample(table, ["stratum"], 0.1, 3, rows) for rows in (1000, 20))
+    assert_rows(split, whole.collect())
+
+
 def test_every_row_is_equally_likely_even_among_copies(spark):
     table = spark.range(4000).selectExpr("id AS stratum", "explode(array(1, 1, 1, 2, 3)) AS value")
     counts = dict(stratified_sample(table, ["stratum"], 0.1, 0).groupBy("value").count().collect())
