@@ -1,77 +1,105 @@
 """Finding commodities that report the same shipments, such as a total and its members.
 
-One aggregation reduces each commodity to a MinHash signature and a theta sketch. Signatures propose
-pairs, and sketches measure them. Commodities with identical shipments are searched for as one.
+Pairs are proposed by prefix filtering. With each commodity's shipments ordered rarest first, two
+that overlap enough must share one near the start of both lists, so only those are joined, and a
+shipment that nearly all report proposes nothing. Theta sketches then measure the proposed pairs.
+Commodities with identical shipments are searched for as one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlake.folders import materialize
+from harvestlake.folders import materialize, staging_area
 from harvestlake.operators.rows import union_all
 from harvestlake.operators.shipments import shipments
 from harvestlake.schemas import LANE, WEEK
 
-# A pair is proposed if two minima agree within any band. That happens to 99.7 percent of pairs
-# that overlap by a quarter, while one shipment that very many commodities share is not enough.
-_BANDS = 6
-_BAND_WIDTH = 8
 # Exact up to 2**12 shipments; beyond that the standard error of an overlap is below 0.01.
 _SKETCH_BITS = 12
+# Equally rare shipments are ordered in this many groups. Counting per group, not per shipment,
+# keeps a huge commodity out of any one task.
+_TIE_GROUPS = 16
+_SETS_PER_SALT = 1000
+_ROUNDING = 1e-6
 
 
 def overlapping_commodities(exports: DataFrame, min_overlap: float = 0.2) -> DataFrame:
     """Pairs of commodities whose sets of (country, week, quantity) overlap, by Jaccard index."""
-    commodities = materialize(_summaries(exports))
-    sets = commodities.dropDuplicates(["setId"])
-    measured = _measure(_propose(sets), sets).where(F.col("overlap") >= min_overlap)
-    identical = sets.select("setId", "setId", F.lit(1.0)).toDF("left", "right", "overlap")
-    members = commodities.select("setId", "commodityCode")
-    return (
-        union_all(measured, identical)
-        .join(members.toDF("left", "one"), "left")
-        .join(members.toDF("right", "another"), "right")
-        .where((F.col("left") != F.col("right")) | (F.col("one") < F.col("another")))
-        .select(
-            F.least("one", "another").alias("commodityA"),
-            F.greatest("one", "another").alias("commodityB"),
-            "overlap",
+    shipment = F.xxhash64("countryCode", WEEK, "weeklyExports").alias("element")
+    with staging_area(exports.sparkSession) as staging:
+        reported = shipments(exports, *LANE, WEEK).select("commodityCode", shipment).distinct()
+        elements = materialize(reported.withColumnRenamed("commodityCode", "setId"), staging)
+        sketch = F.theta_sketch_agg("element", _SKETCH_BITS).alias("sketch")
+        sketches = materialize(elements.groupBy("setId").agg(sketch), staging)
+        digests = sketches.select(F.md5("sketch").alias("digest"), F.col("setId").alias("code"))
+        sets = digests.groupBy("digest").agg(F.min("code").alias("setId"))
+        members = materialize(digests.join(sets, "digest").select("setId", "code"), staging)
+
+        searched = members.where("setId = code")
+        proposed = candidate_pairs(elements.join(searched, "setId", "semi"), min_overlap, staging)
+        measured = _measure(proposed, sketches).where(F.col("overlap") >= min_overlap)
+        identical = searched.select("setId", "setId", F.lit(1.0)).toDF("left", "right", "overlap")
+        return materialize(
+            union_all(measured, identical)
+            .join(members.toDF("left", "one"), "left")
+            .join(members.toDF("right", "another"), "right")
+            .where((F.col("left") != F.col("right")) | (F.col("one") < F.col("another")))
+            .select(
+                F.least("one", "another").alias("commodityA"),
+                F.greatest("one", "another").alias("commodityB"),
+                "overlap",
+            )
         )
-    )
 
 
-def _summaries(exports: DataFrame) -> DataFrame:
-    minima = (F.expr(f"min(xxhash64({seed}, shipment))") for seed in range(_BANDS * _BAND_WIDTH))
+def candidate_pairs(elements: DataFrame, min_overlap: float, staging: str) -> DataFrame:
+    """Distinct pairs ``left``, ``right`` that include all whose overlap reaches ``min_overlap``.
+
+    ``elements`` has each ``element`` of each ``setId`` once. A set must share ``min_overlap`` of
+    its elements with a smaller one, and ``2 * min_overlap / (1 + min_overlap)`` with a larger one.
+    """
+    shared = materialize(_shared_elements(elements, staging), staging)
+    size, salts = F.col("size"), F.ceil(F.col("sets") / _SETS_PER_SALT)
+
+    def prefix(share: float, side: str) -> DataFrame:
+        early = shared.where(F.col("remaining") >= size * share - _ROUNDING)
+        return early.withColumn(side, F.struct("size", "setId"))
+
+    def size_class(elements: Column) -> Column:
+        return F.floor(F.log2(F.greatest(elements, F.lit(1))))
+
+    smaller = prefix(2 * min_overlap / (1 + min_overlap), "small").withColumns(
+        {"class": size_class(size), "salt": F.pmod(F.xxhash64("setId"), salts)}
+    )
+    classes = F.sequence(size_class(size * min_overlap - _ROUNDING), size_class(size))
+    larger = (
+        prefix(min_overlap, "large")
+        .withColumn("class", F.explode(classes))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    )
     return (
-        shipments(exports, *LANE, WEEK)
-        .select("commodityCode", F.xxhash64("countryCode", WEEK, "weeklyExports").alias("shipment"))
-        .groupBy("commodityCode")
-        .agg(
-            F.array(*minima).alias("signature"),
-            F.theta_sketch_agg("shipment", _SKETCH_BITS).alias("sketch"),
-        )
-        .withColumn("setId", F.md5("sketch"))
+        larger.join(smaller.hint("merge"), ["element", "class", "salt"])
+        .where(F.col("small") < F.col("large"))
+        .where(F.col("small.size") >= F.col("large.size") * min_overlap - _ROUNDING)
+        .select(F.col("small.setId").alias("left"), F.col("large.setId").alias("right"))
+        .distinct()
     )
 
 
-def _propose(sets: DataFrame) -> DataFrame:
-    first, second, signature = F.col("first"), F.col("second"), F.col("signature")
-    buckets = (
-        sets.withColumn("second", F.explode(F.sequence(F.lit(0), F.size(signature) - 1)))
-        .withColumn("first", F.explode(F.sequence(second - second % _BAND_WIDTH, second)))
-        .where(first < second)
-        .select(F.xxhash64(signature[first], signature[second]), "setId")
-    )
-    # Buckets far outnumber what Spark estimates, so they must not be broadcast on that basis.
-    others = buckets.toDF("bucket", "right").hint("merge")
-    met = buckets.toDF("bucket", "left").join(others, "bucket")
-    return met.where(F.col("left") < F.col("right")).select("left", "right").distinct()
+def _shared_elements(elements: DataFrame, staging: str) -> DataFrame:
+    """The elements of several ``sets``, with how many of their set are ``remaining`` from there."""
+    sizes = elements.groupBy("setId").agg(F.count("*").alias("size"))
+    spread = elements.groupBy("element").agg(F.count("*").alias("sets")).where("sets > 1")
+    place = F.col("sets") * _TIE_GROUPS + F.pmod("element", F.lit(_TIE_GROUPS))
+    shared = elements.join(materialize(spread, staging), "element").withColumn("place", place)
+    remaining = F.sum("count").over(Window.partitionBy("setId").orderBy(F.desc("place")))
+    places = shared.groupBy("setId", "place").count().withColumn("remaining", remaining)
+    return shared.join(places.join(sizes, "setId"), ["setId", "place"]).drop("place", "count")
 
 
-def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    sketches = sets.select("setId", "sketch")
+def _measure(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     sides = ("leftSketch", "rightSketch")
     in_both = F.theta_sketch_estimate(F.theta_intersection(*sides))
     in_either = F.theta_sketch_estimate(F.theta_union(*sides, _SKETCH_BITS + 2))

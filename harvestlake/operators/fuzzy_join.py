@@ -2,9 +2,11 @@
 
 A candidate is cut into blocks. Two edits damage at most two of them and leave the rest intact,
 shifted by at most one character each. So a candidate gets one key for every way of leaving out two
-blocks, and a text looks up those keys under every such shift. Only texts that agree with a
-candidate outside two blocks meet it, however common their first or last words are, and the number
-of keys does not grow with a text's length.
+blocks, and a text looks up those keys under every such shift.
+
+Texts that differ only inside two blocks, like names with a lot number, crowd under one key. There
+the two blocks alone are cut up again, until few candidates share a key or only two characters are
+left out. Candidates that still crowd are all within two edits of the text, and are salted.
 """
 
 from __future__ import annotations
@@ -12,43 +14,91 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize, staging_area
+from harvestlake.operators.rows import union_all
 from harvestlake.operators.skew import deal_out
 
 MAX_EDITS = 2
+MAX_CROWD = 64
+
 _BLOCKS = 12
 
 
+def close_pairs(texts: DataFrame, candidates: DataFrame, max_crowd: int = MAX_CROWD) -> DataFrame:
+    """Every ``text`` and ``candidate`` within two edits of each other, with their ``distance``."""
+    distance = F.levenshtein("text", "candidate", MAX_EDITS)
+    with staging_area(texts.sparkSession) as staging:
+        met = pairs_to_compare(texts, candidates, staging, max_crowd)
+        return materialize(met.withColumn("distance", distance).where("distance >= 0").distinct())
+
+
+def pairs_to_compare(
+    texts: DataFrame, candidates: DataFrame, staging: str, max_crowd: int = MAX_CROWD
+) -> DataFrame:
+    """Each ``text`` and ``candidate`` as often as they share a key; reads from ``staging``."""
+    probes, index, met = _whole(texts, "text"), _whole(candidates, "candidate"), []
+    while True:
+        probes = _keys(probes, "text", [-1, 0, 1])
+        index = materialize(_keys(index, "candidate", [0]), staging)
+        crowds = index.groupBy("key").agg(
+            F.ceil(F.count("*") / max_crowd).alias("salts"),
+            F.bool_or(F.length("rest") > MAX_EDITS).alias("divisible"),
+        )
+        crowded = materialize(crowds.where("salts > 1"), staging)
+        met.append(_salted_join(probes, index, crowded))
+        divisible = crowded.where("divisible")
+        if divisible.isEmpty():
+            return union_all(*met)
+        probes = materialize(probes.join(divisible, "key", "semi").distinct(), staging)
+        index = index.join(divisible, "key", "semi")
+
+
+def _whole(texts: DataFrame, name: str) -> DataFrame:
+    return texts.select(name, F.lit(0).alias("key"), F.col(name).alias("rest")).distinct()
+
+
 def _keys(texts: DataFrame, name: str, shifts: list[int]) -> DataFrame:
-    text, first, second = F.col(name), F.col("firstBlock"), F.col("secondBlock")
+    """Extend each ``key`` by all but two blocks of its ``rest``; those two are the new rest."""
+    text, first, second = F.col("rest"), F.col("firstBlock"), F.col("secondBlock")
     inner_shift = F.col("firstShift")
     outer_shift = inner_shift + F.col("secondShift")
     length = F.length(text) - outer_shift
+    count = F.least(F.greatest(length, F.lit(1)), F.lit(_BLOCKS))
 
-    def blocks(start, stop, shift):
-        begin, end = F.floor(length * start / _BLOCKS), F.floor(length * stop / _BLOCKS)
-        return F.substr(text, begin + shift + 1, end - begin)
+    def part(start, start_shift, stop, stop_shift):
+        begin = F.floor(length * start / count) + start_shift
+        return F.substr(text, begin + 1, F.floor(length * stop / count) + stop_shift - begin)
 
     intact = (
-        blocks(0, first, 0),
-        blocks(first + 1, second, inner_shift),
-        blocks(second + 1, _BLOCKS, outer_shift),
+        part(0, 0, first, 0),
+        part(first + 1, inner_shift, second, inner_shift),
+        part(second + 1, outer_shift, count, outer_shift),
     )
-    last_block = F.lit(_BLOCKS - 1)
+    two_blocks = F.concat(
+        part(first, 0, first + 1, inner_shift), part(second, inner_shift, second + 1, outer_shift)
+    )
+    rest = F.when(first < second, two_blocks).otherwise(part(first, 0, first + 1, outer_shift))
     return (
-        deal_out(texts.select(name).distinct())
-        .withColumn("firstBlock", F.explode(F.sequence(F.lit(0), last_block)))
-        .withColumn("secondBlock", F.explode(F.sequence(first, last_block)))
+        deal_out(texts.select(name, "key", "rest"))
         .withColumn("firstShift", F.explode(F.lit(shifts)))
         .withColumn("secondShift", F.explode(F.lit(shifts)))
-        .select(name, F.xxhash64(length, first, second, *intact).alias("key"))
+        .withColumn("firstBlock", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumn("secondBlock", F.explode(F.sequence(first, count - 1)))
+        .select(name, F.xxhash64("key", length, first, second, *intact), rest)
+        .toDF(name, "key", "rest")
     )
 
 
-def close_pairs(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every ``text`` and ``candidate`` within two edits of each other, with their ``distance``."""
-    probes = _keys(texts, "text", [-1, 0, 1])
-    index = _keys(candidates, "candidate", [0])
-    distance = F.levenshtein("text", "candidate", MAX_EDITS)
+def _salted_join(probes: DataFrame, index: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Join on the keys that are not cut up further, with the crowded ones split by candidate."""
+
+    def settled(keys: DataFrame) -> DataFrame:
+        marked = keys.join(crowded, "key", "left").fillna({"salts": 1, "divisible": False})
+        return marked.where("NOT divisible")
+
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    own_salt = F.pmod(F.xxhash64("candidate"), F.col("salts"))
     # Both sides are far larger than Spark estimates, so neither may be broadcast on that basis.
-    met = probes.join(index.hint("merge"), "key").drop("key")
-    return met.withColumn("distance", distance).where("distance >= 0").distinct()
+    listed = settled(index).withColumn("salt", own_salt).hint("merge")
+    met = settled(probes).withColumn("salt", every_salt).join(listed, ["key", "salt"])
+    return met.select("text", "candidate")

@@ -122,7 +122,8 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_the_fuzzy_join_misses_no_pair(spark):
+@pytest.mark.parametrize("max_crowd", [64, 1])
+def test_the_fuzzy_join_misses_no_pair(spark, max_crowd):
     pick, letters = random.Random(7), "abé𝒳"
 
     def edited(text):
@@ -133,11 +134,13 @@ def test_the_fuzzy_join_misses_no_pair(spark):
 
     lengths = [*range(16), 23, 24, 25, 40] * 4
     candidates = {"".join(pick.choices(letters, k=length)) for length in lengths}
+    candidates |= {edited(text) for text in sorted(candidates)}
     texts = {edited(text) for text in sorted(candidates) for _ in range(4)}
     near = ((t, c) for t in texts for c in candidates if abs(len(t) - len(c)) <= 2)
     found = close_pairs(
         spark.createDataFrame([(text,) for text in texts], "text string"),
         spark.createDataFrame([(text,) for text in candidates], "candidate string"),
+        max_crowd,
     )
     assert_rows(found, [(t, c, d) for t, c in near if (d := edit_distance(t, c)) <= 2])
 
