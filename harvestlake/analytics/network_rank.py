@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.folders import materialize
+from harvestlake.folders import materialize, staging_area
 from harvestlake.operators.lane_matrix import LaneMatrix, per_commodity
 from harvestlake.operators.rows import union_all
 from harvestlake.operators.shipments import shipments
@@ -25,7 +25,8 @@ def trade_network_rank(exports: DataFrame, passes: int = 20, damping: float = 0.
     if passes < 2 or passes % 2:
         raise ValueError(f"The number of passes must be even and positive, not {passes}")
     lanes = shipments(exports, *LANE, WEEK).groupBy(*LANE)
-    with LaneMatrix(lanes.agg(F.count_distinct(WEEK).alias("weight"))) as matrix:
+    weights = lanes.agg(F.count_distinct(WEEK).alias("weight"))
+    with staging_area(exports.sparkSession) as staging, LaneMatrix(weights, staging) as matrix:
         walk = _Walk(1 / max(matrix.commodity_count + matrix.country_count, 1), damping)
         scores = matrix.iterate(walk.start(matrix.cells), walk.sweep, passes // 2 - 1)
         cells = matrix.with_values(scores)

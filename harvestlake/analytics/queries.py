@@ -44,13 +44,7 @@ def country_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three marts in metric tons, as one table of chart points."""
-    tables = Tables(spark, data_dir)
-    yearly = yearly_fact_of(tables)
-    return tonnage.dashboard_extracts(
-        models.category_week(fact_of(tables)),
-        models.category_year(yearly),
-        models.country_year(yearly),
-    )
+    return tonnage.dashboard_extracts(**models.marts_in_one_pass(fact_of(Tables(spark, data_dir))))
 
 
 def market_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlake.analytics.tonnage import total_tons, weighed_shipments
-from harvestlake.folders import materialize
+from harvestlake.folders import materialize, staging_area
+from harvestlake.functions.times import in_year
 from harvestlake.operators.labels import Lookups
 from harvestlake.operators.lane_matrix import LaneMatrix, per_commodity
 from harvestlake.operators.rows import having
 from harvestlake.operators.shipments import shipments
 from harvestlake.plans.models import yearly_fact
-from harvestlake.schemas import LANE
+from harvestlake.schemas import LANE, WEEK
 
 
 def balance_trade_matrix(
@@ -29,9 +30,15 @@ def balance_trade_matrix(
     ``actualTons`` differs from ``fittedTons``, trade shifted beyond what general growth explains.
     A commodity's scaling follows from its cells, so only one factor per country is carried along.
     """
+    both_years = exports.where(in_year(WEEK, base_year) | in_year(WEEK, target_year))
     # Returned goods are left out record by record, before a year's records are added up.
-    fact = yearly_fact(shipments(exports, "countryCode"), lookups, categories)
-    lanes = materialize(_tons_in_both_years(fact, base_year, target_year))
+    fact = yearly_fact(shipments(both_years, "countryCode"), lookups, categories)
+    with staging_area(exports.sparkSession) as staging:
+        lanes = materialize(_tons_in_both_years(fact, base_year, target_year), staging)
+        return _balanced(lanes, passes, staging)
+
+
+def _balanced(lanes: DataFrame, passes: int, staging: str) -> DataFrame:
     countries = (
         lanes.groupBy("countryCode")
         .agg(F.sum("actualTons").alias("countryTarget"), F.lit(1.0).alias("factor"))
@@ -39,7 +46,7 @@ def balance_trade_matrix(
     )
     targeted = lanes.withColumn("commodityTarget", per_commodity(F.sum("actualTons")))
 
-    with LaneMatrix(having(targeted, "baseTons").where("commodityTarget > 0")) as matrix:
+    with LaneMatrix(having(targeted, "baseTons").where("commodityTarget > 0"), staging) as matrix:
         cells = matrix.with_values(matrix.iterate(countries, _next_factors, passes - 1))
         final = _next_factors(cells).select("countryCode", F.col("factor").alias("finalFactor"))
         fitted = F.col("fitted") * (F.col("finalFactor") / F.col("factor"))
@@ -54,7 +61,6 @@ def _tons_in_both_years(fact: DataFrame, base_year: int, target_year: int) -> Da
     year, tons = F.col("reportingYear"), F.col("tons")
     return (
         weighed_shipments(fact)
-        .where(year.isin(base_year, target_year))
         .groupBy(*LANE, year)
         .agg(total_tons())
         .groupBy(*LANE)

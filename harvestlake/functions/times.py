@@ -23,6 +23,12 @@ def reporting_year(time: Column | str) -> Column:
     return F.year(time).cast("bigint").alias("reportingYear")
 
 
+def in_year(time: str, year: int) -> Column:
+    """Whether a time lies in a calendar year, as a range that a scan can prune by."""
+    start, end = (F.lit(f"{number:04}-01-01").cast("timestamp_ntz") for number in (year, year + 1))
+    return (F.col(time) >= start) & (F.col(time) < end)
+
+
 def epoch_micros(time: str) -> Column:
     """Clock microseconds since 1970, for window ranges that daylight saving must not stretch."""
     elapsed = F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

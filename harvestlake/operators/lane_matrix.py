@@ -28,10 +28,16 @@ class LaneMatrix:
     """Cells with a ``commodityCode`` and a ``countryCode``, cached for a ``with`` block.
 
     They are written first, so a cached partition that is lost with its executor is cheap to redo.
+    That table and those between passes go to the staging area ``within``.
     """
 
-    def __init__(self, cells: DataFrame, broadcast_limit: int = MAX_BROADCAST_COUNTRIES) -> None:
-        stored = materialize(cells)
+    def __init__(
+        self,
+        cells: DataFrame,
+        within: str | None = None,
+        broadcast_limit: int = MAX_BROADCAST_COUNTRIES,
+    ) -> None:
+        stored, self._within = materialize(cells, within), within
         codes = [F.count_distinct(code) for code in ("commodityCode", "countryCode")]
         size, self.commodity_count, self.country_count = stored.agg(F.count("*"), *codes).first()
         self._few_countries = self.country_count <= broadcast_limit
@@ -63,5 +69,5 @@ class LaneMatrix:
         for done in range(1, passes + 1):
             per_country = step(self.with_values(per_country))
             if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
-                per_country = materialize(per_country)
+                per_country = materialize(per_country, self._within)
         return per_country

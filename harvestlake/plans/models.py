@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from harvestlake.folders import materialize
 from harvestlake.functions.times import reporting_year
 from harvestlake.functions.units import METRIC_TONS, METRIC_TONS_PER_POUND, METRIC_TONS_WEEKLY
 from harvestlake.operators.labels import (
@@ -98,3 +99,10 @@ MARTS = {
     "category_year": category_year,
     "country_year": country_year,
 }
+
+
+def marts_in_one_pass(fact: DataFrame) -> dict[str, DataFrame]:
+    """All three marts, from one stored table of sums per category, country, week and unit."""
+    keys = ("category", "categoryTotalMarker", "countryName", "weekendingDate")
+    sums = materialize(sum_per_unit(without_totals(fact), *keys))
+    return {name: mart(sums) for name, mart in MARTS.items()}
