@@ -58,8 +58,13 @@ def staging_area(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself named and made earlier in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
@@ -79,10 +84,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts by itself; negative if it broadcasts nothing."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark estimates the rows to be within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def sized(

@@ -62,6 +62,8 @@ def newest_responses(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     return responses_among(responses, newest_ids(responses, keys))
 
 
-def responses_among(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+def responses_among(
+    responses: DataFrame, chosen: DataFrame, within: str | None = None
+) -> DataFrame:
     """The responses whose id is in ``chosen``. Ids are unique, so this join has no hot key."""
-    return responses.join(sized(chosen.select("responseId")), "responseId", "semi")
+    return responses.join(sized(chosen.select("responseId"), within), "responseId", "semi")

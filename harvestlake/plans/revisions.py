@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from harvestlake.folders import materialize, sized, staging_area
 from harvestlake.operators.history import periods, periods_by_blocks
+from harvestlake.operators.ranges import SLICE_BANDS, covering_ranges
 from harvestlake.operators.records import export_records, good_answers
 from harvestlake.operators.releases import distinct_slices
 from harvestlake.operators.rows import having, newest_ids, newest_responses, union_all
@@ -101,7 +102,8 @@ def exports_as_of(exports: DataFrame, responses: DataFrame, moment: datetime) ->
 
 def latest_records(lake: Lake) -> KeyedTable:
     """The table with one row per commodity, market year, country and week."""
-    return lake.keyed("latest_records", SOURCED_EXPORTS, RECORD_KEY, **BY_YEAR_AND_LANE)
+    layout = {"key_bands": SLICE_BANDS, **BY_YEAR_AND_LANE}
+    return lake.keyed("latest_records", SOURCED_EXPORTS, RECORD_KEY, **layout)
 
 
 def _precedence() -> Column:
@@ -117,7 +119,7 @@ def _best_per_key(candidates: DataFrame) -> DataFrame:
 def start_latest_records(lake: Lake, exports: DataFrame) -> None:
     """Fill :func:`latest_records` from stored records, taking the greatest of a repeated key."""
     best = _best_per_key(exports.withColumn("responseId", F.lit(None).cast("bigint")))
-    latest_records(lake).replace(best.select(*RECORD_KEY, "best.*"), rebalance=False)
+    latest_records(lake).replace(best.select(*RECORD_KEY, "best.*"))
 
 
 def merge_latest_records(lake: Lake, responses: DataFrame) -> None:
@@ -127,7 +129,7 @@ def merge_latest_records(lake: Lake, responses: DataFrame) -> None:
         answers = materialize(good_answers(responses), staging)
         offered = _best_per_key(export_records(answers, "responseId"))
         answered = sized(distinct_slices(answers), staging)
-        stored = table.read().join(answered, list(SLICE), "semi")
+        stored = table.read(where=covering_ranges(answered)).join(answered, list(SLICE), "semi")
         held = stored.select(*RECORD_KEY, _precedence().alias("held"))
         newer = F.col("held").isNull() | (F.col("best") > F.col("held"))
         winners = offered.join(held.hint("merge"), list(RECORD_KEY), "left").where(newer)

@@ -11,23 +11,17 @@ from pyspark.sql import functions as F
 
 from harvestlake import schemas
 from harvestlake.functions.units import METRIC_TONS_PER_POUND
+from harvestlake.operators import labels
 from harvestlake.operators.labels import Lookups, with_category
 from harvestlake.operators.rows import union_all
 from harvestlake.plans import models
 from harvestlake.session import concurrently
 from harvestlake.storage.lake import Lake
+from harvestlake.storage.names import SOURCE_NAMES, point_name
 from harvestlake.storage.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
-# The names under which SQL users find the sources: the exports, then the four lookups.
-SOURCE_NAMES = (
-    "external_commodity_data",
-    "external_commodity_ref",
-    "external_country_ref",
-    "external_region_ref",
-    "external_unit_ref",
-)
 CATEGORIES_NAME = "commodity_categories"
 
 _LAYOUTS = {
@@ -45,9 +39,34 @@ def expose(rows: DataFrame, name: str) -> DataFrame:
 
 
 def expose_sources(lake: Lake) -> dict[str, DataFrame]:
-    """Name the lake's exports and lookups. The files stay where and as they are."""
-    sources = (lake.exports.read(), *lake.lookups())
-    return {name: expose(rows, name) for name, rows in zip(SOURCE_NAMES, sources)}
+    """Name the lake's exports and lookups in the session. The files stay where and as they are."""
+    lake.name_sources()
+    return {name: lake.spark.table(name) for name in SOURCE_NAMES.values()}
+
+
+def publish_names(lake: Lake, database: str) -> list[str]:
+    """Give the five sources and the staging view lasting names in a database, and return those.
+
+    Every session that shares the catalog sees current rows through them, after any later refresh.
+    """
+    lake.name_sources(database)
+    source = {table: f"{database}.{name}" for table, name in SOURCE_NAMES.items()}
+    lake.spark.sql(
+        f"""
+        CREATE OR REPLACE VIEW {database}.staging_exports AS
+        SELECT e.commodityCode, coalesce(c.commodityName, '{labels.NO_COMMODITY}') AS commodityName,
+               e.countryCode, coalesce(k.countryDescription, '{labels.NO_COUNTRY}') AS countryName,
+               r.regionId, coalesce(r.regionName, '{labels.NO_REGION}') AS regionName,
+               {", ".join(schemas.MEASURES)}, e.weekEndingDate AS weekendingDate,
+               e.unitId, coalesce(lower(u.unitNames), '{labels.NO_UNIT}') AS unitName
+        FROM {source["exports"]} e
+        LEFT JOIN {source["commodities"]} c ON c.commodityCode = e.commodityCode
+        LEFT JOIN {source["countries"]} k ON k.countryCode = e.countryCode
+        LEFT JOIN {source["regions"]} r ON r.regionId = k.regionId
+        LEFT JOIN {source["units"]} u ON u.unitId = coalesce(e.unitId, c.unitId)
+        """
+    )
+    return [*SOURCE_NAMES.values(), "staging_exports"]
 
 
 def model_table(lake: Lake, name: str) -> SnapshotTable:
@@ -120,11 +139,8 @@ def rebuild_from_lake(lake: Lake, categories: DataFrame, **options) -> dict[str,
 
 def register_models(lake: Lake, database: str) -> None:
     """Point lasting views in a catalog database at the current files of the fact and the marts."""
-    for name in _LAYOUTS:
-        folder = model_table(lake, name).live_versions()[0].folder.replace("`", "``")
-        lake.spark.sql(
-            f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{folder}`"
-        )
+    for name, (schema, _) in _LAYOUTS.items():
+        point_name(f"{database}.{name}", model_table(lake, name), schema)
 
 
 def control_totals(published: Mapping[str, DataFrame]) -> DataFrame:
@@ -141,3 +157,19 @@ def control_totals(published: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return union_all(*(totals(name, rows) for name, rows in published.items()))
+
+
+def name_totals(named: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's rows, its different rows, and its ``weeklyExports`` where it has those."""
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        shipped = F.col("weeklyExports") if "weeklyExports" in rows.columns else F.lit(None)
+        different = rows.groupBy(*rows.columns).count()
+        return different.agg(
+            F.lit(name).alias("tableName"),
+            F.zeroifnull(F.sum("count")).alias("rowCount"),
+            F.count("*").alias("distinctRows"),
+            F.sum(shipped.cast("bigint") * F.col("count")).alias("weeklyExports"),
+        )
+
+    return union_all(*(totals(name, rows) for name, rows in named.items()))

@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.folders import sized
+from harvestlake.folders import sized, staging_area
 from harvestlake.functions.units import METRIC_TONS_PER_POUND, METRIC_TONS_WEEKLY
 from harvestlake.operators.labels import Lookups, with_labels_and_category, without_totals
+from harvestlake.operators.ranges import covering_ranges
 from harvestlake.operators.releases import distinct_slices
 from harvestlake.operators.rollups import MART_MEASURES, pounds_to_metric_tons
 from harvestlake.operators.rows import union_all
 from harvestlake.schemas import SLICE, WEEK, declare
 from harvestlake.storage.export_store import ExportStore
 from harvestlake.storage.lake import Lake
-from harvestlake.storage.tables import FULL, REMOVED
+from harvestlake.storage.tables import CHANGES, FULL, REMOVED
 
 _GROUP = declare(category="str", weekendingDate="datetime", unitName="str")
 _VALUE_COUNTS = {measure: f"{measure}Count" for measure in MART_MEASURES}
@@ -52,17 +53,23 @@ class WeeklyMart:
         self.table.replace(self._tally(_signed(store.read(latest), 1), latest))
 
     def update(self, store: ExportStore) -> None:
-        """Catch up with the slices replaced since. A store rewritten whole calls for a rebuild."""
+        """Catch up with the slices replaced since, stepping over compactions, which change no row.
+
+        Only a store that was replaced whole, or whose history was dropped, calls for a rebuild.
+        """
         applied = self._last_step()
         pending = [version for version in store.table.versions() if version.number > applied]
-        if any(version.scope == FULL for version in pending):
+        changes = [version for version in pending if version.scope == CHANGES]
+        if any(v.scope == FULL for v in pending) or not store.table.can_replay(applied):
             self.rebuild(store)
-        elif pending:
-            replaced = sized(distinct_slices(store.table.written(pending)))
-            old = store.read(applied).join(replaced, list(SLICE), "semi")
-            new = store.table.entries(pending).where(~F.col(REMOVED))
-            step = pending[-1].number
-            self._merge(self._tally(union_all(_signed(old, -1), _signed(new, 1)), step), step)
+        elif changes:
+            with staging_area(self.table.spark) as staging:
+                replaced = sized(distinct_slices(store.table.written(changes)), staging)
+                nearby = store.read(changes[0].number - 1, covering_ranges(replaced))
+                old = nearby.join(replaced, list(SLICE), "semi")
+                new = store.table.entries(changes).where(~F.col(REMOVED))
+                step = changes[-1].number
+                self._merge(self._tally(union_all(_signed(old, -1), _signed(new, 1)), step), step)
 
     def _last_step(self) -> int:
         live = self.table.live_versions()

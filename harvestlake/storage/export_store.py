@@ -3,36 +3,40 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestlake.operators.ranges import SLICE_BANDS, covering_ranges
 from harvestlake.operators.records import export_columns
 from harvestlake.schemas import EXPORTS, LANE, SLICE, WEEK, declare
 from harvestlake.storage.tables import REMOVED, KeyedTable
 
 SOURCED_EXPORTS = declare(EXPORTS, responseId="int")
-BY_YEAR_AND_LANE = {"partition_by": ("marketYear",), "sort_by": (*LANE, WEEK)}
+BY_YEAR_AND_LANE = {"partition_by": ("marketYear",), "sort_by": (*LANE, WEEK), "in_ranges": True}
 
 
 class ExportStore:
-    """Export records in Parquet, in one folder per market year and sorted by commodity.
+    """Export records in Parquet, with a folder per market year and a file per commodity range.
 
     A slice has a few hundred rows, so a folder for each would mean millions of tiny files. Reading
-    a slice instead prunes by the year's folder, then by Parquet's own statistics. Each row
-    remembers the response that it came from.
+    a slice instead prunes by the year's folder, then by Parquet's own statistics. A range may
+    end inside a commodity, so a huge one is split. Each row remembers the response it came from.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, SOURCED_EXPORTS, keys=SLICE, **BY_YEAR_AND_LANE)
+    def __init__(
+        self, spark: SparkSession, path: str, after_write: Callable[[], None] | None = None
+    ) -> None:
+        layout = {"keys": SLICE, "key_bands": SLICE_BANDS, **BY_YEAR_AND_LANE}
+        self.table = KeyedTable(spark, path, SOURCED_EXPORTS, after_write=after_write, **layout)
 
     def replace(self, records: DataFrame) -> None:
-        """Start over from records that were loaded elsewhere. They are sorted, not shuffled."""
+        """Start over from records that were loaded elsewhere."""
         unsourced = records.withColumn("responseId", F.lit(None).cast("bigint"))
-        self.table.replace(unsourced, rebalance=False)
+        self.table.replace(unsourced)
 
     def replace_slices(self, answers: DataFrame) -> None:
         """Publish good answers, at most one per slice, all at once. No records empty a slice."""
@@ -40,14 +44,15 @@ class ExportStore:
         emptied = F.isnull("record").alias(REMOVED)
         self.table.upsert(exploded.select(*export_columns("record"), "responseId", emptied))
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """Every stored record, now or at an earlier version."""
-        return self.table.read(as_of).drop("responseId")
+    def read(self, as_of: int | None = None, where: Column | None = None) -> DataFrame:
+        """The records now or at an earlier version, of all slices or those that meet ``where``."""
+        return self.table.read(as_of, where).drop("responseId")
 
     def read_slices(self, work_list: DataFrame | Iterable[tuple[int, int]]) -> DataFrame:
         """The records of some slices, given as a table or as (commodity, market year) pairs."""
         if isinstance(work_list, DataFrame):
-            return self.read().join(work_list, list(SLICE), "semi").select(*EXPORTS.names)
+            nearby = self.read(where=covering_ranges(work_list))
+            return nearby.join(work_list, list(SLICE), "semi").select(*EXPORTS.names)
         codes_by_year = defaultdict(list)
         for code, year in work_list:
             codes_by_year[year].append(code)
@@ -55,12 +60,13 @@ class ExportStore:
             (F.col("marketYear") == year) & F.col("commodityCode").isin(codes)
             for year, codes in codes_by_year.items()
         )
-        return self.table.read(where=reduce(or_, wanted, F.lit(False))).drop("responseId")
+        return self.read(where=reduce(or_, wanted, F.lit(False)))
 
-    def loaded_responses(self) -> DataFrame:
+    def loaded_responses(self, where: Column | None = None) -> DataFrame:
         """The ``loadedId`` of the newest response that each slice took, even if that emptied it."""
         sourced = self.table.written(self.table.live_versions()).where(F.isnotnull("responseId"))
-        return sourced.groupBy(*SLICE).agg(F.max("responseId").alias("loadedId"))
+        wanted = sourced if where is None else sourced.where(where)
+        return wanted.groupBy(*SLICE).agg(F.max("responseId").alias("loadedId"))
 
     def compact(self) -> None:
         """Rewrite the store as few large files. The old ones serve readers until that is done."""

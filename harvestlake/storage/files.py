@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from harvestlake.folders import matching_paths
-from harvestlake.operators.conform import checked, column, conform_schema, empty_table
+from harvestlake.operators.conform import checked, column, empty_table
+from harvestlake.operators.rows import union_all
 from harvestlake.schemas import EXPORTS
+from harvestlake.session import configure
 
 # Spark's defaults would trim text, escape quotes with backslashes and cut times at milliseconds.
 _FULL_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -23,41 +33,91 @@ WRITE_OPTIONS = {
         "timestampNTZFormat": _FULL_TIME,
     },
 }
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A plain Parquet folder; no rows if nothing was written there yet."""
+    if not matching_paths(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType, *, missing_ok: bool = False
 ) -> DataFrame:
-    """Read the declared columns of CSV files by their header names, in any case and order.
+    """Read the declared columns of CSV files by each file's own header, in any case and order.
 
     Other columns are ignored. An empty field is null, while ``""`` is an empty text. A value that
     does not fit its type fails the job. With ``missing_ok``, no file reads as no rows.
     """
     if missing_ok and not matching_paths(spark, path):
         return empty_table(spark, schema)
-    text = spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue="\0")
-    header = {name.lower(): name for name in text.columns}
-    absent = [name for name in schema.names if name.lower() not in header]
+    lines = spark.read.text(path).select("value", "_metadata.file_path").where("value != ''")
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    files = numbered.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    alike = []
+    for header, uris in files.groupBy("header").agg(F.collect_list("file_path")).collect():
+        paths = [_GLOB_SIGN.sub(r"\\\g<0>", unquote(uri)) for uri in uris]
+        alike.append(read_alike_csv(spark, paths, next(csv.reader([header])), schema))
+    if not alike:
+        raise ValueError(f"{path} has no header")
+    return union_all(*alike)
+
+
+def read_alike_csv(
+    spark: SparkSession, paths: Sequence[str], header: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """:func:`read_csv` for files that are known to have the column names ``header``."""
+    position = {name.lower(): number for number, name in enumerate(header)}
+    absent = [name for name in schema.names if name.lower() not in position]
     if absent:
-        raise ValueError(f"{path} lacks the columns {absent}")
+        raise ValueError(f"{paths[0]} lacks the columns {absent}")
+    as_text = ", ".join(f"column{number} string" for number in range(len(header)))
+    options = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\0"}
+    text = spark.read.csv(list(paths), as_text, **options)
+    return text.select(*(_typed(text[position[field.name.lower()]], field) for field in schema))
 
-    def typed(field: T.StructField):
-        source = column(header[field.name.lower()])
-        if field.dataType == T.StringType():
-            return source.alias(field.name)
-        return checked(source.try_cast(field.dataType), F.nullif(source, F.lit("")), field.name)
 
-    return text.select(*(typed(field) for field in schema))
+def _typed(text: Column, field: T.StructField) -> Column:
+    if field.dataType == T.StringType():
+        return text.alias(field.name)
+    return checked(text.try_cast(field.dataType), F.nullif(text, F.lit("")), field.name)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read files that each hold one JSON array of records. A malformed file fails the job."""
-    return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+    """Read files that each hold one JSON array of records; numbers may be quoted.
+
+    A malformed file, or a value that does not fit its type, fails the job.
+    """
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    records = spark.read.schema(as_text).json(path, multiLine=True, mode="FAILFAST")
+    return records.select(*(_typed(column(field.name), field) for field in schema))
 
 
 def read_slice_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read export records kept as one Parquet file per slice, named ``*_<market year>.parquet``."""
-    files = spark.read.option("mergeSchema", True).parquet(pattern)
-    year = F.regexp_extract("_metadata.file_name", r"_(\d+)\.parquet$", 1).alias("marketYear")
-    stored = [name for name in files.columns if name in EXPORTS.names and name != "marketYear"]
-    return conform_schema(files.select(*stored, year), EXPORTS)
+    """Read export records kept as one Parquet file per slice, named ``*_<market year>.parquet``.
+
+    Files written by pandas have nanosecond times, which Spark's reader refuses, and each has its own
+    types. So tasks decode them with Arrow. Missing columns are null, others are ignored, and a value
+    that would not survive the conversion fails the job.
+    """
+    declared = to_arrow_schema(EXPORTS)
+
+    def records_in(content: pa.Buffer, year: int) -> Iterator[pa.RecordBatch]:
+        for batch in pq.ParquetFile(pa.BufferReader(content)).iter_batches():
+            found = dict(zip(batch.column_names, batch.columns))
+            found["marketYear"] = pa.repeat(year, len(batch))
+            columns = [found.get(f.name, pa.nulls(len(batch))).cast(f.type) for f in declared]
+            yield pa.record_batch(columns, schema=declared)
+
+    def decode(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in files:
+            for content, year in zip(*batch.columns):
+                yield from records_in(content.as_buffer(), year.as_py())
+
+    # As a filter on one listing, the name costs far less than a glob that is resolved file by file.
+    folder, _, name = pattern.rpartition("/")
+    files = configure(spark).read.load(folder or ".", "binaryFile", pathGlobFilter=name)
+    year = F.regexp_extract("path", r"_(-?\d+)\.parquet$", 1).cast("bigint").alias("marketYear")
+    return files.select("content", year).mapInArrow(decode, EXPORTS)

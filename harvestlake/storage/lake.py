@@ -6,27 +6,34 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from harvestlake import schemas
 from harvestlake.folders import matching_paths, scratch_folder
 from harvestlake.operators.labels import Lookups
 from harvestlake.session import concurrently, configure
+from harvestlake.storage.answer_log import AnswerLog
 from harvestlake.storage.export_store import ExportStore
+from harvestlake.storage.names import SOURCE_NAMES, point_name
 from harvestlake.storage.tables import KeyedTable, SnapshotTable
 
+# The session setting that tells which lake the session's own source names show.
+_NAMED_LAKE = "harvestlake.namedLake"
+
 
 class Lake:
     """Tables under a root URI, which may lie on any file system that Hadoop supports.
 
     The source tables are attributes: ``categories`` is the map in use, and ``category_seed`` a
     proposal for the next. Jobs declare what they derive with :meth:`snapshot` and :meth:`keyed`.
+    Once the sources have names, every write to one of them points its names at the new rows.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
-        self.exports = ExportStore(spark, self.path("exports"))
+        self.exports = ExportStore(spark, self.path("exports"), partial(self._follow, "exports"))
         self.release_catalog = self.snapshot(
             "release_catalog", schemas.RELEASE_CATALOG, file_format="json"
         )
@@ -36,9 +43,14 @@ class Lake:
         self.category_seed = self.snapshot("category_seed", schemas.CATEGORIES, file_format="csv")
         self.categories = self.snapshot("categories", schemas.CATEGORIES)
         self.lists = {
-            name: self.snapshot(name, schemas.TABLE_SCHEMAS[name]) for name in Lookups._fields
+            name: self.snapshot(name, schema, after_write=partial(self._follow, name))
+            for name, schema in schemas.TABLE_SCHEMAS.items()
+            if name in Lookups._fields
         }
         self.lists["release_catalog"] = self.release_catalog
+        self.logged_responses = AnswerLog(spark, self.root, "export_responses")
+        self.logged_lists = AnswerLog(spark, self.root, "lookup_payloads")
+        self._databases = self.snapshot("naming_databases", schemas.declare(database="str"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -71,8 +83,34 @@ class Lake:
         """The current commodity, country, region and unit lookups."""
         return Lookups(*(self.lists[name].read() for name in Lookups._fields))
 
+    def name_sources(self, database: str | None = None) -> None:
+        """Give the exports and lookups their names: lasting ones in a database, or the session's."""
+        if database is None:
+            self.spark.conf.set(_NAMED_LAKE, self.root)
+        else:
+            home = self.path(f"databases/{database}").replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{home}'")
+            if database not in (known := self._naming_databases()):
+                listed = F.explode(F.lit([*known, database])).alias("database")
+                self._databases.replace(self.spark.range(1).select(listed))
+        for source in SOURCE_NAMES:
+            self._follow(source)
+
     def superseded(self) -> list[str]:
         """The folders of all tables that no new reader needs."""
         paths = matching_paths(self.spark, f"{self.root}/*")
         tables = (SnapshotTable(self.spark, path, StructType()) for path in paths)
         return [folder for table in tables for folder in table.superseded()]
+
+    def _naming_databases(self) -> list[str]:
+        if not self._databases.versions():
+            return []
+        return [row.database for row in self._databases.read().collect()]
+
+    def _follow(self, source: str) -> None:
+        name = SOURCE_NAMES[source]
+        if self.spark.conf.get(_NAMED_LAKE, None) == self.root:
+            self.sources()[source].read().createOrReplaceTempView(name)
+        table = self.exports.table if source == "exports" else self.lists[source]
+        for database in filter(self.spark.catalog.databaseExists, self._naming_databases()):
+            point_name(f"{database}.{name}", table, schemas.TABLE_SCHEMAS[source])

@@ -6,33 +6,45 @@ what it replaces. Here every write goes to a new numbered folder, and counts onc
 
     <table>/full/version=1/       all rows
     <table>/changes/version=2/    all rows of some keys
+    <table>/compacted/version=3/  the same rows as before, in one version
 
-A table has one writer at a time. Nothing is ever deleted; ``superseded()`` lists the folders that
-a retention policy may drop.
+A table has one writer at a time. ``superseded()`` lists the folders that a retention policy may
+drop, and ``vacuum()`` deletes those of them that this run wrote.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import time
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from harvestlake.folders import folder_bytes, matching_paths, sized
+from harvestlake.folders import (
+    broadcast_threshold,
+    fits_broadcast,
+    folder_bytes,
+    matching_paths,
+    remove_own_folder,
+)
 from harvestlake.operators.conform import empty_table
+from harvestlake.operators.ranges import covering_ranges
 from harvestlake.operators.rows import union_all
 from harvestlake.schemas import declare
-from harvestlake.storage.files import WRITE_OPTIONS, read_csv
+from harvestlake.storage.files import WRITE_OPTIONS, read_alike_csv
 
 FULL = "full"
 CHANGES = "changes"
+COMPACTED = "compacted"
 REMOVED = "removed"
+GRACE_SECONDS = 24 * 3600
 
-_VERSION_FOLDER = re.compile(rf".*/({FULL}|{CHANGES})/version=(\d+)")
+_SCOPES = (FULL, CHANGES, COMPACTED)
+_VERSION_FOLDER = re.compile(rf".*/({'|'.join(_SCOPES)})/version=(\d+)")
 
 
 class Version(NamedTuple):
@@ -50,7 +62,10 @@ class SnapshotTable:
     Rows that agree in ``partition_by`` and ``cluster_by`` are brought together and sorted, so that
     readers can skip the rest. Adaptive execution sizes the files, splitting a hot key and merging
     small ones; range partitioning could not split one key, and would compute its input twice.
-    ``sort_by`` orders rows further within each file.
+    ``sort_by`` orders rows further within each file. With ``in_ranges`` each file holds its own
+    range of that order, and there are as many ranges as the data needs files.
+
+    ``after_write`` is called whenever a new version is complete.
     """
 
     spark: SparkSession
@@ -60,6 +75,9 @@ class SnapshotTable:
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    in_ranges: bool = False
+    after_write: Callable[[], None] | None = None
+    _own: dict[Version, float] = field(default_factory=dict, init=False, compare=False)
 
     def replace(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read from the new files.
@@ -75,7 +93,7 @@ class SnapshotTable:
         if not live:
             return empty_table(self.spark, self.schema)
         if self.file_format == "csv":
-            return read_csv(self.spark, live[0].folder, self.schema)
+            return read_alike_csv(self.spark, [live[0].folder], self.schema.names, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         return reader.load(live[0].folder).select(*self.schema.names)
 
@@ -84,9 +102,9 @@ class SnapshotTable:
         return self._list("/_SUCCESS")
 
     def live_versions(self, as_of: int | None = None) -> list[Version]:
-        """The writes that make up the table: its last full one, and all changes since."""
+        """The writes that make up the table: its last whole one, and all changes since."""
         versions = [v for v in self.versions() if as_of is None or v.number <= as_of]
-        start = max((v.number for v in versions if v.scope == FULL), default=0)
+        start = max((v.number for v in versions if v.scope != CHANGES), default=0)
         return [v for v in versions if v.number >= start]
 
     def superseded(self) -> list[str]:
@@ -95,27 +113,46 @@ class SnapshotTable:
         newest = live[-1].number if live else 0
         return [v.folder for v in self._list() if v.number < newest and v not in live]
 
+    def vacuum(self, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Delete the versions that this object wrote and, over ``grace_seconds`` ago, superseded.
+
+        Readers get that long to finish. What other runs wrote is never deleted here.
+        """
+        deadline = time.monotonic() - grace_seconds
+        settled = (v for v, at in self._own.items() if v.scope != CHANGES and at <= deadline)
+        base = max((version.number for version in settled), default=0)
+        for version in [version for version in self._own if version.number < base]:
+            remove_own_folder(self.spark, version.folder)
+            del self._own[version]
+
     def _list(self, marker: str = "") -> list[Version]:
-        paths = matching_paths(self.spark, f"{self.path}/{{{FULL},{CHANGES}}}/version=*{marker}")
+        paths = matching_paths(self.spark, f"{self.path}/{{{','.join(_SCOPES)}}}/version=*{marker}")
         found = filter(None, map(_VERSION_FOLDER.match, paths))
         return sorted(Version(int(match[2]), match[1], match[0]) for match in found)
 
     def _write(self, rows: DataFrame, scope: str, rebalance: bool = True) -> None:
         together = [*self.partition_by, *self.cluster_by]
-        if rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        order = [*together, *self.sort_by]
+        if rebalance and self.in_ranges:
+            rows = rows.repartitionByRange(*order)
+        elif rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", *together)
         elif rebalance and self.cluster_by:
             rows = rows.repartition(*together)
-        if order := [*together, *self.sort_by]:
+        if order:
             rows = rows.sortWithinPartitions(order)
         number = max((version.number for version in self._list()), default=0) + 1
+        version = Version(number, scope, f"{self.path}/{scope}/version={number}")
         (
             rows.write.format(self.file_format)
             .options(**WRITE_OPTIONS[self.file_format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .partitionBy(*self.partition_by)
-            .save(f"{self.path}/{scope}/version={number}")
+            .save(version.folder)
         )
+        self._own[version] = time.monotonic()
+        if self.after_write:
+            self.after_write()
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -126,9 +163,13 @@ class KeyedTable(SnapshotTable):
     own rows; readers take each key from the newest version that has it. The table compacts itself
     once ``compact_after`` updates together outweigh its last full version, so the cost of
     rewriting stays in proportion to what was written.
+
+    ``key_bands`` names whole-number keys by which the files are laid out, as ``covering_ranges``
+    takes them. When too many keys were updated to broadcast them, only their ranges are shuffled.
     """
 
     keys: Sequence[str]
+    key_bands: Mapping[str, int] | None = None
     compact_after: int = 8
 
     def upsert(self, rows: DataFrame) -> None:
@@ -140,6 +181,7 @@ class KeyedTable(SnapshotTable):
         self._write(rows.select(*self.schema.names, removed.alias(REMOVED)), CHANGES)
         if self._updates_outweigh_base():
             self.compact()
+            self.vacuum()
 
     def read(self, as_of: int | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, or those that the table held at version ``as_of``.
@@ -155,10 +197,8 @@ class KeyedTable(SnapshotTable):
         stored = self.written(versions).where(wanted)
         if len(versions) > 1:
             later = self.written(versions[1:]).where(wanted)
-            newest = sized(later.groupBy(*self.keys).agg(F.max("version").alias("version")))
-            overtaken = [F.col(f"stored.{k}").eqNullSafe(F.col(f"newest.{k}")) for k in self.keys]
-            overtaken.append(F.col("stored.version") < F.col("newest.version"))
-            stored = stored.alias("stored").join(newest.alias("newest"), overtaken, "anti")
+            newest = later.groupBy(*self.keys).agg(F.max("version").alias("version"))
+            stored = self._not_overtaken(stored, newest)
         return stored.select(*self.schema.names, F.col(REMOVED).eqNullSafe(True).alias(REMOVED))
 
     def written(self, versions: Sequence[Version]) -> DataFrame:
@@ -166,14 +206,45 @@ class KeyedTable(SnapshotTable):
         schema = declare(self.schema, removed="bool", version="int")
         scans = [
             self.spark.read.load(folders, self.file_format, schema, basePath=f"{self.path}/{scope}")
-            for scope in (FULL, CHANGES)
+            for scope in _SCOPES
             if (folders := [version.folder for version in versions if version.scope == scope])
         ]
         return union_all(*scans) if scans else empty_table(self.spark, schema)
 
+    def can_replay(self, after: int) -> bool:
+        """Whether all updates after a version are still there, and so are the rows they replaced."""
+        later = [version for version in self.versions() if version.number > after]
+        if all(version.scope == CHANGES for version in later):
+            return True
+        earlier = self.live_versions(after + 1)
+        start = earlier[0].number if earlier and earlier[0].scope != CHANGES else 1
+        return {v.number for v in self._list()} >= set(range(start, later[-1].number))
+
     def compact(self) -> None:
         """Fold all updates into one version of few large files, which reads without a join."""
-        self._write(self.entries(self.live_versions()), FULL)
+        self._write(self.entries(self.live_versions()), COMPACTED)
+
+    def _not_overtaken(self, stored: DataFrame, newest: DataFrame) -> DataFrame:
+        """The stored rows whose key has no later version in ``newest``."""
+        overtaken = [F.col(f"stored.{k}").eqNullSafe(F.col(f"newest.{k}")) for k in self.keys]
+        overtaken.append(F.col("stored.version") < F.col("newest.version"))
+
+        def current(rows: DataFrame, strategy: str) -> DataFrame:
+            later = newest.hint(strategy).alias("newest")
+            return rows.alias("stored").join(later, overtaken, "anti")
+
+        if fits_broadcast(newest) or self._key_bytes(newest) <= broadcast_threshold(self.spark):
+            return current(stored, "broadcast")
+        if not self.key_bands:
+            return current(stored, "merge")
+        touched = covering_ranges(newest, self.key_bands)
+        untouched = stored.where(~touched.eqNullSafe(True))
+        return union_all(untouched, current(stored.where(touched), "merge"))
+
+    def _key_bytes(self, newest: DataFrame) -> int:
+        """The measured size of a list of keys. Spark would estimate it by all the updated rows."""
+        row_bytes = 8 * (len(self.keys) + 2) + F.octet_length(F.concat_ws("", *self.keys))
+        return newest.agg(F.sum(row_bytes)).first()[0] or 0
 
     def _updates_outweigh_base(self) -> bool:
         base, *updates = self.live_versions()

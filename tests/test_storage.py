@@ -1,6 +1,7 @@
 """Versioned tables, the export store, and files that must read back as written."""
 
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from harvestlake.folders import matching_paths, materialize, shared_root, staging_area
 from harvestlake.operators.records import good_answers
+from harvestlake.plans import queries
 from harvestlake.plans.category_seed import load_category_seed
-from harvestlake.plans.queries import fact_exports
+from harvestlake.plans.legacy import adopt_legacy_lake
 from harvestlake.schemas import RELEASE_STATE, UNITS
 from harvestlake.sources.tables import Tables
 from harvestlake.storage.files import read_csv, read_json_arrays, read_slice_files
-from tests.support import assert_rows, frame, record, response, settings, week
+from tests.support import assert_rows, frame, record, response, settings, week, write_tables
 
 AWKWARD_TEXTS = [" padded ", " ", "", None, 'a "b", c', "one\ntwo", "one\r\ntwo\r"]
 AWKWARD_TEXTS += ["back\\", "#é", '""']
@@ -86,7 +88,8 @@ def test_a_table_compacts_itself_only_when_updates_outweigh_it(spark, lake):
 
 def test_compaction_keeps_rows_and_what_is_known_of_emptied_slices(spark, lake, data_root):
     store = lake.exports
-    store.replace(Tables(spark, data_root / "sf0.001")["exports"].repartition(5))
+    exports = Tables(spark, data_root / "sf0.001")["exports"].repartition(5)
+    store.table.replace(exports.selectExpr("*", "bigint(NULL) AS responseId"), rebalance=False)
     answers = [response(7, []), response(8, [5], commodity=102)]
     store.replace_slices(good_answers(frame(spark, "export_responses", answers)))
     before = store.read()
@@ -102,18 +105,62 @@ def test_compaction_keeps_rows_and_what_is_known_of_emptied_slices(spark, lake,
         assert_rows(store.read_slices(work_list).select("weeklyExports"), [(5,), (6,)])
 
 
-def test_the_fact_is_clustered(spark, data_root):
+@pytest.mark.parametrize(
+    "model, columns",
+    [
+        ("fact_exports", ["countryName", "category"]),
+        ("category_week", ["category"]),
+        ("category_year", ["category", "reportingYear"]),
+        ("country_year", ["countryName", "reportingYear"]),
+    ],
+)
+def test_models_are_clustered(spark, data_root, model, columns):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        files = fact_exports(spark, data_root / "sf0.01").inputFiles()
+        files = getattr(queries, model)(spark, data_root / "sf0.01").inputFiles()
     seen = set()
     for file in files:
-        rows = pq.read_table(urlparse(file).path, columns=["countryName", "category"]).to_pylist()
-        keys = [(row["countryName"], row["category"] or "") for row in rows]
+        rows = pq.read_table(urlparse(file).path, columns=columns).to_pylist()
+        keys = [tuple((row[name] is not None, row[name]) for name in columns) for row in rows]
         assert keys == sorted(keys) and seen.isdisjoint(keys)
         seen.update(keys)
     assert len(files) > 1
 
 
+def test_a_years_files_hold_separate_ranges_of_commodities(spark, data_root, lake):
+    many_files = {
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_files):
+        lake.adopt(Tables(spark, data_root / "sf0.01"), "exports")
+    files = Path(lake.exports.table.path).glob("full/*/marketYear=2022/*.parquet")
+    codes = [pq.ParquetFile(file).read()["commodityCode"].drop_null().to_pylist() for file in files]
+    ranges = sorted((min(of_file), max(of_file)) for of_file in codes if of_file)
+    assert len(ranges) > 2 and all(low[1] <= high[0] for low, high in pairwise(ranges))
+
+
+def test_vacuum_deletes_only_its_own_versions_and_only_after_the_grace(spark, lake):
+    def folders():
+        return sorted(path.name for path in Path(table.path).glob("*/version=*"))
+
+    lake.keyed("units", UNITS, ["unitId"]).replace(frame(spark, "units", [(1, "a")]))
+    table = lake.keyed("units", UNITS, ["unitId"])
+    table.upsert(frame(spark, "units", [(2, "b")]))
+    table.compact()
+    table.vacuum()
+    assert folders() == ["version=1", "version=2", "version=3"]
+    table.vacuum(grace_seconds=0)
+    assert folders() == ["version=1", "version=3"]
+    assert_rows(table.read(), [(1, "a"), (2, "b")])
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("commodityCode,marketYear,releaseTimeStamp\n101,2023,\n")
+    (tmp_path / "b [2].csv").write_text("marketYear,x,commodityCode,releaseTimeStamp\n2024,,102,\n")
+    expected = [(101, 2023, None), (102, 2024, None)]
+    assert_rows(read_csv(spark, str(tmp_path), RELEASE_STATE), expected)
+
+
 def test_csv_is_read_by_header_name(spark, tmp_path):
     file = tmp_path / "state.csv"
     assert_rows(read_csv(spark, str(file), RELEASE_STATE, missing_ok=True), [])
@@ -139,6 +186,11 @@ def test_a_seed_saved_by_a_spreadsheet_loads(spark, tmp_path):
 def test_json_array_files(spark, tmp_path):
     (tmp_path / "units.json").write_text('[\n  {"unitId": 1, "unitNames": "Bales"},\n  {}\n]')
     assert_rows(read_json_arrays(spark, str(tmp_path), UNITS), [(1, "Bales"), (None, None)])
+    (tmp_path / "units.json").write_text('[{"unitId": "7"}]')
+    assert_rows(read_json_arrays(spark, str(tmp_path), UNITS), [(7, None)])
+    (tmp_path / "units.json").write_text('[{"unitId": 7.5}]')
+    with pytest.raises(Exception, match="Bad value in column unitId"):
+        read_json_arrays(spark, str(tmp_path), UNITS).collect()
 
 
 def test_slice_files_take_their_year_from_their_name(spark, tmp_path):
@@ -150,6 +202,24 @@ def test_slice_files_take_their_year_from_their_name(spark, tmp_path):
     assert_rows(records.select("marketYear", "weeklyExports", "weekEndingDate"), expected)
 
 
+def test_a_lake_written_by_pandas_is_adopted_once(spark, tmp_path, lake):
+    folder = write_tables(tmp_path / "old", units=[(1, "Tons")])
+    skipped_hour = datetime(2024, 3, 10, 2, 30)
+    times = pa.array([skipped_hour, None], pa.timestamp("ns"))
+    rows = pa.table({"commodityCode": [7, 7], "weekEndingDate": times, "unitId": [1.0, None]})
+    pq.write_table(rows, f"{folder}/commodity_7_2024.parquet")
+    pq.write_table(pa.table({}), f"{folder}/commodity_8_2024.parquet")
+    state = tmp_path / "state.csv"
+    state.write_text(f"commodityCode,marketYear,releaseTimeStamp\n7,2024,{week(0)}\n")
+    for _ in range(2):
+        adopt_legacy_lake(lake, folder, str(state))
+    stored = lake.exports.read().select("marketYear", "weekEndingDate", "unitId")
+    assert_rows(stored, [(2024, skipped_hour, 1), (2024, None, None)])
+    assert_rows(lake.lookups().units, [(1, "Tons")])
+    assert_rows(lake.release_state.read(), [(7, 2024, week(0))])
+    assert len(lake.exports.table.versions()) == 1
+
+
 def test_the_staging_area_is_cleared_even_after_an_error(spark):
     with pytest.raises(KeyError), staging_area(spark) as staging:
         assert materialize(spark.range(3), staging).count() == 3
