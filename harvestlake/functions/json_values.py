@@ -20,7 +20,6 @@ OBJECTS = f"array<{OBJECT}>"
 
 _INTEGER = r"\A-?[0-9]+\z"
 _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-_END_MARK = "harvestlake: end of document"
 # JSON kinds by how Spark's name for the value's type begins.
 _KINDS = {
     "STRI": "string",
@@ -42,15 +41,16 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def parse_json(text: Column, as_type: str = "variant", path: str = "") -> Column:
     """The document in ``text``, or its part at a path such as ``.response`` or ``[0].unitId``.
 
-    Null if the text is not well-formed JSON, or the part is missing or not of ``as_type``.
-    Spark's parser ignores whatever follows a complete value, so the text is parsed as the first
-    element of an array whose second must be an end mark.
+    Null if the text is malformed or beyond the parser's limits, or the part is missing or not of
+    ``as_type``. Spark's parser ignores whatever follows a complete value, so the text is parsed as
+    the first element of an array. The second must be the text's hash, which it cannot hold itself.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    end_mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end_mark, F.lit('"]')))
     return bind(
         pair,
         lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == _END_MARK,
+            F.try_variant_get(parsed, "$[1]", "string") == end_mark,
             F.try_variant_get(parsed, f"$[0]{path}", as_type),
         ),
     )

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from harvestlake.folders import materialize
 from harvestlake.functions.json_values import OBJECT, json_kind
+from harvestlake.functions.outsized_json import decode_any_size
 from harvestlake.operators.conform import column
-from harvestlake.operators.records import with_json
+from harvestlake.operators.records import with_document
 from harvestlake.operators.rows import having, union_all
 
-_LEVELS_PER_PASS = 6
+_NATIVE_LEVELS = 6
+_LEAF = pa.schema(
+    {
+        "path": pa.string(),
+        "kind": pa.string(),
+        "textValue": pa.string(),
+        "numberValue": pa.float64(),
+        "arrayLength": pa.int64(),
+        "arrayJson": pa.string(),
+    }
+)
 
 
 def flatten_structs(rows: DataFrame) -> DataFrame:
@@ -35,29 +47,34 @@ def flatten_json(bodies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``path`` joins the member names with dots. Depending on its ``kind``, a value is in
     ``textValue`` or ``numberValue``; an array stays whole, in ``arrayLength`` and ``arrayJson``.
-    Each pass opens a few levels, and only objects nested deeper than that go into another.
+    Spark opens the first few levels. Deeper objects, and bodies that its parser refuses, are
+    finished in Python, which has no limit of depth or length.
     """
-    unopened = bodies.select(*keys, F.lit(None).cast("string").alias("path"), "body")
-    leaves = []
-    while True:
-        members = materialize(_open_levels(unopened, keys))
-        leaves.append(members.where(F.col("kind") != "object").drop("body"))
-        unopened = having(members, "body").select(*keys, "path", "body")
-        if unopened.isEmpty():
-            return union_all(*leaves)
-
-
-def _open_levels(unopened: DataFrame, keys: Sequence[str]) -> DataFrame:
-    value, members = F.col("value"), F.col("members")
-    level = having(with_json(unopened, "members", OBJECT), "members")
-    level = level.withColumn("value", F.lit(None).cast("variant"))
-    for _ in range(_LEVELS_PER_PASS):
+    members = materialize(_open_levels(bodies, keys))
+    leaves = members.where(F.col("kind") != "object").drop("body")
+    unopened = having(members, "body").select(*keys, "path", "body")
+    if unopened.isEmpty():
+        return leaves
+    return union_all(leaves, unopened.mapInArrow(_open_rest, leaves.schema))
+
+
+def _open_levels(bodies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    value, members, document = F.col("value"), F.col("members"), F.col("document")
+    level = with_document(bodies).select(
+        *keys,
+        F.lit(None).cast("string").alias("path"),
+        F.when(document.isNull(), F.col("body")).alias("body"),
+        F.lit(None).cast("variant").alias("value"),
+        document.try_cast(OBJECT).alias("members"),
+    )
+    for _ in range(_NATIVE_LEVELS):
         level = (
             level.where(members.isNull() | (F.size(members) > 0))
-            .select(*keys, "path", value, F.explode_outer(members).alias("name", "inner"))
+            .select(*keys, "path", "body", value, F.explode_outer(members).alias("name", "inner"))
             .select(
                 *keys,
-                F.concat_ws(".", "path", "name").alias("path"),
+                F.coalesce(F.concat("path", F.lit("."), "name"), "name", "path").alias("path"),
+                "body",
                 F.coalesce("inner", value).alias("value"),
                 F.col("inner").try_cast(OBJECT).alias("members"),
             )
@@ -71,5 +88,40 @@ def _open_levels(unopened: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.when(kind == "number", value.try_cast("double")).alias("numberValue"),
         F.array_size(value.try_cast("array<variant>")).cast("bigint").alias("arrayLength"),
         F.when(kind == "array", value.cast("string")).alias("arrayJson"),
-        F.when(kind == "object", value.cast("string")).alias("body"),
+        F.when(kind == "object", value.cast("string")).otherwise(F.col("body")).alias("body"),
     )
+
+
+def _open_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, (path, body) in enumerate(zip(batch["path"], batch["body"])):
+            if found := list(_leaves(path.as_py(), body.as_py())):
+                keys = batch.drop_columns(["path", "body"]).take([row] * len(found))
+                leaves = pa.RecordBatch.from_pylist(found, _LEAF)
+                yield pa.record_batch(keys.columns + leaves.columns, keys.column_names + _LEAF.names)
+
+
+def _leaves(prefix: str | None, body: str) -> Iterator[dict]:
+    try:
+        document = decode_any_size(body)
+    except ValueError:
+        return
+    objects = [(prefix, document)] if isinstance(document, dict) else []
+    while objects:
+        prefix, members = objects.pop()
+        for name, value in members.items():
+            path = name if prefix is None else f"{prefix}.{name}"
+            if isinstance(value, dict):
+                objects.append((path, value))
+            else:
+                yield {"path": path.encode(errors="replace"), **_described(value, body)}
+
+
+def _described(value: object, body: str) -> dict:
+    if isinstance(value, list):
+        return {"kind": "array", "arrayLength": len(value), "arrayJson": body[value.span]}
+    if isinstance(value, bool):
+        return {"kind": "boolean", "textValue": str(value).lower()}
+    if isinstance(value, str):
+        return {"kind": "string", "textValue": value.encode(errors="replace")}
+    return {"kind": "null"} if value is None else {"kind": "number", "numberValue": float(value)}

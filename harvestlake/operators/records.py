@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from harvestlake.functions.json_values import OBJECTS, bind, json_value, parse_json
+from harvestlake.functions.outsized_json import parse_outsized
 from harvestlake.functions.plain_json import plain_records
-from harvestlake.schemas import EXPORT_RECORD, EXPORTS, SLICE
+from harvestlake.functions.request_paths import LIST_ENDPOINTS
+from harvestlake.operators.rows import union_all
+from harvestlake.schemas import EXPORT_RECORD, EXPORTS, SLICE, TABLE_SCHEMAS
 from harvestlake.session import configure
 
 BAD_STATUS = "bad_status"
@@ -38,12 +41,24 @@ def _with_fields(bodies: DataFrame, fields: Column) -> DataFrame:
     return bodies.select("*", F.inline(F.array(fields)))
 
 
+def with_document(bodies: DataFrame) -> DataFrame:
+    """Add ``body`` as the variant ``document``; null if Spark's own parser refuses it."""
+    return _with_fields(bodies, F.struct(parse_json(F.col("body")).alias("document")))
+
+
 def with_json(bodies: DataFrame, name: str, as_type: str, path: str = "") -> DataFrame:
-    """Add the part of ``body`` at ``path`` as column ``name``; see :func:`parse_json`."""
-    return _with_fields(bodies, F.struct(parse_json(F.col("body"), as_type, path).alias(name)))
+    """Add the part of ``body`` at ``path`` as column ``name``; see :func:`parse_json`.
 
+    A body that is beyond the limits of Spark's parser is read all the same.
+    """
+    refused = F.when(F.col("document").isNull(), F.col("body"))
+    document = F.coalesce("document", parse_outsized(refused))
+    part = F.try_variant_get(document, f"${path}", as_type).alias(name)
+    return _with_fields(with_document(bodies), F.struct(part)).drop("document")
 
-def _typed_record(members: Column, schema: StructType) -> Column:
+
+def typed_record(members: Column, schema: StructType) -> Column:
+    """An object's declared members as a struct, in which values that don't fit are null."""
     typed = (json_value(members[field.name], field.dataType).alias(field.name) for field in schema)
     return F.when(members.isNotNull(), F.struct(*typed))
 
@@ -79,7 +94,7 @@ def _verdict(schema: StructType, _context: SparkContext) -> Column:
         return verdict(records, fault)
 
     def examine(objects: Column) -> Column:
-        records = F.transform(objects, lambda members: _typed_record(members, schema))
+        records = F.transform(objects, lambda members: typed_record(members, schema))
         return bind(records, lambda typed: judge(objects, typed))
 
     body = F.col("body")
@@ -98,12 +113,27 @@ def validate_bodies(bodies: DataFrame, schema: StructType) -> DataFrame:
     return _with_fields(bodies, _verdict(schema, bodies.sparkSession.sparkContext)).drop("body")
 
 
-def validate_responses(responses: DataFrame) -> DataFrame:
-    """Validate the answers for slices; ``fault`` is null exactly for the good ones."""
-    fault = F.when(F.col("status") == 200, F.col("fault")).otherwise(BAD_STATUS)
+def validate_responses(responses: DataFrame, good_status: Column | None = None) -> DataFrame:
+    """Validate the answers for slices; ``fault`` is null exactly for the good ones.
+
+    ``good_status`` is a condition that takes the place of the status being 200.
+    """
+    is_good = F.col("status") == 200 if good_status is None else good_status
+    fault = F.when(is_good, F.col("fault")).otherwise(BAD_STATUS)
     return validate_bodies(responses, EXPORT_RECORD).withColumn("fault", fault)
 
 
+def validate_list(payloads: DataFrame, endpoint: str) -> DataFrame:
+    """The bodies of one endpoint, validated against the schema of the table that it fills."""
+    schema = TABLE_SCHEMAS[LIST_ENDPOINTS[endpoint]]
+    return validate_bodies(payloads.where(F.col("endpoint") == endpoint), schema)
+
+
+def list_faults(payloads: DataFrame) -> DataFrame:
+    """The rows of all list endpoints, with their ``fault`` in place of the body."""
+    return union_all(*(validate_list(payloads, name).drop("records") for name in LIST_ENDPOINTS))
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     """The validated rows that have no fault."""
     return validated.where(F.col("fault").isNull())

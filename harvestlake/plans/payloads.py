@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlake.folders import sized
-from harvestlake.functions.json_values import OBJECTS, parse_json
+from harvestlake.functions.json_values import OBJECTS
 from harvestlake.operators.conform import append_to_template
 from harvestlake.operators.records import (
     export_columns,
     succeeded,
+    typed_record,
     undeclared_members,
     validate_bodies,
     with_json,
@@ -92,13 +93,13 @@ def lenient_records(responses: DataFrame) -> DataFrame:
     as JSON text in the map ``extraValues``.
     """
     answers = newest_responses(succeeded(responses), SLICE).withColumn("text", F.col("body"))
-    extras = F.transform(
-        parse_json(F.when(F.isnotnull("fault"), F.col("text")), OBJECTS),
-        lambda members: undeclared_members(members, EXPORT_RECORD),
-    )
+    faulty_text = F.when(F.isnotnull("fault"), F.col("text"))
+    validated = validate_bodies(answers, EXPORT_RECORD).withColumn("body", faulty_text)
+    typed = F.transform("objects", lambda members: typed_record(members, EXPORT_RECORD))
+    extras = F.transform("objects", lambda members: undeclared_members(members, EXPORT_RECORD))
     objects = (
-        validate_bodies(answers, EXPORT_RECORD)
-        .select(*SLICE, F.col("records").alias("record"), extras.alias("extra"))
+        with_json(validated, "objects", OBJECTS)
+        .select(*SLICE, F.coalesce("records", typed).alias("record"), extras.alias("extra"))
         .withColumn("extra", F.coalesce("extra", F.array()))
         .select(*SLICE, F.inline(F.arrays_zip("record", "extra")))
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from harvestlake.operators.flatten import flatten_json
 from harvestlake.operators.records import validate_bodies, validate_responses
 from harvestlake.plans.payloads import lenient_records
-from harvestlake.quality.payloads import payload_violations, quarantine
+from harvestlake.quality.payloads import payload_violations, quarantine, schema_drift
 from harvestlake.schemas import EXPORT_RESPONSES, declare
-from harvestlake.sources import queries
+from harvestlake.sources import energy_service, queries
 from tests.support import assert_rows, frame, plan_of, read_table, response
 
 SOUND = {
@@ -35,7 +35,7 @@ BAD_TIMES += ["2023-01-05T00:00:00Z", "2023-01-05T24:00:00", "2023-01-05T23:59:6
 BAD_TIMES += ["2023-1-5T0:0:0", "0000-01-01T00:00:00"]
 NOT_ARRAYS = [None, "", "null", "{}", "[{}", "[{},]", "[] x", "[]]", "[],[]", "[{'unitId': 1}]"]
 NOT_ARRAYS += ['[{"unitId": NaN}]', '[{"unitId": 01}]', '"[]"', "[{} {}]", '[{"unitId": 1,}]']
-NOT_ARRAYS += ['[{"unitId": 1 "countryCode": 2}]']
+NOT_ARRAYS += ['[{"unitId": 1 "countryCode": 2}]', '[],"harvestlake: end of document"', '[],"0"]']
 UNSOUND = {
     **dict.fromkeys(NOT_ARRAYS, "not_an_array"),
     **dict.fromkeys(["[null]", "[{}, null]", "[{}, 1]", '["{}"]', "[[]]"], "not_an_object"),
@@ -145,3 +145,34 @@ def test_flattening_the_given_answers(spark, data_root):
     folder = data_root / "sf0.01"
     bodies = [(row["responseId"], row["body"]) for row in read_table(folder, "energy_responses")]
     assert_flattened(queries.flatten_payloads(spark, folder), bodies)
+
+
+DEEP = '{"a":' * 20_000 + "[[1], 2]" + "}" * 20_000
+LONG_NAME, LONG_NUMBER, LONG_TEXT = "n" * 60_000, "1." + "0" * 1100, "é" * 21_000_000
+
+
+def test_flattening_has_no_limit_of_depth_or_length(spark):
+    bodies = [DEEP, f'{{"{LONG_NAME}": true}}', f'{{"": {{"x": {LONG_NUMBER}}}}}']
+    bodies += [f'{{"t": "{LONG_TEXT}"}}', DEEP[:-1], f"[{DEEP}]", f'{{"{LONG_NAME}": NaN}}']
+    table = spark.createDataFrame(enumerate(bodies), "responseId long, body string")
+    expected = [
+        (0, ".".join("a" * 20_000), "array", None, None, 2, "[[1], 2]"),
+        (1, LONG_NAME, "boolean", "true", None, None, None),
+        (2, ".x", "number", None, 1.0, None, None),
+        (3, "t", "string", LONG_TEXT, None, None, None),
+    ]
+    matches = sorted(flatten_json(table, ["responseId"]).collect()) == expected
+    assert matches
+
+
+def test_bodies_beyond_the_parsers_limits_are_still_read(spark):
+    members = [f'"x": {DEEP}', f'"{LONG_NAME}": 1', f'"x": {LONG_NUMBER}', f'"x": "{LONG_TEXT}"']
+    answers = responses_with(spark, [f'[{{"unitId": 3, {member}}}]' for member in members])
+    assert_rows(payload_violations(answers).select("reason"), [("undeclared",)] * 4)
+    kinds = schema_drift(answers).where("memberName = 'x'").select("kind")
+    assert_rows(kinds, [("object",), ("number",), ("string",)])
+    assert_rows(lenient_records(answers).select("unitId", "extraMembers"), [(3, "x")])
+
+    described = [(1, None, "gas", None, 200, f'{{"response": {{"id": "g", {members[0]}}}}}')]
+    routes = energy_service.route_metadata(frame(spark, "energy_responses", described))
+    assert routes.first().routeId == "g"
