@@ -11,15 +11,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from harvestlake.folders import matching_paths
+from harvestlake.folders import materialize, sized, staging_area
 from harvestlake.operators.conform import empty_table
-from harvestlake.operators.rows import unseen_rows
-from harvestlake.schemas import SLICE, declare
+from harvestlake.operators.ranges import SLICE_BANDS, covering_ranges
+from harvestlake.operators.releases import distinct_slices
+from harvestlake.operators.rows import union_all, unseen_rows
+from harvestlake.schemas import SLICE
 from harvestlake.session import is_local, set_defaults
+from harvestlake.storage.files import read_if_written
 from harvestlake.storage.lake import Lake
 
 # Without watermarks, state grows with the data and has to live on disk rather than on the heap.
@@ -70,11 +72,28 @@ def upsert_aggregate(lake: Lake, name: str, aggregate: DataFrame, keys: list[str
     return StreamJob(lake, name, writer.outputMode("update"), table.read)
 
 
-def read_if_written(lake: Lake, name: str, schema: StructType) -> DataFrame:
-    """A plain Parquet folder of the lake; no rows if nothing was written there yet."""
-    if not matching_paths(lake.spark, lake.path(name)):
-        return empty_table(lake.spark, schema)
-    return lake.spark.read.schema(schema).parquet(lake.path(name))
+@dataclass(frozen=True)
+class SliceLog:
+    """A table of distinct rows that only grows, in files that each hold a range of slices.
+
+    A batch reads just the ranges of its own slices, so its cost does not follow the history.
+    """
+
+    lake: Lake
+    name: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return read_if_written(self.lake.spark, self.lake.path(self.name), self.schema)
+
+    def add_unseen(self, rows: DataFrame, slices: DataFrame) -> DataFrame:
+        """Append the new ones of rows that belong to ``slices``; returns what those had before."""
+        earlier = self.read().where(covering_ranges(slices)).join(slices, list(SLICE), "semi")
+        order = list(dict.fromkeys([*SLICE, *self.schema.names]))
+        unseen = unseen_rows(rows, earlier).repartitionByRange(*order).sortWithinPartitions(*SLICE)
+        unseen.write.mode("append").parquet(self.lake.path(self.name))
+        return earlier
 
 
 def rederive_touched_slices(
@@ -83,19 +102,16 @@ def rederive_touched_slices(
     """Keep ``derive(all events)`` in a table, for results that a late event can overturn.
 
     Each batch adds its unseen events to a log. The slices that they belong to are then derived
-    anew from the log, and replace their earlier rows.
+    anew, and replace their earlier rows. ``derive`` must not mind an event being repeated.
     """
-    log_name, log_schema = f"{name}_events", declare(events.schema, batchId="int")
+    log = SliceLog(lake, f"{name}_events", events.schema)
     result_schema = derive(empty_table(lake.spark, events.schema)).schema
-    table = lake.keyed(name, result_schema, SLICE, sort_by=SLICE)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        unseen = unseen_rows(batch, read_if_written(lake, log_name, log_schema))
-        stamped = unseen.withColumn("batchId", F.lit(batch_id).cast("bigint"))
-        stamped.write.mode("append").parquet(lake.path(log_name))
+    table = lake.keyed(name, result_schema, SLICE, sort_by=SLICE, key_bands=SLICE_BANDS)
 
-        log = read_if_written(lake, log_name, log_schema)
-        touched = log.where(F.col("batchId") == batch_id).select(*SLICE).distinct()
-        table.upsert(derive(log.join(touched, list(SLICE), "semi").drop("batchId")))
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        with staging_area(lake.spark) as staging:
+            new = materialize(batch, staging)
+            earlier = log.add_unseen(new, sized(distinct_slices(new), staging))
+            table.upsert(derive(union_all(new, earlier)))
 
     return StreamJob(lake, name, events.writeStream.foreachBatch(apply), table.read)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from harvestlake.functions.request_paths import CATALOG_ENDPOINT
 from harvestlake.functions.times import DAY_MICROS, SECOND_MICROS, epoch_micros
-from harvestlake.operators.records import accepted, succeeded
+from harvestlake.operators.records import accepted, succeeded, validate_list
 from harvestlake.operators.releases import PREVIOUS, RELEASED
 from harvestlake.operators.rows import having, union_all
 from harvestlake.operators.skew import spread
-from harvestlake.plans.lists import validate_list
 from harvestlake.schemas import SLICE
 from harvestlake.storage.lake import Lake
 from harvestlake.streaming.jobs import StreamJob, rederive_touched_slices

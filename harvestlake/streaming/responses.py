@@ -10,38 +10,41 @@ from pyspark.sql import functions as F
 
 from harvestlake.folders import materialize, sized, staging_area
 from harvestlake.functions.times import hour_start
+from harvestlake.operators.ranges import covering_ranges
 from harvestlake.operators.records import accepted, export_records, good_answers, validate_responses
 from harvestlake.operators.releases import distinct_slices
 from harvestlake.operators.rows import having, newest_ids, responses_among, unseen_rows
 from harvestlake.operators.skew import spread
-from harvestlake.plans.refresh import LOAD_REPORT
-from harvestlake.schemas import EXPORTS, SLICE
+from harvestlake.schemas import EXPORTS, SLICE, SLICE_KEYS, declare
 from harvestlake.session import concurrently
 from harvestlake.storage.lake import Lake
 from harvestlake.storage.tables import KeyedTable
-from harvestlake.streaming.jobs import StreamJob, read_if_written, upsert_aggregate
+from harvestlake.streaming.jobs import SliceLog, StreamJob, upsert_aggregate
 
 
 def rejected_responses(lake: Lake) -> KeyedTable:
     """The answers that :func:`slice_upsert` turned down, each with its ``fault``."""
-    return lake.keyed("rejected_responses", LOAD_REPORT, ["responseId"])
+    schema = declare(SLICE_KEYS, responseId="int", status="int32", fault="str")
+    return lake.keyed("rejected_responses", schema, ["responseId"])
 
 
 def slice_upsert(lake: Lake, responses: DataFrame) -> StreamJob:
     """Let each good answer replace its slice in the export store, unless a newer one has."""
+    rejected = rejected_responses(lake)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with staging_area(lake.spark) as staging:
             answers = materialize(validate_responses(spread(batch)), staging)
+            loaded = lake.exports.loaded_responses(covering_ranges(answers))
             newer = (
                 newest_ids(accepted(answers), SLICE)
-                .join(lake.exports.loaded_responses(), list(SLICE), "left")
+                .join(loaded, list(SLICE), "left")
                 .where(F.isnull("loadedId") | (F.col("responseId") > F.col("loadedId")))
             )
             concurrently(
                 lake.spark,
-                partial(lake.exports.replace_slices, responses_among(answers, newer)),
-                partial(rejected_responses(lake).upsert, having(answers, "fault")),
+                partial(lake.exports.replace_slices, responses_among(answers, newer, staging)),
+                partial(rejected.upsert, having(answers, "fault")),
             )
 
     writer = responses.writeStream.foreachBatch(apply)
@@ -54,17 +57,14 @@ def distinct_records(lake: Lake, responses: DataFrame) -> StreamJob:
     The table itself is the memory of what was seen. A streaming deduplication would hold a second
     copy of it as state, and would send all copies of a record to one task.
     """
-    name = "distinct_records"
-    read = partial(read_if_written, lake, name, EXPORTS)
+    log = SliceLog(lake, "distinct_records", EXPORTS)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with staging_area(lake.spark) as staging:
             answers = materialize(good_answers(spread(batch)), staging)
-            seen = read().join(sized(distinct_slices(answers), staging), list(SLICE), "semi")
-            unseen = unseen_rows(export_records(answers), seen)
-            unseen.write.mode("append").parquet(lake.path(name))
+            log.add_unseen(export_records(answers), sized(distinct_slices(answers), staging))
 
-    return StreamJob(lake, name, responses.writeStream.foreachBatch(apply), read)
+    return StreamJob(lake, log.name, responses.writeStream.foreachBatch(apply), log.read)
 
 
 def fetch_health(lake: Lake, responses: DataFrame) -> StreamJob:

@@ -124,3 +124,20 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def rows_through(rows, operator):
+    """Run a query, and count the rows that its scans or shuffles of the named kind put out."""
+
+    def count(node):
+        name, metrics = node.nodeName(), node.metrics()
+        if name == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        metric = "shuffleRecordsWritten" if name == "Exchange" else "numOutputRows"
+        own = metrics.apply(metric).value() if name.strip() == operator else 0
+        return own + sum(count(node.children().apply(i)) for i in range(node.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())

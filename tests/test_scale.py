@@ -1,22 +1,38 @@
 """Plans that must hold on large data, and the paths that only hot groups take."""
 
 import re
+from hashlib import md5
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from harvestlake.folders import sized
+from harvestlake.analytics import queries as reports
+from harvestlake.analytics.overlap import candidate_pairs
+from harvestlake.folders import matching_paths, shared_root, sized
+from harvestlake.operators.fuzzy_join import MAX_CROWD, close_pairs, pairs_to_compare
 from harvestlake.operators.labels import Lookups, with_category
+from harvestlake.operators.ranges import covering_ranges
 from harvestlake.operators.records import good_answers
 from harvestlake.operators.rows import newest_responses
 from harvestlake.plans import models
 from harvestlake.plans.models import fact_of, yearly_fact_of
 from harvestlake.plans.revisions import write_record_history
 from harvestlake.quality.figures import accumulated_exports_audit
-from harvestlake.schemas import SLICE
+from harvestlake.schemas import EXPORTS, SLICE
 from harvestlake.sources.tables import Tables
 from harvestlake.statements import statement
-from tests.support import assert_matches_sql, duckdb_over, plan_of, settings
+from harvestlake.streaming.jobs import SliceLog
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    duckdb_over,
+    frame,
+    plan_of,
+    response,
+    rows_through,
+    settings,
+)
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -95,3 +111,83 @@ def test_history_by_blocks_equals_the_plain_one(spark, data_dir, lake):
     responses = Tables(spark, data_dir)["export_responses"]
     history = write_record_history(lake, responses, max_versions=2)
     assert_matches_sql(history, duckdb_over(data_dir), statement("record_history"))
+
+
+def test_only_the_updated_ranges_are_shuffled_without_broadcasts(spark, tables, lake):
+    lake.adopt(tables, "exports")
+    answers = [response(1, [5], 101, 2022), response(2, [], 102, 2024)]
+    lake.exports.replace_slices(good_answers(frame(spark, "export_responses", answers)))
+    replaced = lake.exports.read(as_of=1).join(frame(spark, "export_responses", answers), [*SLICE])
+    with settings(spark, NO_BROADCASTS):
+        current = lake.exports.read()
+        assert rows_through(current, "Exchange") <= replaced.count() + 10
+    assert_rows(current, lake.exports.read().collect())
+
+
+def test_ranges_cover_all_keys_and_little_else(spark):
+    keys = [(n, 2023) for n in (*range(100), *range(5000, 5100))] + [(None, 2020), (7, None)]
+    others = [(2500, 2023), (50, 2022), (None, 2023)]
+    covering = covering_ranges(frame(spark, "release_state", keys))
+    assert_rows(frame(spark, "release_state", keys + others).where(covering).select(*SLICE), keys)
+    extreme = frame(spark, "release_state", [(-(2**63), 1), (2**63 - 1, 1)])
+    assert extreme.where(covering_ranges(extreme)).count() == 2
+    assert extreme.where(covering_ranges(extreme.limit(0))).isEmpty()
+
+
+def test_a_small_batch_reads_only_its_range_of_a_long_history(spark, tables, lake):
+    history = tables["exports"].where("commodityCode IS NOT NULL")
+    batch = history.where("commodityCode = 101 AND marketYear = 2022")
+    one_slice = frame(spark, "release_state", [(101, 2022)])
+    log = SliceLog(lake, "log", EXPORTS)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        log.add_unseen(history, history.select(*SLICE))
+        lake.exports.table.replace(history.withColumn("responseId", F.lit(1).cast("bigint")))
+    logged = log.read().count()
+    assert rows_through(log.add_unseen(batch, one_slice), "Scan parquet") < logged / 4
+    assert log.read().count() == logged
+    loaded = lake.exports.loaded_responses(covering_ranges(one_slice))
+    assert rows_through(loaded, "Scan parquet") < logged / 4
+
+
+def lot_names(spark, column, numbers):
+    stem = "frozen boneless beef, chilled and vacuum packed for export, lot "
+    names = [(stem + md5(b"%d" % number).hexdigest()[:8],) for number in numbers]
+    return spark.createDataFrame(names, [column])
+
+
+def test_names_that_differ_only_in_a_lot_code_are_not_all_compared(spark, tmp_path):
+    for size in (500, 1000):
+        texts = lot_names(spark, "text", range(size))
+        candidates = lot_names(spark, "candidate", range(size - 1, 2 * size - 1))
+        assert pairs_to_compare(texts, candidates, str(tmp_path), max_crowd=2).count() < 20 * size
+    assert pairs_to_compare(texts, candidates, str(tmp_path)).count() < MAX_CROWD * size
+    assert_rows(close_pairs(texts, candidates).where("distance = 0").select("distance"), [(0,)])
+
+
+def test_a_shipment_that_all_commodities_share_proposes_no_pairs(spark, tmp_path):
+    elements = spark.range(40_000).selectExpr("id div 10 AS setId", "if(id % 10 = 0, 0, id) element")
+    assert candidate_pairs(elements, 0.2, str(tmp_path)).isEmpty()
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all intermediate tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path)
+    )
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
+
+
+def test_the_dashboard_scans_the_exports_once(spark, tables, written_plans):
+    result = reports.dashboard_extracts(spark, tables.folder)
+    assert "".join([*written_plans, plan_of(result)]).count("/exports.parquet") == 1
+
+
+def test_balancing_reads_two_years_and_leaves_only_its_result(spark, tables, written_plans):
+    scratch = f"{shared_root(spark)}/harvestlake/*"
+    before = len(matching_paths(spark, scratch))
+    reports.balance_trade_matrix(spark, tables.folder)
+    assert "GreaterThanOrEqual(weekEndingDate,2022-01-01" in written_plans[0]
+    assert len(matching_paths(spark, scratch)) == before + 1
