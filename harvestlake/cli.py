@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from harvestlake.folders import materialize
 from harvestlake.functions.units import METRIC_TONS_PER_POUND
-from harvestlake.plans import category_seed, refresh, warehouse
+from harvestlake.plans import category_seed, legacy, panel, refresh, warehouse
 from harvestlake.registry import all_queries
 from harvestlake.schemas import CATEGORY_SHEET, COMMODITIES, RELEASE_STATE
 from harvestlake.session import cluster_session
@@ -32,7 +32,7 @@ def _service(lake: Lake, args: Namespace) -> ExportService:
     if args.recorded:
         return RecordedService(Tables(lake.spark, args.recorded))
     client = ApiClient(args.service_url, args.key_variable, connections=args.connections)
-    return LiveService(lake.spark, client)
+    return LiveService(lake, client)
 
 
 def _refresh(args: Namespace) -> None:
@@ -52,6 +52,7 @@ def _rebuild(args: Namespace) -> None:
     options = {"test_run": args.test_run, "pound_factor": args.pound_factor}
     published = warehouse.rebuild_from_lake(lake, categories, **options)
     if args.database:
+        warehouse.publish_names(lake, args.database)
         warehouse.register_models(lake, args.database)
     warehouse.control_totals(published).show(truncate=False)
 
@@ -64,8 +65,11 @@ def _backfill(args: Namespace) -> None:
 
 
 def _adopt(args: Namespace) -> None:
-    """Take over existing slice files and their release state."""
+    """Take over an old lake, or only its slice files, with their release state."""
     lake = _lake(args)
+    if args.folder:
+        legacy.adopt_legacy_lake(lake, args.folder, args.state)
+        return
     lake.exports.replace(read_slice_files(lake.spark, args.slices))
     lake.release_state.replace(read_csv(lake.spark, args.state, RELEASE_STATE, missing_ok=True))
 
@@ -81,6 +85,13 @@ def _seed(args: Namespace) -> None:
     print(lake.category_seed.live_versions()[0].folder)
 
 
+def _panel(args: Namespace) -> None:
+    """Publish the panel with one row per lane and week, and quarantine what does not fit it."""
+    lake = _lake(args)
+    panel.publish_weekly_panel(lake, lake.exports.read())
+    panel.panel_quarantine(lake).read().groupBy("reason").count().show()
+
+
 def _compact(args: Namespace) -> None:
     """Rewrite the export store as few large files."""
     _lake(args).exports.compact()
@@ -145,7 +156,7 @@ def _parser() -> ArgumentParser:
     models.add_argument("--categories", required=True, help="the category map, as CSV")
     models.add_argument("--test-run", action="store_true", help="cap staging at 100 rows")
     models.add_argument("--pound-factor", type=float, default=METRIC_TONS_PER_POUND)
-    models.add_argument("--database", help="also name the fact and marts in this database")
+    models.add_argument("--database", help="give sources and models lasting names there")
 
     parser = ArgumentParser(prog="harvestlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -159,11 +170,14 @@ def _parser() -> ArgumentParser:
     command(_rebuild, lake, models)
     command(_backfill, lake, service).add_argument("--commodity", type=int, required=True)
     adopt = command(_adopt, lake)
-    adopt.add_argument("--slices", required=True, help="glob of files named *_<year>.parquet")
+    old_files = adopt.add_mutually_exclusive_group(required=True)
+    old_files.add_argument("--folder", help="holds the slice files and the four lookups")
+    old_files.add_argument("--slices", help="glob of files named *_<year>.parquet")
     adopt.add_argument("--state", required=True, help="CSV of loaded releases; may be missing")
     seed = command(_seed, lake)
     seed.add_argument("--sheet", required=True, help="the sheet, saved as CSV")
     seed.add_argument("--commodities", help="JSON array to use instead of the lake's lookup")
+    command(_panel, lake)
     command(_compact, lake)
     command(_superseded, lake)
     stream = command(_stream, lake, data)

@@ -1,4 +1,4 @@
--- Every object of every status-200 answer in the shape of the exports; misfits are null.
+-- Every object of every answer in the shape of the exports; misfits are null.
 -- uses: response_elements, response_members
 SELECT e.commodityCode,
        max(asInteger) FILTER (memberName = 'countryCode') AS countryCode,

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from harvestlake.folders import materialize, staging_area
 from harvestlake.functions.request_paths import LIST_ENDPOINTS
+from harvestlake.operators.conform import empty_table
 from harvestlake.operators.history import periods
-from harvestlake.operators.records import accepted, validate_bodies
+from harvestlake.operators.records import accepted, validate_list
 from harvestlake.operators.rows import having, union_all
-from harvestlake.schemas import COMMODITIES, TABLE_SCHEMAS, declare
+from harvestlake.schemas import COMMODITIES, declare
 from harvestlake.session import concurrently
 from harvestlake.storage.lake import Lake
 from harvestlake.storage.tables import SnapshotTable
@@ -28,16 +29,10 @@ COMMODITY_HISTORY = declare(COMMODITIES, validFrom="datetime", validTo="datetime
 
 
 def poll_report(lake: Lake) -> SnapshotTable:
-    """How each poll fared in the last refresh of the lists; ``fault`` is null if it was sound."""
+    """The polls that the last refresh of the lists tried; ``fault`` is null for a sound one."""
     return lake.snapshot("poll_report", POLL_REPORT)
 
 
-def validate_list(payloads: DataFrame, endpoint: str) -> DataFrame:
-    """The bodies of one endpoint, validated against the schema of the table that it fills."""
-    schema = TABLE_SCHEMAS[LIST_ENDPOINTS[endpoint]]
-    return validate_bodies(payloads.where(F.col("endpoint") == endpoint), schema)
-
-
 def _judge_polls(validated: DataFrame) -> DataFrame:
     return validated.groupBy("endpoint", "polledAt").agg(
         F.count("*").alias("bodies"),
@@ -52,26 +47,30 @@ def refresh_lists(
     """Replace each list's table with its latest poll in which every body is sound.
 
     A long list comes in many bodies, and part of a list would silently drop entries. So one bad
-    body rejects its poll, and a list without a sound poll keeps its old table.
+    body rejects its poll, and a list without a sound poll keeps its old table. Polls are tried from
+    the newest back and each is parsed once, so the work does not grow with their history.
     """
-    verdicts = (validate_list(payloads, endpoint).drop("records") for endpoint in endpoints)
-    polls = poll_report(lake).replace(_judge_polls(union_all(*verdicts)))
-    sound_time = F.when(F.col("fault").isNull(), F.col("polledAt"))
-    per_endpoint = polls.groupBy("endpoint").agg(F.max(sound_time).cast("string"), F.count("fault"))
-
-    replacements = []
-    for endpoint, latest, rejected in per_endpoint.collect():
-        if rejected:
-            log.warning("Rejected %d polls of %s; see the table poll_report", rejected, endpoint)
-        if latest is not None:
-            replacements.append(partial(_replace_list, lake, payloads, endpoint, latest))
-    concurrently(lake.spark, *replacements)
-
-
-def _replace_list(lake: Lake, payloads: DataFrame, endpoint: str, polled_at: str) -> None:
-    poll = payloads.where(F.col("polledAt") == F.lit(polled_at).cast("timestamp_ntz"))
-    records = validate_list(poll, endpoint).select(F.inline("records"))
-    lake.lists[LIST_ENDPOINTS[endpoint]].replace(records)
+    with staging_area(lake.spark) as staging:
+        refreshes = (partial(_refresh_list, lake, payloads, name, staging) for name in endpoints)
+        tried = [poll for polls in concurrently(lake.spark, *refreshes) for poll in polls]
+        verdicts = union_all(empty_table(lake.spark, POLL_REPORT), *tried)
+        poll_report(lake).replace(_judge_polls(verdicts), rebalance=False)
+
+
+def _refresh_list(lake: Lake, payloads: DataFrame, endpoint: str, staging: str) -> list[DataFrame]:
+    """Replace one list, and return the verdicts on the bodies of each poll that was tried."""
+    untried, tried = payloads.where(F.col("endpoint") == endpoint), []
+    while newest := untried.agg(F.max("polledAt").cast("string")).first()[0]:
+        polled_at = F.lit(newest).cast("timestamp_ntz")
+        poll = untried.where(F.col("polledAt") == polled_at)
+        bodies = materialize(validate_list(poll, endpoint), staging)
+        tried.append(bodies.drop("records"))
+        if having(bodies, "fault").isEmpty():
+            lake.lists[LIST_ENDPOINTS[endpoint]].replace(bodies.select(F.inline("records")))
+            break
+        log.warning("Rejected the poll of %s at %s; see the table poll_report", endpoint, newest)
+        untried = untried.where(F.col("polledAt") < polled_at)
+    return tried
 
 
 def write_commodity_history(lake: Lake, payloads: DataFrame) -> DataFrame:

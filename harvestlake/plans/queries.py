@@ -6,13 +6,15 @@ read from what the job wrote.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from harvestlake.functions.request_paths import CATALOG_ENDPOINT, LOOKUP_ENDPOINTS
+from harvestlake.folders import materialize
+from harvestlake.functions.request_paths import CATALOG_ENDPOINT, LOOKUP_ENDPOINTS, slice_path
 from harvestlake.operators.releases import (
     PREVIOUS,
     RELEASED,
@@ -24,6 +26,7 @@ from harvestlake.operators.releases import (
 from harvestlake.operators.rows import having, union_all
 from harvestlake.plans import category_seed, lists, models, payloads, refresh, revisions, warehouse
 from harvestlake.plans.models import fact_of, yearly_fact_of
+from harvestlake.plans.panel import publish_weekly_panel
 from harvestlake.plans.weekly_mart import WeeklyMart
 from harvestlake.quality.keys import null_profile
 from harvestlake.schemas import SLICE
@@ -115,8 +118,9 @@ def live_service_refresh(
 ) -> DataFrame:
     """Run the whole refresh through the web client, and report how each due slice fared.
 
-    The client sends its key, calls in parallel and retries three times. Without a ``service_url``
-    the run is a rehearsal, in which recorded replies answer its calls. ``lake_root`` may be any
+    The client sends its key, calls in parallel, retries failed and unsound answers three times, and
+    logs them all in the lake. Without a ``service_url`` the run is a rehearsal, in which recorded
+    replies answer its calls and ``responseId`` names the recorded one. ``lake_root`` may be any
     Hadoop URI; a lake without a state first takes over the folder's exports and state.
     """
     tables = Tables(spark, data_dir)
@@ -124,13 +128,75 @@ def live_service_refresh(
     if not lake.release_state.versions():
         lake.adopt(tables, "exports")
         lake.adopt(tables, "release_state")
-    if service_url:
-        service = LiveService(spark, ApiClient(service_url))
-    else:
-        service = RehearsedService(tables)
+    rehearsal = RehearsedService(lake, tables)
+    service = LiveService(lake, ApiClient(service_url)) if service_url else rehearsal
     refresh.refresh_all(lake, service, tables["categories"])
     report = refresh.load_report(lake).read()
-    return report.select(*SLICE, "status", F.isnull("fault").alias("loaded"))
+    if service is rehearsal:
+        report = report.drop("responseId").join(rehearsal.recorded_ids(), [*SLICE, "calls"], "left")
+    with_state = report.join(lake.release_state.read(), list(SLICE), "left")
+    return refresh.with_slice_contents(with_state, lake.exports.read()).select(
+        *SLICE,
+        "calls",
+        F.isnull("fault").alias("loaded"),
+        F.when(F.isnull("fault"), F.col("responseId")).alias("responseId"),
+        "recordCount",
+        "weeklyExports",
+        F.col(RELEASED).alias("savedTime"),
+    )
+
+
+def keep_raw_answers(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Replay all recorded polls through the web client, and list what it logged in the lake."""
+    lake = Lake(spark, lake_root) if lake_root else Lake.scratch(spark)
+    RehearsedService(lake, Tables(spark, data_dir)).replay_all_polls()
+    in_order = Window.partitionBy(*SLICE, "polledAt").orderBy("responseId")
+    body = (
+        F.octet_length("body").cast("bigint").alias("bodyBytes"),
+        F.sha2("body", 256).alias("bodyDigest"),
+    )
+    calls = lake.logged_responses.read().select(*SLICE, "responseId", "polledAt", "status", *body)
+    return union_all(
+        calls.select(
+            slice_path().alias("requestPath"),
+            "polledAt",
+            F.row_number().over(in_order).cast("bigint").alias("callNumber"),
+            "status",
+            "bodyBytes",
+            "bodyDigest",
+        ),
+        lake.logged_lists.read().select(F.col("endpoint").alias("requestPath"), "polledAt", *body),
+    )
+
+
+def publish_lasting_names(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """Name the sources and staging in a database, and read them before and after a refresh.
+
+    Each time a new session reads them, knowing only the names. The default database is a new one.
+    """
+    tables, lake = _open(spark, data_dir)
+    lake.adopt(tables, "exports", "release_state", *LOOKUP_ENDPOINTS.values())
+    database = database or f"harvestlake_{uuid.uuid4().hex}"
+    names = warehouse.publish_names(lake, database)
+
+    def seen_by_new_session(phase: str) -> DataFrame:
+        session = spark.newSession()
+        totals = warehouse.name_totals({n: session.table(f"{database}.{n}") for n in names})
+        stored = materialize(totals.select(F.lit(phase).alias("phase"), "*"), lake.path("totals"))
+        return spark.read.parquet(*stored.inputFiles())
+
+    before = seen_by_new_session("before")
+    lists.refresh_lists(lake, RecordedService(tables).lists(), LOOKUP_ENDPOINTS)
+    refresh.refresh_slices(lake, RecordedService(tables), tables["release_catalog"])
+    return union_all(before, seen_by_new_session("after"))
+
+
+def clean_weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per lane and week: faults quarantined, market years joined up, gaps filled."""
+    tables, lake = _open(spark, data_dir)
+    return publish_weekly_panel(lake, tables["exports"])
 
 
 def refresh_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

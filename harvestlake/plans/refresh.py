@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.folders import materialize, staging_area
-from harvestlake.operators.records import accepted, validate_responses
+from harvestlake.folders import staging_area
+from harvestlake.operators.records import accepted
 from harvestlake.operators.releases import advance_state, changed_slices, commodity_slices
 from harvestlake.operators.rows import having
 from harvestlake.plans.lists import poll_report, refresh_lists
@@ -27,7 +27,7 @@ from harvestlake.storage.tables import SnapshotTable
 log = logging.getLogger(__name__)
 
 NO_ANSWER = "no_answer"
-LOAD_REPORT = declare(SLICE_KEYS, responseId="int", status="int32", fault="str")
+LOAD_REPORT = declare(SLICE_KEYS, responseId="int", calls="int", status="int32", fault="str")
 
 
 def load_report(lake: Lake) -> SnapshotTable:
@@ -42,7 +42,7 @@ def load_slices(lake: Lake, service: ExportService, work_list: DataFrame) -> Dat
     that fails keeps its stored rows and does not hold up the others.
     """
     with staging_area(lake.spark) as staging:
-        answers = materialize(validate_responses(service.slices(work_list)), staging)
+        answers = service.slices(work_list, staging)
         fault = F.when(F.col("responseId").isNull(), NO_ANSWER).otherwise(F.col("fault"))
         outcomes = work_list.select(*SLICE).join(answers, list(SLICE), "left")
         _, report = concurrently(

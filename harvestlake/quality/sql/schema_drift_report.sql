@@ -5,4 +5,6 @@ SELECT polledAt, memberName,
             ELSE 'number' END AS kind,
        count(*) AS recordCount, count(DISTINCT responseId) AS responseCount,
        declaredAs IS NOT NULL AS declared
-FROM response_members GROUP BY ALL
+FROM response_members
+WHERE responseId IN (SELECT responseId FROM export_responses WHERE status = 200)
+GROUP BY ALL

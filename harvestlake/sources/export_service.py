@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.folders import materialize, sized
+from harvestlake.folders import materialize, staging_area
 from harvestlake.functions.request_paths import LIST_ENDPOINTS, slice_path
+from harvestlake.operators.records import list_faults, validate_responses
 from harvestlake.operators.rows import newest_ids, responses_among, top_per_group
 from harvestlake.schemas import SLICE
 from harvestlake.sources.http import ApiClient, replay
 from harvestlake.sources.tables import Tables
+from harvestlake.storage.lake import Lake
+
+_REPLAYING = ApiClient("recorded://exports", connections=None, transport=replay, pause_seconds=0)
 
 
 class ExportService(Protocol):
@@ -22,31 +26,11 @@ class ExportService(Protocol):
     def lists(self) -> DataFrame:
         """Polls of the lookups and the catalog: ``endpoint``, ``polledAt`` and ``body``."""
 
-    def slices(self, work_list: DataFrame) -> DataFrame:
-        """At most one answer per listed slice: its keys, ``responseId``, ``status``, ``body``."""
-
-
-@dataclass(frozen=True)
-class LiveService:
-    """Asks the service itself. The time of asking serves as the id of an answer."""
-
-    spark: SparkSession
-    client: ApiClient
+    def slices(self, work_list: DataFrame, staging: str) -> DataFrame:
+        """At most one validated answer per listed slice, read from the area ``staging``.
 
-    def lists(self) -> DataFrame:
-        paths = self.spark.range(1).select(F.explode(F.lit([*LIST_ENDPOINTS])).alias("requestPath"))
-        now = F.localtimestamp().alias("polledAt")
-        answers = self.client.fetch(paths)
-        return materialize(answers.select(F.col("requestPath").alias("endpoint"), now, "body"))
-
-    def slices(self, work_list: DataFrame) -> DataFrame:
-        requests = work_list.select(*SLICE, slice_path().alias("requestPath"))
-        return _as_answers(self.client.fetch(requests))
-
-
-def _as_answers(outcomes: DataFrame) -> DataFrame:
-    now = F.unix_micros(F.current_timestamp())
-    return outcomes.select(*SLICE, now.alias("responseId"), "status", "body")
+        It has the slice, ``responseId``, ``calls``, ``status``, ``records`` and ``fault``.
+        """
 
 
 @dataclass(frozen=True)
@@ -61,36 +45,125 @@ class RecordedService:
     def lists(self) -> DataFrame:
         return self.tables.for_parsing("lookup_payloads")
 
-    def slices(self, work_list: DataFrame) -> DataFrame:
+    def slices(self, work_list: DataFrame, staging: str) -> DataFrame:
         newest = newest_ids(self.tables["export_responses"], SLICE)
         wanted = newest.join(work_list, list(SLICE), "semi")
-        answers = responses_among(self.tables.for_parsing("export_responses"), wanted)
-        return answers.select(*SLICE, "responseId", "status", "body")
+        answers = responses_among(self.tables.for_parsing("export_responses"), wanted, staging)
+        one_call = F.lit(1).cast("bigint").alias("calls")
+        raw = answers.select(*SLICE, "responseId", one_call, "status", "body")
+        return materialize(validate_responses(raw), staging)
+
 
+class LiveService:
+    """Asks the service until it gives a sound answer, and logs all its answers in a lake."""
+
+    def __init__(self, lake: Lake, client: ApiClient) -> None:
+        self.lake, self.client = lake, client
+
+    def lists(self) -> DataFrame:
+        path = F.explode(F.lit([*LIST_ENDPOINTS])).alias("requestPath")
+        untimed = F.lit(None).cast("timestamp_ntz").alias("polledAt")
+        return self.poll_lists(self.lake.spark.range(1).select(path, untimed))
 
-class RehearsedService(RecordedService):
-    """Goes through the live client, whose calls get what a slice's latest poll recorded."""
+    def slices(self, work_list: DataFrame, staging: str) -> DataFrame:
+        now = F.localtimestamp().alias("polledAt")
+        return self.poll_slices(work_list.select(*SLICE, now), staging)
+
+    def poll_lists(self, requests: DataFrame) -> DataFrame:
+        """Ask for lists by ``requestPath``, and log and return the bodies that came.
+
+        Without a ``polledAt`` each call is a poll of its own, so that a rejected body does not
+        spoil the retry that mends it. A failed call has a null body, as an error page is no list.
+        """
+        log, listed = self.lake.logged_lists, F.when(F.col("status") < 400, F.col("body"))
+        with staging_area(self.lake.spark) as staging:
+            calls, _ = self.client.call_until_sound(
+                requests.withColumn("endpoint", F.col("requestPath")),
+                lambda raw: list_faults(raw.withColumn("body", listed)),
+                staging,
+            )
+            heard = calls.where(F.col("status").isNotNull() | (F.col("calls") == 1)).select(
+                (F.monotonically_increasing_id() + log.next_id()).alias("payloadId"),
+                F.coalesce("polledAt", "fetchedAt").alias("polledAt"),
+                "endpoint",
+                listed.alias("body"),
+            )
+            bodies = materialize(heard)
+        log.add(bodies)
+        return bodies
+
+    def poll_slices(self, requests: DataFrame, staging: str) -> DataFrame:
+        """Ask for each slice at its ``polledAt``, log every call, and return the last of each."""
+        log, most_calls = self.lake.logged_responses, self.client.retries + 1
+        in_order = requests.withColumn("requestPath", slice_path()).orderBy("polledAt", *SLICE)
+        calls, answers = self.client.call_until_sound(
+            in_order, lambda raw: validate_responses(raw, F.col("status") < 400), staging
+        )
+        response_id = F.col("requestId") * most_calls + F.col("calls") + log.next_id()
+        log.add(calls.withColumn("responseId", response_id))
+        last = answers.where(F.col("fault").isNull() | (F.col("calls") == most_calls))
+        return last.withColumn("responseId", response_id)
+
+
+class RehearsedService(LiveService):
+    """The live service's client and log, with recorded rows answering the calls."""
+
+    def __init__(self, lake: Lake, tables: Tables) -> None:
+        super().__init__(lake, _REPLAYING)
+        self.tables = tables
 
-    def slices(self, work_list: DataFrame) -> DataFrame:
+    def lists(self) -> DataFrame:
+        """Each list's latest sound poll, with a request for each of its bodies."""
+        payloads = self.tables.for_parsing("lookup_payloads")
+        polls = list_faults(payloads).groupBy("endpoint", "polledAt")
+        sound = polls.agg(F.count("fault").alias("faults")).where("faults = 0")
+        latest = sound.groupBy("endpoint").agg(F.max("polledAt").alias("polledAt"))
+        return self._replay_lists(payloads.join(latest, latest.columns, "semi"))
+
+    def slices(self, work_list: DataFrame, staging: str) -> DataFrame:
+        """A slice's calls get what its latest poll recorded, and after that no reply."""
+        recorded = recorded_requests(self.latest_polls(), self.client.retries)
+        requests = work_list.select(*SLICE).join(recorded, list(SLICE), "left")
+        polled_at = F.coalesce("polledAt", F.localtimestamp())
+        return self.poll_slices(requests.withColumn("polledAt", polled_at), staging)
+
+    def replay_all_polls(self) -> None:
+        """Make every recorded request again, for the sake of the log."""
+        payloads = self.tables["lookup_payloads"]
+        self._replay_lists(payloads.where(F.col("endpoint").isin([*LIST_ENDPOINTS])))
+        requests = recorded_requests(self.tables["export_responses"], self.client.retries)
+        with staging_area(self.lake.spark) as staging:
+            self.poll_slices(requests, staging)
+
+    def latest_polls(self) -> DataFrame:
+        """The recorded responses of each slice's latest poll."""
         responses = self.tables["export_responses"]
-        polls = responses.groupBy(*SLICE).agg(F.max("polledAt").alias("polledAt"))
-        requests = sized(polls.join(work_list, list(SLICE), "semi"))
-        return _as_answers(replay_requests(responses.join(requests, requests.columns, "semi")))
+        latest = responses.groupBy(*SLICE).agg(F.max("polledAt").alias("polledAt"))
+        return responses.join(latest, latest.columns, "semi")
 
+    def recorded_ids(self) -> DataFrame:
+        """Which recorded ``responseId`` answers a slice when it has made so many ``calls``."""
+        calls = top_per_group(self.latest_polls(), SLICE, ["responseId"], self.client.retries + 1)
+        return calls.select(*SLICE, F.col("place").alias("calls"), "responseId")
 
-def replay_requests(responses: DataFrame, retries: int = 3) -> DataFrame:
-    """Put every recorded request through the client again, to see how a retry limit fares.
+    def _replay_lists(self, payloads: DataFrame) -> DataFrame:
+        replies = F.array(F.struct(F.lit(200).alias("status"), "body")).alias("replies")
+        path = F.col("endpoint").alias("requestPath")
+        return self.poll_lists(payloads.select(path, "polledAt", replies))
+
+
+def recorded_requests(responses: DataFrame, retries: int) -> DataFrame:
+    """Each slice at each poll, with the ``replies`` that it got, in order.
 
-    A request is a slice at a poll, and its successive calls get its recorded responses in order.
-    Only as many as the client could ask for travel with it.
+    Only as many as a client with so many retries could ask for travel with it.
     """
     request = [*SLICE, "polledAt"]
     replies = F.array_sort(F.collect_list(F.struct("responseId", "status", "body")))
-    requests = (
-        top_per_group(responses, request, ["responseId"], retries + 1)
-        .groupBy(*request)
-        .agg(replies.alias("replies"))
-        .withColumn("requestPath", slice_path())
-    )
-    client = ApiClient("recorded://exports", retries=retries, connections=None, transport=replay)
-    return client.fetch(requests, consumed=["replies"])
+    reachable = top_per_group(responses, request, ["responseId"], retries + 1)
+    return reachable.groupBy(*request).agg(replies.alias("replies"))
+
+
+def replay_requests(responses: DataFrame, retries: int = 3) -> DataFrame:
+    """Put every recorded request through the client again, to see how a retry limit fares."""
+    requests = recorded_requests(responses, retries).withColumn("requestPath", slice_path())
+    return replace(_REPLAYING, retries=retries).fetch(requests, consumed=["replies"])

@@ -8,13 +8,18 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize
+from harvestlake.operators.rows import having, union_all
+from harvestlake.operators.skew import spread
 from harvestlake.schemas import declare
 from harvestlake.session import configure
 
@@ -50,11 +55,18 @@ class UrlTransport:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                 return response.status or 200, response.read().decode("utf-8-sig")
         except urllib.error.HTTPError as error:
-            return error.code, None
+            return error.code, _error_page(error)
         except (OSError, http.client.HTTPException, UnicodeError):
             return None, None
 
 
+def _error_page(error: urllib.error.HTTPError) -> str | None:
+    try:
+        return error.read().decode(errors="replace") or None
+    except (OSError, http.client.HTTPException):
+        return None
+
+
 @dataclass(frozen=True)
 class ApiClient:
     """How to call a JSON service.
@@ -70,6 +82,8 @@ class ApiClient:
     retries: int = 3
     connections: int | None = 8
     transport: Transport = UrlTransport()
+    calls_per_wave: int = 10_000
+    pause_seconds: float = 1.0
 
     def fetch(self, requests: DataFrame, consumed: Iterable[str] = ()) -> DataFrame:
         """Ask for each row's ``requestPath``, until a status below 400 or the last retry.
@@ -78,6 +92,45 @@ class ApiClient:
         request is a row like any other. Columns in ``consumed`` are for the transport only. Every
         action on the result calls the service again, so write it before using it.
         """
+        outcomes = self._outcomes(requests, consumed, self.retries + 1)
+        return outcomes.withColumn("body", F.when(F.col("succeeded"), F.col("body")))
+
+    def call_until_sound(
+        self, requests: DataFrame, validate: Callable[[DataFrame], DataFrame], staging: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Ask for each ``requestPath`` until ``validate`` finds no ``fault``, or the last retry.
+
+        Returns all calls twice, raw and validated, from the area ``staging``. A call has its
+        request's columns, a ``requestId`` that rises with the requests' order, the number of
+        ``calls`` so far, ``fetchedAt``, ``status`` and, if raw, ``body``.
+
+        Each pass makes one call per open request. Bodies land in files first and are parsed from
+        there on all cores, so ``connections`` limits only the calling.
+        """
+        numbered = requests.withColumn("requestId", F.monotonically_increasing_id())
+        pending, raw, validated = materialize(numbered, staging), [], []
+        while True:
+            raw.append(self._land(pending, len(raw), f"{staging}/{uuid.uuid4().hex}"))
+            validated.append(materialize(validate(spread(raw[-1])), staging))
+            failed = having(validated[-1], "fault").select("requestId")
+            if len(raw) > self.retries or failed.isEmpty():
+                return union_all(*raw), union_all(*validated)
+            pending = materialize(pending.join(failed, "requestId", "semi"), staging)
+            time.sleep(self.pause_seconds * 2 ** (len(raw) - 1))
+
+    def _land(self, requests: DataFrame, earlier_calls: int, folder: str) -> DataFrame:
+        """Make one call per request, in waves, so that a lost task repeats only a few of them."""
+        waves = max(-(-requests.count() // self.calls_per_wave), 1) if self.connections else 1
+        asking = requests.withColumn("earlierCalls", F.lit(earlier_calls))
+        stamps = {"calls": F.lit(earlier_calls + 1).cast("bigint"), "fetchedAt": F.localtimestamp()}
+        for wave in range(waves):
+            in_wave = asking.where(F.pmod(F.xxhash64("requestId"), F.lit(waves)) == wave)
+            outcomes = self._outcomes(in_wave, ["replies", "earlierCalls"], most_calls=1)
+            calls = outcomes.drop("succeeded").withColumns(stamps)
+            calls.write.mode("append").parquet(folder)
+        return requests.sparkSession.read.schema(calls.schema).parquet(folder)
+
+    def _outcomes(self, requests: DataFrame, consumed: Iterable[str], most_calls: int) -> DataFrame:
         configure(requests.sparkSession)
         kept = requests.drop(*consumed).schema
         names = kept.names
@@ -86,7 +139,7 @@ class ApiClient:
             for batch in batches:
                 for start in range(0, batch.num_rows, _BODIES_IN_MEMORY):
                     part = batch.slice(start, _BODIES_IN_MEMORY)
-                    outcomes = zip(*map(self._call, part.to_pylist()))
+                    outcomes = zip(*(self._call(row, most_calls) for row in part.to_pylist()))
                     answered = part.select(names)
                     for field, values in zip(_OUTCOME, outcomes):
                         answered = answered.append_column(field, pa.array(values, field.type))
@@ -97,13 +150,13 @@ class ApiClient:
             requests = requests.repartition(self.connections)
         return requests.mapInArrow(call_all, schema)
 
-    def _call(self, row: Mapping) -> tuple[int, bool, int | None, str | None]:
-        replies = islice(self.transport(*self._address(row["requestPath"]), row), self.retries + 1)
-        calls, status = 0, None
+    def _call(self, row: Mapping, most_calls: int) -> tuple[int, bool, int | None, str | None]:
+        replies = islice(self.transport(*self._address(row["requestPath"]), row), most_calls)
+        calls, status, body = 0, None, None
         for calls, (status, body) in enumerate(replies, start=1):
             if status is not None and status < 400:
                 return calls, True, status, body
-        return calls, False, status, None
+        return calls, False, status, body
 
     def _address(self, path: str) -> tuple[str, dict[str, str]]:
         url = f"{self.base_url.rstrip('/')}/{path}"
@@ -116,5 +169,6 @@ class ApiClient:
 
 
 def replay(url: str, headers: Mapping[str, str], row: Mapping) -> Iterator[Reply]:
-    """A transport that answers from the request's own ``replies`` column."""
-    return ((reply["status"], reply["body"]) for reply in row["replies"])
+    """A transport that answers from the request's own ``replies``, each of them once."""
+    unused = (row["replies"] or [])[row.get("earlierCalls", 0) :]
+    return ((reply["status"], reply["body"]) for reply in unused)

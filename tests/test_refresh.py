@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from harvestlake.operators.records import good_answers
 from harvestlake.operators.releases import advance_state, changed_slices
 from harvestlake.plans import lists, payloads, queries, refresh, revisions
 from harvestlake.plans.weekly_mart import WeeklyMart
@@ -143,6 +144,42 @@ def test_the_weekly_mart_follows_the_store(lake, tables):
     assert_weeks((week(0), 92.0), (week(1), None))
 
 
+def test_the_mart_steps_over_a_compaction_unless_history_was_dropped(spark, lake, tables):
+    mart = WeeklyMart(lake, "mart", tables.lookups(), tables["categories"])
+    mart.update(lake.exports)
+
+    def revise_and_compact(shipped):
+        answer = frame(spark, "export_responses", [response(shipped, [shipped], UNCHANGED)])
+        lake.exports.replace_slices(good_answers(answer))
+        lake.exports.compact()
+
+    def assert_last_write(scope, *weeks):
+        mart.update(lake.exports)
+        last = mart.table.versions()[-1]
+        assert last.scope == scope
+        assert_rows(mart.table.written([last]).select("weekendingDate", "weeklyExports"), weeks)
+
+    revise_and_compact(11)
+    assert_last_write("changes", (week(0), 14))
+    lake.exports.table.vacuum(grace_seconds=0)
+    revise_and_compact(21)
+    assert_last_write("changes", (week(0), 24))
+    revise_and_compact(31)
+    lake.exports.table.vacuum(grace_seconds=0)
+    assert_last_write("full", (week(0), 34), (week(1), 1), (week(2), 1))
+
+
+def test_a_sound_newest_poll_is_parsed_once_and_no_older_one_at_all(spark, lake, monkeypatch):
+    parsed, validate = [], lists.validate_list
+    monkeypatch.setattr(
+        lists, "validate_list", lambda poll, name: parsed.append(poll.count()) or validate(poll, name)
+    )
+    polls = [(n, week(n), "regions", f'[{{"regionId": {n}}}]') for n in range(9)]
+    lists.refresh_lists(lake, frame(spark, "lookup_payloads", polls))
+    assert parsed == [1]
+    assert_rows(lake.lookups().regions, [(8, None)])
+
+
 def test_a_list_without_a_sound_poll_keeps_its_table(spark, lake):
     def poll(*bodies):
         rows = [(n, time, "regions", body) for n, (time, body) in enumerate(bodies)]
