@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.operators.rows import having
-from harvestlake.operators.shipments import shipments, shipped_per
+from harvestlake.operators.shipments import shipped_per
 from harvestlake.schemas import LANE, SERIES, SLICE, WEEK
 
 _FLOWS = {
@@ -22,19 +22,21 @@ _BALANCES = {
 
 
 def market_year_summary(exports: DataFrame) -> DataFrame:
-    """Each slice's flows summed over the year, and its balances as of its last reported week."""
-    dated = having(exports, "commodityCode", WEEK)
-    weeks = dated.groupBy(*SLICE, WEEK).agg(
+    """Each slice's flows summed over the year, and its balances as of its last reported week.
+
+    One scan groups a slice both by week, for the figures, and by buyer, for their number.
+    """
+    buyer = F.when(F.col("weeklyExports") > 0, F.col("countryCode"))
+    dated = having(exports, "commodityCode", WEEK).withColumn("buyer", buyer)
+    groups = dated.groupingSets([(*SLICE, WEEK), (*SLICE, "buyer")], *SLICE, WEEK, "buyer").agg(
         *(F.sum(measure).alias(name) for name, measure in (_FLOWS | _BALANCES).items())
     )
-    years = weeks.groupBy(*SLICE).agg(
-        *(F.sum(name).alias(name) for name in _FLOWS),
+    return groups.groupBy(*SLICE).agg(
+        *(F.sum(F.when(F.isnotnull(WEEK), F.col(name))).alias(name) for name in _FLOWS),
         F.max(WEEK).alias("lastWeek"),
         *(F.max_by(name, WEEK).alias(name) for name in _BALANCES),
+        F.count("buyer").alias("destinations"),
     )
-    buyers = shipments(dated).groupBy(*SLICE)
-    destinations = buyers.agg(F.count_distinct("countryCode").alias("destinations"))
-    return years.join(destinations, list(SLICE), "left").fillna({"destinations": 0})
 
 
 def export_pace(exports: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.folders import materialize
+from harvestlake.folders import materialize, staging_area
 from harvestlake.learning.lane_history import (
     before,
     earlier,
@@ -34,7 +34,8 @@ def predict_cancellations(exports: DataFrame, cutoff: date) -> DataFrame:
     the weeks before ``cutoff`` are counted once and the solver iterates over the counts alone.
     """
     weeks = materialize(_features(weekly_observations(exports)))
-    risk = 1 / (1 + F.exp(-_fit_log_odds(weeks.where(before(cutoff)))))
+    with staging_area(exports.sparkSession) as staging:
+        risk = 1 / (1 + F.exp(-_fit_log_odds(weeks.where(before(cutoff)), staging)))
     return weeks.where(~before(cutoff)).select(*LANE, WEEK, "cancelled", risk.alias("risk"))
 
 
@@ -57,8 +58,8 @@ def _features(observations: DataFrame) -> DataFrame:
     return having(weeks, "justCancelled")
 
 
-def _fit_log_odds(training: DataFrame) -> Column:
-    counts = materialize(training.groupBy(*_FEATURES, "cancelled").count())
+def _fit_log_odds(training: DataFrame, staging: str) -> Column:
+    counts = materialize(training.groupBy(*_FEATURES, "cancelled").count(), staging)
     if counts.select("cancelled").distinct().count() < 2:
         return F.col("habit")
     examples = counts.select(

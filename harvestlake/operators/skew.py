@@ -14,7 +14,7 @@ MAX_GROUP_ROWS = 100_000
 
 
 def split_hot(
-    rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS
+    rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS, within: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of groups that one task can take whole, and those of larger groups.
 
@@ -22,7 +22,7 @@ def split_hot(
     them up. They come with their group's size in ``groupRows``. Counting reads just the keys.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("groupRows"))
-    hot = materialize(sizes.where(F.col("groupRows") > max_rows))
+    hot = materialize(sizes.where(F.col("groupRows") > max_rows), within)
     return join_null_safe(rows, hot, keys, "anti"), join_null_safe(rows, hot, keys, "inner")
 
 

@@ -77,7 +77,7 @@ def write_record_history(lake: Lake, responses: DataFrame, max_versions: int = 2
     with staging_area(lake.spark) as staging:
         good = materialize(good_answers(responses), staging)
         good = good.withColumnRenamed("responseId", "version")
-        ordinary, hot = split_hot(good, SLICE, max_versions)
+        ordinary, hot = split_hot(good, SLICE, max_versions, staging)
         history = union_all(
             periods(figures(ordinary), entry, versions(ordinary), SLICE),
             periods_by_blocks(figures(hot), entry, versions(hot), SLICE, max_versions),
