@@ -1,7 +1,7 @@
 """Reading the well-formed JSON that Spark's parser refuses for its size.
 
-That parser stops at 1,000 levels, and at very long names, numbers and strings. Such bodies are rare,
-so they go to Python's decoder on the executors.
+That parser stops at 1,000 levels, and at very long names, numbers and strings. Such bodies are
+rare, so they go to Python's decoder on the executors.
 """
 
 from __future__ import annotations

@@ -98,7 +98,8 @@ def _open_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if found := list(_leaves(path.as_py(), body.as_py())):
                 keys = batch.drop_columns(["path", "body"]).take([row] * len(found))
                 leaves = pa.RecordBatch.from_pylist(found, _LEAF)
-                yield pa.record_batch(keys.columns + leaves.columns, keys.column_names + _LEAF.names)
+                names = keys.column_names + leaves.column_names
+                yield pa.record_batch(keys.columns + leaves.columns, names)
 
 
 def _leaves(prefix: str | None, body: str) -> Iterator[dict]:

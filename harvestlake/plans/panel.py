@@ -62,7 +62,7 @@ def _thursday() -> Column:
 
 
 def _gapless_weeks(kept: DataFrame) -> DataFrame:
-    """Each reported week yields itself and the gap after it. The calendar bounds a lane's window."""
+    """Each reported week yields itself and the gap after it. The calendar bounds the window."""
     year_of_balance = F.when(F.col(_BALANCE).isNotNull(), F.col("marketYear"))
     weeks = kept.groupBy(*LANE, _thursday().alias("week")).agg(
         F.count("*").alias("recordCount"),

@@ -98,9 +98,9 @@ def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def read_slice_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Read export records kept as one Parquet file per slice, named ``*_<market year>.parquet``.
 
-    Files written by pandas have nanosecond times, which Spark's reader refuses, and each has its own
-    types. So tasks decode them with Arrow. Missing columns are null, others are ignored, and a value
-    that would not survive the conversion fails the job.
+    Files written by pandas have nanosecond times, which Spark's reader refuses, and each has its
+    own types. So tasks decode them with Arrow. Missing columns are null, others are ignored, and a
+    value that would not survive the conversion fails the job.
     """
     declared = to_arrow_schema(EXPORTS)
 

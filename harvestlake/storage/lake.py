@@ -84,7 +84,7 @@ class Lake:
         return Lookups(*(self.lists[name].read() for name in Lookups._fields))
 
     def name_sources(self, database: str | None = None) -> None:
-        """Give the exports and lookups their names: lasting ones in a database, or the session's."""
+        """Name the exports and lookups: lastingly in a database, or else for this session."""
         if database is None:
             self.spark.conf.set(_NAMED_LAKE, self.root)
         else:

@@ -212,7 +212,7 @@ class KeyedTable(SnapshotTable):
         return union_all(*scans) if scans else empty_table(self.spark, schema)
 
     def can_replay(self, after: int) -> bool:
-        """Whether all updates after a version are still there, and so are the rows they replaced."""
+        """Whether all updates after a version are still there, with the rows they replaced."""
         later = [version for version in self.versions() if version.number > after]
         if all(version.scope == CHANGES for version in later):
             return True

@@ -28,7 +28,8 @@ def flaky_client(**options):
 
 def test_unsound_answers_are_retried_and_all_are_logged(spark, lake):
     service = LiveService(lake, flaky_client(connections=1, calls_per_wave=1))
-    report = refresh.load_slices(lake, service, frame(spark, "release_state", [(1, 2023), (2, 2023)]))
+    work_list = frame(spark, "release_state", [(1, 2023), (2, 2023)])
+    report = refresh.load_slices(lake, service, work_list)
     assert_rows(
         report.select("commodityCode", "calls", "fault"), [(1, 3, None), (2, 4, "not_an_array")]
     )
@@ -63,7 +64,8 @@ def test_parsing_is_not_limited_to_the_number_of_connections(spark, tmp_path):
 
 @pytest.fixture
 def recorded(tmp_path):
-    catalog = [{"commodityCode": n, "marketYear": 2023, "releaseTimeStamp": week(0)} for n in (1, 2)]
+    release = {"marketYear": 2023, "releaseTimeStamp": week(0)}
+    catalog = [{"commodityCode": code, **release} for code in (1, 2)]
     return write_tables(
         tmp_path / "input",
         lookup_payloads=[(1, POLL, "datareleasedates", to_json(catalog))],

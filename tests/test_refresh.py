@@ -171,9 +171,12 @@ def test_the_mart_steps_over_a_compaction_unless_history_was_dropped(spark, lake
 
 def test_a_sound_newest_poll_is_parsed_once_and_no_older_one_at_all(spark, lake, monkeypatch):
     parsed, validate = [], lists.validate_list
-    monkeypatch.setattr(
-        lists, "validate_list", lambda poll, name: parsed.append(poll.count()) or validate(poll, name)
-    )
+
+    def counting(poll, endpoint):
+        parsed.append(poll.count())
+        return validate(poll, endpoint)
+
+    monkeypatch.setattr(lists, "validate_list", counting)
     polls = [(n, week(n), "regions", f'[{{"regionId": {n}}}]') for n in range(9)]
     lists.refresh_lists(lake, frame(spark, "lookup_payloads", polls))
     assert parsed == [1]

@@ -165,7 +165,7 @@ def test_names_that_differ_only_in_a_lot_code_are_not_all_compared(spark, tmp_pa
 
 
 def test_a_shipment_that_all_commodities_share_proposes_no_pairs(spark, tmp_path):
-    elements = spark.range(40_000).selectExpr("id div 10 AS setId", "if(id % 10 = 0, 0, id) element")
+    elements = spark.range(40_000).selectExpr("id div 10 setId", "if(id % 10 = 0, 0, id) element")
     assert candidate_pairs(elements, 0.2, str(tmp_path)).isEmpty()
 
 
@@ -173,9 +173,12 @@ def test_a_shipment_that_all_commodities_share_proposes_no_pairs(spark, tmp_path
 def written_plans(spark, monkeypatch):
     """The plans of all intermediate tables that are written during a test."""
     plans, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(
-        DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path)
-    )
+
+    def noting(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield plans
 
