@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-ROUNDS = 60
+CYCLES = 60
 INTERACTIONS = 8
 
 _BINS, _PAIR_BINS = 256, 16
@@ -42,7 +42,7 @@ class AdditiveModel(NamedTuple):
 
 
 def fit_additive_model(
-    features: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS, interactions: int = INTERACTIONS
+    features: np.ndarray, labels: np.ndarray, cycles: int = CYCLES, interactions: int = INTERACTIONS
 ) -> AdditiveModel:
     """Learn from labels between 0 and 1. Without any rows, every probability is one half."""
     if not len(labels):
@@ -58,7 +58,7 @@ def fit_additive_model(
 
     def boost(terms: Sequence[Term], grow: Callable[[np.ndarray], np.ndarray]) -> None:
         cells = {term: _cells(bins, term) for term in terms}
-        for term in [*terms] * rounds:
+        for term in [*terms] * cycles:
             step = _LEARNING_RATE * grow(_histogram(term, cells[term], derivatives()))
             tables[term] = tables.get(term, 0) + step
             log_odds[:] += step.take(cells[term])

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestlake.folders import estimated_bytes, materialize
-from harvestlake.operators.skew import deal_out
 from harvestlake.session import configure
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -26,7 +25,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = configure(spark).read.parquet(f"{data_dir}/documents.parquet")
     cores = spark.sparkContext.defaultParallelism
     if estimated_bytes(docs) < _ONE_ROW_GROUP_BYTES and len(docs.inputFiles()) < cores:
-        return deal_out(docs)
+        return docs.repartition(cores, "doc_id")
     return docs
 
 
@@ -58,10 +57,10 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     that agree in both and are not all kept, at most one stays: the first when written as JSON.
     Only the rows that go are listed, so texts are not shuffled while that list is small.
     """
-    verdicts = decisions.groupBy("doc_id", "text_hash").agg(
+    per_key = decisions.groupBy("doc_id", "text_hash").agg(
         F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays")
     )
-    listed = materialize(verdicts.where("NOT all_stay"))
+    listed = materialize(per_key.where("NOT all_stay"))
     key = docs["doc_id"], F.xxhash64(docs["text"])
     is_listed = key[0].eqNullSafe(listed["doc_id"]) & (key[1] == listed["text_hash"])
     untouched = docs.join(listed, is_listed, "anti")

@@ -92,9 +92,9 @@ _SIGNS = (":", "=", "AKIA")
 def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``, ordered by start and then by kind as in ``KINDS``.
 
-    A span has ``kind``, ``start`` and ``end`` in code points with the end exclusive, and ``linked``:
-    whether a complementary part of its scope is at most ``max_gap`` characters away. Each kind takes
-    its leftmost non-overlapping matches. A weak part that lies inside a strong one is left out.
+    A span has ``kind``, ``start`` and ``end`` in code points with the end exclusive, and
+    ``linked``: whether a complementary part of its scope is at most ``max_gap`` characters away.
+    Each kind takes its leftmost non-overlapping matches. Weak parts inside strong ones are omitted.
 
     Texts of any length are scanned whole; null and empty ones have no spans. Null ids and repeated
     rows each get a row. No rows give no rows; other columns are ignored. Texts are never shuffled.

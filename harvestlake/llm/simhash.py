@@ -33,6 +33,7 @@ MAX_LIST = 2048
 
 _SEED = 42
 _BYTES = 8
+_VOTES_AT_ONCE = 1 << 14
 _POSTINGS_PER_GROUP = 200_000
 _COUNTERS_AT_ONCE = 1 << 20
 
@@ -96,7 +97,10 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
         words = text.lower().split()
         shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        votes = np.zeros(64, np.uint32)
+        for at in range(0, len(hashes), _VOTES_AT_ONCE):
+            bits = np.unpackbits(hashes[at : at + _VOTES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
         return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
     return batch_udf(lambda texts: list(map(of_text, texts.to_pylist())), "long")(text_bytes())

@@ -1,7 +1,7 @@
 """Exchange clustering: move each unit to the class under which a class bigram model fits best.
 
 A unit is a word, or a group of rare words that move together. Units are dealt into blocks by
-frequency. In each round Spark condenses the bigram counts to what each block needs, every block
+frequency. In each pass Spark condenses the bigram counts to what each block needs, every block
 exchanges its own units with the others' classes held still, and the moves are then shared. After
 Kneser and Ney (1993), distributed as by Uszkoreit and Brants (2008).
 """
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROUNDS = 2
+PASSES = 2
 BLOCK_UNITS = 1024
 
 _SWEEPS = 5
@@ -23,21 +23,21 @@ def exchange_classes(
     bigrams: DataFrame,
     frequencies: np.ndarray,
     classes: int,
-    rounds: int = ROUNDS,
+    passes: int = PASSES,
     block_units: int = BLOCK_UNITS,
 ) -> np.ndarray:
     """The class of each unit, given the ``count`` of each pair of units ``before`` and ``after``.
 
     Units are numbered by their place in ``frequencies``. The most frequent block is settled first,
-    while the other units wait in a class of their own; then all blocks move in each of ``rounds``.
+    while the other units wait in a class of their own; then all blocks move in each of ``passes``.
     A unit that never occurs joins the class with the most units.
     """
     by_rank = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
     assigned = np.full(len(frequencies), classes)
     first = by_rank[:block_units]
     assigned[first] = np.arange(len(first)) % classes
-    for moving in [first] + [by_rank] * (rounds if len(by_rank) > block_units else 0):
-        assigned = _exchange_round(bigrams, assigned, classes, moving, block_units)
+    for moving in [first] + [by_rank] * (passes if len(by_rank) > block_units else 0):
+        assigned = _exchange_pass(bigrams, assigned, classes, moving, block_units)
     waiting = assigned == classes
     assigned[waiting] = np.bincount(assigned[~waiting], minlength=1).argmax()
     return assigned
@@ -69,7 +69,7 @@ def _matrix(cells: pa.Table, size: int) -> np.ndarray:
     return matrix
 
 
-def _exchange_round(
+def _exchange_pass(
     bigrams: DataFrame, assigned: np.ndarray, classes: int, moving: np.ndarray, block_units: int
 ) -> np.ndarray:
     """Let each block of the units ``moving`` exchange, and gather the new classes.

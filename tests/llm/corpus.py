@@ -19,8 +19,8 @@ LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 # Names that the operators use for their own results and working columns.
 CLASHING_NAMES = """
     fingerprint component_id kept keep_id group_size text_hash row record leader content bucket salt
-    count score predicted label spans matches kind start end piece length ids sequence_id offset rank
-    payload result parts found word sketch lang_pred one_stays
+    count score predicted label spans matches kind start end piece length ids sequence_id offset
+    rank payload result parts found word sketch lang_pred one_stays
 """.split()
 
 _SYLLABLES = {
@@ -73,7 +73,7 @@ def documents(spark, rows, partitions=3):
 
 def write_corpus(folder, rows, labels=()):
     """A folder of input tables from rows of id, text and optionally language, and from labels."""
-    named = [dict(zip(DOCUMENTS.names, row), n_chars=row[1] and len(row[1]) or None) for row in rows]
+    named = [dict(zip(DOCUMENTS.names, row), n_chars=len(row[1] or "")) for row in rows]
     pq.write_table(pa.Table.from_pylist(named, DOCUMENTS), folder / "documents.parquet")
     marks = [dict(zip(LABELS.names, label)) for label in labels]
     pq.write_table(pa.Table.from_pylist(marks, LABELS), folder / "labels.parquet")

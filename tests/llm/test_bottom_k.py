@@ -24,7 +24,7 @@ def compare(spark, pairs):
 def test_a_sketch_is_the_smallest_hashes_of_all_shingles(spark, rows):
     rows = rows[:40]
     every = [(list(shingle),) for shingle in set().union(*(shingles(text) for _, text in rows))]
-    hashed = spark.createDataFrame(every, "words array<string>").select("words", F.xxhash64("words"))
+    hashed = spark.createDataFrame(every, "words array<string>").select("*", F.xxhash64("words"))
     hash_of = {tuple(words): value for words, value in hashed.collect()}
 
     found = bottom_k.fingerprint_documents(documents(spark, rows))

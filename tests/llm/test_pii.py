@@ -44,7 +44,8 @@ def found_in(text):
     return [(span.kind, text[span.start : span.end], span.score) for span in spans_in(text)]
 
 
-FRAGMENTS = [*"@@..-_+ (a09é🙂\n", "a@b.c", "1.2", "256", "007", "4111111111111111", "+1 555", " test "]
+FRAGMENTS = [*"@@..-_+ (a09é🙂\n", "a@b.c", "1.2", "256", "007", "+1 555", " test "]
+FRAGMENTS += ["4111111111111111"]
 
 
 @settings(max_examples=2000, deadline=None, database=None)
@@ -67,7 +68,8 @@ def test_checksums_confirm_proposals():
 
 
 def test_nearby_words_adjust_the_score():
-    assert [found_in(f"{word} 10.0.0.1")[0][2] for word in ("IP", "see", "version")] == [0.9, 0.6, 0.5]
+    scores = [found_in(f"{word} 10.0.0.1")[0][2] for word in ("IP", "see", "version")]
+    assert scores == [0.9, 0.6, 0.5]
     assert found_in("123-45-6789") == found_in("SSN 000-45-6789") == []
     assert found_in("SSN: 123-45-6789") == [("ssn", "123-45-6789", 0.6)]
     assert found_in("call (555) 010-2030") == [("local_phone", "(555) 010-2030", 0.6)]
@@ -82,7 +84,8 @@ def test_long_runs_take_linear_time(unit):
 
 
 def test_redaction_changes_only_the_spans(spark):
-    rows = [(1, "🙂 a@b.example, +4111111111111111 x"), (2, "1.2.3.4@b.example!"), (3, None), (4, "a")]
+    rows = [(1, "🙂 a@b.example, +4111111111111111 x"), (2, "1.2.3.4@b.example!")]
+    rows += [(3, None), (4, "a")]
     docs = documents(spark, rows).selectExpr("*", "0L AS n_chars")
     redacted = redact_personal_data(docs)
     expected = [(1, "🙂 <EMAIL>, +<CARD> x", 20), (2, "<EMAIL>!", 8), (3, None, None), (4, "a", 1)]

@@ -84,11 +84,13 @@ def test_the_interval_join_matches_a_comparison_of_all_pairs(spark):
                 )
             ]
         )
-    assert [[(s.start, s.end) for s in spans] for spans in scan(spark, texts, max_gap=gap)] == expected
+    found = scan(spark, texts, max_gap=gap)
+    assert [[(span.start, span.end) for span in spans] for spans in found] == expected
 
 
 def test_the_query_digests_strong_spans_without_python(spark, tmp_path):
-    found = queries.secret_spans(spark, write_corpus(tmp_path, [(1, f"🙂 token={HEX} uid=7"), (2, None)]))
+    rows = [(1, f"🙂 token={HEX} uid=7"), (2, None)]
+    found = queries.secret_spans(spark, write_corpus(tmp_path, rows))
     base = "assign:2:32,hex:8:32"
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of(found))
     assert_rows(
