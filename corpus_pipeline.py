@@ -8,17 +8,21 @@ and no rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestlake.folders import materialize, staging_area
 from harvestlake.llm.documents import in_fold, read_documents, read_labels
 from harvestlake.llm.exact_dedup import drop_exact_duplicates
-from harvestlake.llm.packing import cut_pieces, pack_pieces
+from harvestlake.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from harvestlake.llm.pii import redact_personal_data
 from harvestlake.llm.quality_classifier import drop_low_quality, fit_quality_model
 from harvestlake.llm.queries import WORD_TOKENIZER
 from harvestlake.llm.simhash import drop_near_duplicates
 from harvestlake.llm.token_ids import tokenizer_file
+from harvestlake.session import cluster_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,4 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with staging_area(spark) as staging:
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir), staging)
-        return materialize(last(spark, docs, sf_dir))
+        # Packing stores its pieces itself, so its result outlives the staging area.
+        return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(cluster_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
