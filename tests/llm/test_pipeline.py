@@ -22,12 +22,13 @@ def planted(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("planted"), clean + junk + others, labels)
 
 
-def test_each_stage_takes_effect(spark, planted):
-    packed = {row.doc_id: row for row in corpus_pipeline.run(spark, planted).collect()}
-    assert sorted(packed) == [*range(60), 202]
+def test_each_stage_takes_effect(spark, planted, tmp_path):
+    corpus_pipeline.main([planted, f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert sorted(doc_id for row in sequences for doc_id in row.doc_ids) == [*range(60), 202]
     tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER)))
     redacted = tokenizer.encode(prose(202, 400) + " <EMAIL>", add_special_tokens=False)
-    assert packed[202].ids == pack_ids([*redacted.ids, 1])
+    assert any(pack_ids([*redacted.ids, 1]) in row.ids for row in sequences)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
