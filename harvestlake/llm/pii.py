@@ -33,7 +33,10 @@ class Span(NamedTuple):
 
 
 class Recogniser(NamedTuple):
-    """How to find one kind of data. Every match holds one of the characters in ``signs``."""
+    """How to find one kind of data. Every match holds one of the characters in ``signs``.
+
+    A kind that ``gives_way`` is not reported where earlier kinds cover all of its span.
+    """
 
     kind: str
     signs: str
@@ -41,6 +44,7 @@ class Recogniser(NamedTuple):
     confirms: Callable[[str], bool]
     score: float
     supporting_words: str
+    gives_way: bool = False
 
 
 def is_card_number(text: str) -> bool:
@@ -83,6 +87,7 @@ def _is_social_security_number(text: str) -> bool:
 
 _DIGITS = "0123456789"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
+_CARD_WORDS = "amex card carte credit cvv debit karte kreditkarte mastercard payment tarjeta visa"
 _ADDRESS_WORDS = "address client host ip login"
 
 # The look-behinds of the first two patterns change no match. They keep a long run of letters or
@@ -113,7 +118,7 @@ RECOGNISERS = (
         regex.compile(r"[0-9](?:[\x20-]?[0-9]++)++"),
         is_card_number,
         0.7,
-        "amex card carte credit cvv debit karte kreditkarte mastercard payment tarjeta visa",
+        _CARD_WORDS,
     ),
     Recogniser(
         "phone",
@@ -139,6 +144,25 @@ RECOGNISERS = (
         0.5,
         _ADDRESS_WORDS,
     ),
+    # A number next to another runs into it under the patterns above, and then fails its check.
+    Recogniser(
+        "inner_card",
+        _DIGITS,
+        regex.compile(r"(?<![0-9])[0-9]{4}(?:[0-9]{9,15}|(?:[\x20-][0-9]{4}){3})(?![0-9])"),
+        is_card_number,
+        0.5,
+        _CARD_WORDS,
+        gives_way=True,
+    ),
+    Recogniser(
+        "inner_phone",
+        "+",
+        regex.compile(r"\+[0-9](?:[\x20().-]{0,2}[0-9]){9,14}?(?![0-9])"),
+        _is_phone_number,
+        0.5,
+        _PHONE_WORDS,
+        gives_way=True,
+    ),
     Recogniser(
         "ssn",
         "-",
@@ -146,6 +170,7 @@ RECOGNISERS = (
         _is_social_security_number,
         0.3,
         "security social ssn taxpayer",
+        gives_way=True,
     ),
     Recogniser(
         "local_phone",
@@ -154,6 +179,7 @@ RECOGNISERS = (
         _is_phone_number,
         0.3,
         _PHONE_WORDS,
+        gives_way=True,
     ),
 )
 
@@ -162,8 +188,7 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     """Each row's ``doc_id`` and ``spans``, ordered by kind as in ``RECOGNISERS``, then by start.
 
     Each kind takes its leftmost non-overlapping matches; one that fails its validator is dropped
-    and not retried. Spans of different kinds may overlap, except that one which is only reported
-    for its context gives way to those found before it.
+    and not retried. Spans of different kinds may overlap.
 
     Texts of any length are scanned whole, in linear time; null and empty ones have no spans. Null
     ids and repeated rows each get a row. No rows give no rows; other columns are ignored.
@@ -197,8 +222,8 @@ def spans_in(text: str, min_score: float = MIN_SCORE) -> list[Span]:
     spans, taken = [], bytearray(len(text))
     for recogniser in RECOGNISERS:
         for span in _confirmed(text, recogniser):
-            gives_way = recogniser.score < MIN_SCORE and any(taken[span.start : span.end])
-            if span.score >= min_score and not gives_way:
+            covered = recogniser.gives_way and all(taken[span.start : span.end])
+            if span.score >= min_score and not covered:
                 spans.append(span)
                 taken[span.start : span.end] = b"\1" * (span.end - span.start)
     return spans

@@ -67,6 +67,12 @@ def test_checksums_confirm_proposals():
     assert found_in("at 2001:db8::1f, 12:30:45") == [("ipv6", "2001:db8::1f", 0.5)]
 
 
+def test_numbers_that_stand_side_by_side_are_both_found():
+    card, phone, address = "4111111111111111", "+1 (555) 010-2030", "198.51.100.7"
+    for pair in [(phone, card), (card, address), (phone, address), (address, card), (card, card)]:
+        assert sorted(text for _, text, _ in found_in(" ".join(pair))) == sorted(pair)
+
+
 def test_nearby_words_adjust_the_score():
     scores = [found_in(f"{word} 10.0.0.1")[0][2] for word in ("IP", "see", "version")]
     assert scores == [0.9, 0.6, 0.5]
