@@ -13,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from harvestlake.folders import materialize
 from harvestlake.functions.request_paths import CATALOG_ENDPOINT, LOOKUP_ENDPOINTS, slice_path
 from harvestlake.operators.releases import (
     PREVIOUS,
@@ -184,8 +183,8 @@ def publish_lasting_names(
     def seen_by_new_session(phase: str) -> DataFrame:
         session = spark.newSession()
         totals = warehouse.name_totals({n: session.table(f"{database}.{n}") for n in names})
-        stored = materialize(totals.select(F.lit(phase).alias("phase"), "*"), lake.path("totals"))
-        return spark.read.parquet(*stored.inputFiles())
+        labelled = totals.select(F.lit(phase).alias("phase"), "*")
+        return lake.snapshot(f"totals_{phase}", labelled.schema).replace(labelled, rebalance=False)
 
     before = seen_by_new_session("before")
     lists.refresh_lists(lake, RecordedService(tables).lists(), LOOKUP_ENDPOINTS)
