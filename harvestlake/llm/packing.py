@@ -16,17 +16,16 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from harvestlake.folders import materialize
 from harvestlake.llm.batches import batch_udf, per_worker, text_bytes
 from harvestlake.llm.hot_keys import salt
-from harvestlake.llm.token_ids import ID_BYTES, ChunkIds, pack_ids
+from harvestlake.llm.token_ids import ID_BYTES, pack_ids
+from harvestlake.llm.word_tokens import text_encoder
 
 CAPACITY = 4096
 END_ID = 1
 
-_REMEMBERED_WORDS = 1_000_000
 _PIECES_TYPE = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
@@ -47,7 +46,7 @@ def cut_pieces(
     ``ids``. Null and empty texts are one piece, the end id, and no text is too long. Null ids and
     repeated rows each get their pieces. No rows give no rows; other columns are ignored.
     """
-    encoder = per_worker(docs.sparkSession, _encoder, Path(tokenizer_file).read_bytes())
+    encoder = per_worker(docs.sparkSession, text_encoder, Path(tokenizer_file).read_bytes())
 
     def pieces_of(text: bytes) -> list[tuple[int, int, int, bytes]]:
         ids, step = encoder()(text) + pack_ids([end_id]), capacity * ID_BYTES
@@ -55,6 +54,7 @@ def cut_pieces(
         return [(n, n * capacity, len(piece) // ID_BYTES, piece) for n, piece in enumerate(cut)]
 
     pieces = batch_udf(lambda texts: list(map(pieces_of, texts.to_pylist())), _PIECES_TYPE)
+    # No list is empty, but a plain inline would have Spark tokenise once more to make sure.
     return docs.select("doc_id", F.inline_outer(pieces(text_bytes())))
 
 
@@ -147,22 +147,3 @@ def _ranked_within_length(pieces: DataFrame) -> DataFrame:
     in_part = Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "row")
     rank = F.col("earlier") + F.row_number().over(in_part) - 1
     return salted.join(parts, ["length", "salt"]).withColumn("rank", rank)
-
-
-def _encoder(definition: bytes):
-    """A function from a text to its binary ids.
-
-    A vocabulary that marks word ends and drops white space gives a word the same ids wherever it
-    stands, so words are tokenised once and remembered. Any other gets whole texts.
-    """
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def ids_of(text: bytes) -> list[int]:
-        return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-
-    if not getattr(tokenizer.model, "end_of_word_suffix", None) or ids_of(b" \n"):
-        return lambda text: pack_ids(ids_of(text))
-    words = ChunkIds(ids_of, _REMEMBERED_WORDS)
-    return lambda text: words.joined(text.split())

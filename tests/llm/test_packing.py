@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,6 +10,7 @@ from tokenizers import Tokenizer
 from harvestlake.llm import queries
 from harvestlake.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_layouts
 from harvestlake.llm.token_ids import pack_ids, tokenizer_file
+from harvestlake.llm.word_tokens import text_encoder
 from tests.llm.corpus import documents, odd_rows, write_corpus
 from tests.support import assert_rows
 
@@ -50,6 +52,18 @@ def test_planning_by_counts_equals_best_fit_piece_by_piece(histogram):
     assert len(layouts) <= 2 * len(histogram)
 
 
+def test_remembered_and_plain_words_get_the_ids_of_the_library():
+    file = tokenizer_file(queries.WORD_TOKENIZER)
+    encode, library = text_encoder(file.read_bytes()), Tokenizer.from_file(str(file))
+    rng, characters = random.Random(1), [chr(code) for code in range(0x600)]
+    common = [*"aeTSΣİJé  ..,!'<|1\u030c\u00a0", "'s", "'LL", "<|endoftext|>"]
+    for parts in (characters, common, common * 60 + characters):
+        for _ in range(4000):
+            text = "".join(rng.choices(parts, k=rng.randint(1, 8)))
+            expected = library.encode(text, add_special_tokens=False).ids
+            assert encode(text.encode()) == pack_ids(expected)
+
+
 def test_the_plan_does_not_grow_with_the_counts():
     assert len(plan_layouts({n: 10**12 + n**3 for n in range(1, 4097)}, 4096)) <= 2 * 4096
 
