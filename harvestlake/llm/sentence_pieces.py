@@ -23,11 +23,10 @@ from sentencepiece import SentencePieceProcessor
 from harvestlake.folders import materialize, staging_area
 from harvestlake.llm.batches import batch_udf, count_values, per_worker, text_bytes
 from harvestlake.llm.hot_keys import most_frequent
-from harvestlake.llm.token_ids import ID_TYPE, ChunkIds, pack_ids
+from harvestlake.llm.token_ids import ID_TYPE, LONGEST_KEPT_CHUNK, ChunkIds, pack_ids
 
 SHARED_CHUNKS = 500_000
 
-_SHARED_CHUNK_BYTES = 48
 _LOCAL_CHUNKS = 50_000
 _MARKER = "▁".encode()
 # A model's normaliser settings in protobuf: no character map, no dummy prefix, spaces kept.
@@ -113,7 +112,7 @@ def _chunk_table(docs: DataFrame, model: Callable[[], PieceModel], limit: int) -
     def chunks_in(texts: pa.Array) -> pa.Array:
         chunked = pa.array(map(model().chunked, texts.to_pylist()), pa.binary())
         chunks = pc.split_pattern(chunked, " ").flatten()
-        return chunks.filter(pc.less_equal(pc.binary_length(chunks), _SHARED_CHUNK_BYTES))
+        return chunks.filter(pc.less_equal(pc.binary_length(chunks), LONGEST_KEPT_CHUNK))
 
     def segment(chunks: pa.Array) -> list[bytes]:
         return list(map(pack_ids, model().segment(chunks.to_pylist(), num_threads=1)))

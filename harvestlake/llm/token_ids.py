@@ -13,6 +13,8 @@ from pathlib import Path
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
+# Longer chunks, such as whole lines of scripts without spaces, seldom recur and are not kept.
+LONGEST_KEPT_CHUNK = 48
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -48,7 +50,9 @@ class ChunkIds(dict):
         if len(self) >= self._full:
             while len(self) > self._half_full:
                 self.popitem()
-        ids = self[chunk] = pack_ids(self._segment(chunk))
+        ids = pack_ids(self._segment(chunk))
+        if len(chunk) <= LONGEST_KEPT_CHUNK:
+            self[chunk] = ids
         return ids
 
     def joined(self, chunks: Iterable[bytes]) -> bytes:

@@ -51,6 +51,7 @@ def test_remembered_chunks_are_bounded_and_known_ones_stay():
     table = ChunkIds(lambda chunk: [int(chunk)], room=10, known=[(b"x", pack_ids([7]))])
     assert table.joined(b"%d" % n for n in range(100)) == pack_ids(range(100))
     assert len(table) <= 11 and table[b"x"] == pack_ids([7])
+    assert table[b"0" * 99] == pack_ids([0]) and b"0" * 99 not in table
 
 
 def test_the_query_digests_ids_and_decoded_texts(spark, given, library):
