@@ -1,9 +1,9 @@
 """Exchange clustering: move each unit to the class under which a class bigram model fits best.
 
-A unit is a word, or a group of rare words that move together. Units are dealt into blocks by
-frequency. In each pass Spark condenses the bigram counts to what each block needs, every block
-exchanges its own units with the others' classes held still, and the moves are then shared. After
-Kneser and Ney (1993), distributed as by Uszkoreit and Brants (2008).
+A unit is a word, or a group of rare words that move together. Units are dealt into blocks. In each
+pass Spark condenses the bigram counts to what each block needs, every block exchanges its own units
+with the others' classes held still, and the moves are then shared. After Kneser and Ney (1993),
+distributed as by Uszkoreit and Brants (2008).
 """
 
 from __future__ import annotations
@@ -28,15 +28,17 @@ def exchange_classes(
 ) -> np.ndarray:
     """The class of each unit, given the ``count`` of each pair of units ``before`` and ``after``.
 
-    Units are numbered by their place in ``frequencies``. The most frequent block is settled first,
-    while the other units wait in a class of their own; then all blocks move in each of ``passes``.
-    A unit that never occurs joins the class with the most units.
+    Units are numbered by their place in ``frequencies``. A block of the most frequent is settled
+    first, while the others wait in a class of their own. Then all move in each of ``passes``, in
+    blocks that share the frequent ones evenly. A unit that never occurs joins the largest class.
     """
     by_rank = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
     assigned = np.full(len(frequencies), classes)
     first = by_rank[:block_units]
     assigned[first] = np.arange(len(first)) % classes
-    for moving in [first] + [by_rank] * (passes if len(by_rank) > block_units else 0):
+    blocks = -(-len(by_rank) // block_units)
+    dealt_in_turn = by_rank[np.argsort(np.arange(len(by_rank)) % max(blocks, 1), kind="stable")]
+    for moving in [first] + [dealt_in_turn] * (passes if blocks > 1 else 0):
         assigned = _exchange_pass(bigrams, assigned, classes, moving, block_units)
     waiting = assigned == classes
     assigned[waiting] = np.bincount(assigned[~waiting], minlength=1).argmax()
