@@ -2,16 +2,12 @@
 
 SentencePiece writes a space as the marker ``▁``. If no piece has a marker after another character,
 no piece reaches from one marked word into the next, and a word has the same ids wherever it stands.
-So Spark counts the corpus's distinct chunks and segments each once, and texts take their chunks'
-ids from that table by position.
-
-The table's frequent part is broadcast, which keeps that join free of shuffles. A chunk too rare to
-be in it is segmented where it stands, for less than it would cost to fetch its ids.
+So each distinct marked word of the corpus is segmented once, and its ids are joined back to the
+texts by position, as :mod:`harvestlake.llm.chunk_table` describes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -20,14 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from harvestlake.folders import materialize, staging_area
-from harvestlake.llm.batches import batch_udf, count_values, per_worker, text_bytes
-from harvestlake.llm.hot_keys import most_frequent
-from harvestlake.llm.token_ids import ID_TYPE, LONGEST_KEPT_CHUNK, ChunkIds, pack_ids
-
-SHARED_CHUNKS = 500_000
+from harvestlake.llm.batches import batch_udf, per_worker
+from harvestlake.llm.chunk_table import SHARED_CHUNKS, encode_by_chunks
+from harvestlake.llm.token_ids import ID_TYPE, pack_ids
 
-_LOCAL_CHUNKS = 50_000
 _MARKER = "▁".encode()
 # A model's normaliser settings in protobuf: no character map, no dummy prefix, spaces kept.
 # Appended to a model they replace its own, so that normalised text is segmented as it is.
@@ -39,7 +31,7 @@ class PieceModel:
 
     def __init__(self, proto: bytes) -> None:
         self._whole = SentencePieceProcessor(model_proto=proto)
-        self.segment = SentencePieceProcessor(model_proto=proto + _NO_NORMALISING).encode
+        self._as_is = SentencePieceProcessor(model_proto=proto + _NO_NORMALISING)
         self.begin, self.end = (
             pack_ids([token] if token >= 0 else [])
             for token in (self._whole.bos_id(), self._whole.eos_id())
@@ -47,22 +39,30 @@ class PieceModel:
         pieces = self._whole.id_to_piece(list(range(self._whole.vocab_size())))
         self.splits = "▁" in pieces and not any("▁" in piece.lstrip("▁") for piece in pieces)
 
-    def chunked(self, text: bytes) -> bytes:
-        """The normalised text, which has no spaces of its own, with one between its chunks.
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        """The chunks of each text once it is normalised.
 
         A chunk is a run of markers and the word after it. If pieces can cross markers, the whole
         text is one chunk.
         """
+        return pc.split_pattern(pa.array(map(self._spaced, texts.to_pylist()), pa.binary()), " ")
+
+    def segment(self, chunks: list[bytes]) -> list[bytes]:
+        """The binary ids of each chunk."""
+        return list(map(pack_ids, self._as_is.encode(chunks, num_threads=1)))
+
+    def decode(self, ids: bytes | None) -> str | None:
+        """The text of some ids."""
+        return None if ids is None else self._whole.decode(np.frombuffer(ids, ID_TYPE).tolist())
+
+    def _spaced(self, text: bytes) -> bytes:
+        """The normalised text, which has no spaces of its own, with one between its chunks."""
         marked = self._whole.normalize(text) or b""
         if not self.splits:
             return marked
         spaced = marked.replace(_MARKER, b" " + _MARKER).replace(_MARKER + b" ", _MARKER)
         return spaced.lstrip(b" ")
 
-    def decode(self, ids: bytes | None) -> str | None:
-        """The text of some ids."""
-        return None if ids is None else self._whole.decode(np.frombuffer(ids, ID_TYPE).tolist())
-
 
 def encode_texts(
     docs: DataFrame,
@@ -76,49 +76,30 @@ def encode_texts(
     ``round_trip`` adds ``decoded``, the text that those ids decode to. ``shared_chunks`` bounds the
     broadcast, at 48 bytes of text per chunk; it changes no result.
 
-    Null text counts as empty and has only the begin and end ids. Null ids and repeated rows each
-    get a row. No rows give no rows; other columns are ignored.
+    Null text counts as empty and has only the begin and end ids, and long texts are not cut. Null
+    ids and repeated rows each get a row. No rows give no rows; other columns are ignored.
     """
-    spark = docs.sparkSession
-    model = per_worker(spark, PieceModel, Path(model_file).read_bytes())
-
-    def load(shared: pa.Table) -> ChunkIds:
-        known = zip(shared["chunk"].to_numpy(), shared["ids"].to_numpy())
-        return ChunkIds(model().segment, _LOCAL_CHUNKS, known)
-
-    table = per_worker(spark, load, _chunk_table(docs, model, shared_chunks))
-
-    def encode(texts: pa.Array) -> list[tuple[bytes, str | None]]:
-        pieces, ids_of = model(), table()
-        begin, end = (pieces.begin, pieces.end) if begin_and_end else (b"", b"")
-        chunks = (pieces.chunked(text).split(b" ") for text in texts.to_pylist())
-        encoded = (begin + ids_of.joined(of_text) + end for of_text in chunks)
-        return [(ids, pieces.decode(ids) if round_trip else None) for ids in encoded]
-
-    result = batch_udf(encode, "struct<ids: binary, decoded: string>")(text_bytes())
-    encoded = docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
-    return encoded if round_trip else encoded.drop("decoded")
+    model = per_worker(docs.sparkSession, PieceModel, Path(model_file).read_bytes())
+
+    def finish(encoded: list[bytes]) -> dict[str, pa.Array]:
+        if begin_and_end:
+            encoded = [model().begin + ids + model().end for ids in encoded]
+        columns = {"ids": pa.array(encoded, pa.binary())}
+        if round_trip:
+            columns["decoded"] = pa.array(map(model().decode, encoded), pa.string())
+        return columns
+
+    return encode_by_chunks(
+        docs,
+        split=lambda texts: model().split(texts),
+        segment=lambda chunks: model().segment(chunks),
+        finish=finish,
+        columns="ids binary, decoded string" if round_trip else "ids binary",
+        shared_chunks=shared_chunks,
+    )
 
 
 def decode_ids(ids: Column, model_file: str | Path) -> Column:
     """The text of a binary column of ids. Control ids have no text, and null stays null."""
     model = per_worker(SparkSession.active(), PieceModel, Path(model_file).read_bytes())
     return batch_udf(lambda rows: list(map(model().decode, rows.to_pylist())), "string")(ids)
-
-
-def _chunk_table(docs: DataFrame, model: Callable[[], PieceModel], limit: int) -> pa.Table:
-    """Up to ``limit`` of the corpus's most frequent chunks, with their ids."""
-
-    def chunks_in(texts: pa.Array) -> pa.Array:
-        chunked = pa.array(map(model().chunked, texts.to_pylist()), pa.binary())
-        chunks = pc.split_pattern(chunked, " ").flatten()
-        return chunks.filter(pc.less_equal(pc.binary_length(chunks), LONGEST_KEPT_CHUNK))
-
-    def segment(chunks: pa.Array) -> list[bytes]:
-        return list(map(pack_ids, model().segment(chunks.to_pylist(), num_threads=1)))
-
-    with staging_area(docs.sparkSession) as staging:
-        repeated = count_values(docs, chunks_in, "chunk", "binary").where("count > 1")
-        frequent = most_frequent(materialize(repeated, staging), limit)
-        ids = batch_udf(segment, "binary")(frequent["chunk"])
-        return frequent.select("chunk", ids.alias("ids")).toArrow()

@@ -31,24 +31,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class ChunkIds(dict):
-    """The ids of chunks: some ``known`` from the start, and up to ``room`` segmented on first use.
+    """The ids of up to ``room`` chunks, each segmented on first use.
 
     When the room is used up its newer half is forgotten, since frequent chunks turn up early.
     """
 
-    def __init__(
-        self,
-        segment: Callable[[bytes], Sequence[int]],
-        room: int,
-        known: Iterable[tuple[bytes, bytes]] = (),
-    ) -> None:
-        super().__init__(known)
-        self._segment = segment
-        self._half_full, self._full = len(self) + room // 2, len(self) + room
+    def __init__(self, segment: Callable[[bytes], Sequence[int]], room: int) -> None:
+        super().__init__()
+        self._segment, self._room = segment, room
 
     def __missing__(self, chunk: bytes) -> bytes:
-        if len(self) >= self._full:
-            while len(self) > self._half_full:
+        if len(self) >= self._room:
+            while len(self) > self._room // 2:
                 self.popitem()
         ids = pack_ids(self._segment(chunk))
         if len(chunk) <= LONGEST_KEPT_CHUNK:

@@ -47,10 +47,10 @@ def test_a_model_whose_pieces_cross_markers_gets_whole_texts(spark, model_file,
     assert_rows(encoded, [(1, pack_ids(expected))])
 
 
-def test_remembered_chunks_are_bounded_and_known_ones_stay():
-    table = ChunkIds(lambda chunk: [int(chunk)], room=10, known=[(b"x", pack_ids([7]))])
+def test_remembered_chunks_are_bounded_and_early_ones_stay():
+    table = ChunkIds(lambda chunk: [int(chunk)], room=10)
     assert table.joined(b"%d" % n for n in range(100)) == pack_ids(range(100))
-    assert len(table) <= 11 and table[b"x"] == pack_ids([7])
+    assert len(table) <= 10 and b"0" in table
     assert table[b"0" * 99] == pack_ids([0]) and b"0" * 99 not in table
 
 
