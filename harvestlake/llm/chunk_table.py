@@ -11,9 +11,9 @@ gets their ids back in the same order. A chunk is in a bundle once, however many
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -35,6 +35,8 @@ Segment = Callable[[list[bytes]], list[bytes]]
 
 _BUCKET_BYTES = 16 << 20
 _BUCKETS_PER_CORE = 4
+_BUNDLE = pa.struct({"bucket": pa.int64(), "chunks": pa.binary()})
+# Stands between the ids of two chunks. Ids travel raised by one, which turns this into zero.
 _NO_ID = b"\xff" * ID_BYTES
 
 
@@ -68,7 +70,7 @@ def encode_by_chunks(
     blocks = map_batches(
         docs.select("doc_id", text_bytes()),
         to_block,
-        f"doc_ids array<{id_type}>, offsets array<int>, positions binary,"
+        f"doc_ids array<{id_type}>, offsets array<int>, positions array<binary>,"
         " bundles array<struct<bucket: long, chunks: binary>>",
     )
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
@@ -119,21 +121,21 @@ def _block(by_text: pa.ListArray, common: pa.ChunkedArray, buckets: int) -> pa.T
     positions = np.full(len(distinct), -1)
     positions[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
 
-    rare = np.flatnonzero(positions < 0)
-    rare_chunks, bundles = distinct.take(rare).to_pylist(), defaultdict(list)
-    their_buckets = [crc32(chunk) % buckets for chunk in rare_chunks]
-    positions[rare[np.argsort(their_buckets, kind="stable")]] = len(common) + np.arange(len(rare))
-    for bucket, chunk in zip(their_buckets, rare_chunks):
-        bundles[bucket].append(chunk)
-    packed = pa.array(
-        [(bucket, compress(b" ".join(bundle))) for bucket, bundle in bundles.items()],
-        pa.struct({"bucket": pa.int64(), "chunks": pa.binary()}),
+    entries = np.flatnonzero(positions < 0)
+    rare = sorted(
+        (crc32(chunk) % buckets, chunk, entry)
+        for chunk, entry in zip(distinct.take(entries).to_pylist(), entries.tolist())
     )
+    positions[[entry for _, _, entry in rare]] = len(common) + np.arange(len(rare))
+    bundles = [
+        (bucket, compress(b" ".join(chunk for _, chunk, _ in of_bucket), level=9))
+        for bucket, of_bucket in groupby(rare, itemgetter(0))
+    ]
     return pa.table(
         {
             "offsets": _in_one_row(by_text.offsets),
-            "positions": [_squeeze(positions.astype(ID_TYPE)[chunks.indices].tobytes())],
-            "bundles": _in_one_row(packed),
+            "positions": [_squeeze(positions.astype(ID_TYPE)[chunks.indices])],
+            "bundles": _in_one_row(pa.array(bundles, _BUNDLE)),
         }
     )
 
@@ -144,26 +146,26 @@ def _segment_buckets(bundles: DataFrame, segment: Segment) -> DataFrame:
     def segment_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = {}
 
-        def ids_of(bundle: bytes) -> bytes:
+        def ids_of(bundle: bytes) -> list[bytes]:
             chunks = decompress(bundle).split(b" ")
             if new := [chunk for chunk in chunks if chunk not in table]:
                 table.update(zip(new, segment(new)))
-            return _squeeze(_NO_ID.join(map(table.__getitem__, chunks)))
+            return _squeeze(np.frombuffer(_NO_ID.join(map(table.get, chunks)), ID_TYPE) + 1)
 
         for batch in batches:
-            ids = pa.array(map(ids_of, batch["chunks"].to_pylist()), pa.binary())
+            ids = pa.array(map(ids_of, batch["chunks"].to_pylist()), pa.list_(pa.binary()))
             yield batch.select(["block", "bucket"]).append_column("ids", ids)
 
     by_bucket = bundles.groupBy("bucket")
-    return by_bucket.applyInArrow(segment_bucket, "block long, bucket long, ids binary")
+    return by_bucket.applyInArrow(segment_bucket, "block long, bucket long, ids array<binary>")
 
 
 def _joined_by_position(block: pa.Table, common: pa.ChunkedArray, bundles: pa.Table) -> list[bytes]:
     """The ids of each text of a block, from those of the common chunks and of its bundles."""
     in_order = bundles.sort_by("bucket")["ids"].to_pylist()
-    rare = chain.from_iterable(_unsqueeze(ids).split(_NO_ID) for ids in in_order)
+    rare = chain.from_iterable((_unsqueeze(ids) - 1).tobytes().split(_NO_ID) for ids in in_order)
     table = pa.concat_arrays([*common.chunks, pa.array(rare, pa.binary())])
-    positions = np.frombuffer(_unsqueeze(block["positions"][0].as_py()), ID_TYPE)
+    positions = _unsqueeze(block["positions"][0].as_py())
     by_text = pa.ListArray.from_arrays(block["offsets"][0].values, table.take(positions))
     return pc.binary_join(by_text, b"").to_pylist()
 
@@ -172,10 +174,21 @@ def _in_one_row(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _squeeze(numbers: bytes) -> bytes:
-    """Compress 32-bit numbers byte plane by byte plane, since their high bytes are mostly zero."""
-    return compress(np.frombuffer(numbers, np.uint8).reshape(-1, ID_BYTES).T.tobytes(), level=1)
-
-
-def _unsqueeze(planes: bytes) -> bytes:
-    return np.frombuffer(decompress(planes), np.uint8).reshape(ID_BYTES, -1).T.tobytes()
+def _squeeze(numbers: np.ndarray) -> list[bytes]:
+    """Numbers as varints: all their first bytes compressed together, then all second ones, etc."""
+    planes = []
+    while len(numbers):
+        goes_on = numbers > 127
+        digits = np.where(goes_on, numbers | 128, numbers).astype(np.uint8)
+        planes.append(compress(digits.tobytes()))
+        numbers = numbers[goes_on] >> 7
+    return planes
+
+
+def _unsqueeze(planes: list[bytes]) -> np.ndarray:
+    numbers = np.empty(0, ID_TYPE)
+    for plane in reversed(planes):
+        higher, digits = numbers, np.frombuffer(decompress(plane), np.uint8)
+        numbers = (digits & 127).astype(ID_TYPE)
+        numbers[digits > 127] |= higher << 7
+    return numbers
