@@ -35,7 +35,8 @@ class Span(NamedTuple):
 class Recogniser(NamedTuple):
     """How to find one kind of data. Every match holds one of the characters in ``signs``.
 
-    A kind that ``gives_way`` is not reported where earlier kinds cover all of its span.
+    A kind that ``gives_way`` is not reported where earlier kinds cover all of its span. Where
+    a pattern ``may_overrun`` into the next words, its match is cut back to what is confirmed.
     """
 
     kind: str
@@ -45,6 +46,7 @@ class Recogniser(NamedTuple):
     score: float
     supporting_words: str
     gives_way: bool = False
+    may_overrun: bool = False
 
 
 def is_card_number(text: str) -> bool:
@@ -135,6 +137,7 @@ RECOGNISERS = (
         is_iban,
         0.7,
         "account bank compte cuenta iban konto transfer",
+        may_overrun=True,
     ),
     Recogniser(
         "ipv6",
@@ -148,7 +151,10 @@ RECOGNISERS = (
     Recogniser(
         "inner_card",
         _DIGITS,
-        regex.compile(r"(?<![0-9])[0-9]{4}(?:[0-9]{9,15}|(?:[\x20-][0-9]{4}){3})(?![0-9])"),
+        regex.compile(
+            r"(?<![0-9])[0-9]{4}"
+            r"(?:[0-9]{9,15}|(?:[\x20-][0-9]{4}){3}|[\x20-][0-9]{6}[\x20-][0-9]{4,5})(?![0-9])"
+        ),
         is_card_number,
         0.5,
         _CARD_WORDS,
@@ -187,8 +193,8 @@ RECOGNISERS = (
 def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``, ordered by kind as in ``RECOGNISERS``, then by start.
 
-    Each kind takes its leftmost non-overlapping matches; one that fails its validator is dropped
-    and not retried. Spans of different kinds may overlap.
+    Each kind takes its leftmost non-overlapping matches; one that fails its validator is dropped.
+    Only an account number is retried, without its last groups. Different kinds may overlap.
 
     Texts of any length are scanned whole, in linear time; null and empty ones have no spans. Null
     ids and repeated rows each get a row. No rows give no rows; other columns are ignored.
@@ -233,8 +239,11 @@ def _confirmed(text: str, recogniser: Recogniser) -> Iterator[Span]:
     if not any(sign in text for sign in recogniser.signs):
         return
     for match in recogniser.pattern.finditer(text):
-        if recogniser.confirms(match.group()):
-            start, end = match.span()
+        found = match.group()
+        while found and not recogniser.confirms(found):
+            found = found.rpartition(" ")[0] if recogniser.may_overrun else ""
+        if found:
+            start, end = match.start(), match.start() + len(found)
             before = text[max(start - CONTEXT_CHARS, 0) : start]
             after = text[end : end + CONTEXT_CHARS]
             words = set(_CONTEXT_WORD.findall(f"{before} {after}".lower()))

@@ -73,6 +73,16 @@ def test_numbers_that_stand_side_by_side_are_both_found():
         assert sorted(text for _, text, _ in found_in(" ".join(pair))) == sorted(pair)
 
 
+@pytest.mark.parametrize("after", ["", " BIC ABCDBEBB", " 1500 EUR", " BANK CODE 12"])
+@pytest.mark.parametrize("account", ["BE68 5390 0754 7034", "GB82WEST12345698765432"])
+def test_an_account_number_ends_where_its_checksum_holds(account, after):
+    assert found_in(f"IBAN {account}{after}") == [("iban", account, 1.0)]
+
+
+def test_a_card_number_in_uneven_groups_is_found_before_its_expiry_date():
+    assert found_in("3782 822463 10005 12 28") == [("inner_card", "3782 822463 10005", 0.5)]
+
+
 def test_nearby_words_adjust_the_score():
     scores = [found_in(f"{word} 10.0.0.1")[0][2] for word in ("IP", "see", "version")]
     assert scores == [0.9, 0.6, 0.5]
