@@ -45,13 +45,13 @@ def sales_balance_audit(exports: DataFrame) -> DataFrame:
     shipments. Weeks whose records disagree with each other are left out. Records are reduced to one
     per date first, so the calendar bounds the window over a series.
     """
-    figures = F.struct(*MEASURES, "unitId")
+    agree = F.least(*map(_has_one_value, [*MEASURES, "unitId"]))
     weeks = (
         having(exports, *LANE, WEEK)
         .groupBy(*SERIES, WEEK)
-        .agg(F.min(figures).alias("figures"), F.max(figures).alias("greatest"))
-        .where(F.col("figures") == F.col("greatest"))
-        .select(*SERIES, WEEK, "figures.*", epoch_micros(WEEK).alias("clock"))
+        .agg(agree.alias("agree"), *(F.min(name).alias(name) for name in MEASURES))
+        .where("agree")
+        .withColumn("clock", epoch_micros(WEEK))
     )
     week_before = (
         Window.partitionBy(*SERIES).orderBy("clock").rangeBetween(-WEEK_MICROS, -WEEK_MICROS)
@@ -99,3 +99,9 @@ def category_total_reconciliation(exports: DataFrame, categories: DataFrame) ->
         )
         .withColumn("difference", F.col("reportedTotal") - F.col("memberTotal"))
     )
+
+
+def _has_one_value(name: str) -> Column:
+    """Whether all rows of a group agree in a column, with null as a value like any other."""
+    all_equal = (F.count(name) == F.count("*")) & (F.min(name) == F.max(name))
+    return (F.count(name) == 0) | all_equal

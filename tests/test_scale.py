@@ -18,7 +18,7 @@ from harvestlake.operators.rows import newest_responses
 from harvestlake.plans import models
 from harvestlake.plans.models import fact_of, yearly_fact_of
 from harvestlake.plans.revisions import write_record_history
-from harvestlake.quality.figures import accumulated_exports_audit
+from harvestlake.quality.figures import accumulated_exports_audit, sales_balance_audit
 from harvestlake.schemas import EXPORTS, SLICE
 from harvestlake.sources.tables import Tables
 from harvestlake.statements import statement
@@ -48,6 +48,10 @@ def test_a_mart_reads_few_columns_and_shuffles_once(tables):
     assert not re.search("NestedLoop|Cartesian|Python|accumulatedExports", plan)
 
 
+def test_the_balance_audit_condenses_records_without_sorting_them(tables):
+    assert "SortAggregate" not in plan_of(sales_balance_audit(tables["exports"]))
+
+
 def test_no_lookup_is_broadcast_regardless_of_its_size(spark, tables):
     with settings(spark, NO_BROADCASTS):
         assert "Broadcast" not in plan_of(models.country_year(yearly_fact_of(tables)))
