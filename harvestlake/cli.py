@@ -97,6 +97,11 @@ def _compact(args: Namespace) -> None:
     _lake(args).exports.compact()
 
 
+def _fold(args: Namespace) -> None:
+    """Compact only the market years of the export store that have replaced slices."""
+    _lake(args).exports.fold_updates()
+
+
 def _superseded(args: Namespace) -> None:
     """Print the lake's folders that no new reader needs."""
     for folder in _lake(args).superseded():
@@ -179,6 +184,7 @@ def _parser() -> ArgumentParser:
     seed.add_argument("--commodities", help="JSON array to use instead of the lake's lookup")
     command(_panel, lake)
     command(_compact, lake)
+    command(_fold, lake)
     command(_superseded, lake)
     stream = command(_stream, lake, data)
     stream.add_argument("job", choices=STREAM_JOBS)

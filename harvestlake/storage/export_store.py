@@ -71,3 +71,7 @@ class ExportStore:
     def compact(self) -> None:
         """Rewrite the store as few large files. The old ones serve readers until that is done."""
         self.table.compact()
+
+    def fold_updates(self) -> None:
+        """Compact only the market years with replaced slices. Closed years keep their files."""
+        self.table.fold_updates()

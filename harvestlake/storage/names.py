@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql.types import StructType
 
 from harvestlake.folders import matching_paths
-from harvestlake.storage.tables import FULL, REMOVED, SnapshotTable, Version
+from harvestlake.storage.tables import FULL, REMOVED, SnapshotTable, Version, updates_among
 
 # The names under which SQL users find the exports and the four lookups.
 SOURCE_NAMES = {
@@ -42,12 +42,12 @@ def _current_rows(table: SnapshotTable, schema: StructType) -> str:
     filled = [v for v in live if matching_paths(table.spark, f"{v.folder}/{files}")]
     if not filled:
         return f"SELECT {typed('NULL')} WHERE false"
-    scans = list(map(scan, filled))
-    rows = f"({' UNION ALL '.join(scans)}) stored"
-    if len(scans) > 1:
+    rows = f"({' UNION ALL '.join(map(scan, filled))}) stored"
+    if updates := updates_among(filled):
         keys = ", ".join(table.keys)
-        later = " UNION ALL ".join(scans[1:])
+        later = " UNION ALL ".join(map(scan, updates))
         newest = f"SELECT {keys}, max(version) AS version FROM ({later}) GROUP BY {keys}"
         same = " AND ".join(f"stored.{key} <=> newest.{key}" for key in table.keys)
         rows += f" ANTI JOIN ({newest}) newest ON {same} AND stored.version < newest.version"
-    return f"SELECT {', '.join(schema.names)} FROM {rows} WHERE NOT {REMOVED}"
+    current = f"NOT {REMOVED} AND {table.not_folded_away(filled)}"
+    return f"SELECT {', '.join(schema.names)} FROM {rows} WHERE {current}"

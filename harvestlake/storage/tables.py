@@ -6,10 +6,11 @@ what it replaces. Here every write goes to a new numbered folder, and counts onc
 
     <table>/full/version=1/       all rows
     <table>/changes/version=2/    all rows of some keys
-    <table>/compacted/version=3/  the same rows as before, in one version
+    <table>/folded/version=3/     the same rows as before, of the partitions that were updated
+    <table>/compacted/version=4/  the same rows as before, in one version
 
 A table has one writer at a time. ``superseded()`` lists the folders that a retention policy may
-drop, and ``vacuum()`` deletes those of them that this run wrote.
+drop, oldest first, and ``vacuum()`` deletes those of them that this run wrote.
 """
 
 from __future__ import annotations
@@ -39,11 +40,14 @@ from harvestlake.storage.files import WRITE_OPTIONS, read_alike_csv
 
 FULL = "full"
 CHANGES = "changes"
+FOLDED = "folded"
 COMPACTED = "compacted"
 REMOVED = "removed"
 GRACE_SECONDS = 24 * 3600
 
-_SCOPES = (FULL, CHANGES, COMPACTED)
+_SCOPES = (FULL, CHANGES, FOLDED, COMPACTED)
+_WHOLE = (FULL, COMPACTED)
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSION_FOLDER = re.compile(rf".*/({'|'.join(_SCOPES)})/version=(\d+)")
 
 
@@ -55,6 +59,11 @@ class Version(NamedTuple):
     folder: str
 
 
+def updates_among(versions: Sequence[Version]) -> list[Version]:
+    """Those of some versions whose keys replace rows of the ones before them."""
+    return [version for version in versions[1:] if version.scope == CHANGES]
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table that is replaced whole. One that was never written reads as empty.
@@ -102,10 +111,22 @@ class SnapshotTable:
         return self._list("/_SUCCESS")
 
     def live_versions(self, as_of: int | None = None) -> list[Version]:
-        """The writes that make up the table: its last whole one, and all changes since."""
-        versions = [v for v in self.versions() if as_of is None or v.number <= as_of]
-        start = max((v.number for v in versions if v.scope != CHANGES), default=0)
-        return [v for v in versions if v.number >= start]
+        """The writes that make up the table: the last whole one, its last fold, later changes."""
+        whole, fold, changes = [], [], []
+        for version in (v for v in self.versions() if as_of is None or v.number <= as_of):
+            if version.scope == CHANGES:
+                changes.append(version)
+            elif version.scope == FOLDED:
+                fold, changes = [version], []
+            else:
+                whole, fold, changes = [version], [], []
+        return [*whole, *fold, *changes]
+
+    def not_folded_away(self, versions: Sequence[Version]) -> str:
+        """A condition in SQL that prunes the older copies of what a fold among ``versions`` has."""
+        folds = (version for version in versions if version.scope == FOLDED)
+        older = (f"NOT (version < {v.number} AND {self._in_partitions_of([v])})" for v in folds)
+        return " AND ".join(older) or "true"
 
     def superseded(self) -> list[str]:
         """The folders of replaced and abandoned writes, which no new reader needs."""
@@ -120,8 +141,9 @@ class SnapshotTable:
         """
         deadline = time.monotonic() - grace_seconds
         settled = (v for v, at in self._own.items() if v.scope != CHANGES and at <= deadline)
-        base = max((version.number for version in settled), default=0)
-        for version in [version for version in self._own if version.number < base]:
+        last = max((version.number for version in settled), default=0)
+        needed = {version.number for version in self.live_versions(last)}
+        for version in [v for v in self._own if v.number < last and v.number not in needed]:
             remove_own_folder(self.spark, version.folder)
             del self._own[version]
 
@@ -130,6 +152,17 @@ class SnapshotTable:
         found = filter(None, map(_VERSION_FOLDER.match, paths))
         return sorted(Version(int(match[2]), match[1], match[0]) for match in found)
 
+    def _partitions(self, versions: Iterable[Version]) -> set[str]:
+        """The names, ``column=value``, of the outermost partition folders of some versions."""
+        paths = (path for v in versions for path in matching_paths(self.spark, f"{v.folder}/*=*"))
+        return {path.rpartition("/")[2] for path in paths}
+
+    def _in_partitions_of(self, versions: Iterable[Version]) -> str:
+        """A condition in SQL for the partitions of some versions, whose values are numbers."""
+        names = sorted(self._partitions(versions))
+        tests = (name.replace("=", " <=> ").replace(_NULL_PARTITION, "NULL") for name in names)
+        return f"({' OR '.join(tests) or 'false'})"
+
     def _write(self, rows: DataFrame, scope: str, rebalance: bool = True) -> None:
         together = [*self.partition_by, *self.cluster_by]
         order = [*together, *self.sort_by]
@@ -160,9 +193,9 @@ class KeyedTable(SnapshotTable):
     """A Parquet or JSON table in which the rows of some keys can be replaced alone.
 
     A key may have many rows, and null is a key value like any other. An update writes only its
-    own rows; readers take each key from the newest version that has it. The table compacts itself
-    once ``compact_after`` updates together outweigh its last full version, so the cost of
-    rewriting stays in proportion to what was written.
+    own rows; readers take each key from the newest version that has it. The table folds updates in
+    once ``compact_after`` of them together outweigh the partitions that it must rewrite for that,
+    so the cost of rewriting stays in proportion to what was written.
 
     ``key_bands`` names whole-number keys by which the files are laid out, as ``covering_ranges``
     takes them. When too many keys were updated to broadcast them, only their ranges are shuffled.
@@ -179,8 +212,8 @@ class KeyedTable(SnapshotTable):
         """
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         self._write(rows.select(*self.schema.names, removed.alias(REMOVED)), CHANGES)
-        if self._updates_outweigh_base():
-            self.compact()
+        if self._updates_outweigh_their_partitions():
+            self.fold_updates()
             self.vacuum()
 
     def read(self, as_of: int | None = None, where: Column | None = None) -> DataFrame:
@@ -195,35 +228,63 @@ class KeyedTable(SnapshotTable):
         """Each key's rows, or its ``removed`` marker, from the newest of some versions."""
         wanted = F.lit(True) if where is None else where
         stored = self.written(versions).where(wanted)
-        if len(versions) > 1:
-            later = self.written(versions[1:]).where(wanted)
+        if updates := updates_among(versions):
+            later = self.written(updates).where(wanted)
             newest = later.groupBy(*self.keys).agg(F.max("version").alias("version"))
             stored = self._not_overtaken(stored, newest)
         return stored.select(*self.schema.names, F.col(REMOVED).eqNullSafe(True).alias(REMOVED))
 
     def written(self, versions: Sequence[Version]) -> DataFrame:
-        """All rows and markers of some versions, replaced or not, each with its ``version``."""
+        """All rows and markers of some versions, replaced or not, each with its ``version``.
+
+        A partition that a fold among them has is not read from the versions before that fold.
+        """
         schema = declare(self.schema, removed="bool", version="int")
         scans = [
             self.spark.read.load(folders, self.file_format, schema, basePath=f"{self.path}/{scope}")
             for scope in _SCOPES
             if (folders := [version.folder for version in versions if version.scope == scope])
         ]
-        return union_all(*scans) if scans else empty_table(self.spark, schema)
+        if not scans:
+            return empty_table(self.spark, schema)
+        return union_all(*scans).where(self.not_folded_away(versions))
 
     def can_replay(self, after: int) -> bool:
         """Whether all updates after a version are still there, with the rows they replaced."""
         later = [version for version in self.versions() if version.number > after]
         if all(version.scope == CHANGES for version in later):
             return True
-        earlier = self.live_versions(after + 1)
-        start = earlier[0].number if earlier and earlier[0].scope != CHANGES else 1
+        settled = [v for v in self.live_versions(after + 1) if v.scope != CHANGES]
+        start = settled[-1].number if settled and settled[0].scope in _WHOLE else 1
         return {v.number for v in self._list()} >= set(range(start, later[-1].number))
 
     def compact(self) -> None:
-        """Fold all updates into one version of few large files, which reads without a join."""
+        """Rewrite all rows as one version of few large files, which reads without a join."""
         self._write(self.entries(self.live_versions()), COMPACTED)
 
+    def fold_updates(self) -> None:
+        """Compact only the partitions updated since the last whole version; others are not read.
+
+        If that spares none, or the table is not partitioned by one of its ``key_bands``, this is
+        :meth:`compact`. Without new updates it does nothing.
+        """
+        live = self.live_versions()
+        if not updates_among(live):
+            return
+        if self._untouched_folders(live):
+            self._write(self.entries(live, F.expr(self._in_partitions_of(live[1:]))), FOLDED)
+        else:
+            self.compact()
+
+    def _untouched_folders(self, live: Sequence[Version]) -> list[str]:
+        """The partition folders of the last whole version that a fold would leave in use."""
+        base, *later = live
+        by_key = self.partition_by and self.partition_by[0] in (self.key_bands or ())
+        if not by_key or base.scope not in _WHOLE:
+            return []
+        names = self._partitions([base]) - self._partitions(later)
+        return [f"{base.folder}/{name}" for name in names]
+
     def _not_overtaken(self, stored: DataFrame, newest: DataFrame) -> DataFrame:
         """The stored rows whose key has no later version in ``newest``."""
         overtaken = [F.col(f"stored.{k}").eqNullSafe(F.col(f"newest.{k}")) for k in self.keys]
@@ -246,9 +307,14 @@ class KeyedTable(SnapshotTable):
         row_bytes = 8 * (len(self.keys) + 2) + F.octet_length(F.concat_ws("", *self.keys))
         return newest.agg(F.sum(row_bytes)).first()[0] or 0
 
-    def _updates_outweigh_base(self) -> bool:
-        base, *updates = self.live_versions()
-        return len(updates) >= self.compact_after and self._bytes(updates) >= self._bytes([base])
-
-    def _bytes(self, versions: Iterable[Version]) -> int:
-        return sum(folder_bytes(self.spark, version.folder) for version in versions)
+    def _updates_outweigh_their_partitions(self) -> bool:
+        live = self.live_versions()
+        updates = updates_among(live)
+        if len(updates) < self.compact_after:
+            return False
+        settled = self._bytes(version.folder for version in live if version not in updates)
+        rewritten = settled - self._bytes(self._untouched_folders(live))
+        return self._bytes(version.folder for version in updates) >= rewritten
+
+    def _bytes(self, folders: Iterable[str]) -> int:
+        return sum(folder_bytes(self.spark, folder) for folder in folders)

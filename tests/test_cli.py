@@ -53,6 +53,8 @@ def test_from_existing_files_to_published_marts(spark, lake, tmp_path, publish,
     assert_tons(21.0)
 
     run("backfill", *service, "--commodity", 101)
+    run("fold")
+    assert "exports/changes/version=2" in run("superseded")
     run("compact")
     run("rebuild", *models)
     assert_tons(520.0)

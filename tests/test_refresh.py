@@ -10,6 +10,7 @@ from harvestlake.plans import lists, payloads, queries, refresh, revisions
 from harvestlake.plans.weekly_mart import WeeklyMart
 from harvestlake.sources.export_service import RecordedService
 from harvestlake.sources.tables import Tables
+from harvestlake.storage.export_store import ExportStore
 from harvestlake.storage.lake import Lake
 from harvestlake.storage.tables import SnapshotTable
 from tests.support import assert_rows, frame, record, response, to_json, week, write_tables
@@ -144,14 +145,15 @@ def test_the_weekly_mart_follows_the_store(lake, tables):
     assert_weeks((week(0), 92.0), (week(1), None))
 
 
-def test_the_mart_steps_over_a_compaction_unless_history_was_dropped(spark, lake, tables):
+@pytest.mark.parametrize("compact", [ExportStore.compact, ExportStore.fold_updates])
+def test_the_mart_steps_over_a_compaction_unless_history_was_dropped(spark, lake, tables, compact):
     mart = WeeklyMart(lake, "mart", tables.lookups(), tables["categories"])
     mart.update(lake.exports)
 
     def revise_and_compact(shipped):
         answer = frame(spark, "export_responses", [response(shipped, [shipped], UNCHANGED)])
         lake.exports.replace_slices(good_answers(answer))
-        lake.exports.compact()
+        compact(lake.exports)
 
     def assert_last_write(scope, *weeks):
         mart.update(lake.exports)
