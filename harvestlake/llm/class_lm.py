@@ -4,9 +4,10 @@
 words between ASCII white space with A-Z lower-cased, and then one end token, which also stands
 before a text's first word.
 
-Exchange clustering places each frequent word by itself. A rarer word has too few neighbours to go
-by, so it is placed together with the others of its ending, and that gives unseen words a class too.
-Every word keeps its own exact count, in a table that grows with the corpus.
+Exchange clustering places by itself every word that was seen often enough, however many there are.
+A word that was barely seen has too few neighbours to go by, so it is placed together with the
+others of its ending, and that gives unseen words a class too. Every word keeps its class and its
+exact count in a table that grows with the corpus.
 """
 
 from __future__ import annotations
@@ -17,88 +18,82 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.folders import materialize, staging_area
 from harvestlake.llm.batches import batch_udf, count_values, map_batches, text_bytes
 from harvestlake.llm.hot_keys import most_frequent
-from harvestlake.llm.word_classes import class_bigrams, exchange_classes
+from harvestlake.llm.word_classes import exchange_classes
 
 CLASSES = 64
-SINGLE_WORDS = 4096
+MIN_COUNT = 10
 ENDINGS = 1024
 SHARED_COUNTS = 500_000
 SMOOTHING = 0.1
 
 _ENDING_BYTES = 3
 _SHARED_WORD_BYTES = 64
+_GAP_FIELDS = (
+    "rare: array<struct<word: binary, times: long>>, by_ending: array<int>, pairs: array<int>"
+)
 _PARTS_TYPE = (
-    "struct<n_tokens: long, n_known: long, log_counts: double, log_classes: double,"
-    " rare: array<struct<word: binary, times: long>>>"
+    f"struct<n_tokens: long, n_known: long, log_counts: double, log_classes: double, {_GAP_FIELDS}>"
 )
-
-
-class Units(NamedTuple):
-    """What is clustered: each of ``words``, and a number of groups of the others by ending."""
-
-    words: pa.Array
-    endings: int
-
-    @property
-    def size(self) -> int:
-        """How many units there are."""
-        return len(self.words) + self.endings
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word."""
-        endings = pc.binary_slice(pc.binary_reverse(words), 0, _ENDING_BYTES).dictionary_encode()
-        groups = np.array([crc32(ending) for ending in endings.dictionary.to_pylist()], np.int64)
-        by_ending = len(self.words) + groups[endings.indices] % self.endings
-        single = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        return np.where(single >= 0, single, by_ending)
+_BIGRAMS = "before int, after int, count long"
 
 
 class ClassModel(NamedTuple):
-    """A trained model. ``vocabulary`` has each training ``word`` and its ``count``.
+    """A trained model. ``vocabulary`` has each training ``word``, its ``count`` and its ``class``.
 
-    A word with count ``c`` in class ``k`` is emitted with probability ``(c + 0.1) / masses[k]``.
-    Each class keeps such a share for one unknown word.
+    The class is null for a word that was barely seen; like an unseen one, it has that of its
+    ending. A word with count ``c`` in class ``k`` is emitted with probability
+    ``(c + 0.1) / masses[k]``. Each class keeps such a share for one unknown word.
     """
 
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
-    units: Units
-    class_of_unit: np.ndarray
+    class_of_ending: np.ndarray
     transitions: np.ndarray
     masses: np.ndarray
 
 
+def ending_groups(words: pa.Array, endings: int) -> np.ndarray:
+    """In which of so many groups each word falls by its ending."""
+    last = pc.binary_slice(pc.binary_reverse(words), 0, _ENDING_BYTES).dictionary_encode()
+    groups = np.array([crc32(ending) % endings for ending in last.dictionary.to_pylist()], np.int32)
+    return groups[last.indices.to_numpy()]
+
+
 def fit_class_model(
     docs: DataFrame,
     classes: int = CLASSES,
-    single_words: int = SINGLE_WORDS,
+    min_count: int = MIN_COUNT,
     endings: int = ENDINGS,
+    shared_counts: int = SHARED_COUNTS,
 ) -> ClassModel:
     """Count every word and word pair of all texts, and learn classes and probabilities from them.
 
-    Up to ``single_words`` words are placed one by one, and the others in ``endings`` groups. Null
-    text counts as empty and repeated rows count again. Without rows, all classes are alike.
+    All words seen ``min_count`` times or more are placed one by one, and the others in ``endings``
+    groups. Up to ``shared_counts`` words are broadcast and the rest joined; that changes no result.
+    Null text counts as empty and repeated rows count again. Without rows, all classes are alike.
     """
-    vocabulary = materialize(
-        count_values(docs, lambda texts: _tokens(texts).flatten(), "word", "binary")
-    )
-    singles = _frequent_words(vocabulary, single_words).sort_by("word")
-    units = Units(singles["word"].combine_chunks(), endings)
-    tokens, distinct = _unit_totals(vocabulary, units)
     with staging_area(docs.sparkSession) as staging:
-        bigrams = materialize(_unit_bigrams(docs, units), staging)
-        assigned = exchange_classes(bigrams, tokens, classes)
-        transitions = _witten_bell(class_bigrams(bigrams, assigned, classes))
-    masses = np.bincount(assigned, tokens + SMOOTHING * distinct, classes) + SMOOTHING
+        counts = count_values(docs, lambda texts: _tokens(texts).flatten(), "word", "binary")
+        counts, often = materialize(counts, staging), F.col("count") >= min_count
+        singles = _numbered(counts.where(often), endings, staging)
+        bigrams = _unit_bigrams(docs, singles, endings, shared_counts, staging)
+        assigned, steps = exchange_classes(bigrams, endings + singles.count(), classes)
+        shared = docs.sparkSession.sparkContext.broadcast(assigned)
+        class_of = batch_udf(lambda units: shared.value[units.to_numpy()], "int")
+        placed = singles.withColumn("class", class_of("label")).drop("label")
+        vocabulary = materialize(placed.unionByName(counts.where(~often), allowMissingColumns=True))
+    class_of_ending = assigned[:endings].astype(np.int32)
+    tokens, distinct = _class_totals(vocabulary, class_of_ending, classes)
+    masses = tokens + SMOOTHING * (distinct + 1)
     totals = int(tokens.sum()), int(distinct.sum())
-    return ClassModel(vocabulary, *totals, units, assigned, transitions, masses)
+    return ClassModel(vocabulary, *totals, class_of_ending, _witten_bell(steps), masses)
 
 
 def score_texts(
@@ -108,27 +103,35 @@ def score_texts(
 
     ``score`` is the log10 probability of the whole text under the model, and ``base_score`` that
     under add-0.1 unigrams, for comparison. ``n_known`` counts the tokens seen in training. The
-    counts of up to ``shared_counts`` frequent words are broadcast and all others are joined, so
-    frequent words are no hot keys and that number changes no result.
+    counts and classes of up to ``shared_counts`` frequent words are broadcast and all others are
+    joined, so frequent words are no hot keys and that number changes no result.
 
     Null and empty texts are one end token. Null ids and repeated rows each get a row. No rows give
     no rows; other columns are ignored.
     """
+    log_steps = np.log10(model.transitions / model.masses)
+
+    def log_steps_of(gaps: pa.StructArray) -> np.ndarray:
+        text_at, before, after = _filled_pairs(gaps)
+        return np.bincount(text_at, log_steps[before, after], len(gaps))
+
     with staging_area(docs.sparkSession) as staging:
         rows = materialize(_score_parts(docs, model, shared_counts), staging)
         count, times = F.coalesce("count", F.lit(0)), F.col("times")
         rare = (
-            rows.select("row", F.inline("rare"))
+            _rare_words(rows)
             .join(model.vocabulary, "word", "left")
             .groupBy("row")
             .agg(
                 F.sum(F.when(count > 0, times)).alias("rare_known"),
                 F.sum(times * F.log10(count + SMOOTHING)).alias("rare_log_counts"),
+                _joined_labels(F.col("class")),
             )
         )
         log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
         log_mass = float(np.log10(model.tokens + SMOOTHING * (model.distinct_tokens + 1)))
-        score = log_counts + F.col("log_classes")
+        rare_steps = batch_udf(log_steps_of, "double")(F.struct("by_ending", "pairs", "joined"))
+        score = log_counts + F.col("log_classes") + rare_steps
         scores = rows.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
@@ -148,39 +151,79 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
 
 
 def _frequent_words(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """Up to ``limit`` words of bounded length, with their counts."""
+    """Up to ``limit`` words of bounded length, with their other columns."""
     short = vocabulary.where(F.length("word") <= _SHARED_WORD_BYTES)
-    return most_frequent(short, limit).toArrow()
+    return most_frequent(short, limit).toArrow().combine_chunks()
 
 
-def _unit_totals(vocabulary: DataFrame, units: Units) -> tuple[np.ndarray, np.ndarray]:
-    """The number of tokens and of distinct words in each unit."""
+def _numbered(words: DataFrame, first: int, staging: str) -> DataFrame:
+    """Give the words a ``label`` that counts up from ``first``, the most frequent first."""
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ordered = materialize(words.orderBy(F.desc("count"), "word").withColumns(places), staging)
+    parts = ordered.groupBy("part").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    shift = first + F.sum("size").over(Window.orderBy("part")) - 1 - F.col("last")
+    shifted = ordered.join(F.broadcast(parts.select("part", shift.alias("shift"))), "part")
+    return materialize(shifted.selectExpr("word", "count", "int(place + shift) AS label"), staging)
 
-    def with_units(words: pa.Table) -> pa.Table:
-        return pa.table({"unit": units.of(words["word"].combine_chunks()), "count": words["count"]})
 
+def _class_totals(
+    vocabulary: DataFrame, class_of_ending: np.ndarray, classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of tokens and of distinct words in each class."""
+    by_ending = batch_udf(
+        lambda words: class_of_ending[ending_groups(words, len(class_of_ending))], "int"
+    )
     totals = (
-        map_batches(vocabulary, with_units, "unit long, count long")
-        .groupBy("unit")
+        vocabulary.withColumn("class", F.coalesce("class", by_ending("word")))
+        .groupBy("class")
         .agg(F.sum("count").alias("tokens"), F.count("*").alias("words"))
         .toArrow()
     )
-    tokens, words = np.zeros((2, units.size), np.int64)
-    tokens[totals["unit"].to_numpy()] = totals["tokens"].to_numpy()
-    words[totals["unit"].to_numpy()] = totals["words"].to_numpy()
+    tokens, words = np.zeros((2, classes), np.int64)
+    tokens[totals["class"].to_numpy()] = totals["tokens"].to_numpy()
+    words[totals["class"].to_numpy()] = totals["words"].to_numpy()
     return tokens, words
 
 
-def _unit_bigrams(docs: DataFrame, units: Units) -> DataFrame:
-    def pairs_in(texts: pa.Array) -> pa.Array:
-        tokens = _tokens(texts).flatten().dictionary_encode()
-        sequence = units.of(tokens.dictionary)[tokens.indices]
+def _unit_bigrams(
+    docs: DataFrame, singles: DataFrame, endings: int, shared_counts: int, staging: str
+) -> DataFrame:
+    """The pairs of units in each batch: those of two broadcast words, and the others by a join."""
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent_words(singles, shared_counts))
+    lowest = F.lit(pc.min(shared.value["count"]).as_py())
+    is_shared = (F.col("count") >= lowest) & (F.length("word") <= _SHARED_WORD_BYTES)
+    unshared = materialize(singles.where(~is_shared.eqNullSafe(True)), staging)
+
+    def read(texts: pa.Table) -> _Batch:
+        return _read_batch(texts["text"].combine_chunks(), shared.value, np.arange(endings))
+
+    def known_pairs(texts: pa.Table) -> pa.Table:
+        batch = read(texts)
+        units, known = batch.labels[batch.tokens], batch.counts[batch.tokens] > 0
         # Every text closes with the end token, so rolling puts one before each text.
-        return pa.array(np.roll(sequence, 1) * units.size + sequence)
+        both = np.roll(known, 1) & known
+        return _counted(np.roll(units, 1)[both], units[both])
 
-    return count_values(docs, pairs_in, "pair", "long").selectExpr(
-        f"int(pair div {units.size}) AS before", f"int(pair % {units.size}) AS after", "count"
-    )
+    def gaps_of(texts: pa.Table) -> pa.Table:
+        batch = read(texts)
+        return pa.table(_gaps(batch._replace(offsets=batch.offsets[[0, -1]])))
+
+    def other_pairs(gaps: pa.Table) -> pa.Table:
+        return _counted(*_filled_pairs(gaps.to_struct_array().combine_chunks())[1:])
+
+    texts = docs.select(text_bytes())
+    rows = map_batches(texts, gaps_of, f"struct<{_GAP_FIELDS}>")
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), staging)
+    found = _rare_words(rows).join(unshared, "word")
+    joined = found.groupBy("row").agg(_joined_labels(F.col("label")))
+    gaps = rows.join(joined, "row", "left").select("by_ending", "pairs", "joined")
+    return map_batches(texts, known_pairs, _BIGRAMS).union(map_batches(gaps, other_pairs, _BIGRAMS))
+
+
+def _counted(before: np.ndarray, after: np.ndarray) -> pa.Table:
+    pairs, counts = np.unique(before.astype(np.int64) << 32 | after, return_counts=True)
+    sides = {"before": (pairs >> 32).astype(np.int32), "after": pairs.astype(np.int32)}
+    return pa.table({**sides, "count": counts})
 
 
 def _witten_bell(counts: np.ndarray) -> np.ndarray:
@@ -192,42 +235,104 @@ def _witten_bell(counts: np.ndarray) -> np.ndarray:
 
 
 def _score_parts(docs: DataFrame, model: ClassModel, shared_counts: int) -> DataFrame:
-    """All of each text's score that needs no join, and the ``rare`` words whose counts it lacks."""
+    """All of each text's score that needs no join, and the gaps that its rare words leave."""
     shared = docs.sparkSession.sparkContext.broadcast(
-        _frequent_words(model.vocabulary, shared_counts).combine_chunks()
+        _frequent_words(model.vocabulary.withColumnRenamed("class", "label"), shared_counts)
     )
-    units, class_of_unit = model.units, model.class_of_unit
+    class_of_ending = model.class_of_ending
     log_steps = np.log10(model.transitions / model.masses)
 
     def parts_of(texts: pa.Array) -> pa.StructArray:
-        by_text = _tokens(texts)
-        offsets, encoded = by_text.offsets.to_numpy(), by_text.flatten().dictionary_encode()
-        words, tokens = encoded.dictionary, encoded.indices.to_numpy()
-        found = pc.index_in(shared.value["word"], words)
-        counts = np.zeros(len(words))
-        counts[found.drop_null()] = shared.value["count"].filter(found.is_valid())
-        known = counts > 0
-        classes = class_of_unit[units.of(words)][tokens]
+        batch = _read_batch(texts, shared.value, class_of_ending)
+        classes, known = batch.labels[batch.tokens], batch.counts[batch.tokens] > 0
         per_token = {
-            "n_tokens": np.ones(len(tokens), np.int64),
-            "n_known": known.astype(np.int64)[tokens],
-            "log_counts": (known * np.log10(counts + SMOOTHING))[tokens],
-            "log_classes": log_steps[np.roll(classes, 1), classes],
+            "n_tokens": np.ones(len(known), np.int64),
+            "n_known": known.astype(np.int64),
+            "log_counts": known * np.log10(batch.counts + SMOOTHING)[batch.tokens],
+            "log_classes": (np.roll(known, 1) & known) * log_steps[np.roll(classes, 1), classes],
         }
-        sums = [np.add.reduceat(values, offsets[:-1]) for values in per_token.values()]
-        rare = _tally_by_text(words, tokens, offsets, np.flatnonzero(~known[tokens]))
-        return pa.StructArray.from_arrays([*sums, rare], [*per_token, "rare"])
+        sums = [np.add.reduceat(values, batch.offsets[:-1]) for values in per_token.values()]
+        gaps = _gaps(batch)
+        return pa.StructArray.from_arrays([*sums, *gaps.values()], [*per_token, *gaps])
 
     parts = docs.select("doc_id", batch_udf(parts_of, _PARTS_TYPE)(text_bytes()).alias("parts"))
     return parts.select("doc_id", "parts.*", F.monotonically_increasing_id().alias("row"))
 
 
-def _tally_by_text(
-    words: pa.Array, tokens: np.ndarray, offsets: np.ndarray, places: np.ndarray
-) -> pa.ListArray:
-    """For each text, the distinct words at ``places`` and how many times each stands there."""
+class _Batch(NamedTuple):
+    """Texts as ``tokens`` that number the distinct ``words``; each starts at one of ``offsets``.
+
+    ``labels`` are the words' units or classes. A word that is not broadcast is called rare here:
+    it has 0 in ``counts``, and its ending's label until a join finds one of its own.
+    """
+
+    words: pa.Array
+    tokens: np.ndarray
+    offsets: np.ndarray
+    counts: np.ndarray
+    labels: np.ndarray
+
+
+def _read_batch(texts: pa.Array, shared: pa.Table, label_of_ending: np.ndarray) -> _Batch:
+    by_text = _tokens(texts)
+    encoded = by_text.flatten().dictionary_encode()
+    words = encoded.dictionary
+    found = pc.index_in(shared["word"], words)
+    places, entries = found.drop_null().to_numpy(), shared.drop("word").filter(found.is_valid())
+    counts, labels = np.zeros(len(words)), np.full(len(words), -1, np.int32)
+    counts[places] = entries["count"].to_numpy()
+    labels[places] = entries["label"].fill_null(-1).to_numpy()
+    others = np.flatnonzero(labels < 0)
+    labels[others] = label_of_ending[ending_groups(words.take(others), len(label_of_ending))]
+    return _Batch(words, encoded.indices.to_numpy(), by_text.offsets.to_numpy(), counts, labels)
+
+
+def _gaps(batch: _Batch) -> dict[str, pa.ListArray]:
+    """Each text's distinct ``rare`` words, their labels ``by_ending``, and the ``pairs`` with one.
+
+    Pairs are listed side after side. A side is a label, or ``~place`` for the word at that place in
+    ``rare``.
+    """
+    words, tokens, offsets, counts, labels = batch
+    places = np.flatnonzero((counts == 0)[tokens])
     text_at = np.searchsorted(offsets, places, side="right") - 1
-    keys, times = np.unique(text_at * len(words) + tokens[places], return_counts=True)
+    keys, entry_at, times = np.unique(
+        text_at * len(words) + tokens[places], return_inverse=True, return_counts=True
+    )
     texts, word_numbers = np.divmod(keys, len(words))
+    starts = np.searchsorted(texts, np.arange(len(offsets)))
+    after = labels[tokens]
+    after[places] = ~(entry_at - starts[text_at])
+    before = np.roll(after, 1)
+    before[offsets[:-1]] = after[offsets[1:] - 1]
+    waiting = np.flatnonzero((before < 0) | (after < 0))
+    pairs = np.column_stack([before[waiting], after[waiting]]).ravel()
     entries = pa.StructArray.from_arrays([words.take(word_numbers), times], ["word", "times"])
-    return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(offsets))), entries)
+    return {
+        "rare": pa.ListArray.from_arrays(starts, entries),
+        "by_ending": pa.ListArray.from_arrays(starts, labels[word_numbers]),
+        "pairs": pa.ListArray.from_arrays(2 * np.searchsorted(waiting, offsets), pairs),
+    }
+
+
+def _rare_words(rows: DataFrame) -> DataFrame:
+    entries = rows.select("row", F.posexplode("rare").alias("place", "entry"))
+    return entries.select("row", "place", "entry.*")
+
+
+def _joined_labels(label: Column) -> Column:
+    """The places and labels of those of a row's rare words that have a label of their own."""
+    return F.collect_list(F.when(label.isNotNull(), F.struct("place", label))).alias("joined")
+
+
+def _filled_pairs(gaps: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and both labels of each pair in some gaps, once their labels were ``joined``."""
+    by_ending, pairs, joined = gaps.flatten()
+    starts = by_ending.offsets.to_numpy() - by_ending.offsets[0].as_py()
+    labels = by_ending.flatten().to_numpy().copy()
+    places, own = (field.to_numpy() for field in joined.flatten().flatten())
+    labels[starts[joined.value_parent_indices().to_numpy()] + places] = own
+    row_at, sides = pairs.value_parent_indices().to_numpy(), pairs.flatten().to_numpy().copy()
+    waiting = sides < 0
+    sides[waiting] = labels[starts[row_at[waiting]] + ~sides[waiting]]
+    return row_at[::2], sides[::2], sides[1::2]

@@ -1,9 +1,9 @@
 """Exchange clustering: move each unit to the class under which a class bigram model fits best.
 
-A unit is a word, or a group of rare words that move together. Units are dealt into blocks. In each
-pass Spark condenses the bigram counts to what each block needs, every block exchanges its own units
-with the others' classes held still, and the moves are then shared. After Kneser and Ney (1993),
-distributed as by Uszkoreit and Brants (2008).
+A unit is a word, or a group of rare words that move together. Units are dealt into blocks, each
+stored with its units' neighbours. In each pass every block exchanges its own units with the others'
+classes held still, and the moves are then shared, at one byte a unit for up to 255 classes. After
+Kneser and Ney (1993), distributed as by Uszkoreit and Brants (2008).
 """
 
 from __future__ import annotations
@@ -13,56 +13,69 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize, staging_area
+from harvestlake.llm.batches import map_batches
+from harvestlake.llm.neighbour_table import Layout, blocks_in, neighbour_table
+
 PASSES = 2
 BLOCK_UNITS = 1024
 
 _SWEEPS = 5
+_CELLS = "row long, column long, count long"
 
 
 def exchange_classes(
     bigrams: DataFrame,
-    frequencies: np.ndarray,
+    units: int,
     classes: int,
     passes: int = PASSES,
     block_units: int = BLOCK_UNITS,
-) -> np.ndarray:
-    """The class of each unit, given the ``count`` of each pair of units ``before`` and ``after``.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each of so many ``units``, and how often each class follows each other one.
 
-    Units are numbered by their place in ``frequencies``. A block of the most frequent is settled
-    first, while the others wait in a class of their own. Then all move in each of ``passes``, in
-    blocks that share the frequent ones evenly. A unit that never occurs joins the largest class.
+    ``bigrams`` has a ``count`` for pairs of units ``before`` and ``after``, and is read once. A
+    block of the most frequent units is settled first, while the others wait in a class of their
+    own. Then all move in each of ``passes``. A unit that never occurs joins the largest class.
     """
-    by_rank = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
-    assigned = np.full(len(frequencies), classes)
-    first = by_rank[:block_units]
-    assigned[first] = np.arange(len(first)) % classes
-    blocks = -(-len(by_rank) // block_units)
-    dealt_in_turn = by_rank[np.argsort(np.arange(len(by_rank)) % max(blocks, 1), kind="stable")]
-    for moving in [first] + [dealt_in_turn] * (passes if blocks > 1 else 0):
-        assigned = _exchange_pass(bigrams, assigned, classes, moving, block_units)
-    waiting = assigned == classes
-    assigned[waiting] = np.bincount(assigned[~waiting], minlength=1).argmax()
-    return assigned
-
-
-def class_bigrams(bigrams: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """How often each class follows each other one."""
-    labelled = _with_units(bigrams, {"class": assigned})
-    counts = labelled.groupBy(
-        F.col("before.class").alias("row"), F.col("after.class").alias("column")
-    ).agg(F.sum("count").alias("count"))
-    return _matrix(counts.toArrow(), classes)
-
-
-def _with_units(bigrams: DataFrame, facts: dict[str, np.ndarray]) -> DataFrame:
-    """Replace both units of each bigram with a struct of ``facts`` about them."""
-    numbers = np.arange(len(facts["class"]), dtype=np.int32)
-    units = bigrams.sparkSession.createDataFrame(pa.table({"unit": numbers, **facts}))
-    for side in ("before", "after"):
-        described = units.select(F.col("unit").alias(side), F.struct(*facts).alias("facts"))
-        bigrams = bigrams.join(F.broadcast(described), side)
-        bigrams = bigrams.drop(side).withColumnRenamed("facts", side)
-    return bigrams
+    layout = Layout(units, -(-units // block_units))
+    assigned = np.full(units, classes, np.min_scalar_type(classes))
+    with staging_area(bigrams.sparkSession) as staging:
+        table = materialize(neighbour_table(bigrams, layout), staging)
+        frequent = _most_frequent_units(table, layout, block_units + 1)
+        first, table = frequent[:block_units], table.drop("frequencies")
+        assigned[first] = _settle_first(table, layout, first, classes)
+        for _ in range(passes if len(frequent) > block_units else 0):
+            assigned = _exchange_pass(table, layout, assigned, classes)
+        waiting = assigned == classes
+        assigned[waiting] = np.bincount(assigned[~waiting], minlength=1).argmax()
+        return assigned, _class_bigrams(table, layout, assigned, classes)
+
+
+def _most_frequent_units(table: DataFrame, layout: Layout, limit: int) -> np.ndarray:
+    slots = table.select("block", F.posexplode("frequencies").alias("slot", "count"))
+    units = slots.withColumn("unit", F.col("slot") * layout.blocks + F.col("block"))
+    top = units.where("count > 0").orderBy(F.desc("count"), "unit").limit(limit)
+    return np.array([row.unit for row in top.collect()], np.int64)
+
+
+def _class_bigrams(table: DataFrame, layout: Layout, assigned: np.ndarray, size: int) -> np.ndarray:
+    """How often each of ``size`` classes follows each other one."""
+    return _matrix(_class_cells(table, layout, assigned, size).toArrow(), size)
+
+
+def _class_cells(table: DataFrame, layout: Layout, assigned: np.ndarray, size: int) -> DataFrame:
+    shared = table.sparkSession.sparkContext.broadcast(assigned)
+
+    def count_cells(rows: pa.Table) -> pa.Table:
+        class_of, counts = shared.value, np.zeros(size * size, np.int64)
+        for block, following, _ in blocks_in(rows, layout):
+            own = class_of[block :: layout.blocks].astype(np.int64)[following.slots]
+            np.add.at(counts, own * size + class_of[following.others], following.counts)
+        cells = np.flatnonzero(counts)
+        return pa.table({"row": cells // size, "column": cells % size, "count": counts[cells]})
+
+    cells = map_batches(table, count_cells, _CELLS)
+    return cells.groupBy("row", "column").agg(F.sum("count").alias("count"))
 
 
 def _matrix(cells: pa.Table, size: int) -> np.ndarray:
@@ -71,42 +84,52 @@ def _matrix(cells: pa.Table, size: int) -> np.ndarray:
     return matrix
 
 
+def _settle_first(table: DataFrame, layout: Layout, first: np.ndarray, classes: int) -> np.ndarray:
+    """The classes of the units ``first``, exchanged while all others wait."""
+    size = classes + 1 + len(first)
+    seen_as = np.full(layout.units, classes, np.min_scalar_type(size))
+    seen_as[first] = np.arange(classes + 1, size)
+
+    def exchange_block(cells: pa.Table) -> pa.Table:
+        counts, start = _matrix(cells, size), np.arange(len(first)) % classes
+        members = np.eye(classes + 1)[np.concatenate([np.arange(classes + 1), start])]
+        return pa.table({"classes": [_exchange(counts, start, members.T @ counts @ members)]})
+
+    cells = _class_cells(table, layout, seen_as, size)
+    settled = cells.groupBy().applyInArrow(exchange_block, "classes array<long>").toArrow()
+    return settled["classes"].combine_chunks().flatten().to_numpy()
+
+
 def _exchange_pass(
-    bigrams: DataFrame, assigned: np.ndarray, classes: int, moving: np.ndarray, block_units: int
+    table: DataFrame, layout: Layout, assigned: np.ndarray, classes: int
 ) -> np.ndarray:
-    """Let each block of the units ``moving`` exchange, and gather the new classes.
+    """Let each block exchange its units, and gather the new classes.
 
-    A block sees its own units one by one and all others by class only, so that a task holds
+    A block sees its own units one by one and all others by class only, so that it works on
     ``(block_units + classes + 1) ** 2`` counts at most.
     """
-    transitions = class_bigrams(bigrams, assigned, classes + 1)
-    rank = np.full(len(assigned), -1)
-    rank[moving] = np.arange(len(moving))
-    facts = {"class": assigned, "block": rank // block_units, "slot": rank % block_units}
+    transitions = _class_bigrams(table, layout, assigned, classes + 1)
+    shared = table.sparkSession.sparkContext.broadcast(assigned)
+
+    def exchange_blocks(rows: pa.Table) -> pa.Table:
+        class_of, results = shared.value, []
+        for block, following, preceding in blocks_in(rows, layout):
+            start = class_of[block :: layout.blocks]
+            size = classes + 1 + len(start)
+            slots, blocks = np.divmod(following.others, layout.blocks)
+            seen_as = np.where(blocks == block, classes + 1 + slots, class_of[following.others])
+            leaving = (classes + 1 + following.slots) * size + seen_as
+            entering = class_of[preceding.others] * np.int64(size) + classes + 1 + preceding.slots
+            from_outside = preceding.counts * (preceding.others % layout.blocks != block)
+            weights = np.concatenate([following.counts, from_outside])
+            counts = np.bincount(np.concatenate([leaving, entering]), weights, size * size)
+            exchanged = _exchange(counts.reshape(size, size), start, transitions)
+            results.append(exchanged.astype(class_of.dtype).tobytes())
+        return pa.table({"block": rows["block"], "classes": results})
 
-    def exchange_block(cells: pa.Table) -> pa.Table:
-        units = moving[cells["block"][0].as_py() * block_units :][:block_units]
-        counts = _matrix(cells, classes + 1 + len(units))
-        return pa.table({"unit": units, "class": _exchange(counts, assigned[units], transitions)})
-
-    def as_seen_by_block(side: str):
-        own = F.col(f"{side}.block") == F.col("block")
-        return F.when(own, classes + 1 + F.col(f"{side}.slot")).otherwise(F.col(f"{side}.class"))
-
-    blocks = F.array("before.block", F.nullif(F.col("after.block"), F.col("before.block")))
-    moves = (
-        _with_units(bigrams, facts)
-        .withColumn("block", F.explode(blocks))
-        .where("block >= 0")
-        .withColumns({"row": as_seen_by_block("before"), "column": as_seen_by_block("after")})
-        .groupBy("block", "row", "column")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("block")
-        .applyInArrow(exchange_block, "unit long, class long")
-        .toArrow()
-    )
     moved = assigned.copy()
-    moved[moves["unit"].to_numpy()] = moves["class"].to_numpy()
+    for row in map_batches(table, exchange_blocks, "block long, classes binary").collect():
+        moved[row.block :: layout.blocks] = np.frombuffer(row.classes, moved.dtype)
     return moved
 
 
@@ -114,21 +137,55 @@ def _exchange(counts: np.ndarray, start: np.ndarray, transitions: np.ndarray) ->
     """Move a block's units one at a time. The first rows of ``counts`` stand for whole classes."""
     transitions, classes = transitions.copy(), len(transitions)
     sizes = transitions.sum(axis=1)
-    class_of = np.concatenate([np.arange(classes), start])
-    repeats = counts.diagonal().copy()
-    np.fill_diagonal(counts, 0)
+    class_of, inner = start.astype(np.int64), counts[classes:, classes:]
+    repeats = inner.diagonal().copy()
+    np.fill_diagonal(inner, 0)
+    afters, befores = counts[classes:, :classes].copy(), counts[:classes, classes:].T.copy()
+    left, right = np.nonzero(inner > 0)
+    np.add.at(afters, (left, class_of[right]), inner[left, right])
+    np.add.at(befores, (right, class_of[left]), inner[left, right])
     for _ in range(_SWEEPS):
-        earlier = class_of.copy()
-        for unit in range(classes, len(class_of)):
-            after = np.bincount(class_of, counts[unit], classes)
-            before = np.bincount(class_of, counts[:, unit], classes)
-            _add_unit(transitions, sizes, class_of[unit], -before, -after, -repeats[unit])
-            gains = _likelihood_gains(transitions, sizes, before, after, repeats[unit])
-            class_of[unit] = gains[:-1].argmax()
-            _add_unit(transitions, sizes, class_of[unit], before, after, repeats[unit])
-        if (class_of == earlier).all():
+        misplaced = _misplaced(transitions, sizes, class_of, befores, afters, repeats)
+        if not len(misplaced):
             break
-    return class_of[classes:]
+        for unit in misplaced.tolist():
+            source, before, after = class_of[unit], befores[unit], afters[unit]
+            _add_unit(transitions, sizes, source, -before, -after, -repeats[unit])
+            gains = _likelihood_gains(transitions, sizes, before, after, repeats[unit])
+            class_of[unit] = target = gains[:-1].argmax()
+            _add_unit(transitions, sizes, target, before, after, repeats[unit])
+            for by_class, beside in ((afters, inner[:, unit]), (befores, inner[unit])):
+                by_class[:, source] -= beside
+                by_class[:, target] += beside
+    return class_of
+
+
+def _misplaced(
+    transitions: np.ndarray,
+    sizes: np.ndarray,
+    class_of: np.ndarray,
+    befores: np.ndarray,
+    afters: np.ndarray,
+    repeats: np.ndarray,
+) -> np.ndarray:
+    """The units that fit another class better: :func:`_likelihood_gains` for all at once."""
+    if (class_of == len(sizes) - 1).all():
+        return np.arange(len(class_of))
+    own, repeats = class_of[:, None] == np.arange(len(sizes)), repeats[:, None]
+    totals = afters.sum(axis=1, keepdims=True) + repeats
+    inside = transitions.diagonal() - own * (befores + afters + repeats)
+    gains = _gains_within(inside, sizes - own * totals, befores, afters, repeats, totals)
+    for steps, outward, inward in (transitions, afters, befores), (transitions.T, befores, afters):
+        for column, added in zip(steps.T, outward.T):
+            amounts, which = np.unique(added, return_inverse=True)
+            gains += _growth(column, amounts[:, None]).take(which, axis=0)
+        # A unit first leaves its class, which changes that class's row and column alone.
+        column, to_own = steps.T[class_of], outward[own][:, None]
+        gains += ~own * (_growth(column - inward, to_own) - _growth(column, to_own))
+        row = steps[class_of]
+        without = row - outward - own * (inward + repeats)
+        gains[own] += (_growth(without, outward) - _growth(row, outward)).sum(axis=1)
+    return np.flatnonzero(gains[:, :-1].argmax(axis=1) != class_of)
 
 
 def _add_unit(
@@ -153,14 +210,33 @@ def _likelihood_gains(
     repeats: float,
 ) -> np.ndarray:
     """What the log likelihood gains if a unit with these neighbours joins each class."""
-    now, inside = _n_log_n(transitions), transitions.diagonal()
-    leaving = (_n_log_n(transitions + after) - now).sum(axis=1)
-    entering = (_n_log_n(transitions + before[:, None]) - now).sum(axis=0)
-    together = _n_log_n(inside + before + after + repeats) + _n_log_n(inside)
-    apart = _n_log_n(inside + before) + _n_log_n(inside + after)
-    growth = _n_log_n(sizes + after.sum() + repeats) - _n_log_n(sizes)
-    return leaving + entering + together - apart - 2 * growth
+    added = np.concatenate([after, before])
+    (met,) = added.nonzero()
+    steps = np.concatenate([transitions.T, transitions]).take(met, axis=0)
+    total = after.sum() + repeats
+    within = _gains_within(transitions.diagonal(), sizes, before, after, repeats, total)
+    return _growth(steps, added[met, None]).sum(axis=0) + within
+
+
+def _gains_within(
+    inside: np.ndarray,
+    sizes: np.ndarray,
+    before: np.ndarray,
+    after: np.ndarray,
+    repeats: np.ndarray | float,
+    total: np.ndarray | float,
+) -> np.ndarray:
+    """The part of the gains that comes from a class's size and from its steps to itself."""
+    together = _growth(inside + before, after + repeats) - _growth(inside, after)
+    return together - 2 * _growth(sizes, total)
+
+
+def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    result = np.maximum(counts, 1)
+    np.log(result, out=result)
+    result *= counts
+    return result

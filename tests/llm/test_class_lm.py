@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from harvestlake.llm import queries
-from harvestlake.llm.class_lm import fit_class_model, score_texts
-from harvestlake.llm.word_classes import exchange_classes
+from harvestlake.llm.class_lm import ending_groups, fit_class_model, score_texts
+from harvestlake.llm.word_classes import _misplaced, exchange_classes
 from tests.llm.corpus import documents
 from tests.support import assert_rows
 
@@ -22,10 +22,13 @@ def tokens_of(text):
 
 def test_scores_match_a_model_counted_token_by_token(spark, rows):
     training = rows[::2]
-    model = fit_class_model(documents(spark, training), classes=6, single_words=50, endings=20)
+    model = fit_class_model(documents(spark, training), classes=6, endings=20, shared_counts=50)
     counts = Counter(token for _, text in training for token in tokens_of(text))
     words = [END, *{token for _, text in rows for token in tokens_of(text)}]
-    class_of = dict(zip(words, model.class_of_unit[model.units.of(pa.array(words))]))
+    class_of = dict(zip(words, model.class_of_ending[ending_groups(pa.array(words), 20)]))
+    placed = {bytes(row.word): row["class"] for row in model.vocabulary.dropna().collect()}
+    assert set(placed) == {word for word, count in counts.items() if count >= 10}
+    class_of |= placed
 
     steps, masses = np.zeros((6, 6)), np.full(6, 0.1)
     for _, text in training:
@@ -61,10 +64,36 @@ def test_exchange_finds_planted_classes_across_blocks(spark):
     bigrams = spark.createDataFrame(
         [(*pair, count) for pair, count in pairs.items()], "before int, after int, count long"
     )
-    assigned = exchange_classes(bigrams, np.bincount(text), classes=3, block_units=25)
+    assigned, _ = exchange_classes(bigrams, 60, classes=3, block_units=25)
     assert sorted(np.flatnonzero(assigned == kind).tolist() for kind in range(3)) == planted
 
 
+def test_misplaced_units_are_those_whose_move_raises_the_likelihood():
+    rng = np.random.default_rng(1)
+    counts, class_of = rng.poisson(rng.random((40, 40)) ** 4 * 9), rng.integers(0, 5, 40)
+
+    def likelihood(unit, target):
+        members = np.eye(5)[np.where(np.arange(40) == unit, target, class_of)]
+        steps = members.T @ counts @ members
+        cells, sizes = ((n * np.log(np.maximum(n, 1))).sum() for n in (steps, steps.sum(axis=1)))
+        return cells - 2 * sizes
+
+    best = np.argmax([[likelihood(unit, target) for target in range(4)] for unit in range(40)], 1)
+    members, others = np.eye(5)[class_of], counts - np.diag(counts.diagonal())
+    steps, neighbours = members.T @ counts @ members, (others.T @ members, others @ members)
+    found = _misplaced(steps, steps.sum(axis=1), class_of, *neighbours, counts.diagonal())
+    assert found.tolist() == np.flatnonzero(best != class_of).tolist()
+
+
+def test_thousands_of_words_with_one_ending_are_told_apart_by_their_neighbours(spark):
+    texts = [f"the n{number}ing was v{number}ing" for number in range(2500)]
+    model = fit_class_model(documents(spark, list(enumerate(texts * 10))), classes=5)
+    swapped = [f"the v{number}ing was n{number}ing" for number in range(2500)]
+    scored = score_texts(documents(spark, list(enumerate(texts + swapped))), model)
+    scores = np.array([row.score for row in scored.orderBy("doc_id").collect()])
+    assert (scores[:2500] > scores[2500:] + 1).all()
+
+
 def test_classes_beat_unigrams_on_held_out_documents(spark, given):
     scores = queries.language_model_scores(spark, given).toPandas()
     held_out = scores[scores.held_out]
