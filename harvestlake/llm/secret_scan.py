@@ -2,11 +2,12 @@
 
 A credential is a secret together with whom or where it is for: an access identifier or an endpoint.
 Strong parts are telling by themselves and always reported. A weak one, such as a user name, a host
-or a short password, is reported only if a complementary part stands near it in the same scope.
+or a short password, is reported only if a complementary part stands in the same scope.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +16,6 @@ from pyspark.sql import functions as F
 from harvestlake.folders import materialize
 from harvestlake.llm.documents import whole_text
 
-MAX_GAP = 200
-
 
 class PartKind(NamedTuple):
     """A pattern for a part. Secrets and the other parts complement each other.
@@ -89,11 +88,12 @@ _BREAK = -1
 _SIGNS = (":", "=", "AKIA")
 
 
-def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
+def find_secrets(docs: DataFrame, max_gap: int | None = None) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``, ordered by start and then by kind as in ``KINDS``.
 
     A span has ``kind``, ``start`` and ``end`` in code points with the end exclusive, and
-    ``linked``: whether a complementary part of its scope is at most ``max_gap`` characters away.
+    ``linked``: whether its scope has a complementary part, however far away. A caller who wants
+    near ones only can narrow a part's reach to ``max_gap`` characters.
     Each kind takes its leftmost non-overlapping matches. Weak parts inside strong ones are omitted.
 
     Texts of any length are scanned whole; null and empty ones have no spans. Null ids and repeated
@@ -165,14 +165,17 @@ def _located(rows: DataFrame) -> DataFrame:
     )
 
 
-def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
+def _linked(parts: DataFrame, max_gap: int | None) -> DataFrame:
     """Mark the parts whose reach overlaps a complementary part, by an interval join on cells.
 
     The parts that touch a cell are first merged into one stretch. A reach is wider than a cell and
     so cannot fall between them: the answer is exact, and a dense scope never yields all its pairs.
+    Without ``max_gap`` a part reaches across its whole scope, which is then a single cell.
     """
 
     def cells(start: Column, end: Column) -> Column:
+        if max_gap is None:
+            return F.col("scope")
         width = max(max_gap, 1)
         return F.explode(F.sequence(F.floor(start / width), F.floor(end / width)))
 
@@ -184,9 +187,10 @@ def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
         .groupBy(*keys)
         .agg(F.min(start).alias("first"), F.max(end).alias("last"))
     )
-    in_reach = (F.col("first") <= end + max_gap) & (F.col("last") >= start - max_gap)
+    reach = math.inf if max_gap is None else max_gap
+    in_reach = (F.col("first") <= end + reach) & (F.col("last") >= start - reach)
     return (
-        parts.withColumn("cell", cells(start - max_gap, end + max_gap))
+        parts.withColumn("cell", cells(start - reach, end + reach))
         .join(complements, keys, "left")
         .groupBy("row", "doc_id", "kind", "start", "end", "is_strong", "counts")
         .agg((F.count_if(in_reach) > 0).alias("linked"))

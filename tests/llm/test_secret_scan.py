@@ -46,7 +46,7 @@ def test_weak_parts_are_reported_only_with_a_complement(spark):
         f"pwd=x1 and {KEY}": [],
         "user=ann\n\npwd=x1": [],
         "user=ann\n[other]\npwd=x1": [],
-        "user=ann" + " " * 201 + "pwd=x1": [],
+        "user=ann" + " " * 201 + "pwd=x1": ["identifier user=ann", "secret pwd=x1"],
         "user=ann" + " " * 200 + "pwd=x1": ["identifier user=ann", "secret pwd=x1"],
         f"{ACCESS}\n{KEY}": [f"access {ACCESS}", f"secret {KEY}"],
         "token=abcdef at https://api.example/v1": [
@@ -63,6 +63,17 @@ def test_weak_parts_are_reported_only_with_a_complement(spark):
         assert [f"{span.kind} {text[span.start : span.end]}" for span in spans] == expected
 
 
+def test_parts_link_across_their_whole_scope_and_no_further(spark):
+    first, last = f"aws_access_key_id={ACCESS}\n", f"aws_secret_access_key={KEY}"
+    between = [f"aws_session_token={'Qx' * 200}\n", "# a remark\n" * 5000, "\n", "[other]\n"]
+    texts = [first + lines + last for lines in between]
+    secrets = [
+        [text[span.start : span.end] for span in spans if span.kind == "secret"]
+        for text, spans in zip(texts, scan(spark, texts))
+    ]
+    assert secrets == [[f"key={KEY}"], [f"key={KEY}"], [], []]
+
+
 def test_the_interval_join_matches_a_comparison_of_all_pairs(spark):
     rng, gap, texts, expected = random.Random(2), 12, [], []
     for _ in range(150):
