@@ -1,9 +1,10 @@
 """Finding commodities that report the same shipments, such as a total and its members.
 
 Pairs are proposed by prefix filtering. With each commodity's shipments ordered rarest first, two
-that overlap enough must share one near the start of both lists, so only those are joined, and a
-shipment that nearly all report proposes nothing. Theta sketches then measure the proposed pairs.
-Commodities with identical shipments are searched for as one.
+that overlap enough must share many near the start of both lists, so only those are joined and
+counted. Neither a shipment that nearly all report nor a few that agree by chance propose a pair.
+Theta sketches then measure the proposed pairs. Commodities with identical shipments are searched
+for as one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from harvestlake.folders import materialize, staging_area
 from harvestlake.operators.rows import union_all
 from harvestlake.operators.shipments import shipments
+from harvestlake.operators.skew import MAX_GROUP_ROWS, split_hot
 from harvestlake.schemas import LANE, WEEK
 
 # Exact up to 2**12 shipments; beyond that the standard error of an overlap is below 0.01.
@@ -22,6 +24,10 @@ _SKETCH_BITS = 12
 # keeps a huge commodity out of any one task.
 _TIE_GROUPS = 16
 _SETS_PER_SALT = 1000
+# The part of the shipments that two sets need in common which is counted before they are measured.
+# Any value finds the same pairs; a larger one joins longer prefixes and measures fewer pairs.
+_COUNTED = 0.2
+_MEETINGS_PER_TASK = 5_000_000
 _ROUNDING = 1e-6
 
 
@@ -54,49 +60,90 @@ def overlapping_commodities(exports: DataFrame, min_overlap: float = 0.2) -> Dat
         )
 
 
-def candidate_pairs(elements: DataFrame, min_overlap: float, staging: str) -> DataFrame:
+def candidate_pairs(
+    elements: DataFrame, min_overlap: float, staging: str, max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Distinct pairs ``left``, ``right`` that include all whose overlap reaches ``min_overlap``.
 
     ``elements`` has each ``element`` of each ``setId`` once. A set must share ``min_overlap`` of
     its elements with a smaller one, and ``2 * min_overlap / (1 + min_overlap)`` with a larger one.
+    The ends of two lists that are too short for the uncounted part of that are left out, so the
+    counted part must lie before them.
     """
-    shared = materialize(_shared_elements(elements, staging), staging)
+    shared = materialize(_shared_elements(elements, staging, max_rows), staging)
     size, salts = F.col("size"), F.ceil(F.col("sets") / _SETS_PER_SALT)
 
-    def prefix(share: float, side: str) -> DataFrame:
-        early = shared.where(F.col("remaining") >= size * share - _ROUNDING)
-        return early.withColumn(side, F.struct("size", "setId"))
+    def needed(other_size: Column) -> Column:
+        return (size + other_size) * (min_overlap / (1 + min_overlap))
 
-    def size_class(elements: Column) -> Column:
-        return F.floor(F.log2(F.greatest(elements, F.lit(1))))
+    def early(remaining: Column, other_size: Column) -> Column:
+        return remaining >= needed(other_size) * (1 - _COUNTED) - _ROUNDING
 
-    smaller = prefix(2 * min_overlap / (1 + min_overlap), "small").withColumns(
-        {"class": size_class(size), "salt": F.pmod(F.xxhash64("setId"), salts)}
-    )
-    classes = F.sequence(size_class(size * min_overlap - _ROUNDING), size_class(size))
-    larger = (
-        prefix(min_overlap, "large")
-        .withColumn("class", F.explode(classes))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    def counts(small: Column) -> Column:
+        breaks_tie = (small["size"] == size) & (small["setId"] < F.col("setId"))
+        return (
+            ((small["size"] < size) | breaks_tie)
+            & (small["size"] >= size * min_overlap - _ROUNDING)
+            & early(F.least(small["remaining"], "remaining"), small["size"])
+        )
+
+    def enough(other_size: Column) -> Column:
+        return F.col("count") >= needed(other_size) * _COUNTED - _ROUNDING
+
+    smaller = shared.where(early(F.col("remaining"), size))
+    larger = shared.where(early(F.col("remaining"), size * min_overlap))
+    lists = (
+        smaller.withColumn("salt", F.pmod(F.xxhash64("setId"), salts))
+        .repartition("element", "salt")
+        .groupBy("element", "salt")
+        .agg(F.collect_list(F.struct("setId", "size", "remaining")).alias("smaller"))
     )
+    # Most sets meet only once. So they travel as lists of ids, and become pairs where they are
+    # counted. As a plain projection, the list would be filtered again to test whether it is empty.
+    met = F.explode(F.array(F.filter("smaller", counts)["setId"])).alias("met")
+    sizes = smaller.select("setId", "size").distinct().toDF("left", "leftSize")
     return (
-        larger.join(smaller.hint("merge"), ["element", "class", "salt"])
-        .where(F.col("small") < F.col("large"))
-        .where(F.col("small.size") >= F.col("large.size") * min_overlap - _ROUNDING)
-        .select(F.col("small.setId").alias("left"), F.col("large.setId").alias("right"))
-        .distinct()
+        larger.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .join(lists.hint("merge"), ["element", "salt"])
+        .select(F.col("setId").alias("right"), "size", met)
+        .where(F.size("met") > 0)
+        .repartition(_counting_tasks(smaller), "right")
+        .select(F.explode("met").alias("left"), "right", "size")
+        .groupBy("left", "right", "size")
+        .count()
+        .where(enough(size * min_overlap))
+        .join(sizes, "left")
+        .where(enough(F.col("leftSize")))
+        .select("left", "right")
     )
 
 
-def _shared_elements(elements: DataFrame, staging: str) -> DataFrame:
-    """The elements of several ``sets``, with how many of their set are ``remaining`` from there."""
-    sizes = elements.groupBy("setId").agg(F.count("*").alias("size"))
-    spread = elements.groupBy("element").agg(F.count("*").alias("sets")).where("sets > 1")
+def _counting_tasks(prefixes: DataFrame) -> int:
+    """Enough tasks to count in memory, even if each element meets all the ``sets`` that have it."""
+    meetings = prefixes.agg(F.sum("sets")).first()[0] or 0
+    cores = prefixes.sparkSession.sparkContext.defaultParallelism
+    return max(cores, meetings // _MEETINGS_PER_TASK)
+
+
+def _shared_elements(elements: DataFrame, staging: str, max_rows: int) -> DataFrame:
+    """The elements of several ``sets``, with how many of their set are ``remaining`` from there.
+
+    A set of more than ``max_rows`` stays spread out, and gets that number from totals per place.
+    """
+    sizes = materialize(elements.groupBy("setId").agg(F.count("*").alias("size")), staging)
+    counts = elements.groupBy("element").agg(F.count("*").alias("sets"))
+    spread = materialize(counts.where("sets > 1"), staging)
+    ordinary, hot = split_hot(elements, ["setId"], max_rows, staging)
     place = F.col("sets") * _TIE_GROUPS + F.pmod("element", F.lit(_TIE_GROUPS))
-    shared = elements.join(materialize(spread, staging), "element").withColumn("place", place)
-    remaining = F.sum("count").over(Window.partitionBy("setId").orderBy(F.desc("place")))
-    places = shared.groupBy("setId", "place").count().withColumn("remaining", remaining)
-    return shared.join(places.join(sizes, "setId"), ["setId", "place"]).drop("place", "count")
+    from_end = Window.partitionBy("setId").orderBy(F.desc("place"))
+    ordinary = ordinary.join(spread, "element").repartition("setId").withColumn("place", place)
+    hot = hot.join(spread, "element").withColumn("place", place)
+    places = hot.groupBy("setId", "place").count()
+    totals = places.withColumn("remaining", F.sum("count").over(from_end))
+    return union_all(
+        ordinary.withColumn("remaining", F.count("*").over(from_end)).join(sizes, "setId"),
+        hot.join(totals, ["setId", "place"]).withColumnRenamed("groupRows", "size"),
+    ).select("setId", "element", "sets", "remaining", "size")
 
 
 def _measure(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
