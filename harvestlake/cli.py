@@ -19,7 +19,7 @@ from harvestlake.sources import energy_service
 from harvestlake.sources.export_service import ExportService, LiveService, RecordedService
 from harvestlake.sources.http import ApiClient
 from harvestlake.sources.tables import Tables
-from harvestlake.storage.files import read_csv, read_json_arrays, read_slice_files
+from harvestlake.storage.files import read_csv, read_json_arrays
 from harvestlake.storage.lake import Lake
 from harvestlake.streaming.queries import STREAM_JOBS
 
@@ -70,7 +70,7 @@ def _adopt(args: Namespace) -> None:
     if args.folder:
         legacy.adopt_legacy_lake(lake, args.folder, args.state)
         return
-    lake.exports.replace(read_slice_files(lake.spark, args.slices))
+    legacy.adopt_slice_files(lake, args.slices)
     lake.release_state.replace(read_csv(lake.spark, args.state, RELEASE_STATE, missing_ok=True))
 
 

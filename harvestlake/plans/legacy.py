@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from harvestlake.folders import materialize, staging_area
 from harvestlake.operators.conform import conform_schema
 from harvestlake.operators.labels import Lookups
 from harvestlake.schemas import RELEASE_STATE, TABLE_SCHEMAS
@@ -15,6 +16,15 @@ log = logging.getLogger(__name__)
 SLICE_FILES = "commodity_*_*.parquet"
 
 
+def adopt_slice_files(lake: Lake, pattern: str) -> None:
+    """Replace the export store by the records of some slice files, opening each file once.
+
+    The store reads its input twice, first to choose its ranges, so the decoded rows are staged.
+    """
+    with staging_area(lake.spark) as staging:
+        lake.exports.replace(materialize(read_slice_files(lake.spark, pattern), staging))
+
+
 def adopt_legacy_lake(lake: Lake, folder: str, state_file: str) -> None:
     """Fill a lake from a folder of slice files and lookups, and a CSV of the releases they hold.
 
@@ -26,9 +36,10 @@ def adopt_legacy_lake(lake: Lake, folder: str, state_file: str) -> None:
         log.warning("%s has a release state already, so nothing was adopted", lake.root)
         return
     state = read_csv(lake.spark, state_file, RELEASE_STATE, missing_ok=True)
-    tables = {"exports": read_slice_files(lake.spark, f"{folder}/{SLICE_FILES}")}
+    tables = {}
     for name in Lookups._fields:
         found, schema = lake.spark.read.parquet(f"{folder}/{name}.parquet"), TABLE_SCHEMAS[name]
         tables[name] = conform_schema(found.drop(*set(found.columns) - set(schema.names)), schema)
+    adopt_slice_files(lake, f"{folder}/{SLICE_FILES}")
     lake.adopt(tables, *tables)
     lake.release_state.replace(state)

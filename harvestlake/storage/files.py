@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from harvestlake.folders import matching_paths
+from harvestlake.folders import estimated_bytes, matching_paths
 from harvestlake.operators.conform import checked, column, empty_table
 from harvestlake.operators.rows import union_all
 from harvestlake.schemas import EXPORTS
@@ -34,6 +36,9 @@ WRITE_OPTIONS = {
     },
 }
 _GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+_SLICE_BYTES_PER_TASK = 32 * 2**20
+_SLICE_ROWS_PER_BATCH = 65_536
+_SLICE_FILES_PER_BATCH = 256
 
 
 def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -100,24 +105,40 @@ def read_slice_files(spark: SparkSession, pattern: str) -> DataFrame:
 
     Files written by pandas have nanosecond times, which Spark's reader refuses, and each has its
     own types. So tasks decode them with Arrow. Missing columns are null, others are ignored, and a
-    value that would not survive the conversion fails the job.
+    value that would not survive the conversion fails the job. A file holds few rows, so a task
+    takes many files, and converts those with the same columns together.
     """
     declared = to_arrow_schema(EXPORTS)
 
-    def records_in(content: pa.Buffer, year: int) -> Iterator[pa.RecordBatch]:
-        for batch in pq.ParquetFile(pa.BufferReader(content)).iter_batches():
-            found = dict(zip(batch.column_names, batch.columns))
-            found["marketYear"] = pa.repeat(year, len(batch))
-            columns = [found.get(f.name, pa.nulls(len(batch))).cast(f.type) for f in declared]
-            yield pa.record_batch(columns, schema=declared)
+    def converted(parts: Iterable[tuple[pa.RecordBatch, int]]) -> Iterator[pa.RecordBatch]:
+        by_schema = defaultdict(list)
+        for part, year in parts:
+            by_schema[part.schema.remove_metadata().serialize().to_pybytes()].append((part, year))
+        for alike in by_schema.values():
+            batches, years = zip(*alike)
+            rows = pa.Table.from_batches(batches).combine_chunks()
+            found = dict(zip(rows.column_names, rows.columns))
+            file_of_row = np.repeat(np.arange(len(batches)), list(map(len, batches)))
+            found["marketYear"] = pa.array(years).take(file_of_row)
+            columns = [found.get(f.name, pa.nulls(len(rows))).cast(f.type) for f in declared]
+            yield from pa.table(columns, schema=declared).to_batches()
 
     def decode(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in files:
-            for content, year in zip(*batch.columns):
-                yield from records_in(content.as_buffer(), year.as_py())
+        parts, waiting = [], 0
+        for content, year in (file for batch in files for file in zip(*batch.columns)):
+            reader = pq.ParquetFile(pa.BufferReader(content.as_buffer()), pre_buffer=False)
+            for part in reader.iter_batches(_SLICE_ROWS_PER_BATCH, use_threads=False):
+                parts.append((part, year.as_py()))
+                waiting += len(part)
+                if waiting >= _SLICE_ROWS_PER_BATCH or len(parts) >= _SLICE_FILES_PER_BATCH:
+                    yield from converted(parts)
+                    parts, waiting = [], 0
+        yield from converted(parts)
 
     # As a filter on one listing, the name costs far less than a glob that is resolved file by file.
     folder, _, name = pattern.rpartition("/")
     files = configure(spark).read.load(folder or ".", "binaryFile", pathGlobFilter=name)
     year = F.regexp_extract("path", r"_(-?\d+)\.parquet$", 1).cast("bigint").alias("marketYear")
-    return files.select("content", year).mapInArrow(decode, EXPORTS)
+    by_size = estimated_bytes(files) // _SLICE_BYTES_PER_TASK
+    tasks = max(2 * spark.sparkContext.defaultParallelism, by_size)
+    return files.select("content", year).coalesce(tasks).mapInArrow(decode, EXPORTS)

@@ -220,6 +220,39 @@ def test_a_lake_written_by_pandas_is_adopted_once(spark, tmp_path, lake):
     assert len(lake.exports.table.versions()) == 1
 
 
+def test_many_small_slice_files_share_a_task_whatever_their_columns(spark, tmp_path):
+    rows = [record(code, shipped=code, year=2000 + code % 7) for code in range(600)]
+    for code, row in enumerate(rows):
+        columns = pa.Table.from_pylist([row]).drop_columns("marketYear")
+        if code % 3:
+            columns = columns.append_column("unitId", pa.array([1 if code % 3 == 1 else 2.0]))
+        pq.write_table(columns, tmp_path / f"slice_{code}_{row['marketYear']}.parquet")
+    with settings(spark, {"spark.sql.files.openCostInBytes": "16m"}):
+        records = read_slice_files(spark, f"{tmp_path}/slice_*.parquet")
+        assert records.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    expected = [(code, 2000 + code % 7, code % 3 or None) for code in range(600)]
+    assert_rows(records.select("weeklyExports", "marketYear", "unitId"), expected)
+
+
+def test_adopting_decodes_each_slice_file_once(spark, tmp_path, lake, monkeypatch):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            decoded.add(len(batch))
+            yield batch
+
+    def read_and_count(*arguments):
+        records = read_slice_files(*arguments)
+        return records.mapInArrow(counting, records.schema)
+
+    monkeypatch.setattr("harvestlake.plans.legacy.read_slice_files", read_and_count)
+    folder = write_tables(tmp_path / "old")
+    pq.write_table(pa.table({"commodityCode": [7, 7]}), f"{folder}/commodity_7_2024.parquet")
+    adopt_legacy_lake(lake, folder, str(tmp_path / "state.csv"))
+    assert decoded.value == lake.exports.read().count() == 2
+
+
 def test_the_staging_area_is_cleared_even_after_an_error(spark):
     with pytest.raises(KeyError), staging_area(spark) as staging:
         assert materialize(spark.range(3), staging).count() == 3
