@@ -67,3 +67,36 @@ def responses_among(
 ) -> DataFrame:
     """The responses whose id is in ``chosen``. Ids are unique, so this join has no hot key."""
     return responses.join(sized(chosen.select("responseId"), within), "responseId", "semi")
+
+
+def count_rows(rows: DataFrame, summed: Column, filter_words: int = 2**20) -> DataFrame:
+    """The exact ``rowCount`` and ``distinctRows`` of a table, and the ``total`` of ``summed``.
+
+    Only hashes are shuffled at first. Those that repeat set a bit in a filter of at most
+    ``filter_words`` times 64 bits. A row whose bit is not set has no copy and is just counted;
+    the others are compared whole, so a shared hash or bit costs time and changes no result.
+    """
+    digest = F.xxhash64(*rows.columns)
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6), F.lit(filter_words))
+
+    def bit(hashed: Column) -> Column:
+        return hashed.bitwiseAND(63).cast("int")
+
+    repeated = rows.groupBy(digest.alias("digest")).count().where("count > 1")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit(F.col("digest")))
+    bits = repeated.groupBy(word(F.col("digest")).alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    suspect = F.col("_suspect")
+    groups = (
+        rows.withColumn("_digest", digest)
+        .join(F.broadcast(bits), word(F.col("_digest")) == F.col("_word"), "left")
+        .withColumn("_suspect", F.bit_get("_bits", bit(F.col("_digest"))).eqNullSafe(1))
+        .groupBy(suspect, *(F.when(suspect, F.col(name)) for name in rows.columns))
+        .agg(F.count("*").alias("rows"), F.sum(summed).alias("total"))
+    )
+    return groups.agg(
+        F.zeroifnull(F.sum("rows")).alias("rowCount"),
+        F.zeroifnull(F.sum(F.when(suspect, 1).otherwise(F.col("rows")))).alias("distinctRows"),
+        F.sum("total").alias("total"),
+    )

@@ -13,7 +13,7 @@ from harvestlake import schemas
 from harvestlake.functions.units import METRIC_TONS_PER_POUND
 from harvestlake.operators import labels
 from harvestlake.operators.labels import Lookups, with_category
-from harvestlake.operators.rows import union_all
+from harvestlake.operators.rows import count_rows, union_all
 from harvestlake.plans import models
 from harvestlake.session import concurrently
 from harvestlake.storage.lake import Lake
@@ -164,12 +164,8 @@ def name_totals(named: Mapping[str, DataFrame]) -> DataFrame:
 
     def totals(name: str, rows: DataFrame) -> DataFrame:
         shipped = F.col("weeklyExports") if "weeklyExports" in rows.columns else F.lit(None)
-        different = rows.groupBy(*rows.columns).count()
-        return different.agg(
-            F.lit(name).alias("tableName"),
-            F.zeroifnull(F.sum("count")).alias("rowCount"),
-            F.count("*").alias("distinctRows"),
-            F.sum(shipped.cast("bigint") * F.col("count")).alias("weeklyExports"),
-        )
+        counted = count_rows(rows, shipped.cast("bigint"))
+        labelled = counted.select(F.lit(name).alias("tableName"), "*")
+        return labelled.withColumnRenamed("total", "weeklyExports")
 
     return union_all(*(totals(name, rows) for name, rows in named.items()))

@@ -141,3 +141,19 @@ def rows_through(rows, operator):
 
     rows.collect()
     return count(rows._jdf.queryExecution().executedPlan())
+
+
+def shuffled_bytes(rows):
+    """Run a query, and add up the bytes that its shuffles wrote."""
+
+    def count(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply("shuffleBytesWritten").value() if name == "Exchange" else 0
+        return own + sum(count(node.children().apply(i)) for i in range(node.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())

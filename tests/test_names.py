@@ -3,6 +3,7 @@
 import uuid
 
 from harvestlake.operators.records import good_answers
+from harvestlake.operators.rows import count_rows
 from harvestlake.plans import queries, warehouse
 from harvestlake.sources.tables import Tables
 from harvestlake.statements import statement
@@ -15,6 +16,7 @@ from tests.support import (
     frame,
     record,
     response,
+    shuffled_bytes,
     write_tables,
 )
 
@@ -80,3 +82,16 @@ def test_totals_before_and_after_a_refresh(spark, tmp_path):
     expected = [(p, f"external_{name}", *totals) for p in phases for name, *totals in phases[p]]
     expected += [("before", "staging_exports", 5, 3, 4), ("after", "staging_exports", 2, 2, 5)]
     assert_rows(queries.publish_lasting_names(spark, folder), expected)
+
+
+def test_totals_do_not_shuffle_the_rows_that_have_no_copy(spark):
+    rows = spark.range(20_000).selectExpr("sha2(string(id % 19990), 512) AS name")
+    totals = warehouse.name_totals({"names": rows})
+    assert shuffled_bytes(totals) < 20 * 20_000
+    assert_rows(totals, [("names", 20_000, 19_990, None)])
+
+
+def test_different_rows_stay_different_when_their_hashes_or_bits_agree(spark):
+    pairs = [(1, None), (None, 1), (None, None), (None, None), *((n % 90, 2) for n in range(100))]
+    rows = spark.createDataFrame(pairs, "a long, b long")
+    assert_rows(count_rows(rows, rows["b"], filter_words=1), [(104, 93, 201)])
