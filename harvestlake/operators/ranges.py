@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Into how many bands each key of a slice is cut.
 SLICE_BANDS = {"marketYear": 8, "commodityCode": 16}
+# A gap between two boxes is not worth skipping if this many of it fit into one band.
+_GAPS_PER_BAND = 4
+
+# The lowest and the highest value of each column.
+Box = dict[str, list[int | None]]
 
 
 def covering_ranges(keys: DataFrame, bands: Mapping[str, int] = SLICE_BANDS) -> Column:
@@ -16,20 +23,43 @@ def covering_ranges(keys: DataFrame, bands: Mapping[str, int] = SLICE_BANDS) ->
 
     The span of each whole-number column is cut into its number of ``bands``, and the keys in each
     occupied cell are enclosed in one box. That bounds the condition, however many keys there are.
+    Boxes that nearly touch are joined, since a long condition is slow to test on every row.
     """
     extremes = [F.array(F.min(name), F.max(name)).alias(name) for name in bands]
-    cells = []
+    cells, widths = [], {}
     for name, (low, high) in keys.agg(*extremes).first().asDict().items():
-        width = 1 if low is None else (high - low) // bands[name] + 1
-        cells.append(F.floor((F.col(name).cast("double") - (low or 0)) / float(width)))
-    boxes = keys.groupBy(*cells).agg(*extremes).select(*bands).collect()
-    return F.expr(" OR ".join(map(_inside, boxes)) or "false")
+        widths[name] = 1 if low is None else (high - low) // bands[name] + 1
+        cells.append(F.floor((F.col(name).cast("double") - (low or 0)) / float(widths[name])))
+    boxes = [box.asDict() for box in keys.groupBy(*cells).agg(*extremes).select(*bands).collect()]
+    last = list(bands)[-1]
+    joined = _joined(boxes, last, widths[last] // _GAPS_PER_BAND)
+    return F.expr(" OR ".join(map(_inside, joined)) or "false")
+
+
+def _joined(boxes: Iterable[Box], along: str, max_gap: int) -> list[Box]:
+    """Join the boxes that differ only ``along`` one column, by at most ``max_gap`` free values."""
+    joined, lines = [], defaultdict(list)
+    for box in boxes:
+        if box[along][0] is None:
+            joined.append(box)
+        else:
+            lines[tuple(tuple(side) for name, side in box.items() if name != along)].append(box)
+    for line in lines.values():
+        first, *others = sorted(line, key=itemgetter(along))
+        joined.append(first)
+        for box in others:
+            (start, end), (low, high) = joined[-1][along], box[along]
+            if low - end - 1 <= max_gap:
+                joined[-1] = {**box, along: [start, max(end, high)]}
+            else:
+                joined.append(box)
+    return joined
 
 
-def _inside(box) -> str:
+def _inside(box: Box) -> str:
     # A null key has a cell of its own, in which both extremes are null.
     sides = (
         f"{name} IS NULL" if low is None else f"{name} >= {low} AND {name} <= {high}"
-        for name, (low, high) in box.asDict().items()
+        for name, (low, high) in box.items()
     )
     return f"({' AND '.join(sides)})"

@@ -28,6 +28,8 @@ RECORD_HISTORY = declare(
     validFrom="datetime",
     validTo="datetime",
 )
+# The columns of a record's key, in the order by which the files are laid out.
+_STORED_ORDER = (*BY_YEAR_AND_LANE["partition_by"], *BY_YEAR_AND_LANE["sort_by"])
 
 
 def revision_diff(exports: DataFrame, responses: DataFrame) -> DataFrame:
@@ -106,20 +108,26 @@ def latest_records(lake: Lake) -> KeyedTable:
     return lake.keyed("latest_records", SOURCED_EXPORTS, RECORD_KEY, **layout)
 
 
-def _precedence() -> Column:
-    # A total order over versions of a record, so that the order of merging cannot matter.
-    return F.struct("responseId", *MEASURES, "unitId")
-
+def _best_in_ranges(candidates: DataFrame, *tie_breakers: str) -> DataFrame:
+    """The best candidate of each key, partitioned as :func:`latest_records` stores it.
 
-def _best_per_key(candidates: DataFrame) -> DataFrame:
-    keyed = having(candidates, *RECORD_KEY)
-    return keyed.groupBy(*RECORD_KEY).agg(F.max(_precedence()).alias("best"))
+    A key lies within one of the table's ranges, so one shuffle and sort serve both purposes.
+    """
+    # A total order over versions of a record, so that the order of merging cannot matter.
+    precedence = F.struct("responseId", *MEASURES, "unitId", *tie_breakers)
+    return (
+        having(candidates, *RECORD_KEY)
+        .repartitionByRange(*_STORED_ORDER)
+        .groupBy(*_STORED_ORDER)
+        .agg(F.max(precedence).alias("best"))
+        .select(*RECORD_KEY, "best.*")
+    )
 
 
 def start_latest_records(lake: Lake, exports: DataFrame) -> None:
     """Fill :func:`latest_records` from stored records, taking the greatest of a repeated key."""
-    best = _best_per_key(exports.withColumn("responseId", F.lit(None).cast("bigint")))
-    latest_records(lake).replace(best.select(*RECORD_KEY, "best.*"))
+    best = _best_in_ranges(exports.withColumn("responseId", F.lit(None).cast("bigint")))
+    latest_records(lake).replace(best, rebalance=False)
 
 
 def merge_latest_records(lake: Lake, responses: DataFrame) -> None:
@@ -127,10 +135,10 @@ def merge_latest_records(lake: Lake, responses: DataFrame) -> None:
     table = latest_records(lake)
     with staging_area(lake.spark) as staging:
         answers = materialize(good_answers(responses), staging)
-        offered = _best_per_key(export_records(answers, "responseId"))
         answered = sized(distinct_slices(answers), staging)
         stored = table.read(where=covering_ranges(answered)).join(answered, list(SLICE), "semi")
-        held = stored.select(*RECORD_KEY, _precedence().alias("held"))
-        newer = F.col("held").isNull() | (F.col("best") > F.col("held"))
-        winners = offered.join(held.hint("merge"), list(RECORD_KEY), "left").where(newer)
-        table.upsert(winners.select(*RECORD_KEY, "best.*"))
+        candidates = union_all(
+            export_records(answers, "responseId").withColumn("held", F.lit(False)),
+            stored.withColumn("held", F.lit(True)),
+        )
+        table.upsert(_best_in_ranges(candidates, "held").where("NOT held"), rebalance=False)

@@ -205,13 +205,14 @@ class KeyedTable(SnapshotTable):
     key_bands: Mapping[str, int] | None = None
     compact_after: int = 8
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace all stored rows of the keys in ``rows``. Doing it twice changes nothing.
 
         A row whose optional ``removed`` column is true stands for a key that now has no rows.
+        ``rebalance`` is as in :meth:`replace`.
         """
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        self._write(rows.select(*self.schema.names, removed.alias(REMOVED)), CHANGES)
+        self._write(rows.select(*self.schema.names, removed.alias(REMOVED)), CHANGES, rebalance)
         if self._updates_outweigh_their_partitions():
             self.fold_updates()
             self.vacuum()
@@ -229,9 +230,7 @@ class KeyedTable(SnapshotTable):
         wanted = F.lit(True) if where is None else where
         stored = self.written(versions).where(wanted)
         if updates := updates_among(versions):
-            later = self.written(updates).where(wanted)
-            newest = later.groupBy(*self.keys).agg(F.max("version").alias("version"))
-            stored = self._not_overtaken(stored, newest)
+            stored = self._not_overtaken(stored, self.written(updates).where(wanted))
         return stored.select(*self.schema.names, F.col(REMOVED).eqNullSafe(True).alias(REMOVED))
 
     def written(self, versions: Sequence[Version]) -> DataFrame:
@@ -285,8 +284,9 @@ class KeyedTable(SnapshotTable):
         names = self._partitions([base]) - self._partitions(later)
         return [f"{base.folder}/{name}" for name in names]
 
-    def _not_overtaken(self, stored: DataFrame, newest: DataFrame) -> DataFrame:
-        """The stored rows whose key has no later version in ``newest``."""
+    def _not_overtaken(self, stored: DataFrame, updated: DataFrame) -> DataFrame:
+        """The stored rows whose key has no later version in ``updated``."""
+        newest = updated.groupBy(*self.keys).agg(F.max("version").alias("version"))
         overtaken = [F.col(f"stored.{k}").eqNullSafe(F.col(f"newest.{k}")) for k in self.keys]
         overtaken.append(F.col("stored.version") < F.col("newest.version"))
 
@@ -298,7 +298,7 @@ class KeyedTable(SnapshotTable):
             return current(stored, "broadcast")
         if not self.key_bands:
             return current(stored, "merge")
-        touched = covering_ranges(newest, self.key_bands)
+        touched = covering_ranges(updated, self.key_bands)
         untouched = stored.where(~touched.eqNullSafe(True))
         return union_all(untouched, current(stored.where(touched), "merge"))
 

@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from harvestlake.session import local_session
 from harvestlake.storage.lake import Lake
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,16 @@ def data_dir(request, data_root, tmp_path_factory):
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")
+
+
+@pytest.fixture
+def saved_plans(monkeypatch):
+    """The plans of all table versions that are written during a test, by folder."""
+    plans, save = {}, DataFrameWriter.save
+
+    def noting(writer, path):
+        plans[path] = plan_of(writer._df)
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting)
+    return plans
