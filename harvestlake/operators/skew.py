@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlake.folders import materialize
-from harvestlake.operators.rows import join_null_safe
+from harvestlake.operators.rows import join_null_safe, union_all
 
 MAX_GROUP_ROWS = 100_000
+ROWS_PER_TASK = 500_000
 
 
 def split_hot(
@@ -26,6 +27,28 @@ def split_hot(
     return join_null_safe(rows, hot, keys, "anti"), join_null_safe(rows, hot, keys, "inner")
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Enough partitions to use all cores, and to give each about ``ROWS_PER_TASK`` rows at most."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1)
+
+
+def within_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    job: Callable[[DataFrame], DataFrame],
+    max_rows: int = MAX_GROUP_ROWS,
+    within: str | None = None,
+) -> DataFrame:
+    """Run a ``job`` whose aggregations and windows never mix rows of different ``keys``.
+
+    Ordinary groups are shuffled once, as they are, into tasks that do not grow with the input.
+    Only groups of more than ``max_rows`` are condensed before a shuffle, which on rows that are
+    nearly all different just fills memory and makes them wider.
+    """
+    ordinary, hot = split_hot(rows, keys, max_rows, within)
+    return union_all(job(ordinary.repartition(tasks_for(rows), *keys)), job(hot.drop("groupRows")))
+
+
 def deal_out(rows: DataFrame) -> DataFrame:
     """Hash rows by their first column to all cores, ahead of work that their size doesn't show."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])

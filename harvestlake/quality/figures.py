@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from harvestlake.functions.times import WEEK_MICROS, epoch_micros
 from harvestlake.operators.rows import having, union_all
-from harvestlake.operators.skew import MAX_GROUP_ROWS, split_hot
+from harvestlake.operators.skew import MAX_GROUP_ROWS, split_hot, within_groups
 from harvestlake.schemas import LANE, MEASURES, SERIES, WEEK
 
 
@@ -38,17 +38,21 @@ def accumulated_exports_audit(exports: DataFrame, max_rows: int = MAX_GROUP_ROWS
     )
 
 
-def sales_balance_audit(exports: DataFrame) -> DataFrame:
+def sales_balance_audit(exports: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """The weeks whose commitment or open sales do not follow from their other figures.
 
     Commitment is shipments so far plus open sales. Open sales are last week's plus net sales less
     shipments. Weeks whose records disagree with each other are left out. Records are reduced to one
-    per date first, so the calendar bounds the window over a series.
+    per date first, so the calendar bounds the window over a series. Only a series of more than
+    ``max_rows`` takes a shuffle of its own for that.
     """
+    return within_groups(having(exports, *LANE, WEEK), SERIES, _failed_balances, max_rows)
+
+
+def _failed_balances(records: DataFrame) -> DataFrame:
     agree = F.least(*map(_has_one_value, [*MEASURES, "unitId"]))
     weeks = (
-        having(exports, *LANE, WEEK)
-        .groupBy(*SERIES, WEEK)
+        records.groupBy(*SERIES, WEEK)
         .agg(agree.alias("agree"), *(F.min(name).alias(name) for name in MEASURES))
         .where("agree")
         .withColumn("clock", epoch_micros(WEEK))

@@ -29,6 +29,7 @@ from tests.support import (
     duckdb_over,
     frame,
     plan_of,
+    record,
     response,
     rows_through,
     settings,
@@ -111,6 +112,17 @@ def test_hot_series_are_audited_like_the_others(spark, data_dir):
     assert_matches_sql(audit, duckdb_over(data_dir), statement("accumulated_exports_audit"))
 
 
+def test_the_balance_audit_shuffles_each_record_once(spark):
+    rows = [record(code, when=number) for code in range(20) for number in range(50)]
+    audit = sales_balance_audit(frame(spark, "exports", rows))
+    assert rows_through(audit, "Exchange") <= len(rows)
+
+
+def test_the_balances_of_hot_series_are_audited_like_the_others(spark, data_dir):
+    audit = sales_balance_audit(Tables(spark, data_dir)["exports"], max_rows=20)
+    assert_matches_sql(audit, duckdb_over(data_dir), statement("sales_balance_audit"))
+
+
 def test_history_by_blocks_equals_the_plain_one(spark, data_dir, lake):
     responses = Tables(spark, data_dir)["export_responses"]
     history = write_record_history(lake, responses, max_versions=2)
