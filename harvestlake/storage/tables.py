@@ -44,6 +44,7 @@ FOLDED = "folded"
 COMPACTED = "compacted"
 REMOVED = "removed"
 GRACE_SECONDS = 24 * 3600
+MAX_RANGE_ROWS = 2_000_000
 
 _SCOPES = (FULL, CHANGES, FOLDED, COMPACTED)
 _WHOLE = (FULL, COMPACTED)
@@ -163,11 +164,13 @@ class SnapshotTable:
         tests = (name.replace("=", " <=> ").replace(_NULL_PARTITION, "NULL") for name in names)
         return f"({' OR '.join(tests) or 'false'})"
 
-    def _write(self, rows: DataFrame, scope: str, rebalance: bool = True) -> None:
+    def _write(self, rows: DataFrame, scope: str, rebalance: bool = True, ranges: int = 1) -> None:
         together = [*self.partition_by, *self.cluster_by]
         order = [*together, *self.sort_by]
         if rebalance and self.in_ranges:
-            rows = rows.repartitionByRange(*order)
+            # Adaptive execution merges the session's number of ranges, but never splits one.
+            too_few = ranges > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(*([ranges] if too_few else []), *order)
         elif rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", *together)
         elif rebalance and self.cluster_by:
@@ -259,7 +262,7 @@ class KeyedTable(SnapshotTable):
 
     def compact(self) -> None:
         """Rewrite all rows as one version of few large files, which reads without a join."""
-        self._write(self.entries(self.live_versions()), COMPACTED)
+        self._rewrite(self.live_versions(), COMPACTED, F.lit(True))
 
     def fold_updates(self) -> None:
         """Compact only the partitions updated since the last whole version; others are not read.
@@ -271,10 +274,15 @@ class KeyedTable(SnapshotTable):
         if not updates_among(live):
             return
         if self._untouched_folders(live):
-            self._write(self.entries(live, F.expr(self._in_partitions_of(live[1:]))), FOLDED)
+            self._rewrite(live, FOLDED, F.expr(self._in_partitions_of(live[1:])))
         else:
             self.compact()
 
+    def _rewrite(self, live: Sequence[Version], scope: str, where: Column) -> None:
+        """Write current entries anew, in enough ranges that no task has too many to sort."""
+        stored = self.written(live).where(where).count() if self.in_ranges else 0
+        self._write(self.entries(live, where), scope, ranges=stored // MAX_RANGE_ROWS + 1)
+
     def _untouched_folders(self, live: Sequence[Version]) -> list[str]:
         """The partition folders of the last whole version that a fold would leave in use."""
         base, *later = live
