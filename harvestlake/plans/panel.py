@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlake.folders import materialize, staging_area
-from harvestlake.operators.rows import having, top_per_group
+from harvestlake.operators.rows import having, top_per_group, union_all
+from harvestlake.operators.skew import MAX_GROUP_ROWS, split_hot, tasks_for
 from harvestlake.schemas import EXPORTS, LANE, LANE_KEYS, SERIES, WEEK, declare
 from harvestlake.session import concurrently
 from harvestlake.storage.lake import Lake
@@ -33,26 +34,44 @@ def panel_quarantine(lake: Lake) -> SnapshotTable:
     return lake.snapshot("weekly_panel_quarantine", declare(EXPORTS, reason="str"))
 
 
-def publish_weekly_panel(lake: Lake, exports: DataFrame) -> DataFrame:
+def publish_weekly_panel(
+    lake: Lake, exports: DataFrame, max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Replace the panel and its quarantine, and return the panel.
 
     A record counts for the first Thursday on or after its day. Of a series' records for one week,
     the latest dated is kept, then the one with the greatest figures. A lane's market years are
     joined up: flows are added, and the balance is the latest year's. Weeks without a record have
     flows of zero and carry the balance forward.
+
+    One ranking of a lane's records tells the kept from the quarantined. A lane of more than
+    ``max_rows`` stays spread out: its best records are picked, then subtracted from the others.
     """
-    keyed = having(exports, *LANE, WEEK).withColumn("week", _thursday())
+    records = exports.select(*EXPORTS.names)
+    same_week = [*SERIES, "week"]
     best_first = [F.desc(name) for name in dict.fromkeys([WEEK, *_FLOWS, _BALANCE, *EXPORTS.names])]
     lacks_key = F.greatest(*map(F.isnull, (*LANE, WEEK)))
     reason = F.when(lacks_key, MISSING_KEY).otherwise(REPEATED_WEEK)
+    is_best = F.row_number().over(Window.partitionBy(*same_week).orderBy(*best_first)) == 1
+    tasks = tasks_for(records)
     with staging_area(lake.spark) as staging:
-        best = top_per_group(keyed, [*SERIES, "week"], best_first, 1)
-        kept = materialize(best.select(*EXPORTS.names), staging)
-        left_out = exports.select(*EXPORTS.names).exceptAll(kept).withColumn("reason", reason)
+        ordinary, hot = split_hot(having(records, *LANE, WEEK), LANE, max_rows, staging)
+        lanes = ordinary.repartition(tasks, *LANE).withColumn("week", _thursday())
+        ranked = materialize(lanes.select(*EXPORTS.names, is_best.alias("kept")), staging)
+        hot_best = top_per_group(hot.withColumn("week", _thursday()), same_week, best_first, 1)
+        hot_kept = materialize(hot_best.select(*EXPORTS.names), staging)
+        weeks = union_all(
+            _gapless_weeks(ranked.where("kept").repartition(tasks, *LANE)), _gapless_weeks(hot_kept)
+        )
+        left_out = union_all(
+            records.where(lacks_key),
+            ranked.where("NOT kept").drop("kept"),
+            hot.select(*EXPORTS.names).exceptAll(hot_kept),
+        )
         panel, _ = concurrently(
             lake.spark,
-            partial(weekly_panel(lake).replace, _gapless_weeks(kept), rebalance=False),
-            partial(panel_quarantine(lake).replace, left_out),
+            partial(weekly_panel(lake).replace, weeks, rebalance=False),
+            partial(panel_quarantine(lake).replace, left_out.withColumn("reason", reason)),
         )
     return panel
 

@@ -1,9 +1,21 @@
-"""The weekly panel on rows worked by hand."""
+"""The weekly panel and its quarantine."""
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrameWriter
+
 from harvestlake.plans.panel import panel_quarantine, publish_weekly_panel
-from tests.support import assert_rows, frame, record, week
+from harvestlake.sources.tables import Tables
+from harvestlake.statements import statement
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    duckdb_over,
+    frame,
+    record,
+    rows_through,
+    week,
+)
 
 
 def test_years_are_joined_gaps_filled_and_the_rest_quarantined(spark, lake):
@@ -20,3 +32,25 @@ def test_years_are_joined_gaps_filled_and_the_rest_quarantined(spark, lake):
     assert_rows(panel, [(101, 10, week(n), *of_week) for n, of_week in enumerate(figures)])
     left_out = panel_quarantine(lake).read().select("weeklyExports", "reason")
     assert_rows(left_out, [(90, "repeated_week"), (2, "repeated_week"), (70, "missing_key")])
+
+
+def test_hot_lanes_give_the_same_panel_and_quarantine(spark, data_dir, lake):
+    exports = Tables(spark, data_dir)["exports"]
+    publish_weekly_panel(lake, exports)
+    left_out = panel_quarantine(lake).read().collect()
+    panel = publish_weekly_panel(lake, exports, max_rows=50)
+    assert_matches_sql(panel, duckdb_over(data_dir), statement("clean_weekly_panel"))
+    assert_rows(panel_quarantine(lake).read(), left_out)
+
+
+def test_kept_records_are_not_shuffled_to_find_the_quarantined(spark, lake, monkeypatch):
+    shuffled, save = [], DataFrameWriter.save
+
+    def noting(writer, path):
+        shuffled.append(rows_through(writer._df, "Exchange"))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting)
+    rows = [record(code, when=number) for code in range(20) for number in (0, *range(50))]
+    publish_weekly_panel(lake, frame(spark, "exports", rows))
+    assert sum(shuffled) <= len(rows)
