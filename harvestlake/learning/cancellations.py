@@ -14,7 +14,7 @@ from harvestlake.learning.lane_history import (
     before,
     earlier,
     last_open_sales,
-    weekly_observations,
+    weekly_features,
     weighted_sum,
 )
 from harvestlake.operators.rows import having
@@ -33,7 +33,7 @@ def predict_cancellations(exports: DataFrame, cutoff: date) -> DataFrame:
     and on how large its open sales are against their usual level. The features lie on a grid, so
     the weeks before ``cutoff`` are counted once and the solver iterates over the counts alone.
     """
-    weeks = materialize(_features(weekly_observations(exports)))
+    weeks = weekly_features(exports, _features)
     with staging_area(exports.sparkSession) as staging:
         risk = 1 / (1 + F.exp(-_fit_log_odds(weeks.where(before(cutoff)), staging)))
     return weeks.where(~before(cutoff)).select(*LANE, WEEK, "cancelled", risk.alias("risk"))

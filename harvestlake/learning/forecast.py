@@ -8,12 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlake.folders import materialize
 from harvestlake.learning.lane_history import (
     before,
     earlier,
     last_open_sales,
-    weekly_observations,
+    weekly_features,
     weighted_sum,
 )
 from harvestlake.operators.rows import having
@@ -31,7 +30,7 @@ def forecast_weekly_exports(exports: DataFrame, cutoff: date) -> DataFrame:
     One linear model serves all lanes. It is fitted to the weeks before ``cutoff``, each divided by
     the size of its lane, so that lanes in pounds do not outweigh lanes in tons.
     """
-    weeks = materialize(_features(weekly_observations(exports)))
+    weeks = weekly_features(exports, _features)
     weights = _fit(weeks.where(before(cutoff)))
     forecast = F.greatest(weighted_sum(_FEATURES, weights), F.lit(0.0))
     return weeks.where(~before(cutoff)).select(

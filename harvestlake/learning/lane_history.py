@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestlake.folders import materialize, staging_area
 from harvestlake.operators.rows import having
+from harvestlake.operators.skew import MAX_GROUP_ROWS, within_groups
 from harvestlake.schemas import LANE, WEEK
 
 
+def weekly_features(
+    exports: DataFrame, features: Callable[[DataFrame], DataFrame], max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Store what ``features`` makes of the :func:`weekly_observations`, lane by lane.
+
+    A lane of more than ``max_rows`` records is reduced to its weeks before one task takes it.
+    """
+
+    def of_lanes(records: DataFrame) -> DataFrame:
+        return features(weekly_observations(records))
+
+    with staging_area(exports.sparkSession) as staging:
+        keyed = having(exports, *LANE, WEEK)
+        return materialize(within_groups(keyed, LANE, of_lanes, max_rows, staging))
+
+
 def weekly_observations(exports: DataFrame) -> DataFrame:
     """One row per lane and week.
 
