live_service_refresh: scan stored rows once per read of the store

Symptom: Once updated keys outgrew a broadcast, each read of a keyed table scanned its stored rows twice and its updates six times.
Evidence: At ten times sf0.1, reading a store of 5.2M rows with 1.1M updated ones cost 35.3M of the query's 62.1M rows read. The scan for rows outside the updated ranges could prune nothing, and the last update went through a join that cannot drop any of it.
Fix: Name the rest of the table by years and gaps that Parquet can prune, keep the last update out of the join, and measure the size and span of the keys in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1927 -> 1837 s, shuffle 6.39 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 7.64 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 17939 -> 11746 s, shuffle 61.32 -> 58.90 GB, spill 0.00 -> 0.00 GB, read 58.91 -> 45.80 GB, longest task 76 -> 68 s, peak JVM execution memory of a task 777 -> 773 MB; with hot keys, at 1 GB of input CPU 2000 -> 1496 s, shuffle 6.21 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 7.26 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -18,22 +18,52 @@ _GAPS_PER_BAND = 4
 Box = dict[str, list[int | None]]
 
 
-def covering_ranges(keys: DataFrame, bands: Mapping[str, int] = SLICE_BANDS) -> Column:
+def covering_ranges(keys: DataFrame | list[Box], bands: Mapping[str, int] = SLICE_BANDS) -> Column:
     """A condition that all rows of ``keys`` meet, and that Parquet scans can prune by.
 
+    The keys are given as a table, or by their :func:`covering_boxes`.
+    """
+    boxes = covering_boxes(keys, bands) if isinstance(keys, DataFrame) else keys
+    return F.expr(_any(map(_inside, boxes)))
+
+
+def remaining_ranges(boxes: list[Box], bands: Mapping[str, int] = SLICE_BANDS) -> list[Column]:
+    """Two conditions, of which every row outside the boxes meets one, and no row meets both.
+
+    A scan can prune nothing by the plain negation, which mixes folder and file columns. So the
+    first condition names the years without a box, and the second the gaps in the other years.
+    """
+    *leading, last = bands
+    lines = defaultdict(list)
+    for box in boxes:
+        lines[_inside({name: box[name] for name in leading})].append(_inside({last: box[last]}))
+    gaps = (f"{line} AND ({last} IS NULL OR NOT {_any(parts)})" for line, parts in lines.items())
+    # Lines may overlap, so a gap in one can lie in a box of another.
+    outside = ~covering_ranges(boxes).eqNullSafe(True)
+    return [~F.expr(_any(lines)).eqNullSafe(True), F.expr(_any(gaps)) & outside]
+
+
+def extremes(columns: Iterable[str]) -> list[Column]:
+    """Aggregates for the sides of the box that encloses a group's rows."""
+    return [F.array(F.min(name), F.max(name)).alias(name) for name in columns]
+
+
+def covering_boxes(
+    keys: DataFrame, bands: Mapping[str, int] = SLICE_BANDS, span: Box | None = None
+) -> list[Box]:
+    """A few boxes that hold all rows of ``keys``. Their ``span``, if it is known, spares a scan.
+
     The span of each whole-number column is cut into its number of ``bands``, and the keys in each
-    occupied cell are enclosed in one box. That bounds the condition, however many keys there are.
+    occupied cell are enclosed in one box. That bounds the boxes, however many keys there are.
     Boxes that nearly touch are joined, since a long condition is slow to test on every row.
     """
-    extremes = [F.array(F.min(name), F.max(name)).alias(name) for name in bands]
-    cells, widths = [], {}
-    for name, (low, high) in keys.agg(*extremes).first().asDict().items():
+    sides, cells, widths = extremes(bands), [], {}
+    for name, (low, high) in (span or keys.agg(*sides).first().asDict()).items():
         widths[name] = 1 if low is None else (high - low) // bands[name] + 1
         cells.append(F.floor((F.col(name).cast("double") - (low or 0)) / float(widths[name])))
-    boxes = [box.asDict() for box in keys.groupBy(*cells).agg(*extremes).select(*bands).collect()]
+    boxes = [box.asDict() for box in keys.groupBy(*cells).agg(*sides).select(*bands).collect()]
     last = list(bands)[-1]
-    joined = _joined(boxes, last, widths[last] // _GAPS_PER_BAND)
-    return F.expr(" OR ".join(map(_inside, joined)) or "false")
+    return _joined(boxes, last, widths[last] // _GAPS_PER_BAND)
 
 
 def _joined(boxes: Iterable[Box], along: str, max_gap: int) -> list[Box]:
@@ -62,4 +92,8 @@ def _inside(box: Box) -> str:
         f"{name} IS NULL" if low is None else f"{name} >= {low} AND {name} <= {high}"
         for name, (low, high) in box.items()
     )
-    return f"({' AND '.join(sides)})"
+    return f"({' AND '.join(sides) or 'true'})"
+
+
+def _any(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions) or 'false'})"

@@ -33,7 +33,7 @@ from harvestlake.folders import (
     remove_own_folder,
 )
 from harvestlake.operators.conform import empty_table
-from harvestlake.operators.ranges import covering_ranges
+from harvestlake.operators.ranges import covering_boxes, covering_ranges, extremes, remaining_ranges
 from harvestlake.operators.rows import union_all
 from harvestlake.schemas import declare
 from harvestlake.storage.files import WRITE_OPTIONS, read_alike_csv
@@ -231,9 +231,14 @@ class KeyedTable(SnapshotTable):
     def entries(self, versions: Sequence[Version], where: Column | None = None) -> DataFrame:
         """Each key's rows, or its ``removed`` marker, from the newest of some versions."""
         wanted = F.lit(True) if where is None else where
-        stored = self.written(versions).where(wanted)
         if updates := updates_among(versions):
-            stored = self._not_overtaken(stored, self.written(updates).where(wanted))
+            earlier, last, updated = (
+                self.written(some).where(wanted) for some in (versions[:-1], versions[-1:], updates)
+            )
+            # Nothing overtakes the last update, so its rows stay out of the join.
+            stored = union_all(self._not_overtaken(earlier, updated), last)
+        else:
+            stored = self.written(versions).where(wanted)
         return stored.select(*self.schema.names, F.col(REMOVED).eqNullSafe(True).alias(REMOVED))
 
     def written(self, versions: Sequence[Version]) -> DataFrame:
@@ -302,18 +307,22 @@ class KeyedTable(SnapshotTable):
             later = newest.hint(strategy).alias("newest")
             return rows.alias("stored").join(later, overtaken, "anti")
 
-        if fits_broadcast(newest) or self._key_bytes(newest) <= broadcast_threshold(self.spark):
+        if fits_broadcast(newest):
+            return current(stored, "broadcast")
+        bands = self.key_bands or {}
+        key_bytes, *span = newest.agg(self._key_bytes(), *extremes(bands)).first()
+        if key_bytes <= broadcast_threshold(self.spark):
             return current(stored, "broadcast")
-        if not self.key_bands:
+        if not bands:
             return current(stored, "merge")
-        touched = covering_ranges(updated, self.key_bands)
-        untouched = stored.where(~touched.eqNullSafe(True))
-        return union_all(untouched, current(stored.where(touched), "merge"))
+        boxes = covering_boxes(updated, bands, dict(zip(bands, span)))
+        untouched = map(stored.where, remaining_ranges(boxes, bands))
+        return union_all(*untouched, current(stored.where(covering_ranges(boxes)), "merge"))
 
-    def _key_bytes(self, newest: DataFrame) -> int:
+    def _key_bytes(self) -> Column:
         """The measured size of a list of keys. Spark would estimate it by all the updated rows."""
         row_bytes = 8 * (len(self.keys) + 2) + F.octet_length(F.concat_ws("", *self.keys))
-        return newest.agg(F.sum(row_bytes)).first()[0] or 0
+        return F.zeroifnull(F.sum(row_bytes))
 
     def _updates_outweigh_their_partitions(self) -> bool:
         live = self.live_versions()
