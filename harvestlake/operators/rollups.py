live_service_refresh: build the three marts from one scan of the fact

Symptom: Rebuilding the models scanned the whole fact table once for each of the three marts.
Evidence: At ten times sf0.1 the marts read 15.7M rows from a fact of 5.2M, in three stages of the same shape.
Fix: Sum the fact once with grouping sets, per category and week and per country and year, and build every mart from those 35,000 staged sums.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1927 -> 1837 s, shuffle 6.39 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 7.64 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 17939 -> 11746 s, shuffle 61.32 -> 58.90 GB, spill 0.00 -> 0.00 GB, read 58.91 -> 45.80 GB, longest task 76 -> 68 s, peak JVM execution memory of a task 777 -> 773 MB; with hot keys, at 1 GB of input CPU 2000 -> 1496 s, shuffle 6.21 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 7.26 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -26,8 +26,12 @@ def sum_per_unit(labelled: DataFrame, *keys: Column | str) -> DataFrame:
 
     Sums are doubles, which are exact for whole numbers up to 2**53 and cannot overflow beyond.
     """
-    sums = (F.sum(F.col(measure).cast("double")).alias(measure) for measure in MART_MEASURES)
-    return labelled.groupBy(*keys, "unitName").agg(*sums)
+    return labelled.groupBy(*keys, "unitName").agg(*mart_sums())
+
+
+def mart_sums() -> list[Column]:
+    """The aggregates of :func:`sum_per_unit`."""
+    return [F.sum(F.col(measure).cast("double")).alias(measure) for measure in MART_MEASURES]
 
 
 def pounds_to_metric_tons(

@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from harvestlake.folders import materialize
 from harvestlake.functions.times import reporting_year
@@ -23,6 +24,7 @@ from harvestlake.operators.labels import (
 from harvestlake.operators.rollups import (
     condense_to_years,
     in_weight_units,
+    mart_sums,
     pounds_to_metric_tons,
     sum_per_unit,
 )
@@ -101,6 +103,23 @@ MARTS = {
 }
 
 
+def condensed_facts(fact: DataFrame, staging: str) -> dict[str, DataFrame]:
+    """For each mart a far smaller table that gives the same sums, all from one scan of the fact.
+
+    Rows are added up per category and week, and per country and year, dated within that year.
+    Sums by all of those at once would condense little. They are kept in the area ``staging``.
+    """
+    date, shared = F.col("weekendingDate"), ["unitName", "categoryTotalMarker"]
+    weekly, yearly = ["category", "week"], ["countryName", "year"]
+    members = without_totals(fact).withColumns({"week": date, "year": F.year(date)})
+    groups = members.groupingSets([weekly + shared, yearly + shared], *weekly, *yearly, *shared)
+    is_weekly = (F.grouping("week") == 0).alias("isWeekly")
+    sums = groups.agg(is_weekly, F.min(date).alias("weekendingDate"), *mart_sums())
+    stored = materialize(sums, staging)
+    by_category, by_country = stored.where("isWeekly"), stored.where("NOT isWeekly")
+    return {"category_week": by_category, "category_year": by_category, "country_year": by_country}
+
+
 def marts_in_one_pass(fact: DataFrame) -> dict[str, DataFrame]:
     """All three marts, from one stored table of sums per category, country, week and unit."""
     keys = ("category", "categoryTotalMarker", "countryName", "weekendingDate")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlake import schemas
+from harvestlake.folders import staging_area
 from harvestlake.functions.units import METRIC_TONS_PER_POUND
 from harvestlake.operators import labels
 from harvestlake.operators.labels import Lookups, with_category
@@ -107,7 +108,7 @@ def rebuild_models(
 ) -> dict[str, DataFrame]:
     """Rebuild all five models and return them by name, as published.
 
-    Staging stays a view. The joins are paid for once, in the fact; the marts read its files.
+    Staging stays a view. The joins are paid for once, in the fact; the marts share one scan of it.
     """
     check_readable(exports, *lookups, categories)
     staging = expose(models.staging_exports(exports, lookups, test_run), "staging_exports")
@@ -120,11 +121,13 @@ def rebuild_models(
         partial(publish_model, lake, "fact_exports", rows),
         partial(warn_of_missing_codes, staging),
     )
-    builds = (
-        partial(publish_model, lake, name, mart(fact, pound_factor))
-        for name, mart in models.MARTS.items()
-    )
-    marts = dict(zip(models.MARTS, concurrently(lake.spark, *builds)))
+    with staging_area(lake.spark) as area:
+        condensed = models.condensed_facts(fact, area)
+        builds = (
+            partial(publish_model, lake, name, mart(condensed[name], pound_factor))
+            for name, mart in models.MARTS.items()
+        )
+        marts = dict(zip(models.MARTS, concurrently(lake.spark, *builds)))
     return {"staging_exports": staging, "fact_exports": fact, **marts}
 
 
