merge_latest_records: skip stored rows older than every answer

Symptom: A merge scanned the stored table twice, to sample ranges and to shuffle, and sorted stored rows that could never win.
Evidence: At ten times sf0.1 the merge step read 10.3M rows and shuffled 76 MB to write 1.2M winners. A stored row with a lower response id than every answer cannot change what is written.
Fix: Filter the stored side by the oldest response id of the batch, which Parquet answers from its statistics. Late, repeated and unnumbered answers still meet the stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3021 -> 2000 s, shuffle 5.40 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 3.94 GB, longest task 55 -> 51 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 17648 -> 9672 s, shuffle 32.32 -> 27.60 GB, spill 0.00 -> 0.00 GB, read 41.19 -> 24.78 GB, longest task 86 -> 99 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 2650 -> 1773 s, shuffle 4.88 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 3.78 GB, longest task 48 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -130,6 +130,18 @@ def start_latest_records(lake: Lake, exports: DataFrame) -> None:
     latest_records(lake).replace(best, rebalance=False)
 
 
+def _may_outrank(answers: DataFrame) -> Column:
+    """A condition for the stored rows that could hold their place against one of the answers.
+
+    A row from before the oldest answer loses to any of them, and stays where none has its key. So
+    it need not be compared, and Parquet's statistics spare reading files that hold only such rows.
+    """
+    oldest = answers.select("responseId").orderBy(F.asc_nulls_first("responseId")).first()
+    if oldest is None or oldest.responseId is None:
+        return F.lit(True)
+    return F.col("responseId") >= oldest.responseId
+
+
 def merge_latest_records(lake: Lake, responses: DataFrame) -> None:
     """Upsert the records of good responses where they are newer. Nothing is ever deleted."""
     table = latest_records(lake)
@@ -139,6 +151,6 @@ def merge_latest_records(lake: Lake, responses: DataFrame) -> None:
         stored = table.read(where=covering_ranges(answered)).join(answered, list(SLICE), "semi")
         candidates = union_all(
             export_records(answers, "responseId").withColumn("held", F.lit(False)),
-            stored.withColumn("held", F.lit(True)),
+            stored.where(_may_outrank(answers)).withColumn("held", F.lit(True)),
         )
         table.upsert(_best_in_ranges(candidates, "held").where("NOT held"), rebalance=False)

@@ -2,7 +2,8 @@
 
 from harvestlake.operators.ranges import covering_ranges
 from harvestlake.plans import revisions
-from tests.support import assert_rows, frame, record, response
+from harvestlake.storage.tables import KeyedTable
+from tests.support import assert_rows, frame, record, response, rows_through
 
 
 def test_records_are_shuffled_once_and_only_winners_are_written(spark, lake, saved_plans):
@@ -15,6 +16,32 @@ def test_records_are_shuffled_once_and_only_winners_are_written(spark, lake, sav
     assert_rows(table.written(table.versions()[1:]).select("weeklyExports", "version"), [(5, 2)])
 
 
+def test_rows_older_than_every_answer_are_neither_read_nor_shuffled(spark, lake, monkeypatch):
+    def count(table, rows, rebalance):
+        counts.extend(rows_through(rows.select("*"), kind) for kind in ("Scan parquet", "Exchange"))
+
+    counts, stored = [], [record(when=number) for number in range(200)]
+    revisions.start_latest_records(lake, frame(spark, "exports", stored))
+    monkeypatch.setattr(KeyedTable, "upsert", count)
+    revisions.merge_latest_records(lake, frame(spark, "export_responses", [response(1, [5])]))
+    assert max(counts) < 10
+
+
+def test_late_repeated_unnumbered_and_missing_answers_replace_only_what_they_outrank(spark, lake):
+    def merged(*answers):
+        revisions.merge_latest_records(lake, frame(spark, "export_responses", answers))
+        return revisions.latest_records(lake).read().select("weeklyExports", "responseId")
+
+    stored = [record(when=number, shipped=5) for number in (0, 1, 2, 2, 3, None)]
+    revisions.start_latest_records(lake, frame(spark, "exports", stored))
+    assert_rows(merged(), [(5, None)] * 4)
+    unnumbered = response(0, [9, 4, 4, 6], responseId=None)
+    assert_rows(merged(unnumbered, response(7, [1])), [(1, 7), (5, None), (5, None), (6, None)])
+    late = [response(3, [2, 2]), response(3, [2, 2]), response(8, []), response(9, [8], None)]
+    assert_rows(merged(*late), [(1, 7), (2, 3), (5, None), (6, None)])
+    assert_rows(merged(response(7, [0])), [(1, 7), (2, 3), (5, None), (6, None)])
+
+
 def test_keys_scattered_everywhere_give_one_range_a_year(spark):
     keys = [(code, year) for code in range(0, 5000, 10) for year in (2022, 2024)]
     covering = covering_ranges(frame(spark, "release_state", keys))
