@@ -89,6 +89,12 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def advised_partition_bytes(spark: SparkSession) -> int:
+    """The size up to which the session merges the partitions of a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark estimates the rows to be within the session's broadcast threshold."""
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)

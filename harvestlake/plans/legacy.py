@@ -8,7 +8,12 @@ from harvestlake.folders import materialize, staging_area
 from harvestlake.operators.conform import conform_schema
 from harvestlake.operators.labels import Lookups
 from harvestlake.schemas import RELEASE_STATE, TABLE_SCHEMAS
-from harvestlake.storage.files import read_csv, read_slice_files
+from harvestlake.storage.files import (
+    list_slice_files,
+    read_csv,
+    read_slice_files,
+    slice_file_ranges,
+)
 from harvestlake.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -19,10 +24,17 @@ SLICE_FILES = "commodity_*_*.parquet"
 def adopt_slice_files(lake: Lake, pattern: str) -> None:
     """Replace the export store by the records of some slice files, opening each file once.
 
-    The store reads its input twice, first to choose its ranges, so the decoded rows are staged.
+    The files' names and sizes give the store's ranges, so decoded rows go straight into those.
+    Where they don't, the store must read the rows twice to find its ranges, so they are staged.
     """
-    with staging_area(lake.spark) as staging:
-        lake.exports.replace(materialize(read_slice_files(lake.spark, pattern), staging))
+    files = list_slice_files(lake.spark, pattern)
+    ranges = slice_file_ranges(files)
+    records = read_slice_files(lake.spark, files, ranges)
+    if ranges:
+        lake.exports.replace(records.repartitionById(len(ranges), "rangeId"), rebalance=False)
+    else:
+        with staging_area(lake.spark) as staging:
+            lake.exports.replace(materialize(records, staging))
 
 
 def adopt_legacy_lake(lake: Lake, folder: str, state_file: str) -> None:

@@ -33,10 +33,13 @@ class ExportStore:
         layout = {"keys": SLICE, "key_bands": SLICE_BANDS, **BY_YEAR_AND_LANE}
         self.table = KeyedTable(spark, path, SOURCED_EXPORTS, after_write=after_write, **layout)
 
-    def replace(self, records: DataFrame) -> None:
-        """Start over from records that were loaded elsewhere."""
+    def replace(self, records: DataFrame, rebalance: bool = True) -> None:
+        """Start over from records that were loaded elsewhere.
+
+        Those that are partitioned by ranges of slices already need no ``rebalance``.
+        """
         unsourced = records.withColumn("responseId", F.lit(None).cast("bigint"))
-        self.table.replace(unsourced)
+        self.table.replace(unsourced, rebalance)
 
     def replace_slices(self, answers: DataFrame) -> None:
         """Publish good answers, at most one per slice, all at once. No records empty a slice."""

@@ -11,15 +11,15 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from harvestlake.folders import estimated_bytes, matching_paths
+from harvestlake.folders import advised_partition_bytes, estimated_bytes, matching_paths
 from harvestlake.operators.conform import checked, column, empty_table
 from harvestlake.operators.rows import union_all
-from harvestlake.schemas import EXPORTS
+from harvestlake.schemas import EXPORTS, SLICE, declare
 from harvestlake.session import configure
 
 # Spark's defaults would trim text, escape quotes with backslashes and cut times at milliseconds.
@@ -39,6 +39,8 @@ _GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 _SLICE_BYTES_PER_TASK = 32 * 2**20
 _SLICE_ROWS_PER_BATCH = 65_536
 _SLICE_FILES_PER_BATCH = 256
+_MIN_RANGE_BYTES = 2**20
+_MIN_SLICES_PER_RANGE = 8
 
 
 def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -100,45 +102,94 @@ def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return records.select(*(_typed(column(field.name), field) for field in schema))
 
 
-def read_slice_files(spark: SparkSession, pattern: str) -> DataFrame:
+def list_slice_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The files whose names match a pattern. A file is opened only for its ``content``."""
+    # As a filter on one listing, the name costs far less than a glob that is resolved file by file.
+    folder, _, name = pattern.rpartition("/")
+    return configure(spark).read.load(folder or ".", "binaryFile", pathGlobFilter=name)
+
+
+def _with_named_slices(files: DataFrame) -> DataFrame:
+    """Listed files, many to a task, with the slice in their names. Its commodity may be null."""
+    code = F.regexp_extract("path", r"_(-?\d+)_-?\d+\.parquet$", 1).try_cast("bigint")
+    year = F.regexp_extract("path", r"_(-?\d+)\.parquet$", 1).cast("bigint")
+    by_size = estimated_bytes(files) // _SLICE_BYTES_PER_TASK
+    tasks = max(2 * files.sparkSession.sparkContext.defaultParallelism, by_size)
+    return files.withColumns({"commodityCode": code, "marketYear": year}).coalesce(tasks)
+
+
+def slice_file_ranges(files: DataFrame) -> list[dict[str, int]]:
+    """Cut each year's listed files into ranges of commodities that fill a task, opening none.
+
+    A range has a ``rangeId``, a ``year``, and its ``low`` and ``high`` code. There are none if a
+    name tells no slice, or a slice is so large that ranges should be able to end inside it.
+    """
+    spark = files.sparkSession
+    for_all_cores = estimated_bytes(files) // (2 * spark.sparkContext.defaultParallelism)
+    range_bytes = min(max(for_all_cores, _MIN_RANGE_BYTES), advised_partition_bytes(spark))
+    code, year, size = F.col("commodityCode"), F.col("marketYear"), F.col("size")
+    slices = _with_named_slices(files).groupBy(*SLICE).agg(F.sum("length").alias("size"))
+    in_order = Window.partitionBy(year).orderBy(code)
+    so_far = F.sum(size).over(in_order)
+    starts_range = (so_far == size) | (so_far % range_bytes < size)
+    fits = code.isNotNull() & year.isNotNull() & (size * _MIN_SLICES_PER_RANGE <= range_bytes)
+    marked = slices.withColumns({"startsRange": starts_range, "fits": fits})
+    high = F.coalesce(F.try_subtract(F.lead(code).over(in_order), F.lit(1)), F.lit(2**63 - 1))
+    starts = marked.where("startsRange OR NOT fits").withColumn("high", high).collect()
+    if not all(row.fits for row in starts):
+        return []
+    return [
+        {"rangeId": number, "year": row.marketYear, "low": row.commodityCode, "high": row.high}
+        for number, row in enumerate(starts)
+    ]
+
+
+def read_slice_files(
+    spark: SparkSession, pattern: str | DataFrame, ranges: Sequence[dict[str, int]] = ()
+) -> DataFrame:
     """Read export records kept as one Parquet file per slice, named ``*_<market year>.parquet``.
 
     Files written by pandas have nanosecond times, which Spark's reader refuses, and each has its
     own types. So tasks decode them with Arrow. Missing columns are null, others are ignored, and a
     value that would not survive the conversion fails the job. A file holds few rows, so a task
     takes many files, and converts those with the same columns together.
-    """
-    declared = to_arrow_schema(EXPORTS)
 
-    def converted(parts: Iterable[tuple[pa.RecordBatch, int]]) -> Iterator[pa.RecordBatch]:
+    The listing of a pattern may take its place. Given the :func:`slice_file_ranges` of that
+    listing, each record also has its file's ``rangeId``.
+    """
+    listing = list_slice_files(spark, pattern) if isinstance(pattern, str) else pattern
+    named, per_file, schema = _with_named_slices(listing), ["marketYear"], EXPORTS
+    if ranges:
+        bounds = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(list(ranges))))
+        within = F.expr("marketYear = year AND commodityCode BETWEEN low AND high")
+        named = named.join(bounds, within, "left")
+        per_file, schema = [*per_file, "rangeId"], declare(EXPORTS, rangeId="int32")
+    declared = to_arrow_schema(schema)
+
+    def converted(parts: Iterable[tuple[pa.RecordBatch, list[int]]]) -> Iterator[pa.RecordBatch]:
         by_schema = defaultdict(list)
-        for part, year in parts:
-            by_schema[part.schema.remove_metadata().serialize().to_pybytes()].append((part, year))
+        for part, labels in parts:
+            by_schema[part.schema.remove_metadata().serialize().to_pybytes()].append((part, labels))
         for alike in by_schema.values():
-            batches, years = zip(*alike)
+            batches, labels = zip(*alike)
             rows = pa.Table.from_batches(batches).combine_chunks()
             found = dict(zip(rows.column_names, rows.columns))
             file_of_row = np.repeat(np.arange(len(batches)), list(map(len, batches)))
-            found["marketYear"] = pa.array(years).take(file_of_row)
+            for name, values in zip(per_file, zip(*labels)):
+                found[name] = pa.array(values).take(file_of_row)
             columns = [found.get(f.name, pa.nulls(len(rows))).cast(f.type) for f in declared]
             yield from pa.table(columns, schema=declared).to_batches()
 
     def decode(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, waiting = [], 0
-        for content, year in (file for batch in files for file in zip(*batch.columns)):
+        for content, *labels in (file for batch in files for file in zip(*batch.columns)):
             reader = pq.ParquetFile(pa.BufferReader(content.as_buffer()), pre_buffer=False)
             for part in reader.iter_batches(_SLICE_ROWS_PER_BATCH, use_threads=False):
-                parts.append((part, year.as_py()))
+                parts.append((part, [label.as_py() for label in labels]))
                 waiting += len(part)
                 if waiting >= _SLICE_ROWS_PER_BATCH or len(parts) >= _SLICE_FILES_PER_BATCH:
                     yield from converted(parts)
                     parts, waiting = [], 0
         yield from converted(parts)
 
-    # As a filter on one listing, the name costs far less than a glob that is resolved file by file.
-    folder, _, name = pattern.rpartition("/")
-    files = configure(spark).read.load(folder or ".", "binaryFile", pathGlobFilter=name)
-    year = F.regexp_extract("path", r"_(-?\d+)\.parquet$", 1).cast("bigint").alias("marketYear")
-    by_size = estimated_bytes(files) // _SLICE_BYTES_PER_TASK
-    tasks = max(2 * spark.sparkContext.defaultParallelism, by_size)
-    return files.select("content", year).coalesce(tasks).mapInArrow(decode, EXPORTS)
+    return named.select("content", *per_file).mapInArrow(decode, schema)
